@@ -1,0 +1,44 @@
+"""Invented tables for load tests, sized like a real shop's or made to fit them. Each is also written as headed CSV."""
+
+from __future__ import annotations
+
+import datetime as dt
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ordermill.operators import synthetic
+from ordermill.queries.common import AS_OF, open_shop, plain_numbers
+from ordermill.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS, Table
+from ordermill.sources.csv_files import read_csv, write_csv
+from ordermill.sources.scratch import scratch_path
+
+
+def _exported(rows: DataFrame, table: Table, folder: str | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = folder or scratch_path(spark, "invented")
+    write_csv(rows, folder, table.name)
+    return plain_numbers(read_csv(spark, folder, table.name, table.schema))
+
+
+def gen_customers(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, folder: str | None = None) -> DataFrame:
+    """As many invented customers as the shop has real ones."""
+    rows = open_shop(spark, data_dir).customers.count()
+    return _exported(synthetic.customers(spark, rows, as_of), CUSTOMERS, folder)
+
+
+def gen_products(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """An invented catalogue at least as large as the shop's, with equally large categories."""
+    per_category = ceil(open_shop(spark, data_dir).products.count() / len(synthetic.CATEGORIES))
+    return _exported(synthetic.products(spark, per_category), PRODUCTS, folder)
+
+
+def gen_orders(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, folder: str | None = None) -> DataFrame:
+    """Invented orders for the shop's customers, skewed toward repeat buyers."""
+    return _exported(synthetic.orders(open_shop(spark, data_dir).customers, as_of), ORDERS, folder)
+
+
+def gen_order_items(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Invented, correctly priced lines for the shop's orders and products."""
+    shop = open_shop(spark, data_dir)
+    return _exported(synthetic.order_items(shop.orders, shop.products), LINES, folder)
