@@ -77,14 +77,14 @@ def churn_quality(predictions: DataFrame) -> DataFrame:
     return quality.withColumn("recency_roc_area", roc_area(predictions, F.col("recency_days"), "churned"))
 
 
-def spend_forecast(sales: DataFrame, cutoff: dt.date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def spend_forecast(orders: DataFrame, cutoff: dt.date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Each buyer's predicted and actual spend in the horizon after `cutoff`: expected orders times order value.
 
     The model only scales a buyer's own recent pace up or down, so it holds for a guest account as for a single buyer.
     """
     past_spend = total(F.when(F.col("age") >= 0, F.col("order_revenue"))).alias("past_spend")
     actual_spend = total(F.when(F.col("age") < 0, F.col("order_revenue"))).alias("actual_spend")
-    earlier, current = _histories(sales, cutoff, horizon_days, past_spend, actual_spend)
+    earlier, current = _histories(orders, cutoff, horizon_days, past_spend, actual_spend)
     faded_days = (1 - 0.5 ** ((F.col("tenure_days") + SETTLING_DAYS) / LONG_HALF_LIFE_DAYS)) * LONG_HALF_LIFE_DAYS / log(2)
     at_recent_pace = F.greatest(F.col("faded_orders") / faded_days * horizon_days, F.lit(1e-6))
     features = [_missed_orders(), 1 / F.col("orders"), F.least(F.col("recency_days") / 365, F.lit(2.0))]

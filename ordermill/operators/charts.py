@@ -91,7 +91,7 @@ def status_order_counts(shop: Shop) -> DataFrame:
 def payment_order_share(shop: Shop) -> DataFrame:
     """Completed orders with lines per payment method, and their share. `payment_method_share` counts lines instead."""
     return (
-        enrich.sales(shop, "inner")
+        enrich.sales(shop)
         .groupBy("payment_method")
         .agg(F.count("*").alias("orders"), F.sum("order_revenue").alias("revenue"))
         .select("*", _share_of_all("orders"))

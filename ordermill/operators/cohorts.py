@@ -34,7 +34,7 @@ def lifetime_value(shop: Shop) -> DataFrame:
         .select(*cohort, "cohort_size", F.explode(F.when(F.col("age") >= 0, F.sequence(F.lit(0), "age"))).alias("month_index"))
     )
     activity = (
-        enrich.sales(shop)
+        enrich.completed(enrich.totalled_orders(shop))
         .join(signups, "customer_id")
         .groupBy(*cohort, F.greatest(months_since("signup_date", "order_date"), F.lit(0)).alias("month_index"))
         .agg(F.count_distinct("customer_id").alias("buyers"), F.sum("order_revenue").alias("revenue"))
@@ -75,12 +75,13 @@ def time_to_first_order(shop: Shop) -> DataFrame:
     )
 
 
-def growth_accounting(sales: DataFrame) -> DataFrame:
+def growth_accounting(orders: DataFrame) -> DataFrame:
     """Every month's buyers as new, retained or reactivated, those who lapsed, and new against returning revenue."""
     absence = months_since(F.lag("month").over(Window.partitionBy("customer_id").orderBy("month")), "month")
     is_new = F.col("absence").isNull()
     active_months = (
-        sales.groupBy("customer_id", month_start("order_date").alias("month"))
+        enrich.completed(orders)
+        .groupBy("customer_id", month_start("order_date").alias("month"))
         .agg(F.sum("order_revenue").alias("revenue"))
         .withColumn("absence", absence)
         .groupBy("month")

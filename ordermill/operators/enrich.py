@@ -67,17 +67,22 @@ def orders_enriched(orders: DataFrame, customers: DataFrame, items: DataFrame) -
 
 
 def order_revenue(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("order_id").agg(F.sum("line_total").alias("order_revenue"))
+    """The two `order_totals` that need no products: revenue and number of lines."""
+    return lines.groupBy("order_id").agg(F.sum("line_total").alias("order_revenue"), F.count("*").alias("n_line_items"))
 
 
-def sales(shop: Shop, how: str = "left") -> DataFrame:
-    """Completed orders with their `order_revenue`. Orders without lines have null, or are left out by `how="inner"`."""
-    return completed(shop.orders).join(order_revenue(shop.lines), "order_id", how)
+def totalled_orders(shop: Shop, with_profit: bool = False) -> DataFrame:
+    """Every order with `order_revenue`, `n_line_items` and, if asked, `order_profit`; null if it has no lines.
 
+    Most reports need no more of the lines than this, so a job that makes several of them stores it once.
+    """
+    totals = order_totals(items_enriched(shop.lines, shop.products)) if with_profit else order_revenue(shop.lines)
+    return shop.orders.join(totals.drop("order_cost", "n_items"), "order_id", "left")
 
-def sales_with_profit(shop: Shop) -> DataFrame:
-    """Completed orders with all their totals. Unlike `sales` this needs the products."""
-    return completed(shop.orders).join(order_totals(items_enriched(shop.lines, shop.products)), "order_id", "left")
+
+def sales(shop: Shop) -> DataFrame:
+    """The Completed `totalled_orders` that have lines, and so a value."""
+    return completed(shop.orders).join(order_revenue(shop.lines), "order_id")
 
 
 def completed_lines(shop: Shop) -> DataFrame:

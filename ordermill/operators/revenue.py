@@ -58,7 +58,7 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
     return with_growth(monthly_figures(orders))
 
 
-def rolling_daily_sales(sales: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFrame:
+def rolling_daily_sales(orders: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFrame:
     """Orders and revenue for every calendar day, with revenue and exact distinct buyers over trailing spans of days.
 
     A day on which someone buys keeps them active until the span runs out or they buy again. That is one +1 and one -1
@@ -66,7 +66,8 @@ def rolling_daily_sales(sales: DataFrame, spans: Sequence[int] = (7, 28)) -> Dat
     """
     next_purchase = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
     purchases = (
-        sales.groupBy("customer_id", "order_date")
+        enrich.completed(orders)
+        .groupBy("customer_id", "order_date")
         .agg(F.count("*").alias("orders"), F.sum("order_revenue").alias("revenue"))
         .withColumn("gap", F.least(F.datediff(next_purchase, "order_date"), F.lit(max(spans))))
         .groupBy("order_date", "gap")
@@ -120,9 +121,8 @@ def order_value_percentiles(sales: DataFrame, percentiles: Sequence[int] = (25,
 
     Spark's `percentile` gathers all values of a group in one task, so they are ranked in slices instead.
     """
-    values = sales.where(F.col("order_revenue").isNotNull()).select(
-        F.explode(F.array(month_label("order_date"), F.lit("all"))).alias("period"), "order_revenue"
-    )
+    periods = F.array(month_label("order_date"), F.lit("all"))
+    values = sales.select(F.explode(periods).alias("period"), "order_revenue")
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(F.col("first_position") <= position, F.col("order_revenue")))

@@ -70,7 +70,7 @@ def latest_sale(orders: DataFrame) -> Column:
 
 def rfm_base(shop: Shop) -> DataFrame:
     """Recency, frequency and spend of every customer id with a Completed order."""
-    return with_recency(customer_totals(enrich.sales(shop)), latest_sale(shop.orders))
+    return with_recency(customer_totals(enrich.totalled_orders(shop)), latest_sale(shop.orders))
 
 
 def with_scores(
@@ -130,11 +130,11 @@ def customer_metrics(orders: DataFrame, customers: DataFrame, segments: Sequence
     )
 
 
-def segment_migration(sales: DataFrame, since: dt.date) -> DataFrame:
+def segment_migration(orders: DataFrame, since: dt.date) -> DataFrame:
     """Customers and their lifetime spend by segment on the day `since` and segment now. Later buyers come from `New`."""
-    periods = materialise(customer_totals(sales, (F.col("order_date") <= since).alias("is_earlier")), "period-totals")
+    periods = materialise(customer_totals(orders, (F.col("order_date") <= since).alias("is_earlier")), "period-totals")
     totals = {"then": periods.where("is_earlier"), "now": combine_totals(periods)}
-    scored = side_by_side(sales.sparkSession, lambda moment: score_customers(totals[moment]), totals)
+    scored = side_by_side(orders.sparkSession, lambda moment: score_customers(totals[moment]), totals)
     return (
         scored["now"]
         .join(scored["then"].select("customer_id", F.col("segment").alias("earlier")), "customer_id", "left")

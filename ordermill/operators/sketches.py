@@ -66,7 +66,7 @@ def order_value_quantiles(
     estimates = F.percentile_approx(F.col("order_revenue").cast("double"), [p / 100 for p in percentiles], accuracy)
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
     return (
-        enrich.sales(shop, "inner")
+        enrich.sales(shop)
         .join(shop.customers, "customer_id")
         .groupBy("region", F.year("order_date").alias("order_year"))
         .agg(F.count("*").alias("orders"), estimates.alias("estimates"))

@@ -1,9 +1,8 @@
 -- Customers won by each channel, buyers or not, with their Completed orders. Revenue is null if none has lines.
 -- Revenue per customer is cut after the third decimal and then rounded. A decimal division would round twice.
-WITH per_order AS (SELECT order_id, sum(line_total) AS charged FROM order_items GROUP BY order_id),
-per_customer AS (
-    SELECT customer_id, sum(charged) AS spend, count(*) AS placed
-    FROM shop_orders LEFT JOIN per_order USING (order_id)
+WITH per_customer AS (
+    SELECT customer_id, sum(order_revenue) AS spend, count(*) AS placed
+    FROM totalled_orders
     WHERE status = :completed
     GROUP BY customer_id
 )

@@ -1,6 +1,6 @@
 -- Value after discount for every order status. Despite its name, `orders` counts order lines.
-WITH per_order AS (SELECT order_id, count(*) AS lines, sum(line_total) AS charged FROM order_items GROUP BY order_id)
-SELECT status, sum(lines) AS orders, sum(charged) AS gross_value
-FROM shop_orders JOIN per_order USING (order_id)
+SELECT status, sum(n_line_items) AS orders, sum(order_revenue) AS gross_value
+FROM totalled_orders
+WHERE n_line_items > 0
 GROUP BY status
 ORDER BY orders DESC, status

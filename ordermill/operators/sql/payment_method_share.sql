@@ -1,7 +1,6 @@
 -- Completed revenue by payment method. Despite its name, `orders` counts order lines.
-WITH per_order AS (SELECT order_id, count(*) AS lines, sum(line_total) AS charged FROM order_items GROUP BY order_id)
-SELECT payment_method, sum(lines) AS orders, sum(charged) AS revenue
-FROM shop_orders JOIN per_order USING (order_id)
-WHERE status = :completed
+SELECT payment_method, sum(n_line_items) AS orders, sum(order_revenue) AS revenue
+FROM totalled_orders
+WHERE status = :completed AND n_line_items > 0
 GROUP BY payment_method
 ORDER BY orders DESC, payment_method NULLS LAST

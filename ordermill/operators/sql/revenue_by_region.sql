@@ -1,10 +1,9 @@
 -- Completed orders that have lines, by the region of their customer.
--- Lines are reduced to orders and orders to customers before each join, so no key is hot and no count is distinct.
-WITH per_order AS (SELECT order_id, sum(line_total) AS charged FROM order_items GROUP BY order_id),
-per_customer AS (
-    SELECT customer_id, sum(charged) AS spend, count(*) AS placed
-    FROM shop_orders JOIN per_order USING (order_id)
-    WHERE status = :completed
+-- Orders are reduced to customers before the join, so no key is hot and no count is distinct.
+WITH per_customer AS (
+    SELECT customer_id, sum(order_revenue) AS spend, count(*) AS placed
+    FROM totalled_orders
+    WHERE status = :completed AND order_revenue IS NOT NULL
     GROUP BY customer_id
 )
 SELECT region, sum(spend) AS revenue, sum(placed) AS orders, count(*) AS customers

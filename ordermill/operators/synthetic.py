@@ -142,8 +142,7 @@ def order_items(placed: DataFrame, catalogue: DataFrame, seed: int = SEED) -> Da
     slots = with_running_totals(catalogue.select("product_id", "unit_price"), ["product_id"], slot=F.lit(1))
     charged = F.col("unit_price") * F.col("quantity") * (100 - F.col("discount_pct")) * F.lit(Decimal("0.01"))
     lines = (
-        _with_distinct_slots(numbered, draws, catalogue_size)
-        .select("*", F.posexplode("slots").alias("place", "slot"))
+        _draw_distinct_slots(numbered, draws, catalogue_size)
         .join(slots, "slot")
         .withColumn("item_id", F.col("last_item") - F.col("lines") + F.col("place") + 1)
         .withColumn("quantity", Draws(seed, "order_id", "place").between("quantity", *QUANTITIES))
@@ -152,14 +151,14 @@ def order_items(placed: DataFrame, catalogue: DataFrame, seed: int = SEED) -> Da
     return typed_as(lines, LINES.schema)
 
 
-def _with_distinct_slots(sized: DataFrame, draws: Draws, catalogue_size: int) -> DataFrame:
-    """Add `slots`, `lines` distinct numbers from 1 to `catalogue_size`, by Floyd's sampling: one draw per number."""
+def _draw_distinct_slots(sized: DataFrame, draws: Draws, catalogue_size: int) -> DataFrame:
+    """One row per line: its `place` in the order and a catalogue `slot`. Floyd's sampling keeps an order's distinct."""
     picks = [f"pick_{step}" for step in range(max(LINE_COUNT_WEIGHTS))]
     for step, pick in enumerate(picks):
         highest = catalogue_size - F.col("lines") + step + 1
         drawn = draws.below(pick, highest) + 1
         sized = sized.withColumn(pick, F.when(drawn.isin(*map(F.col, picks[:step])), highest).otherwise(drawn))
-    return sized.withColumn("slots", F.slice(F.array(*picks), 1, F.col("lines"))).drop(*picks)
+    return sized.select("*", F.posexplode(F.slice(F.array(*picks), 1, F.col("lines"))).alias("place", "slot"))
 
 
 def shop(

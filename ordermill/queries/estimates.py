@@ -16,7 +16,7 @@ def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's exact RFM measures, scored and segmented by approximate quintile borders."""
-    scored = sketches.approx_scores(rfm.customer_totals(enrich.sales(open_shop(spark, data_dir))))
+    scored = sketches.approx_scores(rfm.customer_totals(enrich.totalled_orders(open_shop(spark, data_dir))))
     measures, scores = ("recency_days", "frequency", "monetary"), ("r_score", "f_score", "m_score")
     return plain_numbers(scored.select("customer_id", *measures, *scores, "segment"))
 

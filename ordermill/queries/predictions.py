@@ -32,7 +32,7 @@ def churn_risk(spark: SparkSession, data_dir: str, cutoff: dt.date = BUYER_CUTOF
 
 def customer_spend_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = BUYER_CUTOFF) -> DataFrame:
     """Each buyer's predicted spend in the 90 days after the cutoff."""
-    predictions = buyers.spend_forecast(enrich.sales(open_shop(spark, data_dir)), cutoff)
+    predictions = buyers.spend_forecast(enrich.totalled_orders(open_shop(spark, data_dir)), cutoff)
     return _assessed("customer_spend_forecast", predictions, buyers.spend_quality)
 
 

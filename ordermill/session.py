@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,7 @@ Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 FORCE_SKEW_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+PARALLEL_JOBS = 5
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -42,7 +44,19 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
-    """Run `job` for every key at once, so that the tail of one job does not leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
-        futures = {key: pool.submit(inheritable_thread_target(spark)(job), key) for key in keys}
-        return {key: future.result() for key, future in futures.items()}
+    """Run `job` for several keys at once, so that the tail of one job does not leave the cluster idle.
+
+    After a failure the running jobs finish, no further one starts, and the failure is raised.
+    """
+    failed = Event()
+
+    def unless_failed(key: Key) -> Result | None:
+        try:
+            return None if failed.is_set() else job(key)
+        except BaseException:
+            failed.set()
+            raise
+
+    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+        futures = {key: pool.submit(inheritable_thread_target(spark)(unless_failed), key) for key in keys}
+    return {key: future.result() for key, future in futures.items()}

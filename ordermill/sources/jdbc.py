@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.frames import typed_as
@@ -41,20 +43,45 @@ class Database:
         """Create the four tables if absent, then empty and refill each, parents first, keeping its definition."""
         for table in BASE_TABLES:
             rows = typed_as(shop.table(table.name), table.schema)
+            self._create_if_absent(rows.sparkSession, table)
             writer = rows.write.options(truncate=True, batchsize=self.batch_size, numPartitions=self.connections)
             writer.jdbc(self.url, table.name, "overwrite", dict(self.properties))
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """A whole table in its declared types, read as ranges of its primary key."""
-        key = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(table.key)
-        extremes = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table.name}) extremes"
-        lowest, highest = spark.read.jdbc(self.url, extremes, properties=dict(self.properties)).collect()[0]
-        rows = spark.read.jdbc(
-            self.url, table.name, table.key, lowest or 0, highest or 0, self.connections, properties=dict(self.properties)
-        )
+        # Spark is asked first because that registers connectors passed with --jars, and fails clearly without the table.
+        spark.read.jdbc(self.url, table.name, properties=dict(self.properties))
+        with self._statement(spark) as (statement, quote):
+            key = f"{quote}{table.key}{quote}"
+            extremes = statement.executeQuery(f"SELECT MIN({key}), MAX({key}) FROM {table.name}")
+            extremes.next()
+            bounds = extremes.getLong(1), extremes.getLong(2)
+        rows = spark.read.jdbc(self.url, table.name, table.key, *bounds, self.connections, None, dict(self.properties))
         return typed_as(rows, table.schema)
 
     def shop(self, spark: SparkSession) -> Shop:
         """The database's tables, for use with the operators."""
         tables = {table.name: table for table in BASE_TABLES}
         return Shop(lambda name: self.read(spark, tables[name]))
+
+    def _create_if_absent(self, spark: SparkSession, table: Table) -> None:
+        """The primary key lets range reads use an index, and keeps a retried task from storing its rows twice."""
+        empty = spark.createDataFrame([], table.schema).limit(0)
+        try:
+            empty.write.jdbc(self.url, table.name, "errorifexists", dict(self.properties))
+        except AnalysisException as error:
+            if "already exists" in str(error):
+                return
+            raise
+        with self._statement(spark) as (statement, quote):
+            statement.executeUpdate(f"ALTER TABLE {table.name} ADD PRIMARY KEY ({quote}{table.key}{quote})")
+
+    @contextmanager
+    def _statement(self, spark: SparkSession) -> Iterator[tuple]:
+        """A JDBC statement for what Spark has no call for, and the mark with which the database quotes names."""
+        login = spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            login.setProperty(name, value)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            with closing(connection.createStatement()) as statement:
+                yield statement, connection.getMetaData().getIdentifierQuoteString().strip()
