@@ -6,3 +6,26 @@ does so in a new scratch warehouse that lasts as long as the application; use `o
 Beside most queries stands a `*_SQL` constant that states the same result in plain DuckDB SQL, with no regard for scale.
 It documents the query, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every ready-made query of this package by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__):
+        for name, function in inspect.getmembers(import_module(f"{__name__}.{entry.name}"), inspect.isfunction):
+            signature = inspect.signature(function)
+            takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
+            if takes_folder and signature.return_annotation == "DataFrame" and not name.startswith("_"):
+                found[name] = function
+    return dict(sorted(found.items()))

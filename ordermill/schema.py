@@ -49,7 +49,8 @@ class Table:
     """A base table. Its first column is the primary key, and columns that are not nullable must be filled.
 
     `control_column` is summed to show that a copy is complete. `defaults` fill columns that a delivery lacks
-    altogether. `parents` maps foreign keys to their tables; they are audited but not enforced.
+    altogether. `parents` maps foreign keys to their tables; they are audited but not enforced. An export's file may
+    also go by one of the `other_names`.
     """
 
     name: str
@@ -59,6 +60,7 @@ class Table:
     unique: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     parents: Mapping[str, Table] = field(default_factory=dict)
+    other_names: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -106,6 +108,7 @@ ORDERS = Table(
     control_column="discount_pct",
     defaults={"discount_pct": 0},
     parents={"customer_id": CUSTOMERS},
+    other_names=("orders",),
 )
 
 LINES = Table(

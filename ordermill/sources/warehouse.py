@@ -82,8 +82,7 @@ class Change(Snapshot):
 
     def define(self, name: str, schema: StructType) -> None:
         """Create an empty table unless it exists."""
-        if name not in self:
-            self._set(name, schema, [])
+        self._tables.setdefault(name, {"schema": schema.jsonValue(), "parts": []})
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and its definition."""

@@ -1 +1,38 @@
 """Structured Streaming jobs that keep warehouse tables current."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from ordermill.sources.shop import Shop
+from ordermill.sources.warehouse import Snapshot, Warehouse
+from ordermill.streaming import changes, order_files, sales
+
+
+class StreamJob(NamedTuple):
+    """The tables that a job reads as streams, how it is started, and how its current result is read."""
+
+    streams: Sequence[str]
+    start: Callable[[Shop, Warehouse, str | None], StreamingQuery]
+    result: Callable[[Snapshot], DataFrame]
+
+    def follow_inbox(self, inbox: str, shop: Shop, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+        """Start the job on the files that land in `inbox`. The tables that stand still come from `shop`."""
+        arriving = Shop.from_inbox(warehouse.spark, inbox)
+        return self.start(shop.with_tables(**{name: arriving.table(name) for name in self.streams}), warehouse, interval)
+
+
+JOBS = {
+    "order_files": StreamJob(["order_csv"], order_files.ingest_order_files, order_files.file_report),
+    "change_log": StreamJob(["order_changes"], changes.log_changes, changes.CHANGE_LOG.read),
+    "live_orders": StreamJob(["order_changes"], changes.track_orders, changes.live_orders),
+    "hourly_orders": StreamJob(["order_changes"], changes.count_hourly_orders, changes.HOURLY_ORDERS.read),
+    "return_matches": StreamJob(["order_changes"], changes.match_returns, changes.RETURN_MATCHES.read),
+    "enriched_lines": StreamJob(["order_items"], sales.enrich_lines, sales.ENRICHED_LINES.read),
+    "monthly_revenue": StreamJob(["shop_orders", "order_items"], sales.track_monthly_revenue, sales.MONTHLY_REVENUE.read),
+    "customer_totals": StreamJob(["shop_orders"], sales.track_customers, sales.live_rfm_base),
+}
