@@ -41,7 +41,7 @@ def whole_quotient(dividend: Column | str, divisor: Column | int) -> Column:
 def rounded(value: Column, places: int) -> Column:
     """Round a double as NumPy and pandas do: scale, take the nearest integer (half to even), scale back.
 
-    `bround` is not the same, since it rounds the double's decimal spelling: it takes 1.015 to 1.02 and this to 1.01.
+    `bround` is not the same, since it goes by the double's decimal spelling: it takes 1.015 to 1.02 and this to 1.01.
     """
     scale = 10**places
     return F.rint(value * scale) / scale
@@ -50,7 +50,7 @@ def rounded(value: Column, places: int) -> Column:
 def half_even_quotient(dividend: Column, divisor: Column, places: int) -> Column:
     """The exact quotient of two decimals or integers, rounded half to even; null when the divisor is zero.
 
-    Decimal division already rounds to a fixed scale, which can turn a near tie into a tie. The remainder cannot.
+    A decimal quotient has a fixed scale, which can turn a near tie into a tie. The remainder cannot.
     """
     scaled, size = F.abs(dividend) * 10**places, F.nullif(F.abs(divisor), F.lit(0))
     units, twice_rest = whole_quotient(scaled, size), scaled % size * 2

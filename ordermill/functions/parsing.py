@@ -6,6 +6,8 @@ cast only after its whole text matches the one spelling allowed for its type.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -36,6 +38,11 @@ def convert_exactly(value: Column, source_type: DataType, data_type: DataType) -
     return F.when(converted.try_cast(source_type) == value, converted)
 
 
+def folded(text: Column | str) -> Column:
+    """Text without outer spaces and with A to Z in lower case. Other letters stay: their case depends on language."""
+    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def csv_fields(record: Column) -> Column:
     """Split one CSV record into an array of fields, which keep their quotes.
 
@@ -48,4 +55,5 @@ def csv_fields(record: Column) -> Column:
 def unquote(field: Column) -> Column:
     """The text of a CSV field: enclosing quotes dropped and doubled quotes made single."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"') & field.endswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

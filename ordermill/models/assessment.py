@@ -39,7 +39,9 @@ def probability_quality(predictions: DataFrame, probability: str, outcome: str)
     ).withColumn("roc_area", roc_area(predictions, F.rint(F.col(probability) * 10_000), outcome))
 
 
-def save_assessed(change: Change, name: str, predictions: DataFrame, assess: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def save_assessed(
+    change: Change, name: str, predictions: DataFrame, assess: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Store predictions as `name` and their one-row assessment as `<name>_quality`, log that, and return the former."""
     stored = change.replace(name, predictions)
     quality = change.replace(f"{name}_quality", assess(stored))

@@ -68,7 +68,8 @@ def churn_risk(orders: DataFrame, cutoff: dt.date, horizon_days: int = HORIZON_D
     churned = F.col("next_orders") == 0
     measures = ("recency_days", "tenure_days", "orders", "recent_orders", "faded_orders")
     probability = fit_probability(earlier, churned, [*map(F.log1p, measures), _missed_orders()])
-    return current.select("customer_id", "recency_days", churned.alias("churned"), probability.alias("churn_probability"))
+    predicted = current.withColumns({"churned": churned, "churn_probability": probability})
+    return predicted.select("customer_id", "recency_days", "churned", "churn_probability")
 
 
 def churn_quality(predictions: DataFrame) -> DataFrame:
@@ -85,7 +86,8 @@ def spend_forecast(orders: DataFrame, cutoff: dt.date, horizon_days: int = HORIZ
     past_spend = total(F.when(F.col("age") >= 0, F.col("order_revenue"))).alias("past_spend")
     actual_spend = total(F.when(F.col("age") < 0, F.col("order_revenue"))).alias("actual_spend")
     earlier, current = _histories(orders, cutoff, horizon_days, past_spend, actual_spend)
-    faded_days = (1 - 0.5 ** ((F.col("tenure_days") + SETTLING_DAYS) / LONG_HALF_LIFE_DAYS)) * LONG_HALF_LIFE_DAYS / log(2)
+    half_lives = (F.col("tenure_days") + SETTLING_DAYS) / LONG_HALF_LIFE_DAYS
+    faded_days = (1 - 0.5**half_lives) * LONG_HALF_LIFE_DAYS / log(2)
     at_recent_pace = F.greatest(F.col("faded_orders") / faded_days * horizon_days, F.lit(1e-6))
     features = [_missed_orders(), 1 / F.col("orders"), F.least(F.col("recency_days") / 365, F.lit(2.0))]
     expected_orders = fit_count(earlier, F.col("next_orders"), features, at_recent_pace)
@@ -93,7 +95,8 @@ def spend_forecast(orders: DataFrame, cutoff: dt.date, horizon_days: int = HORIZ
     spend = F.greatest(F.col("past_spend").cast("double"), F.lit(0.0))
     typical_value = current.agg(F.avg(spend / F.col("orders"))).scalar()
     order_value = (spend + PRIOR_ORDERS * typical_value) / (F.col("orders") + PRIOR_ORDERS)
-    return current.select("customer_id", "past_spend", "actual_spend", (expected_orders * order_value).alias("predicted_spend"))
+    predicted = (expected_orders * order_value).alias("predicted_spend")
+    return current.select("customer_id", "past_spend", "actual_spend", predicted)
 
 
 def spend_quality(predictions: DataFrame) -> DataFrame:

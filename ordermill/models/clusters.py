@@ -47,5 +47,5 @@ def assign_clusters(base: DataFrame, model: DataFrame) -> DataFrame:
     if not fitted.centres:
         return base.withColumn("cluster_id", F.lit(None).cast("long"))
     point = _point(fitted)
-    distances = F.array(*(sum((value - at) * (value - at) for value, at in zip(point, centre)) for centre in fitted.centres))
+    distances = F.array(*(sum((value - at) ** 2 for value, at in zip(point, centre)) for centre in fitted.centres))
     return base.withColumn("cluster_id", F.array_position(distances, F.array_min(distances)))

@@ -26,10 +26,11 @@ def fit_count(training: DataFrame, count: Column, features: Sequence[Column], ex
 
 
 def _fit(training: DataFrame, label: Column, features: Sequence[Column], offset: Column, family: str) -> Column:
-    """The linear predictor without its offset. Reweighted least squares needs only a handful of passes over the data."""
+    """The linear predictor without its offset. Reweighted least squares needs only a few passes over the data."""
     inputs = {f"x{index}": feature for index, feature in enumerate(features)}
     columns = {"label": label, "offset": offset, **inputs}
-    examples = materialise(training.select(*(value.cast("double").alias(name) for name, value in columns.items())), "examples")
+    doubles = (value.cast("double").alias(name) for name, value in columns.items())
+    examples = materialise(training.select(*doubles), "examples")
     positives, zeros = examples.agg(F.count_if(F.col("label") > 0), F.count_if(F.col("label") == 0)).first()
     if min(positives, zeros) < EXAMPLES_PER_FEATURE * len(features):
         return F.log(F.lit((positives + 1) / (zeros + 1))) if family == "binomial" else F.lit(0.0)
@@ -37,4 +38,5 @@ def _fit(training: DataFrame, label: Column, features: Sequence[Column], offset:
     vectors = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(examples)
     learner = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=1e-5, tol=1e-3)
     model = learner.fit(vectors)
-    return sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return sum(terms, F.lit(model.intercept))

@@ -2,21 +2,23 @@
 
 A product's score is its share of all baskets, plus how often it shares a basket with the buyer's products, averaged
 over those with recent ones weighing more. Only products that can reach a buyer's top are ever scored: the companions of
-their purchases, and as many best sellers as the list is long plus the number of products they have bought.
+their purchases, and the best sellers down to the last one that could be needed to fill the list.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import or_zero, ratio
+from ordermill.functions.numbers import or_zero, ratio, rounded
 from ordermill.operators import enrich
 from ordermill.operators.baskets import Baskets, frequent_pairs
 from ordermill.operators.frames import stacked
 from ordermill.operators.ordering import with_running_totals
+from ordermill.session import side_by_side
 from ordermill.sources.scratch import materialise
 from ordermill.sources.shop import Shop
 
@@ -29,31 +31,34 @@ MIN_CONFIDENCE = 0.05
 _RANKS_PER_BLOCK = 1024
 
 
-def _purchases(shop: Shop) -> DataFrame:
-    return enrich.completed_lines(shop).join(shop.products, "product_id", "left_semi")
-
-
 def recommend(shop: Shop, cutoff: dt.date, top: int = 10) -> DataFrame:
     """(customer_id, position, product_id, score) for everyone who had bought by `cutoff`, from purchases until then."""
-    history = _purchases(shop).where(F.col("order_date") <= cutoff)
-    baskets = Baskets.of(history)
-    faded = F.greatest(0.5 ** (F.datediff(F.lit(cutoff), "order_date") / HALF_LIFE_DAYS), F.lit(1e-9))
-    bought = materialise(history.groupBy("customer_id", "product_id").agg(F.sum(faded).alias("weight")), "bought")
+    history = shop.with_tables(shop_orders=enrich.completed(shop.orders).where(F.col("order_date") <= cutoff))
+    baskets = Baskets.of(history.orders, history.lines)
+    baskets = replace(baskets, product_orders=baskets.product_orders.join(shop.products, "product_id", "left_semi"))
+    inputs = {
+        "bought": lambda: _bought(history, cutoff),
+        "companions": lambda: _companions(baskets),
+        "ranked": lambda: with_running_totals(baskets.product_orders, [F.desc("orders"), "product_id"], rank=F.lit(1)),
+    }
+    stored = side_by_side(shop.lines.sparkSession, lambda name: materialise(inputs[name](), name), inputs)
+    bought, companions, ranked = stored.values()
     buyers = materialise(
         bought.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("weight").alias("all_weight")), "buyers"
     )
-    companions = (
-        bought.join(buyers, "customer_id")
-        .join(materialise(_companions(baskets), "companions"), "product_id")
-        .withColumn("pull", F.col("confidence") * F.col("weight") / F.col("all_weight"))
-        .select("customer_id", F.col("companion").alias("product_id"), "orders", "pull")
+    purchases = bought.join(buyers, "customer_id")
+    pulls = purchases.join(companions, "product_id").select(
+        "customer_id",
+        F.col("companion").alias("product_id"),
+        "orders",
+        (F.col("confidence") * F.col("weight") / F.col("all_weight")).alias("pull"),
     )
     already = bought.select("customer_id", "product_id", F.lit(True).alias("is_bought"))
     # Rounding keeps the order of equal scores from depending on the order in which their terms were added.
-    score = F.rint((F.col("orders") / baskets.count + COMPANION_WEIGHT * or_zero("pull")) * 1e12) / 1e12
+    score = rounded(ratio("orders", F.lit(baskets.count())) + COMPANION_WEIGHT * or_zero("pull"), 12)
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        stacked([companions, _best_sellers(buyers, baskets, top), already])
+        stacked([pulls, _best_sellers(purchases, ranked, top), already])
         .groupBy("customer_id", "product_id")
         .agg(F.max("orders").alias("orders"), F.sum("pull").alias("pull"), F.max("is_bought").alias("is_bought"))
         .where(F.isnull("is_bought"))
@@ -63,6 +68,17 @@ def recommend(shop: Shop, cutoff: dt.date, top: int = 10) -> DataFrame:
     )
 
 
+def _bought(history: Shop, cutoff: dt.date) -> DataFrame:
+    """(customer_id, product_id, weight) for known products. A purchase loses half its weight every half-life."""
+    age = F.datediff(F.lit(cutoff), "order_date")
+    return (
+        enrich.completed_lines(history)
+        .groupBy("customer_id", "product_id")
+        .agg(F.sum(F.greatest(0.5 ** (age / HALF_LIFE_DAYS), F.lit(1e-9))).alias("weight"))
+        .join(history.products, "product_id", "left_semi")
+    )
+
+
 def _companions(baskets: Baskets) -> DataFrame:
     """(product_id, companion, confidence, orders), where `orders` counts the companion's baskets."""
     directions = (
@@ -78,26 +94,29 @@ def _companions(baskets: Baskets) -> DataFrame:
     return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
 
 
-def _best_sellers(buyers: DataFrame, baskets: Baskets, top: int) -> DataFrame:
+def _best_sellers(purchases: DataFrame, ranked: DataFrame, top: int) -> DataFrame:
     """For each buyer, enough of the best sellers that `top` of them are unbought, if so many exist.
 
     A guest account has bought most of the catalogue, so the ranks are dealt out in blocks that spread over tasks.
     """
-    ranked = with_running_totals(baskets.product_orders, [F.desc("orders"), "product_id"], rank=F.lit(1))
-    depth = F.col("products") + top
+    may_be_in_the_way = F.col("rank") < F.col("products") + top
     return (
-        buyers.withColumn("block", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK))))
+        purchases.join(ranked, "product_id")
+        .groupBy("customer_id")
+        .agg((top + F.count_if(may_be_in_the_way)).alias("depth"))
+        .withColumn("block", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_BLOCK))))
         .repartition("customer_id", "block")
-        .withColumn("rank", F.explode(F.sequence("block", F.least(F.col("block") + _RANKS_PER_BLOCK - 1, depth))))
-        .join(materialise(ranked, "best-sellers"), "rank")
+        .withColumn("rank", F.explode(F.sequence("block", F.least(F.col("block") + _RANKS_PER_BLOCK - 1, "depth"))))
+        .join(ranked, "rank")
         .select("customer_id", "product_id", "orders")
     )
 
 
 def hit_rate(recommended: DataFrame, shop: Shop, cutoff: dt.date) -> DataFrame:
     """How many of the customers went on to buy a recommended product after `cutoff`."""
-    later = _purchases(shop).where(F.col("order_date") > cutoff).select("customer_id", "product_id").distinct()
-    hits = recommended.join(later, ["customer_id", "product_id"]).agg(F.count_distinct("customer_id"))
+    offer = ["customer_id", "product_id"]
+    later = enrich.completed_lines(shop).where(F.col("order_date") > cutoff).select(*offer).distinct()
+    hits = recommended.join(later, offer).agg(F.count_distinct("customer_id"))
     return (
         recommended.agg(F.count_if(F.col("position") == 1).alias("customers"))
         .withColumn("hits", hits.scalar())

@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import or_zero
+from ordermill.functions.numbers import or_zero, total
 from ordermill.models.assessment import probability_quality
 from ordermill.models.linear import fit_probability
-from ordermill.schema import COMPLETED, RETURNED
+from ordermill.operators import enrich
 from ordermill.session import side_by_side
 from ordermill.sources.scratch import materialise
 from ordermill.sources.shop import Shop
@@ -27,30 +27,23 @@ def return_risk(shop: Shop, split: dt.date) -> DataFrame:
 
     Only the outcomes of earlier orders are learned from.
     """
-    orders = shop.orders.where(F.col("status").isin(COMPLETED, RETURNED)).select(
-        "order_id",
-        "customer_id",
-        "discount_pct",
-        (F.col("status") == RETURNED).alias("returned"),
-        (F.col("order_date") < split).alias("is_known"),
-    )
+    orders = enrich.settled(shop.orders).withColumn("is_known", F.col("order_date") < split)
     known = orders.where("is_known")
-    lines = shop.lines.join(shop.products, "product_id").select("order_id", "category")
-    outcomes = {"customer_id": known, "category": lines.join(known, "order_id")}
+    outcomes = {"customer_id": known, "category": shop.lines.join(known, "order_id").join(shop.products, "product_id")}
     records = side_by_side(orders.sparkSession, lambda key: _record(outcomes[key], key), outcomes)
-    seen, came_back = records["customer_id"].agg(or_zero(F.sum("seen")), or_zero(F.sum("came_back"))).first()
+    seen, came_back = records["customer_id"].agg(total("seen"), total("came_back")).first()
     base_rate = (came_back + 1) / (seen + 2)
 
     def smoothed(returns: Column, cases: Column, prior: int) -> Column:
         return (or_zero(returns) + prior * base_rate) / (or_zero(cases) + prior)
 
-    baskets = (
-        lines.join(records["category"], "category")
-        .groupBy("order_id")
-        .agg(F.avg(smoothed(F.col("came_back"), F.col("seen"), CATEGORY_PRIOR)).alias("basket_rate"))
-    )
+    category_rate = smoothed(F.col("came_back"), F.col("seen"), CATEGORY_PRIOR).alias("rate")
+    rates = shop.products.join(records["category"], "category").select("product_id", category_rate)
+    rated = materialise(rates, "product-rates")
+    baskets = shop.lines.join(rated, "product_id").groupBy("order_id").agg(F.avg("rate").alias("basket_rate"))
     # A known order is left out of its own customer's record, or the model would learn to read the answer from there.
     own_case, own_return = F.col("is_known").cast("int"), (F.col("is_known") & F.col("returned")).cast("int")
+    customer_rate = smoothed(F.col("came_back") - own_return, F.col("seen") - own_case, CUSTOMER_PRIOR)
     described = materialise(
         orders.join(baskets, "order_id", "left")
         .join(records["customer_id"], "customer_id", "left")
@@ -60,7 +53,7 @@ def return_risk(shop: Shop, split: dt.date) -> DataFrame:
             "is_known",
             F.least(F.greatest("discount_pct", F.lit(0)), F.lit(DEEPEST_DISCOUNT_PCT)).alias("discount"),
             _log_odds(F.coalesce("basket_rate", F.lit(base_rate))).alias("basket"),
-            _log_odds(smoothed(F.col("came_back") - own_return, F.col("seen") - own_case, CUSTOMER_PRIOR)).alias("customer"),
+            _log_odds(customer_rate).alias("customer"),
         ),
         "order-features",
     )

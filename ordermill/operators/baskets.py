@@ -1,6 +1,6 @@
 """Products that are bought together: pairs, larger sets and families. All counts are exact.
 
-A basket is the set of products on a Completed order. A small basket yields a bounded number of pairs per line. A bulk
+A basket is the set of products on an order. A small basket yields a bounded number of pairs per line. A bulk
 order would yield the square of its size, so large baskets go through the prefix filter of set-similarity joins
 (Chaudhuri, Ganti and Kaushik, ICDE 2006): to find pairs that share t baskets, each product sits out its t - 1 largest.
 Such a pair still meets in the smallest basket it shares, and the baskets that were sat out are then looked up for the
@@ -12,10 +12,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import percent, ratio
+from ordermill.functions.numbers import or_zero, percent, ratio
 from ordermill.operators.components import with_components
 from ordermill.operators.frames import stacked
 from ordermill.session import side_by_side
@@ -27,49 +27,48 @@ _PAIR = ["product_a", "product_b"]
 
 @dataclass(frozen=True)
 class Baskets:
-    """`items` (order_id, product_id), `product_orders` (product_id, orders) and `large` (order_id, size)."""
+    """Stored baskets, and `product_orders`, the number of `orders` whose basket holds each `product_id`.
 
-    items: DataFrame
-    product_orders: DataFrame
+    `small` has one row per order with its sorted `products`. `large` has one per order and product, with the order's
+    `size` in lines, so that no row and no task has to hold a bulk order.
+    """
+
+    small: DataFrame
     large: DataFrame
+    product_orders: DataFrame
     small_limit: int
 
     @classmethod
-    def of(cls, lines: DataFrame, small_limit: int = SMALL_BASKET) -> Baskets:
-        """The baskets of these lines. `small_limit` chooses between two exact methods and changes no result."""
-        items = materialise(lines.select("order_id", "product_id").distinct(), "basket-items")
-        counts = {
-            "product_orders": items.groupBy("product_id").agg(F.count("*").alias("orders")),
-            "large": items.groupBy("order_id").agg(F.count("*").alias("size")).where(F.col("size") > small_limit),
+    def of(cls, orders: DataFrame, lines: DataFrame, small_limit: int = SMALL_BASKET) -> Baskets:
+        """The baskets of these orders. `small_limit` chooses between two exact methods and changes no result."""
+        wanted, items = orders.select("order_id"), lines.select("order_id", "product_id")
+        sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
+        bulk = materialise(sizes.where(F.col("size") > small_limit), "bulk-orders")
+        contents = items.join(bulk, "order_id", "left_anti").groupBy("order_id")
+        kinds = {
+            "small": contents.agg(F.sort_array(F.collect_set("product_id")).alias("products")).join(wanted, "order_id"),
+            "large": items.join(bulk, "order_id").distinct().join(wanted, "order_id"),
         }
-        stored = side_by_side(lines.sparkSession, lambda name: materialise(counts[name], name), counts)
-        return cls(items, small_limit=small_limit, **stored)
+        small, large = side_by_side(lines.sparkSession, lambda kind: materialise(kinds[kind], kind), kinds).values()
+        held = small.select(F.explode("products").alias("product_id")).union(large.select("product_id"))
+        product_orders = materialise(held.groupBy("product_id").agg(F.count("*").alias("orders")), "product-orders")
+        return cls(small, large, product_orders, small_limit)
 
-    @property
-    def count(self) -> Column:
-        return self.items.agg(F.count_distinct("order_id")).scalar()
-
-    def with_product_orders(self, pairs: DataFrame) -> DataFrame:
-        """Add `orders_a` and `orders_b`, the baskets that hold each product of a pair."""
-        for side in "ab":
-            pairs = pairs.join(self.product_orders.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
-        return pairs
+    def count(self) -> int:
+        return self.small.select("order_id").union(self.large.select("order_id").distinct()).count()
 
 
 def _pairs_in_small_baskets(baskets: Baskets) -> DataFrame:
+    firsts = baskets.small.select("order_id", "products", F.posexplode("products").alias("place", "product_a"))
     later_products = F.slice("products", F.col("place") + 2, baskets.small_limit)
-    return (
-        baskets.items.join(baskets.large, "order_id", "left_anti")
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-        .select("order_id", "products", F.posexplode("products").alias("place", "product_a"))
-        .select("order_id", "product_a", F.explode(later_products).alias("product_b"))
-    )
+    return firsts.select("order_id", "product_a", F.explode(later_products).alias("product_b"))
 
 
-def _pairs_in_large_baskets(active: DataFrame, strip_width: int) -> DataFrame:
-    """Pairs of the products that do not sit a basket out. Baskets are cut into strips to share the work among tasks."""
-    strips = F.ceil(F.col("size") / strip_width)
+def _pairs_in_large_baskets(baskets: Baskets, sat_out: DataFrame) -> DataFrame:
+    """Pairs of the products that do not sit a basket out. A basket is cut into strips that go to separate tasks."""
+    sits_out = F.coalesce(F.array_contains("sat_out", F.col("order_id")), F.lit(False))
+    active = baskets.large.join(sat_out, "product_id", "left").where(~sits_out)
+    strips = F.ceil(F.col("size") / baskets.small_limit**2)
     firsts = active.select("order_id", F.pmod(F.xxhash64("product_id"), strips).alias("strip"), "product_id")
     seconds = active.select("order_id", F.explode(F.sequence(F.lit(0), strips - 1)).alias("strip"), "product_id")
     return (
@@ -80,44 +79,44 @@ def _pairs_in_large_baskets(active: DataFrame, strip_width: int) -> DataFrame:
     )
 
 
-def _pair_occurrences(baskets: Baskets, min_orders: int) -> DataFrame:
-    """Distinct (order_id, product_a, product_b), complete for every pair that shares at least `min_orders` baskets."""
-    in_large = baskets.items.join(baskets.large, "order_id")
+def _find_pairs(baskets: Baskets, min_orders: int) -> tuple[DataFrame, DataFrame]:
+    """The `frequent_pairs`, and distinct (order_id, product_a, product_b) rows that include all their occurrences."""
     largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id")
     sat_out = materialise(
-        in_large.withColumn("place", F.row_number().over(largest_first))
+        baskets.large.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_orders)
         .groupBy("product_id")
         .agg(F.collect_list("order_id").alias("sat_out")),
         "sat-out-baskets",
     )
-    sits_out = F.coalesce(F.array_contains("sat_out", F.col("order_id")), F.lit(False))
-    active = in_large.join(sat_out, "product_id", "left").where(~sits_out)
-    met = materialise(
-        _pairs_in_small_baskets(baskets).unionByName(_pairs_in_large_baskets(active, baskets.small_limit**2)), "pairs"
-    )
-    still_possible = F.least(F.size("sat_out_a"), F.size("sat_out_b"))
-    looked_up = (
+    met = _pairs_in_small_baskets(baskets).unionByName(_pairs_in_large_baskets(baskets, sat_out))
+    still_possible = F.least(or_zero(F.array_size("sat_out_a")), or_zero(F.array_size("sat_out_b")))
+    candidates = materialise(
         met.groupBy(*_PAIR)
-        .count()
-        .join(sat_out.toDF("product_a", "sat_out_a"), "product_a")
-        .join(sat_out.toDF("product_b", "sat_out_b"), "product_b")
-        .where(F.col("count") + still_possible >= min_orders)
-        .select(*_PAIR, F.explode(F.array_union("sat_out_a", "sat_out_b")).alias("order_id"))
+        .agg(F.count("*").alias("orders"))
+        .join(sat_out.toDF("product_a", "sat_out_a"), "product_a", "left")
+        .join(sat_out.toDF("product_b", "sat_out_b"), "product_b", "left")
+        .where(F.col("orders") + still_possible >= min_orders),
+        "candidate-pairs",
     )
+    looked_up = candidates.select(*_PAIR, F.explode(F.array_union("sat_out_a", "sat_out_b")).alias("order_id"))
     for product in _PAIR:
-        held = in_large.select("order_id", F.col("product_id").alias(product))
+        held = baskets.large.withColumnRenamed("product_id", product)
         looked_up = looked_up.join(held, ["order_id", product], "left_semi")
-    return met.unionByName(looked_up)
-
-
-def _frequent(occurrences: DataFrame, keys: list[str], min_orders: int) -> DataFrame:
-    return occurrences.groupBy(*keys).agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders)
+    frequent = (
+        stacked([candidates, looked_up.withColumn("orders", F.lit(1))])
+        .groupBy(*_PAIR)
+        .agg(F.sum("orders").alias("orders"))
+        .where(F.col("orders") >= min_orders)
+        .join(baskets.product_orders.toDF("product_a", "orders_a"), "product_a")
+        .join(baskets.product_orders.toDF("product_b", "orders_b"), "product_b")
+    )
+    return frequent, met.unionByName(looked_up)
 
 
 def frequent_pairs(baskets: Baskets, min_orders: int = 3) -> DataFrame:
-    """Pairs with `product_a` < `product_b` that share enough baskets, with `orders`, `orders_a` and `orders_b`."""
-    return baskets.with_product_orders(_frequent(_pair_occurrences(baskets, min_orders), _PAIR, min_orders))
+    """Pairs with `product_a` < `product_b` and enough shared `orders`, with each one's `orders_a` and `orders_b`."""
+    return _find_pairs(baskets, min_orders)[0]
 
 
 def basket_pairs(baskets: Baskets, min_orders: int = 3) -> DataFrame:
@@ -127,7 +126,7 @@ def basket_pairs(baskets: Baskets, min_orders: int = 3) -> DataFrame:
         "orders",
         ratio("orders", "orders_a").alias("confidence_a"),
         ratio("orders", "orders_b").alias("confidence_b"),
-        ratio(F.col("orders") * 1.0 * baskets.count, F.col("orders_a") * 1.0 * F.col("orders_b")).alias("lift"),
+        ratio(F.col("orders") * 1.0 * baskets.count(), F.col("orders_a") * 1.0 * F.col("orders_b")).alias("lift"),
     )
 
 
@@ -137,26 +136,27 @@ def frequent_sets(baskets: Baskets, min_orders: int = 10) -> DataFrame:
     Sets grow by one product per pass: two frequent sets with the same stem, in the same basket, make a candidate. Each
     stem starts with its set's rarest product, so a best seller never has to be combined with all of its partners.
     """
-    pair_occurrences = materialise(_pair_occurrences(baskets, min_orders), "pair-occurrences")
+    pairs, pair_occurrences = _find_pairs(baskets, min_orders)
     a_is_rarer = F.col("orders_a") <= F.col("orders_b")
-    pairs = baskets.with_product_orders(_frequent(pair_occurrences, _PAIR, min_orders)).select(
+    rarer_first = pairs.select(
         *_PAIR,
         F.array(F.when(a_is_rarer, F.col("product_a")).otherwise(F.col("product_b"))).alias("stem"),
         F.when(a_is_rarer, F.col("product_b")).otherwise(F.col("product_a")).alias("tip"),
         "orders",
     )
-    levels = [materialise(pairs, "frequent-sets")]
+    levels = [materialise(rarer_first, "frequent-sets")]
     occurrences = pair_occurrences.join(levels[0], _PAIR)
     while not levels[-1].isEmpty():
         candidates = materialise(_grow(occurrences), "set-occurrences")
-        levels.append(materialise(_frequent(candidates, ["stem", "tip"], min_orders), "frequent-sets"))
+        counted = candidates.groupBy("stem", "tip").agg(F.count("*").alias("orders"))
+        levels.append(materialise(counted.where(F.col("orders") >= min_orders), "frequent-sets"))
         occurrences = candidates.join(levels[-1], ["stem", "tip"], "left_semi")
     products = F.sort_array(F.array_append("stem", F.col("tip")))
     return stacked(level.select("stem", "tip", "orders") for level in levels).select(
         F.array_join(products.cast("array<string>"), ",").alias("product_ids"),
         F.size(products).alias("set_size"),
         "orders",
-        percent("orders", baskets.count).alias("support_pct"),
+        percent("orders", F.lit(baskets.count())).alias("support_pct"),
     )
 
 

@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.frames import stacked
 from ordermill.operators.ordering import SLICE, in_slices
 from ordermill.schema import ORDERS
+from ordermill.sources.scratch import materialise
 
 _SEQUENCE = ("changed_at", "change_id")
 
@@ -34,28 +36,45 @@ def surviving_orders(latest: DataFrame) -> DataFrame:
     return latest.where(~is_delete()).select(*ORDERS.columns)
 
 
-def status_history(changes: DataFrame) -> DataFrame:
+def status_history(changes: DataFrame, busy_limit: int = 50_000) -> DataFrame:
     """Each order's periods of unchanged status, numbered by `version`. A null status means that it was deleted.
 
-    The feed is cut into slices, so an order with very many changes spreads over many tasks. Status turns are counted
-    within each slice, and one summary row per slice then joins up the periods that run across a border.
+    An order with more than `busy_limit` changes is cut into slices, so that it spreads over many tasks. One summary row
+    per slice then joins up the periods that run across a border. The limit changes no result.
     """
-    states = changes.select("order_id", *_SEQUENCE, F.when(~is_delete(), F.col("status")).alias("status")).distinct()
-    sliced = in_slices(states, ["order_id", *_SEQUENCE])
-    within = Window.partitionBy("order_id", SLICE).orderBy(*_SEQUENCE)
-    turns = (F.row_number().over(within) > 1) & ~F.col("status").eqNullSafe(F.lag("status").over(within))
-    runs = (
-        sliced.withColumn("turns", turns.cast("long"))
-        .withColumn("run", F.sum("turns").over(within))
-        .groupBy("order_id", SLICE, "run", "status")
-        .agg(F.min("changed_at").alias("starts"), F.count("*").alias("changes"))
-        .withColumn("next_run_starts", F.lead("starts").over(Window.partitionBy("order_id", SLICE).orderBy("run")))
+    states = changes.select("order_id", *_SEQUENCE, F.when(~is_delete(), F.col("status")).alias("status"))
+    busy = materialise(states.groupBy("order_id").count().where(F.col("count") > busy_limit), "busy-orders")
+    ordinary = states.join(busy, "order_id", "left_anti").repartition("order_id").distinct()
+    history = _runs(ordinary, "order_id").withColumn("version", F.col("run") + 1)
+    if not busy.isEmpty():
+        sliced = in_slices(states.join(busy, "order_id", "left_semi").distinct(), ["order_id", *_SEQUENCE])
+        history = stacked([history, _joined_up(_runs(sliced, "order_id", SLICE))])
+    return history.select("order_id", "version", "status", "valid_from", "valid_to", "changes")
+
+
+def _runs(states: DataFrame, *part: str) -> DataFrame:
+    """The runs of equal status within each `part`, numbered from 0. The last one has no `valid_to`."""
+    in_sequence = Window.partitionBy(*part).orderBy(*_SEQUENCE)
+    turns = (F.row_number().over(in_sequence) > 1) & ~F.col("status").eqNullSafe(F.lag("status").over(in_sequence))
+    return (
+        states.withColumn("turns", turns.cast("long"))
+        .withColumn("run", F.sum("turns").over(in_sequence))
+        .groupBy(*part, "run", "status")
+        .agg(F.min("changed_at").alias("valid_from"), F.count("*").alias("changes"))
+        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*part).orderBy("run")))
     )
-    ends = F.coalesce("next_run_starts", "next_slice_starts")
+
+
+def _joined_up(runs: DataFrame) -> DataFrame:
+    """Whole periods from the runs of separate slices."""
     return (
         runs.join(_slice_borders(runs), ["order_id", SLICE])
         .groupBy("order_id", (F.col("first_version") + F.col("run")).alias("version"), "status")
-        .agg(F.min("starts").alias("valid_from"), F.max_by(ends, SLICE).alias("valid_to"), F.sum("changes").alias("changes"))
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by(F.coalesce("valid_to", "next_slice_starts"), SLICE).alias("valid_to"),
+            F.sum("changes").alias("changes"),
+        )
     )
 
 
@@ -68,7 +87,7 @@ def _slice_borders(runs: DataFrame) -> DataFrame:
         .agg(
             F.min_by("status", "run").alias("first_status"),
             F.max_by("status", "run").alias("last_status"),
-            F.min("starts").alias("starts"),
+            F.min("valid_from").alias("starts"),
             F.max("run").alias("turns"),
         )
         .withColumn("new_periods", opens.cast("long") + F.col("turns"))

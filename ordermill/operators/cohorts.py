@@ -31,7 +31,7 @@ def lifetime_value(shop: Shop) -> DataFrame:
         signups.groupBy(*cohort)
         .agg(F.count("*").alias("cohort_size"))
         .withColumn("age", months_since("cohort_month", latest_sale(shop.orders)))
-        .select(*cohort, "cohort_size", F.explode(F.when(F.col("age") >= 0, F.sequence(F.lit(0), "age"))).alias("month_index"))
+        .withColumn("month_index", F.explode(F.when(F.col("age") >= 0, F.sequence(F.lit(0), "age"))))
     )
     activity = (
         enrich.completed(enrich.totalled_orders(shop))
@@ -42,8 +42,8 @@ def lifetime_value(shop: Shop) -> DataFrame:
     return (
         grid.unionByName(activity, allowMissingColumns=True)
         .groupBy(*cohort, "month_index")
-        .agg(F.max("cohort_size").alias("cohort_size"), total("buyers").alias("buyers"), total("revenue").alias("revenue"))
-        .where(F.col("cohort_size").isNotNull())
+        .agg(*(total(name).alias(name) for name in ("cohort_size", "buyers", "revenue")))
+        .where(F.col("cohort_size") > 0)
         .withColumn("cumulative_revenue", F.sum("revenue").over(Window.partitionBy(*cohort).orderBy("month_index")))
         .withColumn("value_per_customer", ratio("cumulative_revenue", "cohort_size"))
         .withColumn("cohort_month", month_label("cohort_month"))

@@ -43,10 +43,11 @@ def _label_components(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     hash_a, hash_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
+    lower_end = F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b"))
     return (
         edges.withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("node")
-        .agg(F.min_by(F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b")), F.least(hash_a, hash_b)).alias("label"))
+        .agg(F.min_by(lower_end, F.least(hash_a, hash_b)).alias("label"))
     )
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import string
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.parsing import folded
 from ordermill.operators.components import with_components
 from ordermill.operators.frames import repeated_keys, stacked
 from ordermill.sources.scratch import materialise
@@ -17,23 +17,18 @@ _ORDER_HEADER = ("customer_id", "order_date", "payment_method")
 _LINE_CONTENT = ("product_id", "quantity", "line_total")
 
 
-def _cleaned(text: str) -> Column:
-    """Text without outer spaces and with A to Z in lower case. Other letters stay, as their case depends on language."""
-    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
-
-
 def customer_groups(customers: DataFrame) -> DataFrame:
     """Group the accounts of one person: (customer_id, group_id, group_size).
 
     Accounts are linked by the same mailbox, which is the email without a `+tag`, or by the same name, age and region.
     Chains of links count. Each account is linked only to the lowest id with its trait, never to all the others.
     """
-    mailbox = F.regexp_replace(_cleaned("email"), r"\A([^+@]*)\+[^@]*@", "$1@")
+    mailbox = F.regexp_replace(folded("email"), r"\A([^+@]*)\+[^@]*@", "$1@")
     no_details = (F.lit(None).cast("int").alias("age"), F.lit(None).cast("string").alias("region"))
     has_details = F.isnotnull("age") & F.isnotnull("region")
     traits = F.array(
         F.struct(mailbox.alias("text"), *no_details),
-        F.when(has_details, F.struct(_cleaned("name").alias("text"), "age", "region")),
+        F.when(has_details, F.struct(folded("name").alias("text"), "age", "region")),
     )
     holders = customers.select("customer_id", F.explode(traits).alias("trait")).where(F.col("trait.text") != "")
     links = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_label
 from ordermill.functions.numbers import percent, rounded, total
-from ordermill.schema import COMPLETED, LINES, MART_SCHEMAS
+from ordermill.schema import COMPLETED, LINES, MART_SCHEMAS, RETURNED
 from ordermill.sources.shop import Shop
 
 
@@ -21,6 +21,11 @@ def completed(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("status") == COMPLETED)
 
 
+def settled(orders: DataFrame) -> DataFrame:
+    """The orders that were either kept or sent back, with the flag `returned`."""
+    return orders.where(F.col("status").isin(COMPLETED, RETURNED)).withColumn("returned", F.col("status") == RETURNED)
+
+
 def _with_costs(lines: DataFrame, products: DataFrame, how: str) -> DataFrame:
     cost = F.col("cost_price") * F.col("quantity")
     return lines.join(products.select("product_id", "name", "category", "cost_price"), "product_id", how).withColumns(

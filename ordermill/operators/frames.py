@@ -22,6 +22,11 @@ def labelled(frame: DataFrame, **labels: object) -> DataFrame:
     return frame.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
+def flagged(frame: DataFrame, key: str, flag: str) -> DataFrame:
+    """A frame's `key` beside a true `flag`. After a left join the flag is null for the rows that found no match."""
+    return frame.select(key, F.lit(True).alias(flag))
+
+
 def typed_as(frame: DataFrame, schema: StructType) -> DataFrame:
     return frame.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 

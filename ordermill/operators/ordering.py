@@ -6,9 +6,9 @@ within each slice, and pass only one summary row per slice and group between the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermill.sources.scratch import materialise
@@ -24,6 +24,23 @@ def in_slices(frame: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     return materialise(frame.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()), "slices")
 
 
+def _slice_totals(sliced: DataFrame, group_by: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+    """Per group and slice, each amount's sum over earlier slices, as `name_own` in the slice, and as `name_total`."""
+    across = Window.partitionBy(*group_by).orderBy(SLICE)
+    everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        sliced.groupBy(*group_by, SLICE)
+        .agg(*(F.sum(amount).alias(f"{name}_own") for name, amount in amounts.items()))
+        .withColumns({name: F.sum(f"{name}_own").over(across) - F.col(f"{name}_own") for name in amounts})
+        .withColumns({f"{name}_total": F.sum(f"{name}_own").over(everything) for name in amounts})
+    )
+
+
+def _within_slice(order_by: Sequence[Column | str], group_by: Sequence[str]) -> WindowSpec:
+    ordered = Window.partitionBy(*group_by, SLICE).orderBy(*order_by)
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def with_running_totals(
     frame: DataFrame, order_by: Sequence[Column | str], group_by: Sequence[str] = (), **amounts: Column
 ) -> DataFrame:
@@ -31,35 +48,38 @@ def with_running_totals(
 
     `order_by` must tell the rows of a group apart. Group keys and amounts must not be null.
     """
-    sliced = in_slices(frame, [*group_by, *order_by])
-    piece = [*group_by, SLICE]
-    across = Window.partitionBy(*group_by).orderBy(SLICE)
-    everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = (
-        sliced.groupBy(*piece)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(
-            *piece,
-            *((F.sum(name).over(across) - F.col(name)).alias(name) for name in amounts),
-            *(F.sum(name).over(everything).alias(f"{name}_total") for name in amounts),
-        )
+    sliced, so_far = in_slices(frame, [*group_by, *order_by]), _within_slice(order_by, group_by)
+    return (
+        sliced.join(_slice_totals(sliced, group_by, amounts), [*group_by, SLICE])
+        .withColumns({name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        .drop(SLICE, *(f"{name}_own" for name in amounts))
     )
-    within = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {name: F.col(name) + F.sum(amount).over(within) for name, amount in amounts.items()}
-    return sliced.join(carried, piece).withColumns(running).drop(SLICE)
 
 
-def value_positions(frame: DataFrame, values: Sequence[str], group_by: Sequence[str]) -> DataFrame:
-    """One row per distinct value in each group, with the place it takes when the group is sorted.
+def values_at(
+    frame: DataFrame, values: Sequence[str], group_by: Sequence[str], positions: Sequence[Column]
+) -> DataFrame:
+    """The `values` that stand at given positions of each sorted group, one row per entry of `positions`.
 
-    The value fills positions `first_position` to `last_position`, counted from 0, of `group_size`. Equal values are
-    counted before anything is sorted, so a common value costs no more than a rare one.
+    Positions count from 0 and are expressions of the column `group_size`; the result has both. Equal values are counted
+    before anything is sorted, and only the slices that hold a wanted position are sorted at all.
     """
     counted = frame.groupBy(*group_by, *values).agg(F.count("*").alias("copies"))
-    return with_running_totals(counted, values, group_by, seen=F.col("copies")).select(
-        *group_by,
-        *values,
-        (F.col("seen") - F.col("copies")).alias("first_position"),
-        (F.col("seen") - 1).alias("last_position"),
-        F.col("seen_total").alias("group_size"),
+    sliced = in_slices(counted, [*group_by, *values])
+
+    def in_slice(position: Column) -> Column:
+        return position.between(F.col("seen"), F.col("seen") + F.col("seen_own") - 1)
+
+    wanted = (
+        _slice_totals(sliced, group_by, {"seen": F.col("copies")})
+        .withColumnRenamed("seen_total", "group_size")
+        .withColumn("positions", F.filter(F.array(*positions), in_slice))
+        .where(F.size("positions") > 0)
+    )
+    return (
+        sliced.join(wanted, [*group_by, SLICE])
+        .withColumn("seen", F.col("seen") + F.sum("copies").over(_within_slice(values, group_by)))
+        .withColumn("position", F.explode("positions"))
+        .where(F.col("position").between(F.col("seen") - F.col("copies"), F.col("seen") - 1))
+        .select(*group_by, "group_size", "position", *values)
     )

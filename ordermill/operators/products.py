@@ -9,7 +9,7 @@ from ordermill.functions.dates import month_label, month_start
 from ordermill.functions.numbers import or_zero, percent, ratio, rounded, total
 from ordermill.operators import enrich
 from ordermill.operators.ordering import with_running_totals
-from ordermill.schema import COMPLETED, MART_SCHEMAS, RETURNED
+from ordermill.schema import MART_SCHEMAS
 from ordermill.sources.scratch import materialise
 from ordermill.sources.shop import Shop
 
@@ -45,7 +45,7 @@ def abc_classes(shop: Shop, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
     Products that earned nothing are `C` and have no position.
     """
     earned = enrich.completed_lines(shop).groupBy("product_id").agg(F.sum("line_total").alias("revenue"))
-    catalogue = shop.products.join(earned, "product_id", "left").select("product_id", or_zero("revenue").alias("revenue"))
+    catalogue = shop.products.select("product_id").join(earned, "product_id", "left").fillna(0)
     earns = F.col("revenue") > 0
     ranked = with_running_totals(
         catalogue, [F.desc("revenue"), "product_id"], position=F.lit(1), reached=F.greatest("revenue", F.lit(0))
@@ -111,22 +111,22 @@ def discount_performance(shop: Shop) -> DataFrame:
     )
     per_line = ratio("units_sold", "lines")
     at_full_price = F.max(F.when(F.col("discount_pct") == 0, per_line)).over(Window.partitionBy("category"))
-    return levels.withColumns({"margin_pct": percent("profit", "revenue"), "units_lift": ratio(per_line, at_full_price)})
+    lift = ratio(per_line, at_full_price)
+    return levels.withColumns({"margin_pct": percent("profit", "revenue"), "units_lift": lift})
 
 
 def return_rates(shop: Shop) -> DataFrame:
     """Each product's share of Returned among its Completed and Returned orders, beside that of its category."""
-    returned = F.col("status") == RETURNED
-    settled = shop.orders.where(F.col("status").isin(COMPLETED, RETURNED)).select("order_id", returned.alias("came_back"))
+    settled = enrich.settled(shop.orders).select("order_id", "returned")
     per_product = materialise(
         shop.lines.join(settled, "order_id")
-        .groupBy("order_id", "came_back", "product_id")
+        .groupBy("order_id", "returned", "product_id")
         .agg(F.sum("line_total").alias("value"))
         .groupBy("product_id")
         .agg(
             F.count("*").alias("orders"),
-            F.count_if("came_back").alias("returned_orders"),
-            total(F.when(F.col("came_back"), F.col("value"))).alias("returned_value"),
+            F.count_if("returned").alias("returned_orders"),
+            total(F.when(F.col("returned"), F.col("value"))).alias("returned_value"),
         )
         .join(shop.products.select("product_id", "category"), "product_id"),
         "product-returns",
@@ -152,7 +152,7 @@ def margin_at_historic_cost(shop: Shop, cost_changes: DataFrame) -> DataFrame:
     as-of join puts sales and cost changes on one timeline with a row per product and day, and carries the cost forward.
     So a best seller's window holds no more rows than the calendar has days.
     """
-    sales = enrich.completed_lines(shop).select("product_id", F.col("order_date").alias("day"), "quantity", "line_total")
+    sales = enrich.completed_lines(shop).withColumnRenamed("order_date", "day")
     costs = cost_changes.withColumnRenamed("effective_date", "day")
     timeline = (
         sales.unionByName(costs, allowMissingColumns=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import month_label, month_start
 from ordermill.functions.numbers import or_zero, percent, ratio, rounded, total, whole_quotient
 from ordermill.operators import enrich
-from ordermill.operators.ordering import value_positions
+from ordermill.operators.ordering import values_at
 from ordermill.sources.shop import Shop
 
 
@@ -123,21 +123,18 @@ def order_value_percentiles(sales: DataFrame, percentiles: Sequence[int] = (25,
     """
     periods = F.array(month_label("order_date"), F.lit("all"))
     values = sales.select(F.explode(periods).alias("period"), "order_revenue")
-
-    def value_at(position: Column) -> Column:
-        return F.max(F.when(F.col("first_position") <= position, F.col("order_revenue")))
+    hundredths = {p: (F.col("group_size") - 1) * p for p in percentiles}
+    neighbours = {p: [whole_quotient(hundredths[p], 100) + step for step in (0, 1)] for p in percentiles}
 
     def percentile(p: int) -> Column:
-        hundredths = (F.col("orders") - 1) * p
-        position = whole_quotient(hundredths, 100)
-        below, above = value_at(position), value_at(position + 1)
-        return below + (above - below) * (hundredths % 100) / 100
+        below, above = (F.max(F.when(F.col("position") <= place, F.col("order_revenue"))) for place in neighbours[p])
+        return below + (above - below) * (hundredths[p] % 100) / 100
 
     return (
-        value_positions(values, ["order_revenue"], ["period"])
-        .withColumnRenamed("group_size", "orders")
-        .groupBy("period", "orders")
+        values_at(values, ["order_revenue"], ["period"], [place for pair in neighbours.values() for place in pair])
+        .groupBy("period", "group_size")
         .agg(*(percentile(p).alias(f"p{p}") for p in percentiles))
+        .withColumnRenamed("group_size", "orders")
     )
 
 
@@ -149,33 +146,25 @@ def revenue_cube(shop: Shop) -> DataFrame:
     counts exact: categories per order, months per customer, and regions at the very end.
     """
 
-    def roll_up(frame: DataFrame, keys: list[str], dimension: str, flag: int, *measures: Column) -> DataFrame:
-        keys = [*keys, "rolled_up"]
+    def roll_up(frame: DataFrame, keys: list[str], dimension: str, flag: int) -> DataFrame:
+        # Unlike grouping sets, `explode` keeps the partitioning of the join before it, which saves a shuffle.
         return (
-            frame.groupingSets([[*keys, dimension], keys], *keys, dimension)
-            .agg(
-                F.grouping(dimension).alias("summed_over"),
-                *(F.sum(name).alias(name) for name in ("revenue", "profit", "units_sold")),
-                *measures,
-            )
-            .withColumn("rolled_up", F.col("rolled_up") + F.col("summed_over") * flag)
+            frame.withColumn("added", F.explode(F.lit([0, flag])))
+            .withColumn(dimension, F.when(F.col("added") == 0, F.col(dimension)))
+            .groupBy(*keys, dimension, (F.col("rolled_up") + F.col("added")).alias("rolled_up"))
+            .agg(*(F.sum(name).alias(name) for name in measures if name in frame.columns))
         )
 
-    lines = enrich.costed_lines(shop).select(
-        "order_id",
-        "category",
-        F.lit(0).alias("rolled_up"),
-        F.col("line_total").alias("revenue"),
-        F.col("gross_profit").alias("profit"),
-        F.col("quantity").alias("units_sold"),
-    )
+    measures = ("revenue", "profit", "units_sold", "orders", "customers")
     orders = enrich.completed(shop.orders).select("order_id", "customer_id", month_start("order_date").alias("month"))
-    per_order = roll_up(lines, ["order_id"], "category", 1).join(orders, "order_id")
-    per_customer = roll_up(per_order, ["customer_id", "category"], "month", 4, F.count("*").alias("orders"))
-    located = per_customer.join(shop.customers.select("customer_id", "region"), "customer_id", "left")
-    cube = roll_up(
-        located, ["month", "category"], "region", 2, F.sum("orders").alias("orders"), F.count("*").alias("customers")
-    )
-    return cube.withColumn("year_month", month_label("month")).select(
-        "rolled_up", "year_month", "region", "category", "revenue", "profit", "units_sold", "orders", "customers"
+    lines = (
+        enrich.costed_lines(shop)
+        .withColumnsRenamed({"line_total": "revenue", "gross_profit": "profit", "quantity": "units_sold"})
+        .join(orders, "order_id")
+        .withColumn("rolled_up", F.lit(0))
     )
+    per_order = roll_up(lines, ["order_id", "customer_id", "month"], "category", 1).withColumn("orders", F.lit(1))
+    located = per_order.join(shop.customers.select("customer_id", "region"), "customer_id", "left")
+    per_customer = roll_up(located, ["customer_id", "region", "category"], "month", 4)
+    cube = roll_up(per_customer.withColumn("customers", F.lit(1)), ["month", "category"], "region", 2)
+    return cube.select("rolled_up", month_label("month").alias("year_month"), "region", "category", *measures)

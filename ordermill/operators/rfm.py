@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import percent, total, whole_quotient
 from ordermill.operators import enrich
-from ordermill.operators.ordering import value_positions
+from ordermill.operators.ordering import values_at
 from ordermill.schema import MART_SCHEMAS, MONEY_TOTAL
 from ordermill.session import side_by_side
 from ordermill.sources.scratch import materialise
@@ -78,7 +78,7 @@ def with_scores(
 ) -> DataFrame:
     """Add the scores and the segment, given each measure's ascending quintile. Fewer days of recency score higher."""
     r_score, rfm_score = F.col("r_score"), F.col("rfm_score")
-    matches = (F.when((rfm_score >= rule.min_rfm_score) & (r_score <= rule.max_r_score), rule.name) for rule in segments)
+    matches = (F.when((rfm_score >= least) & (r_score <= most), name) for name, least, most in segments)
     return (
         customers.withColumns({"r_score": QUINTILES + 1 - recency, "f_score": frequency, "m_score": monetary})
         .withColumn("rfm_score", r_score + F.col("f_score") + F.col("m_score"))
@@ -112,13 +112,8 @@ def _quintile_borders(totals: DataFrame, measures: dict[str, tuple[Column, Colum
         F.struct(F.lit(name).alias("measure"), value.cast(MONEY_TOTAL).alias("value"), tie_break.alias("tie_break"))
         for name, (value, tie_break) in measures.items()
     )
-    positions = value_positions(totals.select(F.inline(F.array(*entries))), ["value", "tie_break"], ["measure"])
-    wanted = whole_quotient(F.col("border") * (F.col("group_size") - 1), QUINTILES)
-    return (
-        positions.withColumn("border", F.explode(F.lit(list(range(1, QUINTILES)))))
-        .where(wanted.between(F.col("first_position"), F.col("last_position")))
-        .select("measure", "value", "tie_break")
-    )
+    borders = [whole_quotient(border * (F.col("group_size") - 1), QUINTILES) for border in range(1, QUINTILES)]
+    return values_at(totals.select(F.inline(F.array(*entries))), ["value", "tie_break"], ["measure"], borders)
 
 
 def customer_metrics(orders: DataFrame, customers: DataFrame, segments: Sequence[Segment] = SEGMENTS) -> DataFrame:
@@ -131,7 +126,7 @@ def customer_metrics(orders: DataFrame, customers: DataFrame, segments: Sequence
 
 
 def segment_migration(orders: DataFrame, since: dt.date) -> DataFrame:
-    """Customers and their lifetime spend by segment on the day `since` and segment now. Later buyers come from `New`."""
+    """Customers and their lifetime spend by segment on the day `since` and now. Later buyers come from `New`."""
     periods = materialise(customer_totals(orders, (F.col("order_date") <= since).alias("is_earlier")), "period-totals")
     totals = {"then": periods.where("is_earlier"), "now": combine_totals(periods)}
     scored = side_by_side(orders.sparkSession, lambda moment: score_customers(totals[moment]), totals)

@@ -18,7 +18,7 @@ QUANTILE_ACCURACY = 2000
 
 
 def monthly_buyer_sketches(orders: DataFrame, precision_bits: int = 15) -> DataFrame:
-    """Per month, the Completed orders and a HyperLogLog sketch of their buyers. 15 bits give a typical error of 0.6%."""
+    """Per month, the Completed orders and a HyperLogLog sketch of their buyers. 15 bits err by about 0.6%."""
     return (
         enrich.completed(orders)
         .groupBy(month_start("order_date").alias("month"))
@@ -34,9 +34,9 @@ def buyers_by_period(sketches: DataFrame) -> DataFrame:
         "year": F.date_format("month", "yyyy"),
         "all": F.lit("all"),
     }
-    grains = F.array(*(F.struct(F.lit(grain).alias("grain"), label.alias("period")) for grain, label in periods.items()))
+    grains = (F.struct(F.lit(grain).alias("grain"), label.alias("period")) for grain, label in periods.items())
     return (
-        sketches.select(F.inline(grains), "orders", "buyers")
+        sketches.select(F.inline(F.array(*grains)), "orders", "buyers")
         .groupBy("grain", "period")
         .agg(F.sum("orders").alias("orders"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("customers"))
     )

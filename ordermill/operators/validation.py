@@ -29,7 +29,7 @@ class MissingColumns(ValueError):
 
 
 def _typed_values(delivery: DataFrame, table: Table) -> dict[str, Column]:
-    """Each column of `table` in its declared type: null where unreadable, and the default where the column is absent."""
+    """Each column of `table` in its declared type: null where unreadable, the default if the column is absent."""
     delivered = {column.name: column.dataType for column in delivery.schema if column.name in table.columns}
     if absent := [name for name in table.required_columns if name not in delivered]:
         raise MissingColumns(f"The delivery for {table.name} lacks the required columns {', '.join(absent)}.")

@@ -16,13 +16,17 @@ Result = TypeVar("Result")
 FORCE_SKEW_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 PARALLEL_JOBS = 5
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A refresh generates several hundred classes, and with the default of 100 it would compile many of them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave `master` unset under spark-submit, which then decides it."""
-    builder = SparkSession.builder.appName("ordermill").config("spark.sql.session.timeZone", "UTC")
-    if master:
-        builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("ordermill").config(map=_DEFAULTS | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
     split_hot_joins(spark)
     return spark
 

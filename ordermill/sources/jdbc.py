@@ -49,7 +49,7 @@ class Database:
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """A whole table in its declared types, read as ranges of its primary key."""
-        # Spark is asked first because that registers connectors passed with --jars, and fails clearly without the table.
+        # Spark connects first because that makes a connector passed with --jars known to plain JDBC.
         spark.read.jdbc(self.url, table.name, properties=dict(self.properties))
         with self._statement(spark) as (statement, quote):
             key = f"{quote}{table.key}{quote}"

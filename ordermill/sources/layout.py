@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from ordermill.functions.dates import month_label
-from ordermill.schema import LINES, ORDERS, TEXT, optional
+from ordermill.schema import BASE_TABLES, LINES, ORDERS, TEXT, Table, optional
 from ordermill.session import side_by_side
 from ordermill.sources.shop import Shop
 
@@ -40,3 +40,23 @@ def write_layout(shop: Shop, folder: str) -> None:
 def read_layout(spark: SparkSession, folder: str) -> Shop:
     """What `write_layout` wrote. The orders have the extra column `year_month`."""
     return Shop(lambda name: spark.read.schema(_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"))
+
+
+def write_bucketed(shop: Shop, database: str, buckets: int) -> None:
+    """Store the base tables in a catalog database, with orders and lines bucketed alike by order id.
+
+    Reports over `Shop.from_catalog` then total and join the two without a shuffle. One task reads a bucket, so this
+    suits shops in which no single order is a large part of a bucket; `write_layout` has no such limit.
+    """
+
+    def write(table: Table) -> None:
+        rows = shop.table(table.name)
+        if "order_id" in table.columns:
+            writer = rows.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id").sortBy("order_id")
+        else:
+            writer = rows.write
+        writer.saveAsTable(f"{database}.{table.name}", "parquet", "overwrite")
+
+    spark = shop.orders.sparkSession
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    side_by_side(spark, write, BASE_TABLES)

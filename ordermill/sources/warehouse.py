@@ -132,6 +132,10 @@ class Change(Snapshot):
         return {"tables": self._tables, "notes": self.notes}
 
 
+def _version_file(version: int) -> str:
+    return f"{_VERSIONS}/{version:012d}.json"
+
+
 def _part_of(file_path: str) -> str:
     """A data file's path relative to the warehouse: table, folder and file name."""
     return "/".join(file_path.split("/")[-3:])
@@ -147,6 +151,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._last_seen = 0
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self.folder, self._latest()[1])
@@ -177,23 +182,34 @@ class Warehouse:
         for name in snapshot:
             snapshot.read(name).createOrReplaceTempView(name)
 
-    def retired_folders(self) -> list[str]:
-        """Folders that no table uses any more. They are kept for running readers; expire them when no job runs."""
+    def retired_paths(self) -> list[str]:
+        """Folders and version files that are no longer current.
+
+        Nothing is deleted here, because readers may still be using them. Expire them at a time when no job is running.
+        """
         snapshot = self.snapshot()
-        retired = []
+        retired = [f"{_VERSIONS}/{name}" for name in self.folder.matching(f"{_VERSIONS}/*.json")[:-1]]
         for name in snapshot:
             used = {part.split("/")[1] for part in snapshot.parts(name)}
             retired += [f"{name}/{folder}" for folder in self.folder.matching(f"{name}/*") if folder not in used]
-        return [self.folder.path(folder) for folder in retired]
+        return [self.folder.path(name) for name in retired]
 
     def _latest(self) -> tuple[int, dict]:
-        newest = self.folder.last_matching(f"{_VERSIONS}/*.json")
-        if newest is None:
-            return 0, {"tables": {}, "notes": {}}
-        return int(newest.removesuffix(".json")), json.loads(self.folder.read_text(f"{_VERSIONS}/{newest}"))
+        """The newest version and its contents. Only the first call lists the versions; later ones count on."""
+        version = self._last_seen
+        if not self.folder.exists(_version_file(version)):
+            version = int((self.folder.last_matching(f"{_VERSIONS}/*.json") or "0").removesuffix(".json"))
+        while self.folder.exists(_version_file(version + 1)):
+            version += 1
+        self._last_seen = version
+        if version == 0:
+            return version, {"tables": {}, "notes": {}}
+        return version, json.loads(self.folder.read_text(_version_file(version)))
 
     def _commit(self, before: dict, after: dict) -> None:
-        changed = [(kind, name) for kind in after for name in after[kind] if after[kind][name] != before[kind].get(name)]
+        changed = [
+            (kind, name) for kind in after for name, value in after[kind].items() if value != before[kind].get(name)
+        ]
         if not changed:
             return
         with _commit_lock:
@@ -202,5 +218,5 @@ class Warehouse:
                 if latest[kind].get(name) != before[kind].get(name):
                     raise ConcurrentChange(f"{name!r} was changed by another job in the meantime.")
                 latest[kind][name] = after[kind][name]
-            if not self.folder.publish_text(f"{_VERSIONS}/{version + 1:012d}.json", json.dumps(latest)):
+            if not self.folder.publish_text(_version_file(version + 1), json.dumps(latest)):
                 raise ConcurrentChange(f"Another application stored version {version + 1} at the same moment.")

@@ -23,7 +23,8 @@ class StreamJob(NamedTuple):
     def follow_inbox(self, inbox: str, shop: Shop, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
         """Start the job on the files that land in `inbox`. The tables that stand still come from `shop`."""
         arriving = Shop.from_inbox(warehouse.spark, inbox)
-        return self.start(shop.with_tables(**{name: arriving.table(name) for name in self.streams}), warehouse, interval)
+        streams = {name: arriving.table(name) for name in self.streams}
+        return self.start(shop.with_tables(**streams), warehouse, interval)
 
 
 JOBS = {
@@ -33,6 +34,8 @@ JOBS = {
     "hourly_orders": StreamJob(["order_changes"], changes.count_hourly_orders, changes.HOURLY_ORDERS.read),
     "return_matches": StreamJob(["order_changes"], changes.match_returns, changes.RETURN_MATCHES.read),
     "enriched_lines": StreamJob(["order_items"], sales.enrich_lines, sales.ENRICHED_LINES.read),
-    "monthly_revenue": StreamJob(["shop_orders", "order_items"], sales.track_monthly_revenue, sales.MONTHLY_REVENUE.read),
+    "monthly_revenue": StreamJob(
+        ["shop_orders", "order_items"], sales.track_monthly_revenue, sales.MONTHLY_REVENUE.read
+    ),
     "customer_totals": StreamJob(["shop_orders"], sales.track_customers, sales.live_rfm_base),
 }

@@ -21,7 +21,7 @@ PARTS_PER_MERGE = 8
 
 
 def follow(
-    stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[Change, DataFrame], object], interval: str | None
+    stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[Change, DataFrame], None], interval: str | None
 ) -> StreamingQuery:
     """Start `job`, which hands each micro-batch to `apply` once, whatever stops and restarts there are.
 
@@ -31,14 +31,18 @@ def follow(
     def commit(rows: DataFrame, batch_id: int) -> None:
         apply_once(warehouse, job, batch_id, lambda change: apply(change, rows))
 
-    writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", warehouse.folder.path(f"_streams/{job}"))
+    checkpoint = warehouse.folder.path(f"_streams/{job}")
+    writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-def apply_once(warehouse: Warehouse, job: str, batch_id: int, apply: Callable[[Change], object]) -> None:
+def apply_once(warehouse: Warehouse, job: str, batch_id: int, apply: Callable[[Change], None]) -> None:
     """Commit a batch's writes together with its id, and skip a batch that Spark replays after it was committed."""
     with warehouse.change() as change:
-        if batch_id > change.notes.get(f"{job}.batch", -1):
+        committed = change.notes.get(f"{job}.batch", -1)
+        if batch_id not in (committed, committed + 1):
+            raise RuntimeError(f"The checkpoint of {job} is at batch {batch_id}, but its tables are at {committed}.")
+        if batch_id > committed:
             apply(change)
             change.notes[f"{job}.batch"] = batch_id
 
@@ -62,10 +66,11 @@ class LiveTable:
         return change.append(self.name, rows)
 
     def add_unseen(self, change: Change, rows: DataFrame, *keys: str) -> DataFrame:
-        """Like `add`, for the distinct rows whose `keys` the table does not have yet. Looks up by the first key's range."""
+        """Like `add`, for the distinct rows with new `keys`. Reads the table only within the first key's range."""
         fresh = rows.distinct()
         if self.name in change:
-            fresh = fresh.join(within_range(self.read(change), rows, keys[0]), list(keys), "left_anti")
+            seen = within_range(self.read(change), rows, keys[0]).join(fresh, list(keys), "left_semi")
+            fresh = fresh.join(seen, list(keys), "left_anti")
         return self.add(change, fresh)
 
     def read(self, stored: Snapshot) -> DataFrame:

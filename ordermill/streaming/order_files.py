@@ -31,16 +31,17 @@ _FILE_COUNTS = LiveTable("order_file_counts", _add_up_files)
 
 
 def ingest_order_files(shop: Shop, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Parse the stream `order_csv` into `FILED_ORDERS`, and put bad records in `REJECTED_RECORDS` with their outcome."""
+    """Parse the stream `order_csv` into `FILED_ORDERS`. Bad records go to `REJECTED_RECORDS` with their outcome."""
     records = shop.table("order_csv")
 
     def apply(change: Change, rows: DataFrame) -> None:
         parsed = materialise(rows, "parsed-records")
         ok = F.col("outcome") == "ok"
+        counts = F.count("*").alias("records"), F.count_if(~ok).alias("rejected")
         additions = {
             FILED_ORDERS: _first_records(parsed.where(ok).select(*ORDERS.columns, "record_id", "file_name")),
             REJECTED_RECORDS: parsed.where(~ok).select(*records.columns, "outcome"),
-            _FILE_COUNTS: parsed.groupBy("file_name").agg(F.count("*").alias("records"), F.count_if(~ok).alias("rejected")),
+            _FILE_COUNTS: parsed.groupBy("file_name").agg(*counts),
         }
         side_by_side(change.spark, lambda table: table.add(change, additions[table]), additions)
 

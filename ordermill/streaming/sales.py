@@ -63,7 +63,8 @@ def track_monthly_revenue(shop: Shop, warehouse: Warehouse, interval: str | None
     A line counts in the batch that brings the later of itself and its order, and a buyer in the batch that brings their
     first order of the month. Each batch stores only what it adds to each month.
     """
-    sales = enrich.completed(shop.orders).select("order_id", "customer_id", month_label("order_date").alias("year_month"))
+    month = month_label("order_date").alias("year_month")
+    sales = enrich.completed(shop.orders).select("order_id", "customer_id", month)
 
     def apply(change: Change, rows: DataFrame) -> None:
         arrived_orders = rows.where(F.isnull("item_id")).select(*sales.columns)

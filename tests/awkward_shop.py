@@ -27,66 +27,85 @@ HEADERS = [
     ORDERS.columns[1:],
     ["note, if any", *ORDERS.columns[:4], "discount_pct"],
 ]
+MONTHS = [(2023, 2), (2024, 2), (2024, 6), (2024, 7), (2024, 8)]
+MONTHS += [(2025, month) for month in (1, 3, 6, 7, 9, 10, 11, 12)]
+CUSTOMER_IDS = [-(2**63), -5, 0, *range(1, 58), 2**63 - 1]
+PRODUCT_IDS = [-3, *range(1, 24), 2**40]
+UNKNOWN_ID = 7777
+BUNDLES = [[1], [1], [1, 2, 3], [1, 2, 3, 4], [5, 6], [6, 7], [7, 7], [-3, 10, UNKNOWN_ID], []]
 
 
 def awkward_tables(seed: int = 7) -> Tables:
     random = Random(seed)
     pick = random.choice
-    months = [(2023, 2), (2024, 2), (2024, 6), (2024, 7), (2024, 8)] + [(2025, month) for month in (1, 3, 6, 7, 9, 10, 11, 12)]
+    categories = ["Electronics", "electronics", "A, B", ""]
+    orders, lines = _orders_and_lines(random)
+    tables = {
+        "customers": _customers(random),
+        "products": [(key, pick(NAMES), pick(categories), pick(AMOUNTS), pick(AMOUNTS)) for key in PRODUCT_IDS],
+        "shop_orders": orders,
+        "order_items": lines,
+    }
+    tables |= {table.export_name: _export(tables[table.name], random) for table in BASE_TABLES}
+    costs = [(key, pick([1, pick(PRODUCT_IDS), UNKNOWN_ID]), _day(random), pick(AMOUNTS)) for key in range(60)]
+    changed_ids = [pick([3, random.randrange(40), random.randrange(320, 340)]) for _ in range(240)]
+    return tables | {
+        "order_csv": _csv_records(tables["raw_orders"], random),
+        "order_changes": _changes([_order(key, random) for key in changed_ids], random),
+        "cost_changes": costs + costs[:5],
+    }
+
 
-    def some_day() -> dt.date:
-        return dt.date(*pick(months), 1) + dt.timedelta(days=pick([0, 0, 1, 6, 7, 27]))
+def _day(random: Random) -> dt.date:
+    return dt.date(*random.choice(MONTHS), 1) + dt.timedelta(days=random.choice([0, 0, 1, 6, 7, 27]))
 
-    customer_ids = [-(2**63), -5, 0, *range(1, 58), 2**63 - 1]
-    emails = [f"{pick(['user', 'USER', ' user'])}{place // 2}+{place}@example.com" for place in range(len(customer_ids) - 3)]
-    emails += ["", " ", "no+at.example.com"]
-    customers = [
-        (key, pick(NAMES), email, pick([None, -1, 30, 30]), pick(LABELS), pick(LABELS), pick(LABELS), pick([None, *[some_day()] * 6]))
-        for key, email in zip(customer_ids, emails)
+
+def _customers(random: Random) -> list[tuple]:
+    pick = random.choice
+    emails = ["", " ", "no+at.example.com"]
+    emails += [f"{pick(['user', 'USER', ' user'])}{tag // 2}+{tag}@example.com" for tag in range(len(CUSTOMER_IDS))]
+    return [
+        (key, pick(NAMES), email, pick([None, -1, 30, 30]), *random.choices(LABELS, k=3), signup)
+        for key, email in zip(CUSTOMER_IDS, emails)
+        for signup in random.choices([_day(random), None], [6, 1])
     ]
-    product_ids = [-3, *range(1, 24), 2**40]
-    products = [(key, pick(NAMES), pick(["Electronics", "electronics", "A, B", ""]), pick(AMOUNTS), pick(AMOUNTS)) for key in product_ids]
 
-    def some_order(key: int) -> tuple:
-        buyer = pick([1, pick([*customer_ids, 900]), pick(customer_ids)])
-        return key, buyer, some_day(), pick(STATUSES), pick(LABELS), pick([None, 0, 0, 5, 100])
 
-    orders = [some_order(key) for key in [-1, *range(2, 330), 2**62]] + [(1, 2, some_day(), "Completed", None, 0)]
-    bundles = [[1], [1], [1, 2, 3], [1, 2, 3, 4], [5, 6], [6, 7], [7, 7], [-3, 10, 777], []]
-    contents = {order[0]: pick(bundles) + random.sample(product_ids[:-2], pick([0, 0, 1, 2])) for order in orders}
-    contents |= {1: [*product_ids[1:], *range(100, 300)], 5000: [1, 2]}
+def _order(key: int, random: Random) -> tuple:
+    pick = random.choice
+    buyer = pick([1, pick([*CUSTOMER_IDS, UNKNOWN_ID]), pick(CUSTOMER_IDS)])
+    return key, buyer, _day(random), pick(STATUSES), pick(LABELS), pick([None, 0, 0, 5, 100])
+
+
+def _orders_and_lines(random: Random) -> tuple[list[tuple], list[tuple]]:
+    """Order 1 is a bulk order, and the orders from 1000 on are copies of earlier ones."""
+    pick = random.choice
+    orders = [_order(key, random) for key in [-1, *range(2, 330), 2**62]]
+    contents = {order[0]: pick(BUNDLES) + random.sample(PRODUCT_IDS[:-2], pick([0, 0, 1, 2])) for order in orders}
+    orders.append((1, 2, _day(random), "Completed", None, 0))
+    contents |= {1: [*PRODUCT_IDS[1:], *range(100, 300)], UNKNOWN_ID: [1, 2]}
     lines = [
         (order_id, product_id, pick([1, 1, 2, 0, -1]), pick(AMOUNTS), pick([None, 0, 5]), pick(AMOUNTS))
         for order_id, content in contents.items()
         for product_id in content
     ]
-    for place, original in enumerate(orders[:12] + orders[:3]):
-        orders.append((1000 + place, *original[1:3], pick(STATUSES), *original[4:]))
-        lines += [(1000 + place, *line[1:]) for line in reversed(lines) if line[0] == original[0]]
-
-    tables = {
-        "customers": customers,
-        "products": products,
-        "shop_orders": orders,
-        "order_items": [(key, *line) for key, line in enumerate(lines, start=-2)],
-    }
-    tables |= {table.export_name: _export(tables[table.name], random) for table in BASE_TABLES}
-    costs = [(key, pick([1, pick(product_ids), 777]), some_day(), pick(AMOUNTS)) for key in range(60)]
-    return tables | {
-        "order_csv": _csv_records(tables["raw_orders"], random),
-        "order_changes": _changes([some_order(pick([3, random.randrange(40), random.randrange(320, 340)])) for _ in range(240)], random),
-        "cost_changes": costs + costs[:5],
-    }
+    for copy_id, original in enumerate(orders[:12] + orders[:3], start=1000):
+        orders.append((copy_id, *original[1:3], pick(STATUSES), *original[4:]))
+        lines += [(copy_id, *line[1:]) for line in reversed(lines) if line[0] == original[0]]
+    return orders, [(key, *line) for key, line in enumerate(lines, start=-2)]
 
 
 def _export(rows: list[tuple], random: Random) -> list[tuple]:
-    """Rows as text, some damaged, some sent again, and some sent again with another row's values."""
-    again = [(random.choice([row, random.choice(rows), (4242,)])[0], *row[1:]) for row in random.sample(rows, len(rows) // 5)]
-    texts = [
-        [random.choice(DAMAGE) if random.random() < 0.03 else None if value is None else str(value) for value in row]
-        for row in rows + again
-    ]
-    return [(row_no, *row) for row_no, row in zip(random.sample(range(10**6), len(texts)), texts)]
+    """Rows as text, some damaged, and some sent again under their own, another or a new key."""
+
+    def text(value: object) -> str | None:
+        if random.random() < 0.03:
+            return random.choice(DAMAGE)
+        return None if value is None else str(value)
+
+    resent = random.sample(rows, len(rows) // 5)
+    rows = rows + [(random.choice([row[0], random.choice(rows)[0], 4242]), *row[1:]) for row in resent]
+    return [(row_no, *map(text, row)) for row_no, row in zip(random.sample(range(10**6), len(rows)), rows)]
 
 
 def _csv_records(raw_orders: list[tuple], random: Random) -> list[tuple]:

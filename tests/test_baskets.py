@@ -23,15 +23,20 @@ def lines_of(spark, contents):
     return frame(spark, rows, "order_id long, product_id long")
 
 
+def baskets_of(lines, small_limit):
+    return Baskets.of(lines.select("order_id").distinct(), lines, small_limit)
+
+
 def count_sets(contents, sizes, min_orders):
-    counts = Counter(found for content in contents for size in sizes for found in combinations(sorted(set(content)), size))
+    baskets = [sorted(set(content)) for content in contents]
+    counts = Counter(found for basket in baskets for size in sizes for found in combinations(basket, size))
     return {found: orders for found, orders in counts.items() if orders >= min_orders}
 
 
 @pytest.mark.parametrize(("small_limit", "min_orders"), [(1, 3), (2, 1), (3, 2), (4, 6), (32, 3)])
 def test_pairs_are_exact_whichever_baskets_count_as_large(spark, small_limit, min_orders):
     contents = random_baskets(small_limit)
-    pairs = frequent_pairs(Baskets.of(lines_of(spark, contents), small_limit), min_orders)
+    pairs = frequent_pairs(baskets_of(lines_of(spark, contents), small_limit), min_orders)
     expected = [(*pair, orders) for pair, orders in count_sets(contents, [2], min_orders).items()]
     assert_rows(pairs.select("product_a", "product_b", "orders"), expected)
 
@@ -39,7 +44,7 @@ def test_pairs_are_exact_whichever_baskets_count_as_large(spark, small_limit, mi
 @pytest.mark.parametrize("small_limit", [2, 32])
 def test_sets_of_every_size_are_found(spark, small_limit):
     contents = random_baskets(small_limit) + [range(20, 26)] * 5
-    found = frequent_sets(Baskets.of(lines_of(spark, contents), small_limit), min_orders=5)
+    found = frequent_sets(baskets_of(lines_of(spark, contents), small_limit), min_orders=5)
     expected = [
         (",".join(map(str, products)), len(products), orders, orders / len(contents) * 100)
         for products, orders in count_sets(contents, range(2, 19), 5).items()
@@ -49,5 +54,5 @@ def test_sets_of_every_size_are_found(spark, small_limit):
 
 def test_two_bulk_orders_are_not_expanded_into_their_ten_billion_pairs(spark):
     bulk = spark.range(100_000).select(F.explode(F.lit([-1, -2])).alias("order_id"), F.col("id").alias("product_id"))
-    pairs = frequent_pairs(Baskets.of(lines_of(spark, [[1, 2], [1, 2, 3], [4, 500_000]]).union(bulk)), min_orders=3)
+    pairs = frequent_pairs(baskets_of(lines_of(spark, [[1, 2], [1, 2, 3], [4, 500_000]]).union(bulk), 32), min_orders=3)
     assert_rows(pairs.select("product_a", "product_b", "orders"), [(1, 2, 4), (1, 3, 3), (2, 3, 3)])

@@ -26,7 +26,8 @@ def change_log(shop):
 
 
 def live_orders(shop):
-    latest = {row.order_id: row for row in sorted(shop.changes.collect(), key=lambda row: (row.changed_at, row.change_id))}
+    in_sequence = sorted(shop.changes.collect(), key=lambda row: (row.changed_at, row.change_id))
+    latest = {row.order_id: row for row in in_sequence}
     return [(*row[2:8], row.change_id, row.changed_at) for row in latest.values() if row.op != "delete"]
 
 
@@ -59,6 +60,11 @@ def order_files(shop):
     return [(name, *map(found.count, kinds)) for name, found in fates.items()]
 
 
+def monthly_revenue(shop):
+    months = revenue.monthly_figures(enrich.totalled_orders(shop, with_profit=True))
+    return rows_of(months.select("year_month", "revenue", "profit", "orders", "unique_customers"))
+
+
 EXPECTED = {
     "order_files": order_files,
     "change_log": change_log,
@@ -66,7 +72,7 @@ EXPECTED = {
     "hourly_orders": hourly_orders,
     "return_matches": return_matches,
     "enriched_lines": lambda shop: rows_of(enrich.items_enriched(shop.lines, shop.products)),
-    "monthly_revenue": lambda shop: [row[:5] for row in rows_of(revenue.monthly_figures(enrich.totalled_orders(shop, True)))],
+    "monthly_revenue": monthly_revenue,
     "customer_totals": lambda shop: rows_of(rfm.rfm_base(shop)),
 }
 
@@ -75,7 +81,8 @@ EXPECTED = {
 def test_shuffled_deliveries_with_restarts_and_compaction(spark, warehouse, tmp_path, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(batches, "PARTS_PER_MERGE", 2)
     job, shop, random = JOBS[name], Shop.from_parquet(spark, awkward_dir), Random(name)
-    shuffled = {table: random.sample(rows, len(rows)) for table, rows in awkward_tables().items() if table in job.streams}
+    tables = awkward_tables()
+    shuffled = {table: random.sample(tables[table], len(tables[table])) for table in job.streams}
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         for delivery, share in enumerate([slice(0, None, 3), slice(0), slice(1, None, 3), slice(2, None, 3)]):
             for table, rows in shuffled.items():
@@ -99,7 +106,7 @@ def test_a_running_job_counts_lines_once_their_orders_arrive(spark, warehouse, t
     finally:
         running.stop()
     job.follow_inbox(str(tmp_path), shop, warehouse).awaitTermination()
-    assert_rows(job.result(warehouse.snapshot()), EXPECTED["monthly_revenue"](shop))
+    assert_rows(job.result(warehouse.snapshot()), monthly_revenue(shop))
 
 
 def test_a_batch_counts_once_whether_it_failed_or_was_committed_before_its_replay(spark, warehouse):
@@ -119,6 +126,13 @@ def test_a_batch_counts_once_whether_it_failed_or_was_committed_before_its_repla
     assert table.read(warehouse.snapshot()).count() == 2
 
 
+def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_its_input(warehouse):
+    for batch_id in (0, 1):
+        batches.apply_once(warehouse, "job", batch_id, lambda change: None)
+    with pytest.raises(RuntimeError, match="checkpoint of job is at batch 0"):
+        batches.apply_once(warehouse, "job", 0, lambda change: None)
+
+
 def test_parts_stay_few_as_batches_pile_up(spark, warehouse, monkeypatch):
     monkeypatch.setattr(batches, "PARTS_PER_MERGE", 3)
     table = batches.LiveTable("sums", lambda rows: rows.agg(F.sum("id").alias("id")))

@@ -37,11 +37,12 @@ def test_a_failed_write_leaves_every_table_as_it_was(spark, warehouse):
         warehouse.read("second")
 
 
-def test_readers_keep_their_rows_and_retired_folders_are_listed(spark, warehouse):
+def test_readers_keep_their_rows_and_retired_paths_are_listed(spark, warehouse):
     earlier = warehouse.replace("things", spark.range(1))
     warehouse.replace("things", earlier.select((F.col("id") + 1).alias("id")))
     assert_rows(earlier, [(0,)])
-    assert [Path(folder).name for folder in warehouse.retired_folders()] == [Path(earlier.inputFiles()[0]).parent.name]
+    retired = [Path(path).name for path in warehouse.retired_paths()]
+    assert retired == ["000000000001.json", Path(earlier.inputFiles()[0]).parent.name]
 
 
 def test_jobs_conflict_only_over_the_same_table(spark, warehouse):
