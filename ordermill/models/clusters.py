@@ -23,7 +23,8 @@ def _point(scaling: Row) -> list[Column]:
 def fit_clusters(base: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
     """The model as one row that can be stored: each measure's `means` and `deviations`, and the scaled `centres`.
 
-    `base` has the columns of `rfm_base`. Centres are listed from the highest spend down.
+    `base` has the columns of `rfm_base`. Centres are listed from the highest spend down. If the customers do not
+    differ there is only one.
     """
     measures = _measures()
     summary = base.agg(
@@ -33,19 +34,17 @@ def fit_clusters(base: DataFrame, clusters: int = 5, seed: int = 42) -> DataFram
     )
     summary = materialise(summary, "scaling")
     scaling = summary.first()
-    centres = []
-    if scaling.customers:
+    centres = [[0.0] * len(measures)]
+    if any(scaling.deviations):
         points = base.select(array_to_vector(F.array(*_point(scaling))).alias("features"))
         found = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit(points).clusterCenters()
         centres = sorted((centre.tolist() for centre in found), key=lambda centre: centre[::-1], reverse=True)
-    return summary.withColumn("centres", F.lit(centres).cast("array<array<double>>"))
+    return summary.withColumn("centres", F.lit(centres))
 
 
 def assign_clusters(base: DataFrame, model: DataFrame) -> DataFrame:
     """Add `cluster_id`, the number from 1 of the nearest centre. Later customers can be scored by a stored model."""
     fitted = model.first()
-    if not fitted.centres:
-        return base.withColumn("cluster_id", F.lit(None).cast("long"))
     point = _point(fitted)
     distances = F.array(*(sum((value - at) ** 2 for value, at in zip(point, centre)) for centre in fitted.centres))
     return base.withColumn("cluster_id", F.array_position(distances, F.array_min(distances)))

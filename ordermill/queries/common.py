@@ -58,8 +58,14 @@ ORDER_VALUES_SQL = f"""(
     LEFT JOIN (SELECT order_id, sum(line_total) AS amount FROM order_items GROUP BY ALL) USING (order_id)
 )"""
 
+COSTED_LINES_SQL = """(
+    SELECT line.*, name, category, cost_price, quantity::DECIMAL(20) AS units, cost_price * units AS outlay,
+           line_total - outlay AS gain
+    FROM order_items line LEFT JOIN products USING (product_id)
+)"""
+
 SOLD_LINES_SQL = f"""(
-    SELECT line.*, customer_id, order_date, strftime(order_date, '%Y-%m') AS year_month, name, category, cost_price,
-           line_total - quantity * cost_price::DECIMAL(24, 2) AS gain
-    FROM order_items line JOIN {COMPLETED_ORDERS_SQL} USING (order_id) JOIN products USING (product_id)
+    SELECT line.*, customer_id, order_date, strftime(order_date, '%Y-%m') AS year_month
+    FROM {COSTED_LINES_SQL} line JOIN {COMPLETED_ORDERS_SQL} USING (order_id)
+    WHERE category IS NOT NULL
 )"""
