@@ -7,12 +7,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import or_zero, total
+from ordermill.functions.numbers import or_zero
 from ordermill.models.assessment import probability_quality
 from ordermill.models.linear import fit_probability
 from ordermill.operators import enrich
-from ordermill.session import side_by_side
-from ordermill.sources.scratch import materialise
+from ordermill.sources.scratch import materialise, materialise_all
 from ordermill.sources.shop import Shop
 
 # A customer's or category's own record is mixed with this many orders or lines at the shop's overall return rate.
@@ -27,26 +26,42 @@ def return_risk(shop: Shop, split: dt.date) -> DataFrame:
 
     Only the outcomes of earlier orders are learned from.
     """
+    described = materialise(_order_features(shop, split), "order-features")
+    features = [F.col("discount"), F.col("basket"), F.col("customer")]
+    probability = fit_probability(described.where("is_known"), F.col("returned"), features)
+    return described.where(~F.col("is_known")).select("order_id", "returned", probability.alias("return_probability"))
+
+
+def return_quality(predictions: DataFrame) -> DataFrame:
+    return probability_quality(predictions, "return_probability", "returned")
+
+
+def _order_features(shop: Shop, split: dt.date) -> DataFrame:
+    """Each settled order's discount, and the log odds of a return for its basket's categories and for its customer."""
     orders = enrich.settled(shop.orders).withColumn("is_known", F.col("order_date") < split)
     known = orders.where("is_known")
-    outcomes = {"customer_id": known, "category": shop.lines.join(known, "order_id").join(shop.products, "product_id")}
-    records = side_by_side(orders.sparkSession, lambda key: _record(outcomes[key], key), outcomes)
-    seen, came_back = records["customer_id"].agg(total("seen"), total("came_back")).first()
-    base_rate = (came_back + 1) / (seen + 2)
-
-    def smoothed(returns: Column, cases: Column, prior: int) -> Column:
-        return (or_zero(returns) + prior * base_rate) / (or_zero(cases) + prior)
-
-    category_rate = smoothed(F.col("came_back"), F.col("seen"), CATEGORY_PRIOR).alias("rate")
-    rates = shop.products.join(records["category"], "category").select("product_id", category_rate)
-    rated = materialise(rates, "product-rates")
-    baskets = shop.lines.join(rated, "product_id").groupBy("order_id").agg(F.avg("rate").alias("basket_rate"))
+    record = F.count("*").alias("cases"), F.count_if("returned").alias("returns")
+    cases, returns = known.agg(*record).first()
+    base_rate = (returns + 1) / (cases + 2)
+
+    def smoothed(own_returns: Column, own_cases: Column, prior: int) -> Column:
+        return (or_zero(own_returns) + prior * base_rate) / (or_zero(own_cases) + prior)
+
+    by_product = shop.lines.join(known, "order_id").groupBy("product_id").agg(*record).join(shop.products, "product_id")
+    category_rate = smoothed(F.sum("returns"), F.sum("cases"), CATEGORY_PRIOR).alias("rate")
+    by_customer, by_category = materialise_all(
+        customer_returns=known.groupBy("customer_id").agg(*record),
+        category_returns=by_product.groupBy("category").agg(category_rate),
+    )
+    rated = shop.products.join(by_category, "category").select("product_id", "rate")
+    baskets = shop.lines.join(rated, "product_id", "left").groupBy("order_id").agg(F.avg("rate").alias("basket_rate"))
+
     # A known order is left out of its own customer's record, or the model would learn to read the answer from there.
-    own_case, own_return = F.col("is_known").cast("int"), (F.col("is_known") & F.col("returned")).cast("int")
-    customer_rate = smoothed(F.col("came_back") - own_return, F.col("seen") - own_case, CUSTOMER_PRIOR)
-    described = materialise(
+    itself, its_return = F.col("is_known").cast("int"), (F.col("is_known") & F.col("returned")).cast("int")
+    customer_rate = smoothed(F.col("returns") - its_return, F.col("cases") - itself, CUSTOMER_PRIOR)
+    return (
         orders.join(baskets, "order_id", "left")
-        .join(records["customer_id"], "customer_id", "left")
+        .join(by_customer, "customer_id", "left")
         .select(
             "order_id",
             "returned",
@@ -54,22 +69,9 @@ def return_risk(shop: Shop, split: dt.date) -> DataFrame:
             F.least(F.greatest("discount_pct", F.lit(0)), F.lit(DEEPEST_DISCOUNT_PCT)).alias("discount"),
             _log_odds(F.coalesce("basket_rate", F.lit(base_rate))).alias("basket"),
             _log_odds(customer_rate).alias("customer"),
-        ),
-        "order-features",
+        )
     )
-    features = [F.col("discount"), F.col("basket"), F.col("customer")]
-    probability = fit_probability(described.where("is_known"), F.col("returned"), features)
-    return described.where(~F.col("is_known")).select("order_id", "returned", probability.alias("return_probability"))
-
-
-def _record(outcomes: DataFrame, key: str) -> DataFrame:
-    counts = outcomes.groupBy(key).agg(F.count("*").alias("seen"), F.count_if("returned").alias("came_back"))
-    return materialise(counts, f"returns-by-{key}")
 
 
 def _log_odds(rate: Column) -> Column:
     return F.log(rate / (1 - rate))
-
-
-def return_quality(predictions: DataFrame) -> DataFrame:
-    return probability_quality(predictions, "return_probability", "returned")

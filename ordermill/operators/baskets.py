@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import or_zero, percent, ratio
 from ordermill.operators.components import with_components
 from ordermill.operators.frames import stacked
-from ordermill.session import side_by_side
-from ordermill.sources.scratch import materialise
+from ordermill.sources.scratch import materialise, materialise_all
 
 SMALL_BASKET = 32
 _PAIR = ["product_a", "product_b"]
@@ -44,12 +43,11 @@ class Baskets:
         wanted, items = orders.select("order_id"), lines.select("order_id", "product_id")
         sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
         bulk = materialise(sizes.where(F.col("size") > small_limit), "bulk-orders")
-        contents = items.join(bulk, "order_id", "left_anti").groupBy("order_id")
-        kinds = {
-            "small": contents.agg(F.sort_array(F.collect_set("product_id")).alias("products")).join(wanted, "order_id"),
-            "large": items.join(bulk, "order_id").distinct().join(wanted, "order_id"),
-        }
-        small, large = side_by_side(lines.sparkSession, lambda kind: materialise(kinds[kind], kind), kinds).values()
+        products = F.sort_array(F.collect_set("product_id")).alias("products")
+        small, large = materialise_all(
+            small=items.join(bulk, "order_id", "left_anti").groupBy("order_id").agg(products).join(wanted, "order_id"),
+            large=items.join(bulk, "order_id").distinct().join(wanted, "order_id"),
+        )
         held = small.select(F.explode("products").alias("product_id")).union(large.select("product_id"))
         product_orders = materialise(held.groupBy("product_id").agg(F.count("*").alias("orders")), "product-orders")
         return cls(small, large, product_orders, small_limit)

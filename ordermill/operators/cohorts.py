@@ -20,6 +20,11 @@ def _signups(customers: DataFrame) -> DataFrame:
     return customers.where(F.col("signup_date").isNotNull()).withColumn("cohort_month", month_start("signup_date"))
 
 
+def _monthly_spend(orders: DataFrame) -> DataFrame:
+    by_month = enrich.completed(orders).groupBy("customer_id", month_start("order_date").alias("month"))
+    return by_month.agg(F.sum("order_revenue").alias("revenue"))
+
+
 def lifetime_value(shop: Shop) -> DataFrame:
     """Cumulative revenue per signed-up customer, by signup month, channel and every month up to the latest sale.
 
@@ -34,10 +39,10 @@ def lifetime_value(shop: Shop) -> DataFrame:
         .withColumn("month_index", F.explode(F.when(F.col("age") >= 0, F.sequence(F.lit(0), "age"))))
     )
     activity = (
-        enrich.completed(enrich.totalled_orders(shop))
+        _monthly_spend(enrich.totalled_orders(shop))
         .join(signups, "customer_id")
-        .groupBy(*cohort, F.greatest(months_since("signup_date", "order_date"), F.lit(0)).alias("month_index"))
-        .agg(F.count_distinct("customer_id").alias("buyers"), F.sum("order_revenue").alias("revenue"))
+        .groupBy(*cohort, F.greatest(months_since("signup_date", "month"), F.lit(0)).alias("month_index"))
+        .agg(F.count_distinct("customer_id").alias("buyers"), F.sum("revenue").alias("revenue"))
     )
     return (
         grid.unionByName(activity, allowMissingColumns=True)
@@ -80,9 +85,7 @@ def growth_accounting(orders: DataFrame) -> DataFrame:
     absence = months_since(F.lag("month").over(Window.partitionBy("customer_id").orderBy("month")), "month")
     is_new = F.col("absence").isNull()
     active_months = (
-        enrich.completed(orders)
-        .groupBy("customer_id", month_start("order_date").alias("month"))
-        .agg(F.sum("order_revenue").alias("revenue"))
+        _monthly_spend(orders)
         .withColumn("absence", absence)
         .groupBy("month")
         .agg(

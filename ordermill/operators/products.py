@@ -68,13 +68,14 @@ def top_by_region_month(shop: Shop, top: int = 10) -> DataFrame:
     each task before it shuffles for the ranking, so no task receives the whole catalogue of a group.
     """
     group = ["region", "month"]
+    located = enrich.completed(shop.orders).join(shop.customers, "customer_id")
     sold = (
-        enrich.completed_lines(shop)
-        .join(shop.customers.select("customer_id", "region"), "customer_id")
+        shop.lines.join(located.select("order_id", "region", month_start("order_date").alias("month")), "order_id")
+        .groupBy(*group, "product_id")
+        .agg(F.sum("line_total").alias("revenue"), F.sum("quantity").alias("units_sold"))
         .join(shop.products, "product_id", "left_semi")
-        .withColumn("month", month_start("order_date"))
         .groupingSets([[*group, "product_id"], group], *group, "product_id")
-        .agg(F.sum("line_total").alias("revenue"), F.sum("quantity").alias("units_sold"))
+        .agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units_sold"))
     )
     ranking = Window.partitionBy(*group).orderBy(F.col("product_id").isNotNull(), F.desc("revenue"), "product_id")
     return (

@@ -16,6 +16,8 @@ from ordermill.operators import enrich
 from ordermill.operators.ordering import values_at
 from ordermill.sources.shop import Shop
 
+_CUBE_MEASURES = ("revenue", "profit", "units_sold", "orders", "customers")
+
 
 def _by_month(orders: DataFrame, *measures: Column) -> DataFrame:
     months = enrich.completed(orders).groupBy(month_start("order_date").alias("year_month")).agg(*measures)
@@ -146,16 +148,18 @@ def revenue_cube(shop: Shop) -> DataFrame:
     counts exact: categories per order, months per customer, and regions at the very end.
     """
 
+    def add_up(frame: DataFrame, *keys: str) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in _CUBE_MEASURES if name in frame.columns)
+        return frame.groupBy(*keys, "rolled_up").agg(*sums)
+
     def roll_up(frame: DataFrame, keys: list[str], dimension: str, flag: int) -> DataFrame:
         # Unlike grouping sets, `explode` keeps the partitioning of the join before it, which saves a shuffle.
-        return (
-            frame.withColumn("added", F.explode(F.lit([0, flag])))
-            .withColumn(dimension, F.when(F.col("added") == 0, F.col(dimension)))
-            .groupBy(*keys, dimension, (F.col("rolled_up") + F.col("added")).alias("rolled_up"))
-            .agg(*(F.sum(name).alias(name) for name in measures if name in frame.columns))
+        added = F.col("added")
+        both_levels = frame.withColumn("added", F.explode(F.lit([0, flag]))).withColumns(
+            {dimension: F.when(added == 0, F.col(dimension)), "rolled_up": F.col("rolled_up") + added}
         )
+        return add_up(both_levels, *keys, dimension)
 
-    measures = ("revenue", "profit", "units_sold", "orders", "customers")
     orders = enrich.completed(shop.orders).select("order_id", "customer_id", month_start("order_date").alias("month"))
     lines = (
         enrich.costed_lines(shop)
@@ -164,7 +168,8 @@ def revenue_cube(shop: Shop) -> DataFrame:
         .withColumn("rolled_up", F.lit(0))
     )
     per_order = roll_up(lines, ["order_id", "customer_id", "month"], "category", 1).withColumn("orders", F.lit(1))
-    located = per_order.join(shop.customers.select("customer_id", "region"), "customer_id", "left")
+    per_month = add_up(per_order, "customer_id", "month", "category")
+    located = per_month.join(shop.customers.select("customer_id", "region"), "customer_id", "left")
     per_customer = roll_up(located, ["customer_id", "region", "category"], "month", 4)
     cube = roll_up(per_customer.withColumn("customers", F.lit(1)), ["month", "category"], "region", 2)
-    return cube.select("rolled_up", month_label("month").alias("year_month"), "region", "category", *measures)
+    return cube.select("rolled_up", month_label("month").alias("year_month"), "region", "category", *_CUBE_MEASURES)

@@ -84,11 +84,13 @@ def conform(delivery: DataFrame, table: Table) -> DataFrame:
 def check_fields(delivery: DataFrame, table: Table) -> DataFrame:
     """Parse a delivery once and store it with the `reason` and `column_name` of unreadable and missing rows.
 
-    Rows without `row_no` are numbered in the order they are read.
+    Rows without `row_no` are numbered in the order they are read. `serial` tells apart even rows with equal numbers, as
+    when a file was delivered twice.
     """
     position = F.col(ROW_NO) if ROW_NO in delivery.columns else F.monotonically_increasing_id()
     record = F.col(BROKEN_RECORD) if BROKEN_RECORD in delivery.columns else F.lit(None).cast(TEXT)
-    parsed = _parsed(delivery, table, position.alias(ROW_NO), record.alias(BROKEN_RECORD))
+    serial = F.monotonically_increasing_id().alias("serial")
+    parsed = _parsed(delivery, table, position.alias(ROW_NO), serial, record.alias(BROKEN_RECORD))
     return materialise(parsed.withColumns(_first_fault(table, F.isnotnull(BROKEN_RECORD))), f"checked-{table.name}")
 
 
@@ -120,13 +122,13 @@ class Screened:
 
 def screen(delivery: DataFrame, table: Table) -> Screened:
     """Check types, required columns, the primary key and unique columns. Unknown parents reject nothing."""
-    rows = checked = check_fields(delivery, table)
+    rows = checked = check_fields(delivery, table).withColumn("place", F.struct(ROW_NO, "serial"))
     sound = F.isnull("reason")
     clashes = []
     for name in (table.key, *table.unique):
-        repeated = repeated_keys(checked.where(sound), [name], ROW_NO)
+        repeated = repeated_keys(checked.where(sound), [name], "place")
         rows = rows.join(repeated.select(name, F.col("earliest").alias(f"first_{name}")), name, "left")
-        clashes.append(F.when(sound & (F.col(ROW_NO) > F.col(f"first_{name}")), name))
+        clashes.append(F.when(sound & (F.col("place") > F.col(f"first_{name}")), name))
     clash = F.coalesce(*clashes)
     verdict = {
         "reason": F.coalesce("reason", F.when(clash.isNotNull(), "duplicate")),

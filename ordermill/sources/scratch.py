@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.session import is_single_process
+from ordermill.session import is_single_process, side_by_side
 from ordermill.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -47,3 +47,9 @@ def materialise(frame: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialise_all(**frames: DataFrame) -> list[DataFrame]:
+    """`materialise` independent frames side by side, labelled by their keywords, and return them in that order."""
+    spark = next(iter(frames.values())).sparkSession
+    return list(side_by_side(spark, lambda label: materialise(frames[label], label), frames).values())

@@ -31,8 +31,9 @@ class Shop:
         """Streams of the Parquet files that land in a folder's `<table>.parquet` directories."""
 
         def follow(name: str) -> DataFrame:
-            reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-            return reader.parquet(f"{folder}/{name}.parquet")
+            # By default Spark would silently skip a file that lands with a timestamp over a week old.
+            reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+            return reader.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
         return cls(follow)
 

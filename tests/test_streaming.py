@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import defaultdict
 from random import Random
 
@@ -86,7 +87,9 @@ def test_shuffled_deliveries_with_restarts_and_compaction(spark, warehouse, tmp_
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         for delivery, share in enumerate([slice(0, None, 3), slice(0), slice(1, None, 3), slice(2, None, 3)]):
             for table, rows in shuffled.items():
-                write_parquet(tmp_path / f"{table}.parquet" / f"{delivery}.parquet", table, rows[share])
+                path, ever_older = tmp_path / f"{table}.parquet" / f"{delivery}.parquet", 1e9 - delivery * 1e7
+                write_parquet(path, table, rows[share])
+                os.utime(path, (ever_older, ever_older))
             job.follow_inbox(str(tmp_path), shop, warehouse).awaitTermination()
         found = rows_of(job.result(warehouse.snapshot()))
     assert found
