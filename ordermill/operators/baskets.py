@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import or_zero, percent, ratio
@@ -67,14 +67,15 @@ def _pairs_in_large_baskets(baskets: Baskets, sat_out: DataFrame) -> DataFrame:
     sits_out = F.coalesce(F.array_contains("sat_out", F.col("order_id")), F.lit(False))
     active = baskets.large.join(sat_out, "product_id", "left").where(~sits_out)
     strips = F.ceil(F.col("size") / baskets.small_limit**2)
-    firsts = active.select("order_id", F.pmod(F.xxhash64("product_id"), strips).alias("strip"), "product_id")
-    seconds = active.select("order_id", F.explode(F.sequence(F.lit(0), strips - 1)).alias("strip"), "product_id")
-    return (
-        firsts.withColumnRenamed("product_id", "product_a")
-        .join(seconds.withColumnRenamed("product_id", "product_b"), ["order_id", "strip"])
-        .where(F.col("product_a") < F.col("product_b"))
-        .drop("strip")
-    )
+
+    def side(product: str, strip: Column) -> DataFrame:
+        # The number of partitions is fixed because Spark would size them by this small input, not by the output.
+        rows = active.select("order_id", F.col("product_id").alias(product), strip.alias("strip"))
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "order_id", "strip")
+
+    firsts = side("product_a", F.pmod(F.xxhash64("product_id"), strips))
+    seconds = side("product_b", F.explode(F.sequence(F.lit(0), strips - 1)))
+    return firsts.join(seconds, ["order_id", "strip"]).where(F.col("product_a") < F.col("product_b")).drop("strip")
 
 
 def _find_pairs(baskets: Baskets, min_orders: int) -> tuple[DataFrame, DataFrame]:

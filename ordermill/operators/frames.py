@@ -49,3 +49,8 @@ def within_range(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """
     lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
     return table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+
+
+def matching(table: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The rows of `table` whose `keys` occur in `wanted`, read only `within_range` of the first key."""
+    return within_range(table, wanted, keys[0]).join(wanted, list(keys), "left_semi")

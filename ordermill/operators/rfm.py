@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import percent, total, whole_quotient
 from ordermill.operators import enrich
+from ordermill.operators.frames import stacked
 from ordermill.operators.ordering import values_at
 from ordermill.schema import MART_SCHEMAS, MONEY_TOTAL
 from ordermill.session import side_by_side
@@ -147,16 +148,23 @@ def combine_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def segment_category_mix(shop: Shop, scored: DataFrame) -> DataFrame:
-    """Buyers and revenue per segment and product category, with each category's share of its segment's spend."""
-    spend = (
+def segment_category_mix(shop: Shop) -> DataFrame:
+    """Buyers and revenue per segment and product category, with each category's share of its segment's spend.
+
+    Lines meet their orders only once: a customer's spend by category also adds up to the spend that is scored.
+    """
+    spend = materialise(
         enrich.completed_lines(shop)
-        .join(shop.products.select("product_id", "category"), "product_id")
+        .join(shop.products, "product_id", "left")
         .groupBy("customer_id", "category")
-        .agg(F.sum("line_total").alias("revenue"))
+        .agg(F.sum("line_total").alias("revenue")),
+        "category-spend",
     )
+    without_spend = customer_totals(shop.orders.withColumn("order_revenue", F.lit(0)))
+    scored = score_customers(combine_totals(stacked([without_spend, spend.withColumnRenamed("revenue", "monetary")])))
     return (
-        spend.join(scored.select("customer_id", "segment"), "customer_id")
+        spend.where(F.isnotnull("category"))
+        .join(scored.select("customer_id", "segment"), "customer_id")
         .groupBy("segment", "category")
         .agg(F.count("*").alias("customers"), F.sum("revenue").alias("revenue"))
         .withColumn("share_pct", percent("revenue", F.sum("revenue").over(Window.partitionBy("segment"))))

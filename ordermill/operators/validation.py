@@ -84,14 +84,17 @@ def conform(delivery: DataFrame, table: Table) -> DataFrame:
 def check_fields(delivery: DataFrame, table: Table) -> DataFrame:
     """Parse a delivery once and store it with the `reason` and `column_name` of unreadable and missing rows.
 
-    Rows without `row_no` are numbered in the order they are read. `serial` tells apart even rows with equal numbers, as
-    when a file was delivered twice.
+    Rows without `row_no` are numbered in the order they are read. `place` sorts like `row_no` but is unique even if
+    numbers repeat, as when a file was delivered twice.
     """
     position = F.col(ROW_NO) if ROW_NO in delivery.columns else F.monotonically_increasing_id()
     record = F.col(BROKEN_RECORD) if BROKEN_RECORD in delivery.columns else F.lit(None).cast(TEXT)
-    serial = F.monotonically_increasing_id().alias("serial")
-    parsed = _parsed(delivery, table, position.alias(ROW_NO), serial, record.alias(BROKEN_RECORD))
-    return materialise(parsed.withColumns(_first_fault(table, F.isnotnull(BROKEN_RECORD))), f"checked-{table.name}")
+    checked = (
+        _parsed(delivery, table, position.alias(ROW_NO), record.alias(BROKEN_RECORD))
+        .withColumns(_first_fault(table, F.isnotnull(BROKEN_RECORD)))
+        .withColumn("place", F.struct(ROW_NO, F.monotonically_increasing_id().alias("serial")))
+    )
+    return materialise(checked, f"checked-{table.name}")
 
 
 @dataclass(frozen=True)
@@ -122,7 +125,7 @@ class Screened:
 
 def screen(delivery: DataFrame, table: Table) -> Screened:
     """Check types, required columns, the primary key and unique columns. Unknown parents reject nothing."""
-    rows = checked = check_fields(delivery, table).withColumn("place", F.struct(ROW_NO, "serial"))
+    rows = checked = check_fields(delivery, table)
     sound = F.isnull("reason")
     clashes = []
     for name in (table.key, *table.unique):

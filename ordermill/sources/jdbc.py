@@ -19,12 +19,16 @@ URL_SETTING = "spark.ordermill.jdbc.url"
 
 @dataclass(frozen=True)
 class Database:
-    """A database at a JDBC `url`, with login `properties`. No read or write opens more than `connections` at once."""
+    """A database at a JDBC `url`, with login `properties`. No table is read or written over more than `connections`.
+
+    `names` gives the database's own name for any table that it calls otherwise, such as `{"shop_orders": "orders"}`.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_size: int = 5000
+    names: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
@@ -44,37 +48,43 @@ class Database:
         for table in BASE_TABLES:
             rows = typed_as(shop.table(table.name), table.schema)
             self._create_if_absent(rows.sparkSession, table)
-            writer = rows.write.options(truncate=True, batchsize=self.batch_size, numPartitions=self.connections)
-            writer.jdbc(self.url, table.name, "overwrite", dict(self.properties))
+            rows.write.save(format="jdbc", mode="overwrite", truncate=True, **self._options(table))
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """A whole table in its declared types, read as ranges of its primary key."""
+        reader = spark.read.format("jdbc").options(**self._options(table))
         # Spark connects first because that makes a connector passed with --jars known to plain JDBC.
-        spark.read.jdbc(self.url, table.name, properties=dict(self.properties))
+        reader.load()
         with self._statement(spark) as (statement, quote):
             key = f"{quote}{table.key}{quote}"
-            extremes = statement.executeQuery(f"SELECT MIN({key}), MAX({key}) FROM {table.name}")
+            extremes = statement.executeQuery(f"SELECT MIN({key}), MAX({key}) FROM {self._name(table)}")
             extremes.next()
-            bounds = extremes.getLong(1), extremes.getLong(2)
-        rows = spark.read.jdbc(self.url, table.name, table.key, *bounds, self.connections, None, dict(self.properties))
-        return typed_as(rows, table.schema)
+            lowest, highest = extremes.getLong(1), extremes.getLong(2)
+        return typed_as(reader.load(partitionColumn=table.key, lowerBound=lowest, upperBound=highest), table.schema)
 
     def shop(self, spark: SparkSession) -> Shop:
         """The database's tables, for use with the operators."""
         tables = {table.name: table for table in BASE_TABLES}
         return Shop(lambda name: self.read(spark, tables[name]))
 
+    def _name(self, table: Table) -> str:
+        return self.names.get(table.name, table.name)
+
+    def _options(self, table: Table) -> dict[str, object]:
+        limits = {"numPartitions": self.connections, "batchsize": self.batch_size, "fetchsize": self.batch_size}
+        return {"url": self.url, "dbtable": self._name(table), **limits, **self.properties}
+
     def _create_if_absent(self, spark: SparkSession, table: Table) -> None:
         """The primary key lets range reads use an index, and keeps a retried task from storing its rows twice."""
         empty = spark.createDataFrame([], table.schema).limit(0)
         try:
-            empty.write.jdbc(self.url, table.name, "errorifexists", dict(self.properties))
+            empty.write.save(format="jdbc", mode="errorifexists", **self._options(table))
         except AnalysisException as error:
             if "already exists" in str(error):
                 return
             raise
         with self._statement(spark) as (statement, quote):
-            statement.executeUpdate(f"ALTER TABLE {table.name} ADD PRIMARY KEY ({quote}{table.key}{quote})")
+            statement.executeUpdate(f"ALTER TABLE {self._name(table)} ADD PRIMARY KEY ({quote}{table.key}{quote})")
 
     @contextmanager
     def _statement(self, spark: SparkSession) -> Iterator[tuple]:

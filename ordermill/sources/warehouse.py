@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from copy import deepcopy
 from threading import Lock
 from uuid import uuid4
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill.operators.frames import matching, typed_as
 from ordermill.sources.files import Folder
 from ordermill.sources.shop import Shop
 
@@ -39,7 +41,7 @@ class Snapshot:
         self.spark = spark
         self._folder = folder
         self._tables = dict(contents["tables"])
-        self.notes = dict(contents["notes"])
+        self.notes = deepcopy(contents["notes"])
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -104,18 +106,17 @@ class Change(Snapshot):
         return self._add(name, parts[:-newest], combine(self._read_parts(name, parts[-newest:])))
 
     def merge(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Delete the rows that match `keys` and add `rows`. Only files that hold one of the keys are rewritten."""
-        stored = self.read(name)
-        holders = stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
+        """Delete the rows whose key is in the one column of `keys`, and add `rows`. Other files are not rewritten."""
+        stored, (key,) = self.read(name), keys.columns
+        holders = matching(stored.select(key, "_metadata.file_path"), keys, key)
         touched = {_part_of(row.file_path) for row in holders.select("file_path").distinct().collect()}
         kept = sorted({_part_of(path) for path in stored.inputFiles()} - touched)
-        survivors = self._read_parts(name, sorted(touched)).join(keys, keys.columns, "left_anti")
+        survivors = self._read_parts(name, sorted(touched)).join(keys, key, "left_anti")
         return self._add(name, kept, survivors.unionByName(rows))
 
     def _add(self, name: str, kept: list[str], rows: DataFrame) -> DataFrame:
         schema = self.schema(name)
-        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
-        return self._set(name, schema, [*kept, self._write(name, typed)])
+        return self._set(name, schema, [*kept, self._write(name, typed_as(rows, schema))])
 
     def _write(self, name: str, rows: DataFrame) -> str:
         if not name.isidentifier() or name.startswith("_"):

@@ -13,9 +13,10 @@ from tests.support import LIKE_A_CLUSTER, settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A failed task gets a second attempt, as it would on a cluster."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
