@@ -1,10 +1,10 @@
 """Products that are bought together: pairs, larger sets and families. All counts are exact.
 
-A basket is the set of products on an order. A small basket yields a bounded number of pairs per line. A bulk
-order would yield the square of its size, so large baskets go through the prefix filter of set-similarity joins
-(Chaudhuri, Ganti and Kaushik, ICDE 2006): to find pairs that share t baskets, each product sits out its t - 1 largest.
-Such a pair still meets in the smallest basket it shares, and the baskets that were sat out are then looked up for the
-pairs found. So the t - 1 largest orders yield no pairs at all, and the next only pairs that are in the result.
+A basket is the set of products on an order. A small basket yields a bounded number of pairs per line, but a bulk order
+would yield the square of its size. So large baskets go through the prefix filter of set-similarity joins (Chaudhuri,
+Ganti and Kaushik, ICDE 2006): to find the pairs that share t baskets, each product sits out its t - 1 largest. Such a
+pair still meets in the smallest basket it shares, and the baskets that were sat out are then looked up for the pairs
+found. The t - 1 largest orders thus yield no pairs at all, and the next one only pairs that are in the result.
 """
 
 from __future__ import annotations

@@ -16,8 +16,6 @@ from ordermill.operators import enrich
 from ordermill.operators.ordering import values_at
 from ordermill.sources.shop import Shop
 
-_CUBE_MEASURES = ("revenue", "profit", "units_sold", "orders", "customers")
-
 
 def _by_month(orders: DataFrame, *measures: Column) -> DataFrame:
     months = enrich.completed(orders).groupBy(month_start("order_date").alias("year_month")).agg(*measures)
@@ -144,32 +142,50 @@ def revenue_cube(shop: Shop) -> DataFrame:
     """Sales of known products by month, region and category with every subtotal, and exact order and buyer counts.
 
     `rolled_up` adds 4 where months are summed over, 2 for regions and 1 for categories. A plain cube with two distinct
-    counts would shuffle each line 24 times. Here each dimension is rolled up at the coarsest grain that keeps the
-    counts exact: categories per order, months per customer, and regions at the very end.
+    counts would shuffle each line 24 times. Here an order or buyer is counted in only the first cell in which it occurs
+    along the dimensions summed over. Such counts add up, so the cube is taken of a small table of finest cells.
     """
 
-    def add_up(frame: DataFrame, *keys: str) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in _CUBE_MEASURES if name in frame.columns)
-        return frame.groupBy(*keys, "rolled_up").agg(*sums)
+    def sums(*names: str) -> list[Column]:
+        return [F.sum(name).alias(name) for name in ("revenue", "profit", "units_sold", *names)]
 
-    def roll_up(frame: DataFrame, keys: list[str], dimension: str, flag: int) -> DataFrame:
-        # Unlike grouping sets, `explode` keeps the partitioning of the join before it, which saves a shuffle.
-        added = F.col("added")
-        both_levels = frame.withColumn("added", F.explode(F.lit([0, flag]))).withColumns(
-            {dimension: F.when(added == 0, F.col(dimension)), "rolled_up": F.col("rolled_up") + added}
-        )
-        return add_up(both_levels, *keys, dimension)
+    def comes_first(*keys: str) -> Column:
+        return (F.row_number().over(Window.partitionBy(*keys).orderBy("month", "category")) == 1).cast("long")
 
     orders = enrich.completed(shop.orders).select("order_id", "customer_id", month_start("order_date").alias("month"))
-    lines = (
+    order_counts = {"orders": F.lit(1), "orders_in_any_category": comes_first("order_id")}
+    buyer_counts = {
+        "buyers": F.lit(1),
+        "buyers_at_all": comes_first("customer_id"),
+        "buyers_in_any_category": comes_first("customer_id", "month"),
+        "buyers_in_any_month": comes_first("customer_id", "category"),
+    }
+    cells = (
         enrich.costed_lines(shop)
         .withColumnsRenamed({"line_total": "revenue", "gross_profit": "profit", "quantity": "units_sold"})
         .join(orders, "order_id")
-        .withColumn("rolled_up", F.lit(0))
+        .groupBy("order_id", "customer_id", "month", "category")
+        .agg(*sums())
+        .withColumns(order_counts)
+        .groupBy("customer_id", "month", "category")
+        .agg(*sums(*order_counts))
+        .join(shop.customers.select("customer_id", "region"), "customer_id", "left")
+        .withColumns(buyer_counts)
+        .groupBy("month", "region", "category")
+        .agg(*sums(*order_counts, *buyer_counts))
+        .withColumn("year_month", month_label("month"))
+    )
+    any_month, any_category = F.grouping("year_month") == 1, F.grouping("category") == 1
+    buyers = (
+        F.when(any_month & any_category, F.sum("buyers_at_all"))
+        .when(any_month, F.sum("buyers_in_any_month"))
+        .when(any_category, F.sum("buyers_in_any_category"))
+        .otherwise(F.sum("buyers"))
+    )
+    cube = cells.cube("year_month", "region", "category").agg(
+        *sums(),
+        F.when(any_category, F.sum("orders_in_any_category")).otherwise(F.sum("orders")).alias("orders"),
+        buyers.alias("customers"),
+        F.grouping_id().alias("rolled_up"),
     )
-    per_order = roll_up(lines, ["order_id", "customer_id", "month"], "category", 1).withColumn("orders", F.lit(1))
-    per_month = add_up(per_order, "customer_id", "month", "category")
-    located = per_month.join(shop.customers.select("customer_id", "region"), "customer_id", "left")
-    per_customer = roll_up(located, ["customer_id", "region", "category"], "month", 4)
-    cube = roll_up(per_customer.withColumn("customers", F.lit(1)), ["month", "category"], "region", 2)
-    return cube.select("rolled_up", month_label("month").alias("year_month"), "region", "category", *_CUBE_MEASURES)
+    return cube.select("rolled_up", *cube.columns[:-1])

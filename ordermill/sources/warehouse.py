@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from ordermill.operators.frames import matching, typed_as
 from ordermill.sources.files import Folder
+from ordermill.sources.scratch import materialise
 from ordermill.sources.shop import Shop
 
 _VERSIONS = "_versions"
@@ -80,18 +81,18 @@ class Snapshot:
 
 
 class Change(Snapshot):
-    """A snapshot being changed. It sees its own writes, which return the table as it then stands."""
+    """A snapshot being changed. It sees its own writes."""
 
     def define(self, name: str, schema: StructType) -> None:
         """Create an empty table unless it exists."""
         self._tables.setdefault(name, {"schema": schema.jsonValue(), "parts": []})
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and its definition."""
+        """Replace a table and its definition, and return what was stored."""
         return self._set(name, rows.schema, [self._write(name, rows)])
 
     def refill(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table's rows and keep its definition."""
+        """Replace a table's rows but keep its definition, and return what was stored."""
         return self._add(name, [], rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -100,19 +101,23 @@ class Change(Snapshot):
         self._add(name, self.parts(name), rows)
         return self._read_parts(name, self.parts(name)[-1:])
 
-    def compact(self, name: str, newest: int, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def compact(self, name: str, newest: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the `newest` parts by one that holds `combine` of their rows."""
         parts = self.parts(name)
-        return self._add(name, parts[:-newest], combine(self._read_parts(name, parts[-newest:])))
+        self._add(name, parts[:-newest], combine(self._read_parts(name, parts[-newest:])))
 
     def merge(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Delete the rows whose key is in the one column of `keys`, and add `rows`. Other files are not rewritten."""
+        """Delete the rows whose key is in the one column of `keys`, add `rows`, and return the keys that were deleted.
+
+        Only the files that hold one of the keys are rewritten.
+        """
         stored, (key,) = self.read(name), keys.columns
-        holders = matching(stored.select(key, "_metadata.file_path"), keys, key)
-        touched = {_part_of(row.file_path) for row in holders.select("file_path").distinct().collect()}
+        found = materialise(matching(stored.select(key, "_metadata.file_path"), keys, key), "merged-keys")
+        touched = {_part_of(row.file_path) for row in found.select("file_path").distinct().collect()}
         kept = sorted({_part_of(path) for path in stored.inputFiles()} - touched)
-        survivors = self._read_parts(name, sorted(touched)).join(keys, key, "left_anti")
-        return self._add(name, kept, survivors.unionByName(rows))
+        survivors = self._read_parts(name, sorted(touched)).join(found, key, "left_anti")
+        self._add(name, kept, survivors.unionByName(rows))
+        return found.select(key)
 
     def _add(self, name: str, kept: list[str], rows: DataFrame) -> DataFrame:
         schema = self.schema(name)

@@ -61,7 +61,8 @@ def test_merge_rewrites_only_the_files_that_hold_a_key(spark, tmp_path):
     before = warehouse.replace("things", spark.range(0, 40, 1, 4).withColumn("state", F.lit("old")))
     with warehouse.change() as change:
         rows = frame(spark, [(31, "new"), (99, "new")], before.schema)
-        after = change.merge("things", frame(spark, [(30,), (31,), (99,)], "id long"), rows)
+        assert_rows(change.merge("things", frame(spark, [(30,), (31,), (99,)], "id long"), rows), [(30,), (31,)])
+    after = warehouse.read("things")
     assert len(set(before.inputFiles()) & set(after.inputFiles())) == 3
     assert_rows(after, [(key, "old") for key in range(40) if key not in (30, 31)] + [(31, "new"), (99, "new")])
 
