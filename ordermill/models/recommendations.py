@@ -18,7 +18,7 @@ from ordermill.operators import enrich
 from ordermill.operators.baskets import Baskets, frequent_pairs
 from ordermill.operators.frames import stacked
 from ordermill.operators.ordering import with_running_totals
-from ordermill.session import side_by_side
+from ordermill.session import at_once
 from ordermill.sources.scratch import materialise
 from ordermill.sources.shop import Shop
 
@@ -36,13 +36,12 @@ def recommend(shop: Shop, cutoff: dt.date, top: int = 10) -> DataFrame:
     history = shop.with_tables(shop_orders=enrich.completed(shop.orders).where(F.col("order_date") <= cutoff))
     baskets = Baskets.of(history.orders, history.lines)
     baskets = replace(baskets, product_orders=baskets.product_orders.join(shop.products, "product_id", "left_semi"))
-    inputs = {
-        "bought": lambda: _bought(history, cutoff),
-        "companions": lambda: _companions(baskets),
-        "ranked": lambda: with_running_totals(baskets.product_orders, [F.desc("orders"), "product_id"], rank=F.lit(1)),
-    }
-    stored = side_by_side(shop.lines.sparkSession, lambda name: materialise(inputs[name](), name), inputs)
-    bought, companions, ranked = stored.values()
+    bought, companions, ranked = at_once(
+        shop.lines.sparkSession,
+        lambda: materialise(_bought(history, cutoff), "bought"),
+        lambda: materialise(_companions(baskets), "companions"),
+        lambda: materialise(_ranked(baskets), "best-sellers"),
+    )
     buyers = materialise(
         bought.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("weight").alias("all_weight")), "buyers"
     )
@@ -94,6 +93,10 @@ def _companions(baskets: Baskets) -> DataFrame:
     return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
 
 
+def _ranked(baskets: Baskets) -> DataFrame:
+    return with_running_totals(baskets.product_orders, [F.desc("orders"), "product_id"], rank=F.lit(1))
+
+
 def _best_sellers(purchases: DataFrame, ranked: DataFrame, top: int) -> DataFrame:
     """For each buyer, enough of the best sellers that `top` of them are unbought, if so many exist.
 

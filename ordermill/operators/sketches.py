@@ -50,7 +50,8 @@ def approx_scores(totals: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataF
         "frequency": F.col("frequency"),
         "monetary": F.col("monetary").cast("double"),
     }
-    fractions = [border / rfm.QUINTILES for border in range(1, rfm.QUINTILES)]
+    customers = max(totals.count(), 1)
+    fractions = [(border * (customers - 1) // rfm.QUINTILES + 0.5) / customers for border in range(1, rfm.QUINTILES)]
     borders = totals.agg(*(F.percentile_approx(value, fractions, accuracy) for value in measures.values())).first()
     quintiles = {
         name: sum(((value > border).cast("int") for border in found or []), F.lit(1))

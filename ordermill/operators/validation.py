@@ -123,9 +123,11 @@ class Screened:
         )
 
 
-def screen(delivery: DataFrame, table: Table) -> Screened:
+def screen(delivery: DataFrame, table: Table, find_duplicates: bool = True) -> Screened:
     """Check types, required columns, the primary key and unique columns. Unknown parents reject nothing."""
     rows = checked = check_fields(delivery, table)
+    if not find_duplicates:
+        return Screened(table, checked, checked)
     sound = F.isnull("reason")
     clashes = []
     for name in (table.key, *table.unique):

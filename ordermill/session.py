@@ -64,3 +64,8 @@ def side_by_side(spark: SparkSession, job: Callable[[Key], Result], keys: Iterab
     with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
         futures = {key: pool.submit(inheritable_thread_target(spark)(unless_failed), key) for key in keys}
     return {key: future.result() for key, future in futures.items()}
+
+
+def at_once(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different jobs `side_by_side`, and return their results in the order given."""
+    return list(side_by_side(spark, lambda job: job(), jobs).values())

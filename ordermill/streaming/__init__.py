@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.sources.shop import Shop
 from ordermill.sources.warehouse import Snapshot, Warehouse
-from ordermill.streaming import changes, order_files, sales
+from ordermill.streaming import batches, changes, order_files, sales
 
 
 class StreamJob(NamedTuple):
@@ -21,7 +21,7 @@ class StreamJob(NamedTuple):
     result: Callable[[Snapshot], DataFrame]
 
     def follow_inbox(self, inbox: str, shop: Shop, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-        """Start the job on the files that land in `inbox`. The tables that stand still come from `shop`."""
+        """Start the job on the files that land in `inbox`. Other tables are read from `shop` as they now stand."""
         arriving = Shop.from_inbox(warehouse.spark, inbox)
         streams = {name: arriving.table(name) for name in self.streams}
         return self.start(shop.with_tables(**streams), warehouse, interval)
@@ -39,3 +39,10 @@ JOBS = {
     ),
     "customer_totals": StreamJob(["shop_orders"], sales.track_customers, sales.live_rfm_base),
 }
+
+
+def create_views(stored: Snapshot) -> None:
+    """Make the current result of every job that has run available to `spark.sql` as `stream_<job>`."""
+    for name, job in JOBS.items():
+        if batches.has_run(stored, name):
+            job.result(stored).createOrReplaceTempView(f"stream_{name}")

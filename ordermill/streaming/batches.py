@@ -1,4 +1,4 @@
-"""What the streaming jobs share: exactly-once batches, and tables that grow by one small part per batch.
+"""What the streaming jobs share: exactly-once batches, and tables that are cheap to update batch by batch.
 
 In these feeds nothing is ever too late: a copy, a line or a correction can come weeks after the fact. A watermark would
 drop such rows, and without one Spark's state store would hold all history on the executors. So what a job must remember
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.operators.frames import within_range
+from ordermill.operators.frames import stacked, within_range
 from ordermill.sources.warehouse import Change, Snapshot, Warehouse
 
 # After this many parts of one size have piled up, they are merged into one part of the next size.
@@ -47,11 +47,30 @@ def apply_once(warehouse: Warehouse, job: str, batch_id: int, apply: Callable[[C
             change.notes[f"{job}.batch"] = batch_id
 
 
+def has_run(stored: Snapshot, job: str) -> bool:
+    return f"{job}.batch" in stored.notes
+
+
+@dataclass(frozen=True)
+class SummaryTable:
+    """A table that the calendar keeps small, so every batch can rewrite it. `combine` reduces rows to one per key."""
+
+    name: str
+    combine: Callable[[DataFrame], DataFrame]
+
+    def update(self, change: Change, rows: DataFrame) -> None:
+        change.replace(self.name, self.combine(stacked([self.read(change), rows]) if self.name in change else rows))
+
+    def read(self, stored: Snapshot) -> DataFrame:
+        return stored.read(self.name)
+
+
 @dataclass(frozen=True)
 class LiveTable:
-    """A warehouse table to which every batch adds a part, so a batch costs what it holds and not what the table holds.
+    """A large table to which every batch adds a part, so a batch costs what it holds and not what the table holds.
 
-    A table with one row per key has a `combine` function that merges the rows of several parts into such rows.
+    A table with one row per key has a `combine` function, with which `read` merges the rows of its parts. Updating such
+    rows in place would rewrite nearly every file in every batch, since a batch's keys are scattered over them.
     """
 
     name: str

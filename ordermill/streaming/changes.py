@@ -15,7 +15,7 @@ from ordermill.operators.frames import within_range
 from ordermill.schema import ORDERS, RETURNED
 from ordermill.sources.shop import Shop
 from ordermill.sources.warehouse import Change, Snapshot, Warehouse
-from ordermill.streaming.batches import LiveTable, follow
+from ordermill.streaming.batches import LiveTable, SummaryTable, follow
 
 _HOUR = ("hour_start", "payment_method")
 
@@ -26,9 +26,9 @@ def _highest_counts(hours: DataFrame) -> DataFrame:
 
 
 CHANGE_LOG = LiveTable("change_log")
-HOURLY_ORDERS = LiveTable("hourly_orders", _highest_counts)
+HOURLY_ORDERS = SummaryTable("hourly_orders", _highest_counts)
 RETURN_MATCHES = LiveTable("return_matches")
-_LATEST_CHANGES = LiveTable("latest_order_changes", latest_changes)
+_LATEST_CHANGES = LiveTable("live_orders_parts", latest_changes)
 _PLACINGS = LiveTable("hourly_orders_placings")
 _RETURN_EVENTS = LiveTable("return_matches_events")
 
@@ -84,7 +84,7 @@ def count_hourly_orders(shop: Shop, warehouse: Warehouse, interval: str | None =
                 F.count_if("is_late").alias("late_orders"),
             )
         )
-        HOURLY_ORDERS.add(change, recounted)
+        HOURLY_ORDERS.update(change, recounted)
 
     return follow(placings, warehouse, "hourly_orders", apply, interval)
 

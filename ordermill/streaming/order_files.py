@@ -6,28 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermill.operators.frames import matching
 from ordermill.operators.validation import parse_csv_records
 from ordermill.schema import COMPLETED, ORDERS
-from ordermill.session import side_by_side
+from ordermill.session import at_once
 from ordermill.sources.scratch import materialise
 from ordermill.sources.shop import Shop
 from ordermill.sources.warehouse import Change, Snapshot, Warehouse
 from ordermill.streaming.batches import LiveTable, follow
 
 
-def _first_records(orders: DataFrame) -> DataFrame:
-    """Each order's record with the lowest id, even if that arrives after another one."""
-    first = F.min_by(F.struct(*orders.columns), "record_id")
-    return orders.groupBy("order_id").agg(first.alias("first")).select("first.*")
-
-
 def _add_up_files(counts: DataFrame) -> DataFrame:
     return counts.groupBy("file_name").agg(F.sum("records").alias("records"), F.sum("rejected").alias("rejected"))
 
 
-FILED_ORDERS = LiveTable("filed_orders", _first_records)
+FILED_ORDERS = LiveTable("filed_orders")
 REJECTED_RECORDS = LiveTable("rejected_order_records")
-_FILE_COUNTS = LiveTable("order_file_counts", _add_up_files)
+_FILE_COUNTS = LiveTable("order_file_counts_parts", _add_up_files)
 
 
 def ingest_order_files(shop: Shop, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -37,17 +32,35 @@ def ingest_order_files(shop: Shop, warehouse: Warehouse, interval: str | None =
     def apply(change: Change, rows: DataFrame) -> None:
         parsed = materialise(rows, "parsed-records")
         ok = F.col("outcome") == "ok"
-        counts = F.count("*").alias("records"), F.count_if(~ok).alias("rejected")
-        additions = {
-            FILED_ORDERS: _first_records(parsed.where(ok).select(*ORDERS.columns, "record_id", "file_name")),
-            REJECTED_RECORDS: parsed.where(~ok).select(*records.columns, "outcome"),
-            _FILE_COUNTS: parsed.groupBy("file_name").agg(*counts),
-        }
-        side_by_side(change.spark, lambda table: table.add(change, additions[table]), additions)
+        counts = parsed.groupBy("file_name").agg(F.count("*").alias("records"), F.count_if(~ok).alias("rejected"))
+        at_once(
+            change.spark,
+            lambda: _file_orders(change, parsed.where(ok).select(*ORDERS.columns, "record_id", "file_name")),
+            lambda: REJECTED_RECORDS.add(change, parsed.where(~ok).select(*records.columns, "outcome")),
+            lambda: _FILE_COUNTS.add(change, counts),
+        )
 
     return follow(parse_csv_records(records), warehouse, "order_files", apply, interval)
 
 
+def _file_orders(change: Change, arrived: DataFrame) -> None:
+    """Keep each order's record with the lowest id. Files are rewritten only if such a record comes after another."""
+    change.define(FILED_ORDERS.name, arrived.schema)
+    filed = FILED_ORDERS.read(change).select("order_id", F.col("record_id").alias("rival"))
+    winners = materialise(
+        arrived.groupBy("order_id")
+        .agg(F.min_by(F.struct(*arrived.columns), "record_id").alias("first"))
+        .select("first.*")
+        .join(matching(filed, arrived, "order_id"), "order_id", "left")
+        .where(F.isnull("rival") | (F.col("record_id") < F.col("rival"))),
+        "first-records",
+    )
+    displacing = winners.where(F.isnotnull("rival")).drop("rival")
+    if not displacing.isEmpty():
+        change.merge(FILED_ORDERS.name, displacing.select("order_id"), displacing)
+    FILED_ORDERS.add(change, winners.where(F.isnull("rival")))
+
+
 def file_report(stored: Snapshot) -> DataFrame:
     """Each file's records, split into rejected, duplicates and loaded, and how many loaded orders are Completed."""
     loaded = (

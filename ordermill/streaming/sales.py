@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.functions.dates import month_label
 from ordermill.functions.numbers import total
 from ordermill.operators import enrich, rfm
-from ordermill.operators.frames import stacked, within_range
+from ordermill.operators.frames import matching, stacked, within_range
+from ordermill.session import at_once
 from ordermill.sources.shop import Shop
 from ordermill.sources.warehouse import Change, Snapshot, Warehouse
-from ordermill.streaming.batches import LiveTable, follow
+from ordermill.streaming.batches import LiveTable, SummaryTable, follow
 
 
 def _add_up_months(contributions: DataFrame) -> DataFrame:
@@ -24,8 +25,8 @@ def _add_up_months(contributions: DataFrame) -> DataFrame:
 
 
 ENRICHED_LINES = LiveTable("live_items_enriched")
-MONTHLY_REVENUE = LiveTable("live_monthly_revenue", _add_up_months)
-_CUSTOMER_TOTALS = LiveTable("live_customer_totals", rfm.combine_totals)
+MONTHLY_REVENUE = SummaryTable("live_monthly_revenue", _add_up_months)
+_CUSTOMER_TOTALS = LiveTable("customer_totals_parts", rfm.combine_totals)
 _ORDER_MONTHS = LiveTable("live_monthly_revenue_orders")
 _LINE_TOTALS = LiveTable("live_monthly_revenue_lines")
 _MONTH_BUYERS = LiveTable("live_monthly_revenue_buyers")
@@ -44,7 +45,7 @@ def track_customers(shop: Shop, warehouse: Warehouse, interval: str | None = Non
     """Keep `live_rfm_base` current from a stream of orders whose lines are already stored."""
 
     def apply(change: Change, rows: DataFrame) -> None:
-        revenue = enrich.order_revenue(within_range(shop.lines, rows, "order_id"))
+        revenue = enrich.order_revenue(matching(shop.lines, rows, "order_id"))
         _CUSTOMER_TOTALS.add(change, rfm.customer_totals(rows.join(revenue, "order_id", "left")))
 
     sales = enrich.completed(shop.orders).select("order_id", "customer_id", "order_date", "status")
@@ -61,7 +62,7 @@ def track_monthly_revenue(shop: Shop, warehouse: Warehouse, interval: str | None
     """Keep `MONTHLY_REVENUE` current from separate streams of orders and lines, whichever of them is ahead.
 
     A line counts in the batch that brings the later of itself and its order, and a buyer in the batch that brings their
-    first order of the month. Each batch stores only what it adds to each month.
+    first order of the month.
     """
     month = month_label("order_date").alias("year_month")
     sales = enrich.completed(shop.orders).select("order_id", "customer_id", month)
@@ -72,16 +73,21 @@ def track_monthly_revenue(shop: Shop, warehouse: Warehouse, interval: str | None
         arrived_lines = enrich.order_totals(items).select(
             "order_id", F.col("order_revenue").alias("revenue"), F.col("order_profit").alias("profit")
         )
+        buyers = arrived_orders.select("year_month", "customer_id")
         change.define(_ORDER_MONTHS.name, arrived_orders.schema)
         earlier_orders = _ORDER_MONTHS.read(change)
-        new_orders, new_lines = _ORDER_MONTHS.add(change, arrived_orders), _LINE_TOTALS.add(change, arrived_lines)
-        buyers = new_orders.select("year_month", "customer_id")
+        new_orders, new_lines, new_buyers = at_once(
+            change.spark,
+            lambda: _ORDER_MONTHS.add(change, arrived_orders),
+            lambda: _LINE_TOTALS.add(change, arrived_lines),
+            lambda: _MONTH_BUYERS.add_unseen(change, buyers, *buyers.columns),
+        )
         contributions = [
             new_orders.withColumn("orders", F.lit(1)),
-            _MONTH_BUYERS.add_unseen(change, buyers, *buyers.columns).withColumn("unique_customers", F.lit(1)),
+            new_buyers.withColumn("unique_customers", F.lit(1)),
             new_orders.join(within_range(_LINE_TOTALS.read(change), new_orders, "order_id"), "order_id"),
             new_lines.join(within_range(earlier_orders, new_lines, "order_id"), "order_id"),
         ]
-        MONTHLY_REVENUE.add(change, _add_up_months(stacked(contributions)))
+        MONTHLY_REVENUE.update(change, stacked(contributions))
 
     return follow(stacked([sales, shop.lines]), warehouse, "monthly_revenue", apply, interval)

@@ -62,7 +62,7 @@ def _day(random: Random) -> dt.date:
 
 def _customers(random: Random) -> list[tuple]:
     pick = random.choice
-    emails = ["", " ", "no+at.example.com"]
+    emails = ["", " ", "no+at.example.com", *["shared@example.com"] * 3]
     emails += [f"{pick(['user', 'USER', ' user'])}{tag // 2}+{tag}@example.com" for tag in range(len(CUSTOMER_IDS))]
     return [
         (key, pick(NAMES), email, pick([None, -1, 30, 30]), *random.choices(LABELS, k=3), signup)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermill import Shop
 from ordermill.operators import enrich, revenue, rfm
 from ordermill.operators.validation import parse_csv_records
-from ordermill.streaming import JOBS, batches
+from ordermill.streaming import JOBS, batches, create_views
 from tests.awkward_shop import awkward_tables
 from tests.support import assert_rows, rows_of, settings, write_parquet
 
@@ -91,7 +91,8 @@ def test_shuffled_deliveries_with_restarts_and_compaction(spark, warehouse, tmp_
                 write_parquet(path, table, rows[share])
                 os.utime(path, (ever_older, ever_older))
             job.follow_inbox(str(tmp_path), shop, warehouse).awaitTermination()
-        found = rows_of(job.result(warehouse.snapshot()))
+        create_views(warehouse.snapshot())
+        found = rows_of(spark.table(f"stream_{name}"))
     assert found
     assert_rows(found, EXPECTED[name](shop))
 
