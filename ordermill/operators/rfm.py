@@ -35,6 +35,7 @@ class Segment(NamedTuple):
     max_r_score: int = QUINTILES
 
 
+# The segments and their score limits, in the order in which they are tried.
 SEGMENTS = (
     Segment("Champions", min_rfm_score=12),
     Segment("Loyal", min_rfm_score=9),

@@ -1,4 +1,4 @@
-"""Ready-made queries: functions of (spark, data_dir) over a folder with one `<table>.parquet` per table.
+"""Ready-made queries: functions of (spark, data_dir) over a warehouse or a folder of `<table>.parquet` tables.
 
 Results use bigint and double in place of int and decimal, which every client can read. A query that stores something
 does so in a new scratch warehouse that lasts as long as the application; use `ordermill.plans` to keep the tables.

@@ -20,8 +20,10 @@ _PLAIN_TYPES = {DecimalType: "double", IntegerType: "bigint"}
 
 
 def open_shop(spark: SparkSession, data_dir: str) -> Shop:
+    """The tables of a warehouse, or else of a plain folder of Parquet tables."""
     split_hot_joins(spark)
-    return Shop.from_parquet(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse.shop() if warehouse.exists() else Shop.from_parquet(spark, data_dir)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,9 +24,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._resolve(name))
 
-    def matching(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob."""
-        return [entry.getPath().getName() for entry in self._system.globStatus(self._resolve(pattern)) or []]
+    def matching(self, pattern: str, changed_by: float) -> list[str]:
+        """The sorted names of the entries that match a glob and were last changed by that Unix time."""
+        entries = self._system.globStatus(self._resolve(pattern)) or []
+        return [entry.getPath().getName() for entry in entries if entry.getModificationTime() <= changed_by * 1000]
 
     def last_matching(self, pattern: str) -> str | None:
         entries = self._system.globStatus(self._resolve(pattern))
@@ -47,12 +50,22 @@ class Folder:
             stream.close()
         return not self.exists(name) and self._system.rename(draft, self._resolve(name))
 
-    def make_temporary(self, prefix: str) -> str:
+    def make_for_application(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""
         name = f"{prefix}-{uuid4().hex}"
         self._system.mkdirs(self._resolve(name))
         self._system.deleteOnExit(self._resolve(name))
         return self.path(name)
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a new subfolder for the length of a block, and give its path."""
+        name = f"{prefix}-{uuid4().hex}"
+        self._system.mkdirs(self._resolve(name))
+        try:
+            yield self.path(name)
+        finally:
+            self._system.delete(self._resolve(name), True)
+
     def _resolve(self, name: str):
         return self._new_path(self.path(name))

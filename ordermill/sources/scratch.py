@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
 
@@ -27,14 +29,23 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own scratch folder, which lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     with _lock:
         shared = _shared_folder(spark)
         owner = (spark.sparkContext.applicationId, shared)
         if owner not in _application_folders:
-            _application_folders[owner] = Folder(spark, shared).make_temporary("ordermill")
-        return f"{_application_folders[owner]}/{label}-{uuid4().hex}"
+            _application_folders[owner] = Folder(spark, shared).make_for_application("ordermill")
+        return _application_folders[owner]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in this application's own scratch folder, which lasts until the application ends."""
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def materialise(frame: DataFrame, label: str) -> DataFrame:
@@ -43,10 +54,15 @@ def materialise(frame: DataFrame, label: str) -> DataFrame:
     It is written as Parquet rather than checkpointed, so later steps read only the columns they need and Spark knows
     its true size when it decides what to broadcast.
     """
+    return _store(frame, scratch_path(frame.sparkSession, label))
+
+
+@contextmanager
+def materialised(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialise`, but only for the length of a block, so that a stream's batches leave nothing behind."""
     spark = frame.sparkSession
-    path = scratch_path(spark, label)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with Folder(spark, _application_folder(spark)).temporary(label) as folder:
+        yield _store(frame, f"{folder}/rows")
 
 
 def materialise_all(**frames: DataFrame) -> list[DataFrame]:

@@ -7,7 +7,9 @@ follow the newest such file and never see half a change.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
@@ -159,6 +161,10 @@ class Warehouse:
         self.folder = Folder(spark, root)
         self._last_seen = 0
 
+    def exists(self) -> bool:
+        """Whether anything has been stored here yet."""
+        return self.folder.exists(_VERSIONS)
+
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self.folder, self._latest()[1])
 
@@ -188,16 +194,19 @@ class Warehouse:
         for name in snapshot:
             snapshot.read(name).createOrReplaceTempView(name)
 
-    def retired_paths(self) -> list[str]:
-        """Folders and version files that are no longer current.
+    def retired_paths(self, unused_for: dt.timedelta = dt.timedelta(days=7)) -> list[str]:
+        """The folders and version files that went out of use at least `unused_for` ago, for a retention job to expire.
 
-        Nothing is deleted here, because readers may still be using them. Expire them at a time when no job is running.
+        The period must be longer than any job or reader runs, since those keep using the version that they opened.
         """
-        snapshot = self.snapshot()
-        retired = [f"{_VERSIONS}/{name}" for name in self.folder.matching(f"{_VERSIONS}/*.json")[:-1]]
-        for name in snapshot:
-            used = {part.split("/")[1] for part in snapshot.parts(name)}
-            retired += [f"{name}/{folder}" for folder in self.folder.matching(f"{name}/*") if folder not in used]
+        cutoff, current = time.time() - unused_for.total_seconds(), self.snapshot()
+        versions = [f"{_VERSIONS}/{name}" for name in self.folder.matching(f"{_VERSIONS}/*.json", cutoff)]
+        if not versions:
+            return []
+        then = Snapshot(self.spark, self.folder, json.loads(self.folder.read_text(versions.pop())))
+        used = {part.split("/")[1] for stored in (then, current) for name in stored for part in stored.parts(name)}
+        folders = [(name, folder) for name in current for folder in self.folder.matching(f"{name}/*", cutoff)]
+        retired = versions + [f"{name}/{folder}" for name, folder in folders if folder not in used]
         return [self.folder.path(name) for name in retired]
 
     def _latest(self) -> tuple[int, dict]:

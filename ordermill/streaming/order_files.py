@@ -10,7 +10,7 @@ from ordermill.operators.frames import matching
 from ordermill.operators.validation import parse_csv_records
 from ordermill.schema import COMPLETED, ORDERS
 from ordermill.session import at_once
-from ordermill.sources.scratch import materialise
+from ordermill.sources.scratch import materialised
 from ordermill.sources.shop import Shop
 from ordermill.sources.warehouse import Change, Snapshot, Warehouse
 from ordermill.streaming.batches import LiveTable, follow
@@ -30,15 +30,15 @@ def ingest_order_files(shop: Shop, warehouse: Warehouse, interval: str | None =
     records = shop.table("order_csv")
 
     def apply(change: Change, rows: DataFrame) -> None:
-        parsed = materialise(rows, "parsed-records")
         ok = F.col("outcome") == "ok"
-        counts = parsed.groupBy("file_name").agg(F.count("*").alias("records"), F.count_if(~ok).alias("rejected"))
-        at_once(
-            change.spark,
-            lambda: _file_orders(change, parsed.where(ok).select(*ORDERS.columns, "record_id", "file_name")),
-            lambda: REJECTED_RECORDS.add(change, parsed.where(~ok).select(*records.columns, "outcome")),
-            lambda: _FILE_COUNTS.add(change, counts),
-        )
+        with materialised(rows, "parsed-records") as parsed:
+            counts = parsed.groupBy("file_name").agg(F.count("*").alias("records"), F.count_if(~ok).alias("rejected"))
+            at_once(
+                change.spark,
+                lambda: _file_orders(change, parsed.where(ok).select(*ORDERS.columns, "record_id", "file_name")),
+                lambda: REJECTED_RECORDS.add(change, parsed.where(~ok).select(*records.columns, "outcome")),
+                lambda: _FILE_COUNTS.add(change, counts),
+            )
 
     return follow(parse_csv_records(records), warehouse, "order_files", apply, interval)
 
@@ -47,18 +47,18 @@ def _file_orders(change: Change, arrived: DataFrame) -> None:
     """Keep each order's record with the lowest id. Files are rewritten only if such a record comes after another."""
     change.define(FILED_ORDERS.name, arrived.schema)
     filed = FILED_ORDERS.read(change).select("order_id", F.col("record_id").alias("rival"))
-    winners = materialise(
+    leading = (
         arrived.groupBy("order_id")
         .agg(F.min_by(F.struct(*arrived.columns), "record_id").alias("first"))
         .select("first.*")
         .join(matching(filed, arrived, "order_id"), "order_id", "left")
-        .where(F.isnull("rival") | (F.col("record_id") < F.col("rival"))),
-        "first-records",
+        .where(F.isnull("rival") | (F.col("record_id") < F.col("rival")))
     )
-    displacing = winners.where(F.isnotnull("rival")).drop("rival")
-    if not displacing.isEmpty():
-        change.merge(FILED_ORDERS.name, displacing.select("order_id"), displacing)
-    FILED_ORDERS.add(change, winners.where(F.isnull("rival")))
+    with materialised(leading, "first-records") as winners:
+        displacing = winners.where(F.isnotnull("rival")).drop("rival")
+        if not displacing.isEmpty():
+            change.merge(FILED_ORDERS.name, displacing.select("order_id"), displacing)
+        FILED_ORDERS.add(change, winners.where(F.isnull("rival")))
 
 
 def file_report(stored: Snapshot) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill import Warehouse
 from ordermill.session import PARALLEL_JOBS, side_by_side
-from ordermill.sources.scratch import CHECKPOINT_DIR, materialise, scratch_path
+from ordermill.sources.scratch import CHECKPOINT_DIR, materialise, materialised, scratch_path
 from ordermill.sources.warehouse import ConcurrentChange, MissingTable
 from tests.support import assert_rows, frame
 
@@ -37,11 +40,14 @@ def test_a_failed_write_leaves_every_table_as_it_was(spark, warehouse):
         warehouse.read("second")
 
 
-def test_readers_keep_their_rows_and_retired_paths_are_listed(spark, warehouse):
+def test_readers_keep_their_rows_until_those_have_been_unused_for_a_while(spark, warehouse):
     earlier = warehouse.replace("things", spark.range(1))
+    for path in Path(warehouse.folder.location).glob("*/*"):
+        os.utime(path, (0, 0))
     warehouse.replace("things", earlier.select((F.col("id") + 1).alias("id")))
     assert_rows(earlier, [(0,)])
-    retired = [Path(path).name for path in warehouse.retired_paths()]
+    assert warehouse.retired_paths() == []
+    retired = [Path(path).name for path in warehouse.retired_paths(dt.timedelta(0))]
     assert retired == ["000000000001.json", Path(earlier.inputFiles()[0]).parent.name]
 
 
@@ -84,6 +90,13 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_result_kept_for_one_block_is_gone_afterwards(spark):
+    with materialised(spark.range(3), "numbers") as stored:
+        path = Path(urlparse(stored.inputFiles()[0]).path)
+        assert path.exists()
+    assert not path.exists()
+
+
 def test_a_cluster_gets_no_local_temporary_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
