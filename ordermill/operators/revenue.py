@@ -1,6 +1,6 @@
 """Completed sales over time and across regions and categories.
 
-The windows here run over one row per day or month, so the calendar bounds them whatever the number of orders.
+Every window here runs over one row per day, month or category, however many orders there are.
 """
 
 from __future__ import annotations

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,11 +45,16 @@ class Database:
         return cls("jdbc:derby:memory:ordermill;create=true")
 
     def refill(self, shop: Shop) -> None:
-        """Create the four tables if absent, then empty and refill each, parents first, keeping its definition."""
-        for table in BASE_TABLES:
-            rows = typed_as(shop.table(table.name), table.schema)
+        """Replace the rows of the four tables, which are created if absent and otherwise keep their definitions.
+
+        Children are emptied first and parents filled first, so foreign keys hold throughout.
+        """
+        frames = {table: typed_as(shop.table(table.name), table.schema) for table in BASE_TABLES}
+        for table, rows in reversed(frames.items()):
             self._create_if_absent(rows.sparkSession, table)
-            rows.write.save(format="jdbc", mode="overwrite", truncate=True, **self._options(table))
+            self._empty(rows.sparkSession, table)
+        for table, rows in frames.items():
+            rows.write.save(format="jdbc", mode="append", **self._options(table))
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """A whole table in its declared types, read as ranges of its primary key."""
@@ -86,6 +92,14 @@ class Database:
         with self._statement(spark) as (statement, quote):
             statement.executeUpdate(f"ALTER TABLE {self._name(table)} ADD PRIMARY KEY ({quote}{table.key}{quote})")
 
+    def _empty(self, spark: SparkSession, table: Table) -> None:
+        """Truncating is faster, but some databases lack it and most refuse it for a table that has children."""
+        with self._statement(spark) as (statement, _):
+            try:
+                statement.executeUpdate(f"TRUNCATE TABLE {self._name(table)}")
+            except Py4JJavaError:
+                statement.executeUpdate(f"DELETE FROM {self._name(table)}")
+
     @contextmanager
     def _statement(self, spark: SparkSession) -> Iterator[tuple]:
         """A JDBC statement for what Spark has no call for, and the mark with which the database quotes names."""
