@@ -2,6 +2,7 @@
 
 In each pass every node merges into the neighbour with the lowest hash, or stays if that is itself. This removes a fixed
 share of the nodes on average, so even a long chain takes only a logarithmic number of passes over ever fewer edges.
+The first pass goes by id instead, which finishes at once any group whose members are all linked to its lowest id.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def _label_components(edges: DataFrame) -> DataFrame:
     edges = materialise(edges, "edges")
     merges = []
     while not merges or not edges.isEmpty():
-        merges.append(materialise(_merge_targets(edges, seed=len(merges)), "merges"))
+        merges.append(materialise(_merge_targets(edges, step=len(merges)), "merges"))
         edges = materialise(_contract(edges, merges[-1]), "edges")
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -41,13 +42,13 @@ def _label_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    hash_a, hash_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    lower_end = F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b"))
+def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
+    rank_a, rank_b = (F.xxhash64(F.lit(step), end) if step else F.col(end) for end in "ab")
+    lower_end = F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b"))
     return (
         edges.withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("node")
-        .agg(F.min_by(lower_end, F.least(hash_a, hash_b)).alias("label"))
+        .agg(F.min_by(lower_end, F.least(rank_a, rank_b)).alias("label"))
     )
 
 
