@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from threading import Event
 from typing import TypeVar
 
@@ -41,6 +43,23 @@ def split_hot_joins(spark: SparkSession) -> None:
         spark.conf.set(FORCE_SKEW_JOINS, "true")
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the application's own JVM, and so share its disk and memory."""
     master = spark.sparkContext.master
@@ -62,7 +81,9 @@ def side_by_side(spark: SparkSession, job: Callable[[Key], Result], keys: Iterab
             raise
 
     with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
-        futures = {key: pool.submit(inheritable_thread_target(spark)(unless_failed), key) for key in keys}
+        futures = {
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(unless_failed), key) for key in keys
+        }
     return {key: future.result() for key, future in futures.items()}
 
 

@@ -21,6 +21,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def uri(self) -> str:
+        """The location with its scheme, for readers other than Spark's."""
+        return self._system.makeQualified(self._new_path(self.location)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._resolve(name))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
@@ -17,6 +18,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -39,12 +41,24 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own scratch folder, which lasts until the application ends."""
-    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
+    """An unused path that lasts until the innermost `scratch_scope` ends, or outside one until the application does."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def _store(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends, so that a stream's batches leave nothing behind."""
+    with Folder(spark, _application_folder(spark)).temporary("scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+def store(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    """Write `frame` to a new path, and return what was written."""
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -54,15 +68,14 @@ def materialise(frame: DataFrame, label: str) -> DataFrame:
     It is written as Parquet rather than checkpointed, so later steps read only the columns they need and Spark knows
     its true size when it decides what to broadcast.
     """
-    return _store(frame, scratch_path(frame.sparkSession, label))
+    return store(frame, scratch_path(frame.sparkSession, label))
 
 
 @contextmanager
 def materialised(frame: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like `materialise`, but only for the length of a block, so that a stream's batches leave nothing behind."""
-    spark = frame.sparkSession
-    with Folder(spark, _application_folder(spark)).temporary(label) as folder:
-        yield _store(frame, f"{folder}/rows")
+    """`materialise` in a `scratch_scope` that lasts for the block."""
+    with scratch_scope(frame.sparkSession):
+        yield materialise(frame, label)
 
 
 def materialise_all(**frames: DataFrame) -> list[DataFrame]:

@@ -7,8 +7,9 @@ import os
 import pytest
 
 from ordermill import Warehouse, build_session
+from ordermill.session import settings
 from tests.awkward_shop import awkward_tables
-from tests.support import LIKE_A_CLUSTER, settings, write_tables
+from tests.support import LIKE_A_CLUSTER, write_tables
 
 
 @pytest.fixture(scope="session")

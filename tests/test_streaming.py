@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from ordermill import Shop
 from ordermill.operators import enrich, revenue, rfm
 from ordermill.operators.validation import parse_csv_records
+from ordermill.session import settings
 from ordermill.streaming import JOBS, batches, create_views
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_rows, rows_of, settings, write_parquet
+from tests.support import assert_rows, rows_of, write_parquet
 
 
 def is_late(change):
