@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.frames import stacked, within_range
+from ordermill.sources.scratch import scratch_scope
 from ordermill.sources.warehouse import Change, Snapshot, Warehouse
 
 # After this many parts of one size have piled up, they are merged into one part of the next size.
@@ -21,18 +22,25 @@ PARTS_PER_MERGE = 8
 
 
 def follow(
-    stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[Change, DataFrame], None], interval: str | None
+    stream: DataFrame,
+    warehouse: Warehouse,
+    job: str,
+    apply: Callable[[Change, DataFrame], None],
+    interval: str | None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start `job`, which hands each micro-batch to `apply` once, whatever stops and restarts there are.
 
-    It polls at `interval`, such as "1 minute", or without one works off what has arrived and ends.
+    It polls at `interval`, such as "1 minute", or without one works off what has arrived and ends. A batch's
+    intermediate results are removed when it is done.
     """
 
     def commit(rows: DataFrame, batch_id: int) -> None:
-        apply_once(warehouse, job, batch_id, lambda change: apply(change, rows))
+        with scratch_scope(warehouse.spark):
+            apply_once(warehouse, job, batch_id, lambda change: apply(change, rows))
 
     checkpoint = warehouse.folder.path(f"_streams/{job}")
-    writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
