@@ -36,6 +36,11 @@ def unfolded(frame: DataFrame, original: DataFrame, *outputs: str) -> DataFrame:
     return frame.select(*(F.col(ROW)[f"_{place}"].alias(name) for place, name in restored), *outputs)
 
 
+def field_of(original: DataFrame, column: str) -> str:
+    """The field of `ROW` in which `folded(original)` keeps a column."""
+    return f"_{[name.lower() for name in original.columns].index(column)}"
+
+
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
@@ -70,7 +75,7 @@ def stored_in_buckets(frame: DataFrame, key: str, label: str) -> DataFrame:
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A small table that is part of the plan, so that reading it starts no Python worker."""
+    """A small table that is part of the plan, so that reading it starts no Python worker. Give bytes in Base64."""
     row_type = StructType.fromDDL(schema)
     text = json.dumps([dict(zip(row_type.names, row)) for row in rows])
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(row_type))))

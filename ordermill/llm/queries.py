@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.byte_bpe import decode_documents, encode_documents
+from ordermill.llm.exact_duplicates import find_exact_copies
 from ordermill.llm.frames import or_empty
 from ordermill.llm.host_quality import MEASURES, judge_documents
+from ordermill.llm.html_extraction import extract_main_text
+from ordermill.llm.near_duplicates import Similarity, find_near_duplicates
 from ordermill.llm.packing import pack_documents
 from ordermill.llm.sharding import shuffle_into_shards
 from ordermill.llm.token_counts import with_token_counts
@@ -23,6 +27,8 @@ from ordermill.session import split_hot_joins
 from ordermill.sources.scratch import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+RANK_FILE = "byte_bpe_50k.tiktoken"
+NEAR_COPIES = Similarity(threshold_pct=85, shingle_words=5)
 SHARDS = 16
 SEQUENCE_TOKENS = 1024
 SEQUENCE_END_ID = 2
@@ -82,6 +88,45 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return read_token_files(spark, corpus).select("doc_id", "start", "n_tokens", checksum)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of `NEAR_COPIES`, and whether it is the one of them that stays."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), NEAR_COPIES)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article as plain text."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that differ at most in white space, and which of them stays."""
+    split_hot_joins(spark)
+    verdicts = find_exact_copies(spark, f"{data_dir}/documents.parquet")
+    return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+EXACT_DUPLICATE_GROUPS_SQL = r"""
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       row_number() OVER (same ORDER BY doc_id NULLS LAST) = 1 AS kept, sha256(plain) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS plain FROM documents)
+WINDOW same AS (PARTITION BY plain)
+"""
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document and decode it again, and report the digests of the ids and of the bytes."""
+    ranks = vocabulary_path(RANK_FILE, tokenizer_dir)
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), ranks).withColumns(
+        {
+            "n_tokens": F.size("token_ids").cast("long"),
+            "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
+        }
+    )
+    decoded = decode_documents(encoded, ranks)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of `URL_RULES` decides each page, and how. A page that no rule fits is allowed."""
     judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rule_table(spark, URL_RULES))
