@@ -25,8 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import binaries, bytes_of, document_slices, offsets_of, sums_between
-from ordermill.llm.frames import ROW, field_of, folded, literal_table, stored_in_buckets, unfolded
+from ordermill.llm.arrays import SLICE_BYTES, binaries, bytes_of, document_slices, offsets_of, sums_between
+from ordermill.llm.frames import literal_table, stored_in_buckets
 from ordermill.llm.pretokens import PATTERN, PreTokenizer
 from ordermill.llm.tokenizer import encodable, read_vocabulary, shipped
 
@@ -67,25 +67,18 @@ def token_table(spark: SparkSession, ranks_path: str) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Replace the column `token_ids` by `decoded`, the bytes for which the ids stand.
+    """Each row's integer `doc_id` and `token_ids`, with `decoded`, the bytes for which the ids stand.
 
-    Null or no ids give no bytes; a null or unknown id makes the result null. Every row comes back, with its other
-    columns unless one is named `decoded`. The token table is as large as the vocabulary, so it is broadcast, the tokens
+    Null counts as no ids, which give no bytes; a null or unknown id among them makes `decoded` null. Every row comes
+    back, and no other column is read. The token table is only as large as the vocabulary, so it is broadcast, the tokens
     of a text stay together in their task, and nothing is shuffled.
     """
-    without_ids = F.col(ROW).withField(field_of(encoded, "token_ids"), F.lit(False))
-    rows = folded(encoded, token_ids="token_ids").withColumn(ROW, without_ids)
-    tokens = (
-        rows.select(ROW, F.posexplode_outer("token_ids").alias("position", "token_id"))
+    token_ids = F.col("token_ids").cast("array<int>")
+    return (
+        encoded.select(F.col("doc_id").cast("long"), F.posexplode_outer(token_ids).alias("position", "token_id"))
         .join(F.broadcast(token_table(encoded.sparkSession, ranks_path)), "token_id", "left")
-        .select(
-            F.when(F.coalesce("position", F.lit(0)) == 0, F.array(ROW)).alias("head"),
-            F.coalesce("position", F.lit(0)).alias("position"),
-            F.when(F.isnull("position"), F.lit(b"")).otherwise(F.col("bytes")).alias("bytes"),
-        )
+        .mapInArrow(_join_bytes, "doc_id long, token_ids array<int>, decoded binary")
     )
-    decoded = tokens.mapInArrow(_join_bytes, rows.select(ROW, F.lit(None).cast("binary").alias("decoded")).schema)
-    return unfolded(decoded, encoded, "decoded").drop("token_ids")
 
 
 def parse_ranks(rank_file: str) -> dict[bytes, int]:
@@ -198,22 +191,27 @@ def _lay_out(runs: pa.Table, parcels: pa.Table) -> pa.Table:
 
 
 def _join_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens arrive text by text, the first of each with a `head`. The last text of a group may go on in the next."""
+    """Tokens arrive text by text, and a text without any as one row of nulls. A group's last text may go on."""
     unfinished: list[pa.RecordBatch] = []
-    for group in _in_groups(batches, 4 * RUN_BYTES):
+    for group in _in_groups(batches, SLICE_BYTES):
         tokens = pa.concat_batches(unfinished + group)
-        last_start = len(tokens) - 1 - tokens["position"][-1].as_py()
+        last_start = len(tokens) - 1 - (tokens["position"][-1].as_py() or 0)
         unfinished = [tokens[last_start:]]
         yield _whole_texts(tokens[:last_start])
     yield from map(_whole_texts, unfinished)
 
 
 def _whole_texts(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    positions = tokens["position"].to_numpy()
+    positions, is_token = tokens["position"].fill_null(0).to_numpy(), tokens["position"].is_valid()
     if ((positions != 0) & (np.diff(positions, prepend=-1) != 1)).any():
         raise RuntimeError("The tokens of a text arrived out of order.")
     cuts = np.append(np.flatnonzero(positions == 0), len(tokens))
     data, offsets = bytes_of(tokens["bytes"])
-    unknown = sums_between(tokens["bytes"].is_null().to_numpy(zero_copy_only=False), cuts) > 0
-    decoded = pc.if_else(unknown, pa.scalar(None, pa.binary()), binaries(data, offsets[cuts]))
-    return pa.record_batch({ROW: tokens["head"].flatten(), "decoded": decoded})
+    has_unknown_id = sums_between(pc.and_(is_token, tokens["bytes"].is_null()), cuts) > 0
+    return pa.record_batch(
+        {
+            "doc_id": tokens["doc_id"].take(cuts[:-1]),
+            "token_ids": pa.ListArray.from_arrays(offsets_of(is_token)[cuts], tokens["token_id"].filter(is_token)),
+            "decoded": pc.if_else(has_unknown_id, pa.scalar(None, pa.binary()), binaries(data, offsets[cuts])),
+        }
+    )

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import chain
 from typing import NamedTuple
 
 # Elements that do not break a line, that have no content, and that hold running text.
@@ -130,8 +131,14 @@ class _Page(HTMLParser):
         """A class such as `has-sidebar`, or a form around the whole page, must not take the story with it."""
         shown = [element for element in self._elements if not element.excluded]
         titles = [element for element in shown if element.tag == "h1"]
-        landmarks = [title for title in titles if title.in_article] + [main for main in shown if main.tag == "main"]
-        story = next(iter(landmarks + titles[-1:]), None)
+        likeliest_first = chain(
+            (title for title in titles if title.in_article),
+            (element for element in shown if element.tag == "main"),
+            (title for title in reversed(titles) if not title.parent.suspect),
+            (element for element in shown if element.in_article),
+            reversed(titles),
+        )
+        story = next(likeliest_first, None)
         while story:
             story.holds_story, story = True, story.parent
         for element in self._elements[1:]:
