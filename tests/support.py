@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -100,3 +102,31 @@ def final_plan(result: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that Spark ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+class Executions:
+    """What Spark has run since this object was made, including the stages that a query stored on the way."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._store = spark._jsparkSession.sharedState().statusStore()
+        self._last_before = -1
+        self._last_before = max((run.executionId() for run in self._runs(most=1)), default=-1)
+
+    def plans(self) -> str:
+        return "\n".join(run.physicalPlanDescription() for run in self._runs())
+
+    def most_rows(self, operator: str = "") -> int:
+        """The most rows that any one operator whose name starts like this has put out."""
+        counts = [0]
+        for run in self._runs():
+            graph = self._store.planGraph(run.executionId()).makeDotFile(self._store.executionMetrics(run.executionId()))
+            found = re.findall(rf"<b>{operator}[^\n]*?number of output rows: ([0-9,]+)", graph)
+            counts += [int(count.replace(",", "")) for count in found]
+        return max(counts)
+
+    def _runs(self, most: int = 1000) -> list:
+        self._spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = self._store.executionsList().takeRight(most)
+        newest_first = (listed.apply(index) for index in reversed(range(listed.size())))
+        return list(takewhile(lambda run: run.executionId() > self._last_before, newest_first))
