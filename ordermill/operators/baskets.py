@@ -9,18 +9,21 @@ found. The t - 1 largest orders thus yield no pairs at all, and the next one onl
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import or_zero, percent, ratio
+from ordermill.functions.numbers import or_zero, percent, ratio, total
 from ordermill.operators.components import with_components
 from ordermill.operators.frames import stacked
+from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import materialise, materialise_all
 
 SMALL_BASKET = 32
+PAIRS_PER_TASK = 2_000_000
 _PAIR = ["product_a", "product_b"]
 
 
@@ -28,8 +31,8 @@ _PAIR = ["product_a", "product_b"]
 class Baskets:
     """Stored baskets, and `product_orders`, the number of `orders` whose basket holds each `product_id`.
 
-    `small` has one row per order with its sorted `products`. `large` has one per order and product, with the order's
-    `size` in lines, so that no row and no task has to hold a bulk order.
+    `small` has a row with the sorted `products` of each order, which stands for `weight` orders. `large` has one per
+    order and product, with the order's `size` in lines, so that no row and no task has to hold a bulk order.
     """
 
     small: DataFrame
@@ -50,16 +53,22 @@ class Baskets:
         )
         held = small.select(F.explode("products").alias("product_id")).union(large.select("product_id"))
         product_orders = materialise(held.groupBy("product_id").agg(F.count("*").alias("orders")), "product-orders")
-        return cls(small, large, product_orders, small_limit)
+        return cls(small.withColumn("weight", F.lit(1)), large, product_orders, small_limit)
 
     def count(self) -> int:
-        return self.small.select("order_id").union(self.large.select("order_id").distinct()).count()
+        weights = self.small.select("weight").union(self.large.select("order_id").distinct().select(F.lit(1)))
+        return weights.agg(total("weight")).first()[0]
+
+    def with_equal_ones_merged(self) -> Baskets:
+        """The same baskets, where all orders of one kit are a single row."""
+        merged = self.small.groupBy("products").agg(F.min("order_id").alias("order_id"), total("weight").alias("weight"))
+        return replace(self, small=materialise(merged, "distinct-baskets"))
 
 
 def _pairs_in_small_baskets(baskets: Baskets) -> DataFrame:
-    firsts = baskets.small.select("order_id", "products", F.posexplode("products").alias("place", "product_a"))
+    firsts = baskets.small.select("*", F.posexplode("products").alias("place", "product_a"))
     later_products = F.slice("products", F.col("place") + 2, baskets.small_limit)
-    return firsts.select("order_id", "product_a", F.explode(later_products).alias("product_b"))
+    return firsts.select("order_id", "weight", "product_a", F.explode(later_products).alias("product_b"))
 
 
 def _pairs_in_large_baskets(baskets: Baskets, sat_out: DataFrame) -> DataFrame:
@@ -67,19 +76,22 @@ def _pairs_in_large_baskets(baskets: Baskets, sat_out: DataFrame) -> DataFrame:
     sits_out = F.coalesce(F.array_contains("sat_out", F.col("order_id")), F.lit(False))
     active = baskets.large.join(sat_out, "product_id", "left").where(~sits_out)
     strips = F.ceil(F.col("size") / baskets.small_limit**2)
+    # Spark would size the join's tasks by its small input, so they are counted here from the pairs it will yield.
+    pairs = active.groupBy("order_id").count().agg(total(F.col("count") ** 2)).first()[0]
+    tasks = min(1 + int(pairs // PAIRS_PER_TASK), shuffle_partitions(active.sparkSession))
 
     def side(product: str, strip: Column) -> DataFrame:
-        # The number of partitions is fixed because Spark would size them by this small input, not by the output.
         rows = active.select("order_id", F.col("product_id").alias(product), strip.alias("strip"))
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "order_id", "strip")
+        return rows.repartition(tasks, "order_id", "strip")
 
     firsts = side("product_a", F.pmod(F.xxhash64("product_id"), strips))
     seconds = side("product_b", F.explode(F.sequence(F.lit(0), strips - 1)))
-    return firsts.join(seconds, ["order_id", "strip"]).where(F.col("product_a") < F.col("product_b")).drop("strip")
+    met = firsts.join(seconds, ["order_id", "strip"]).where(F.col("product_a") < F.col("product_b"))
+    return met.select("order_id", F.lit(1).alias("weight"), *_PAIR)
 
 
 def _find_pairs(baskets: Baskets, min_orders: int) -> tuple[DataFrame, DataFrame]:
-    """The `frequent_pairs`, and distinct (order_id, product_a, product_b) rows that include all their occurrences."""
+    """The `frequent_pairs`, and distinct (order_id, weight, product_a, product_b) rows with all their occurrences."""
     largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id")
     sat_out = materialise(
         baskets.large.withColumn("place", F.row_number().over(largest_first))
@@ -92,7 +104,7 @@ def _find_pairs(baskets: Baskets, min_orders: int) -> tuple[DataFrame, DataFrame
     still_possible = F.least(or_zero(F.array_size("sat_out_a")), or_zero(F.array_size("sat_out_b")))
     candidates = materialise(
         met.groupBy(*_PAIR)
-        .agg(F.count("*").alias("orders"))
+        .agg(F.sum("weight").alias("orders"))
         .join(sat_out.toDF("product_a", "sat_out_a"), "product_a", "left")
         .join(sat_out.toDF("product_b", "sat_out_b"), "product_b", "left")
         .where(F.col("orders") + still_possible >= min_orders),
@@ -110,7 +122,7 @@ def _find_pairs(baskets: Baskets, min_orders: int) -> tuple[DataFrame, DataFrame
         .join(baskets.product_orders.toDF("product_a", "orders_a"), "product_a")
         .join(baskets.product_orders.toDF("product_b", "orders_b"), "product_b")
     )
-    return frequent, met.unionByName(looked_up)
+    return frequent, met.unionByName(looked_up.withColumn("weight", F.lit(1)))
 
 
 def frequent_pairs(baskets: Baskets, min_orders: int = 3) -> DataFrame:
@@ -133,9 +145,10 @@ def frequent_sets(baskets: Baskets, min_orders: int = 10) -> DataFrame:
     """Every set of two or more products that at least `min_orders` baskets contain.
 
     Sets grow by one product per pass: two frequent sets with the same stem, in the same basket, make a candidate. Each
-    stem starts with its set's rarest product, so a best seller never has to be combined with all of its partners.
+    stem starts with its set's rarest product, so a best seller never has to be combined with all of its partners. Equal
+    baskets are merged first, so a kit costs the same however often it sells.
     """
-    pairs, pair_occurrences = _find_pairs(baskets, min_orders)
+    pairs, pair_occurrences = _find_pairs(baskets.with_equal_ones_merged(), min_orders)
     a_is_rarer = F.col("orders_a") <= F.col("orders_b")
     rarer_first = pairs.select(
         *_PAIR,
@@ -147,7 +160,7 @@ def frequent_sets(baskets: Baskets, min_orders: int = 10) -> DataFrame:
     occurrences = pair_occurrences.join(levels[0], _PAIR)
     while not levels[-1].isEmpty():
         candidates = materialise(_grow(occurrences), "set-occurrences")
-        counted = candidates.groupBy("stem", "tip").agg(F.count("*").alias("orders"))
+        counted = candidates.groupBy("stem", "tip").agg(F.sum("weight").alias("orders"))
         levels.append(materialise(counted.where(F.col("orders") >= min_orders), "frequent-sets"))
         occurrences = candidates.join(levels[-1], ["stem", "tip"], "left_semi")
     products = F.sort_array(F.array_append("stem", F.col("tip")))
@@ -160,12 +173,12 @@ def frequent_sets(baskets: Baskets, min_orders: int = 10) -> DataFrame:
 
 
 def _grow(occurrences: DataFrame) -> DataFrame:
-    tips = occurrences.select("order_id", "stem", "tip")
+    tips = occurrences.select("order_id", "weight", "stem", "tip")
     return (
         tips.withColumnRenamed("tip", "joint")
-        .join(tips, ["order_id", "stem"])
+        .join(tips, ["order_id", "weight", "stem"])
         .where(F.col("joint") < F.col("tip"))
-        .select("order_id", F.array_append("stem", F.col("joint")).alias("stem"), "tip")
+        .select("order_id", "weight", F.array_append("stem", F.col("joint")).alias("stem"), "tip")
     )
 
 
@@ -174,8 +187,73 @@ def product_families(baskets: Baskets, min_orders: int = 3, min_overlap: Fractio
 
     Two products are linked if they share `min_orders` baskets and those are at least `min_overlap` of the baskets that
     hold either. Chains of links count.
+
+    The pairs of bulk orders are never listed. Products that lie in the same large baskets form a lot, and only lots are
+    paired. If two products are linked by large baskets alone, each is also linked to the least sold product of the
+    other's lot, and those two to each other. So links to the lots' least sold products connect the same families.
     """
-    either = F.col("orders_a") + F.col("orders_b") - F.col("orders")
-    close = F.col("orders") * min_overlap.denominator >= either * min_overlap.numerator
-    links = frequent_pairs(baskets, min_orders).where(close).select(*_PAIR)
+
+    def close(shared: Column) -> Column:
+        either = F.col("orders_a") + F.col("orders_b") - shared
+        return (shared >= min_orders) & (shared * min_overlap.denominator >= either * min_overlap.numerator)
+
+    lots = _lots(baskets)
+    links = _links_in_small_baskets(baskets, lots, close).union(_links_between_lots(baskets, lots, close, min_orders))
     return with_components(baskets.product_orders, "product_id", links, "family")
+
+
+def _lots(baskets: Baskets) -> DataFrame:
+    """(product_id, orders, bulk, lot): in how many large baskets a product lies, and its lot's least sold product."""
+    # Two 64-bit sums of hashes stand for a product's set of large baskets, which can be too long for one row.
+    same_baskets = F.struct(*(F.bit_xor(F.xxhash64(F.lit(salt), "order_id")).alias(salt) for salt in "xy"))
+    held = baskets.large.groupBy("product_id").agg(F.count("*").alias("bulk"), same_baskets.alias("baskets"))
+    held = held.join(baskets.product_orders, "product_id")
+    leaders = held.groupBy("baskets").agg(F.min(F.struct("orders", "product_id"))["product_id"].alias("lot"))
+    return materialise(held.join(leaders, "baskets").select("product_id", "orders", "bulk", "lot"), "lots")
+
+
+def _links_in_small_baskets(baskets: Baskets, lots: DataFrame, close: Callable[[Column], Column]) -> DataFrame:
+    """The links among pairs that share a small basket. Large baskets are looked up only where they could tip it."""
+    products = baskets.product_orders.join(lots.select("product_id", "bulk"), "product_id", "left").fillna(0)
+    pairs = _pairs_in_small_baskets(baskets).groupBy(*_PAIR).agg(F.sum("weight").alias("orders"))
+    for side in "ab":
+        pairs = pairs.join(products.toDF(f"product_{side}", f"orders_{side}", f"bulk_{side}"), f"product_{side}")
+    pairs = materialise(pairs.where(close(F.col("orders") + F.least("bulk_a", "bulk_b"))), "candidate-links")
+
+    rarer_first = F.when(F.col("bulk_a") <= F.col("bulk_b"), F.array(*_PAIR)).otherwise(F.array(*reversed(_PAIR)))
+    held = baskets.large.select("order_id", "product_id")
+    tipped = (
+        pairs.where(~close(F.col("orders")))
+        .withColumns({"rarer": rarer_first[0], "other": rarer_first[1]})
+        .join(held.toDF("order_id", "rarer"), "rarer")
+        .join(held.toDF("order_id", "other"), ["order_id", "other"], "left_semi")
+        .groupBy(*pairs.columns)
+        .count()
+        .where(close(F.col("orders") + F.col("count")))
+    )
+    return pairs.where(close(F.col("orders"))).select(*_PAIR).union(tipped.select(*_PAIR))
+
+
+def _links_between_lots(
+    baskets: Baskets, lots: DataFrame, close: Callable[[Column], Column], min_orders: int
+) -> DataFrame:
+    """The links, by large baskets alone, from each product to the leader of its own or another lot."""
+    leaders = lots.where(F.col("product_id") == F.col("lot"))
+    # Even its best possible partner, one that lies in just the same large baskets, is too far from most best sellers.
+    leaders = leaders.withColumns({"orders_a": F.col("orders"), "orders_b": F.col("bulk")}).where(close(F.col("bulk")))
+    if leaders.isEmpty():
+        return leaders.select("product_id", "lot")
+    led = baskets.large.join(leaders, "product_id", "left_semi")
+    only_leaders = replace(baskets, small=baskets.small.limit(0), large=led)
+    directions = (
+        F.struct(F.col(f"product_{own}").alias("lot"), F.col(f"product_{other}").alias("product_b"), "orders")
+        for own, other in ("ab", "ba")
+    )
+    partners = frequent_pairs(only_leaders, min_orders).select(F.inline(F.array(*directions)))
+    return (
+        partners.union(leaders.select("lot", "product_id", "bulk"))
+        .join(baskets.product_orders.toDF("product_b", "orders_b"), "product_b")
+        .join(lots.select("lot", F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a")), "lot")
+        .where(close(F.col("orders")))
+        .select(*_PAIR)
+    )

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.operators.baskets import Baskets, frequent_pairs, frequent_sets
-from tests.support import assert_rows, frame
+from ordermill.operators.baskets import Baskets, frequent_pairs, frequent_sets, product_families
+from tests.support import Executions, assert_rows, frame
 
 
 def random_baskets(seed):
@@ -56,3 +57,40 @@ def test_two_bulk_orders_are_not_expanded_into_their_ten_billion_pairs(spark):
     bulk = spark.range(100_000).select(F.explode(F.lit([-1, -2])).alias("order_id"), F.col("id").alias("product_id"))
     pairs = frequent_pairs(baskets_of(lines_of(spark, [[1, 2], [1, 2, 3], [4, 500_000]]).union(bulk), 32), min_orders=3)
     assert_rows(pairs.select("product_a", "product_b", "orders"), [(1, 2, 4), (1, 3, 3), (2, 3, 3)])
+
+
+def families_by_all_pairs(contents, min_orders, min_overlap):
+    orders = Counter(product for content in contents for product in set(content))
+    family = {product: {product} for product in orders}
+    for (a, b), shared in count_sets(contents, [2], min_orders).items():
+        if Fraction(shared, orders[a] + orders[b] - shared) >= min_overlap:
+            family |= dict.fromkeys(merged := family[a] | family[b], merged)
+    return [(product, orders[product], min(members), len(members)) for product, members in family.items()]
+
+
+@pytest.mark.parametrize(("small_limit", "min_overlap"), [(1, Fraction(1, 2)), (4, Fraction(2, 5)), (32, Fraction(3, 5))])
+def test_families_are_exact_whichever_baskets_count_as_large(spark, small_limit, min_overlap):
+    random, contents = Random(small_limit), []
+    for first in range(0, 400, 10):
+        shelf = range(first, first + 12)
+        contents += [random.sample(shelf, random.choice([1, 1, 2, 3, 6, 11])) for _ in range(random.randint(4, 16))]
+    expected = families_by_all_pairs(contents, 3, min_overlap)
+    assert 20 < sum(size > 1 for *_, size in expected) < len(expected)
+    assert_rows(product_families(baskets_of(lines_of(spark, contents), small_limit), 3, min_overlap), expected)
+
+
+def test_three_equal_bulk_orders_are_one_family_without_their_pairs(spark):
+    bulk = spark.range(20_000).select(F.explode(F.lit([-1, -2, -3])).alias("order_id"), F.col("id").alias("product_id"))
+    lines = lines_of(spark, [[product] for product in range(5000)] + [[0]] * 30).union(bulk)
+    executions = Executions(spark)
+    families = product_families(baskets_of(lines, 32)).select("family_id", "family_size").distinct()
+    assert_rows(families, [(0, 1), (1, 19_999)])
+    assert 60_000 <= executions.most_rows() < 200_000
+
+
+def test_a_kit_costs_the_same_however_often_it_sells(spark):
+    kits = spark.range(100_000).select(F.col("id").alias("order_id"), F.explode(F.lit([*range(10)])).alias("product_id"))
+    baskets = baskets_of(kits, 32)
+    executions = Executions(spark)
+    assert_rows(frequent_sets(baskets).groupBy("orders").count(), [(100_000, 2**10 - 11)])
+    assert executions.most_rows() == 100_000
