@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DateType, StringType, StructType
 
 from ordermill.sources.scratch import materialise
 
+MAX_RANGES = 32
+_KEY_BANDS = 4096
+
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with nulls where a frame lacks a column."""
@@ -41,14 +47,39 @@ def repeated_keys(frame: DataFrame, keys: Sequence[str], position: str) -> DataF
     return materialise(groups.where(F.col("members") > 1), "repeated-keys")
 
 
+def clustered(rows: DataFrame, key: str) -> DataFrame:
+    """`rows` arranged so that each file written from them holds one sorted range of `key`. A hot key spans several."""
+    return rows.repartitionByRange(key, F.xxhash64(*rows.columns)).sortWithinPartitions(key)
+
+
 def within_range(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of `table` whose `key` lies between the lowest and highest in `wanted`.
+    """The rows of `table` whose `key` lies in one of at most `MAX_RANGES` ranges that cover the keys of `wanted`.
 
-    Put before a join with `wanted` it changes no result, but the bounds reach the scan. Ids and times mostly rise, so
-    Parquet statistics then skip all but the recent files.
+    Put before a join with `wanted` it changes no result, but the ranges reach the scan. Where `table` is clustered by
+    the key, Parquet statistics then skip the files between them, so one old key does not reopen all history since.
     """
-    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    ranges = (F.col(key).between(F.lit(lowest), F.lit(highest)) for lowest, highest in _key_ranges(wanted, key))
+    return table.where(reduce(or_, ranges, F.lit(False)))
+
+
+def _key_ranges(wanted: DataFrame, key: str) -> list[tuple]:
+    """The keys are counted into `_KEY_BANDS` equal bands, and the ranges part at the widest runs of empty bands."""
+    keys = wanted.select(key, _on_a_line(F.col(key), wanted.schema[key].dataType).alias("at")).dropna()
+    start, end = keys.agg(F.min("at"), F.max("at")).first()
+    if start is None:
+        return []
+    band = F.floor((F.col("at") - start) / max((end - start) / _KEY_BANDS, 1))
+    bands, lowest, highest = zip(*sorted(keys.groupBy(band).agg(F.min(key), F.max(key)).collect()))
+    gaps = {place: bands[place] - bands[place - 1] for place in range(1, len(bands))}
+    cuts = sorted(place for place in nlargest(MAX_RANGES - 1, gaps, key=gaps.get) if gaps[place] > 1)
+    return [(lowest[first], highest[stop - 1]) for first, stop in pairwise([0, *cuts, len(bands)])]
+
+
+def _on_a_line(key: Column, data_type: DataType) -> Column:
+    """A number that never falls as a numeric, date or text key rises."""
+    if isinstance(data_type, StringType):
+        return F.conv(F.rpad(F.hex(key), 16, "0"), 16, 10).cast("double")
+    return (F.unix_date(key) if isinstance(data_type, DateType) else key).cast("double")
 
 
 def matching(table: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:

@@ -21,6 +21,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def qualified(self, name: str) -> str:
+        """A path with its scheme, which means the same to every application."""
+        return self._system.makeQualified(self._resolve(name)).toString()
+
     def uri(self) -> str:
         """The location with its scheme, for readers other than Spark's."""
         return self._system.makeQualified(self._new_path(self.location)).toUri().toASCIIString()
@@ -33,6 +37,9 @@ class Folder:
         entries = self._system.globStatus(self._resolve(pattern)) or []
         return [entry.getPath().getName() for entry in entries if entry.getModificationTime() <= changed_by * 1000]
 
+    def count_matching(self, pattern: str) -> int:
+        return len(self._system.globStatus(self._resolve(pattern)) or [])
+
     def last_matching(self, pattern: str) -> str | None:
         entries = self._system.globStatus(self._resolve(pattern))
         return entries[-1].getPath().getName() if entries else None
@@ -52,7 +59,10 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(name) and self._system.rename(draft, self._resolve(name))
+        if not self.exists(name) and self._system.rename(draft, self._resolve(name)):
+            return True
+        self._system.delete(draft, False)
+        return False
 
     def make_for_application(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""

@@ -71,13 +71,6 @@ def materialise(frame: DataFrame, label: str) -> DataFrame:
     return store(frame, scratch_path(frame.sparkSession, label))
 
 
-@contextmanager
-def materialised(frame: DataFrame, label: str) -> Iterator[DataFrame]:
-    """`materialise` in a `scratch_scope` that lasts for the block."""
-    with scratch_scope(frame.sparkSession):
-        yield materialise(frame, label)
-
-
 def materialise_all(**frames: DataFrame) -> list[DataFrame]:
     """`materialise` independent frames side by side, labelled by their keywords, and return them in that order."""
     spark = next(iter(frames.values())).sparkSession

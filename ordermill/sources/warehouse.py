@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.operators.frames import matching, typed_as
+from ordermill.operators.frames import clustered, matching, stacked, typed_as
 from ordermill.sources.files import Folder
 from ordermill.sources.scratch import materialise
 from ordermill.sources.shop import Shop
 
+COMMIT_ATTEMPTS = 20
+
 _VERSIONS = "_versions"
+_FILE = "_metadata.file_name"
 _commit_lock = Lock()
 
 
@@ -56,9 +59,15 @@ class Snapshot:
         return StructType.fromJson(self._entry(name)["schema"])
 
     def parts(self, name: str) -> list[str]:
-        """The folders and files that hold a table's rows, oldest first, relative to the warehouse."""
+        """The folders that hold a table's rows, oldest first, relative to the warehouse. Every write adds a new one."""
         return list(self._entry(name)["parts"])
 
+    def location(self, name: str) -> str:
+        """The folder of a table that was last written whole, which any Parquet reader can open."""
+        if len(self.parts(name)) != 1 or self._dropped(name):
+            raise ValueError(f"{name!r} does not lie in one folder; replace it by itself first.")
+        return self._folder.qualified(self.parts(name)[0])
+
     def read(self, name: str) -> DataFrame:
         return self._read_parts(name, self.parts(name))
 
@@ -78,8 +87,14 @@ class Snapshot:
             raise MissingTable(f"{self._folder.location} has no table {name!r}; run the job that saves it first.")
         return self._tables[name]
 
+    def _dropped(self, name: str) -> dict[str, list[str]]:
+        """Per part, the files that a merge has rewritten and that therefore no longer count."""
+        return self._entry(name).get("dropped", {})
+
     def _read_parts(self, name: str, parts: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema(name)).parquet(*map(self._folder.path, parts))
+        rows = self.spark.read.schema(self.schema(name)).parquet(*map(self._folder.path, parts))
+        dropped = [file for part in parts for file in self._dropped(name).get(part, ())]
+        return rows.where(~F.col(_FILE).isin(dropped)) if dropped else rows
 
 
 class Change(Snapshot):
@@ -91,7 +106,7 @@ class Change(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and its definition, and return what was stored."""
-        return self._set(name, rows.schema, [self._write(name, rows)])
+        return self._set(name, rows.schema, [self._write(name, rows)], {})
 
     def refill(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's rows but keep its definition, and return what was stored."""
@@ -111,19 +126,28 @@ class Change(Snapshot):
     def merge(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Delete the rows whose key is in the one column of `keys`, add `rows`, and return the keys that were deleted.
 
-        Only the files that hold one of the keys are rewritten.
+        Only the files that hold one of the keys are rewritten, and only their names are recorded. A folder that would
+        be left with under half of its files is rewritten whole, which bounds both that record and the wasted space.
         """
         stored, (key,) = self.read(name), keys.columns
-        found = materialise(matching(stored.select(key, "_metadata.file_path"), keys, key), "merged-keys")
-        touched = {_part_of(row.file_path) for row in found.select("file_path").distinct().collect()}
-        kept = sorted({_part_of(path) for path in stored.inputFiles()} - touched)
-        survivors = self._read_parts(name, sorted(touched)).join(found, key, "left_anti")
-        self._add(name, kept, survivors.unionByName(rows))
+        part = F.concat(F.lit(f"{name}/"), F.element_at(F.split("_metadata.file_path", "/"), -2)).alias("part")
+        found = materialise(matching(stored.select(key, part, _FILE), keys, key), "merged-keys")
+        dropped, kept, rewritten = dict(self._dropped(name)), self.parts(name), []
+        for part, touched in found.groupBy("part").agg(F.count_distinct("file_name")).collect():
+            old = self._read_parts(name, [part])
+            if 2 * (touched + len(dropped.get(part, ()))) > self._folder.count_matching(f"{part}/*.parquet"):
+                kept.remove(part)
+            else:
+                files = found.where(F.col("part") == part).agg(F.collect_set("file_name")).first()[0]
+                dropped[part], old = sorted([*dropped.get(part, ()), *files]), old.where(F.col(_FILE).isin(files))
+            rewritten.append(old.join(found, key, "left_anti"))
+        self._add(name, kept, clustered(stacked([*rewritten, rows]), key), dropped)
         return found.select(key)
 
-    def _add(self, name: str, kept: list[str], rows: DataFrame) -> DataFrame:
+    def _add(self, name: str, kept: list[str], rows: DataFrame, dropped: dict | None = None) -> DataFrame:
         schema = self.schema(name)
-        return self._set(name, schema, [*kept, self._write(name, typed_as(rows, schema))])
+        still_dropped = {part: files for part, files in (dropped or self._dropped(name)).items() if part in kept}
+        return self._set(name, schema, [*kept, self._write(name, typed_as(rows, schema))], still_dropped)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         if not name.isidentifier() or name.startswith("_"):
@@ -132,8 +156,8 @@ class Change(Snapshot):
         rows.write.parquet(self._folder.path(part))
         return part
 
-    def _set(self, name: str, schema: StructType, parts: list[str]) -> DataFrame:
-        self._tables[name] = {"schema": schema.jsonValue(), "parts": parts}
+    def _set(self, name: str, schema: StructType, parts: list[str], dropped: dict) -> DataFrame:
+        self._tables[name] = {"schema": schema.jsonValue(), "parts": parts, "dropped": dropped}
         return self.read(name)
 
     def _contents(self) -> dict:
@@ -144,11 +168,6 @@ def _version_file(version: int) -> str:
     return f"{_VERSIONS}/{version:012d}.json"
 
 
-def _part_of(file_path: str) -> str:
-    """A data file's path relative to the warehouse: table, folder and file name."""
-    return "/".join(file_path.split("/")[-3:])
-
-
 class Warehouse:
     """The tables under `root`.
 
@@ -228,10 +247,13 @@ class Warehouse:
         if not changed:
             return
         with _commit_lock:
-            version, latest = self._latest()
-            for kind, name in changed:
-                if latest[kind].get(name) != before[kind].get(name):
-                    raise ConcurrentChange(f"{name!r} was changed by another job in the meantime.")
-                latest[kind][name] = after[kind][name]
-            if not self.folder.publish_text(_version_file(version + 1), json.dumps(latest)):
-                raise ConcurrentChange(f"Another application stored version {version + 1} at the same moment.")
+            # Another application may take the next number first. If it changed other tables, this change still applies.
+            for _ in range(COMMIT_ATTEMPTS):
+                version, latest = self._latest()
+                for kind, name in changed:
+                    if latest[kind].get(name) != before[kind].get(name):
+                        raise ConcurrentChange(f"{name!r} was changed by another job in the meantime.")
+                    latest[kind][name] = after[kind][name]
+                if self.folder.publish_text(_version_file(version + 1), json.dumps(latest)):
+                    return
+        raise ConcurrentChange(f"Other applications stored their changes first {COMMIT_ATTEMPTS} times in a row.")

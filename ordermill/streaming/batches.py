@@ -2,7 +2,7 @@
 
 In these feeds nothing is ever too late: a copy, a line or a correction can come weeks after the fact. A watermark would
 drop such rows, and without one Spark's state store would hold all history on the executors. So what a job must remember
-is kept in warehouse tables, of which a batch reads only the key range that it needs.
+is kept in warehouse tables, of which a batch reads only the key ranges that it needs.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.operators.frames import stacked, within_range
+from ordermill.operators.frames import clustered, stacked, within_range
 from ordermill.sources.scratch import scratch_scope
 from ordermill.sources.warehouse import Change, Snapshot, Warehouse
 
@@ -37,15 +37,17 @@ def follow(
 
     def commit(rows: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
-            apply_once(warehouse, job, batch_id, lambda change: apply(change, rows))
+            if not apply_once(warehouse, job, batch_id, lambda change: apply(change, rows)):
+                # Spark commits the state of a stateful stream only when the batch has been read.
+                rows.write.format("noop").mode("append").save()
 
     checkpoint = warehouse.folder.path(f"_streams/{job}")
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-def apply_once(warehouse: Warehouse, job: str, batch_id: int, apply: Callable[[Change], None]) -> None:
-    """Commit a batch's writes together with its id, and skip a batch that Spark replays after it was committed."""
+def apply_once(warehouse: Warehouse, job: str, batch_id: int, apply: Callable[[Change], None]) -> bool:
+    """Commit a batch's writes together with its id. One that is replayed after that is skipped, and gives False."""
     with warehouse.change() as change:
         committed = change.notes.get(f"{job}.batch", -1)
         if batch_id not in (committed, committed + 1):
@@ -53,6 +55,7 @@ def apply_once(warehouse: Warehouse, job: str, batch_id: int, apply: Callable[[C
         if batch_id > committed:
             apply(change)
             change.notes[f"{job}.batch"] = batch_id
+    return batch_id > committed
 
 
 def has_run(stored: Snapshot, job: str) -> bool:
@@ -79,31 +82,45 @@ class LiveTable:
 
     A table with one row per key has a `combine` function, with which `read` merges the rows of its parts. Updating such
     rows in place would rewrite nearly every file in every batch, since a batch's keys are scattered over them.
+
+    A table in which batches look things up names that column as `clustered_by`. The files of each part, new or
+    compacted, then hold disjoint and sorted ranges of it.
     """
 
     name: str
     combine: Callable[[DataFrame], DataFrame] | None = None
+    clustered_by: str | None = None
 
     def add(self, change: Change, rows: DataFrame) -> DataFrame:
         """Store a batch's rows, which are already one per key if the table has keys, and return them as stored."""
         added = change.notes.get(f"{self.name}.added", 0)
         if newest := _parts_to_merge(added):
-            change.compact(self.name, newest, self.combine or (lambda merged: merged.hint("rebalance")))
+            change.compact(self.name, newest, self._compacted)
         change.notes[f"{self.name}.added"] = added + 1
-        return change.append(self.name, rows)
+        return change.append(self.name, clustered(rows, self.clustered_by) if self.clustered_by else rows)
 
     def add_unseen(self, change: Change, rows: DataFrame, *keys: str) -> DataFrame:
-        """Like `add`, for the distinct rows with new `keys`. Reads the table only within the first key's range."""
+        """Like `add`, for the distinct rows with new `keys`. A row that comes again has its old `clustered_by`."""
         fresh = rows.distinct()
         if self.name in change:
-            seen = within_range(self.read(change), rows, keys[0]).join(fresh, list(keys), "left_semi")
+            seen = self.near(change, rows).join(fresh, list(keys), "left_semi")
             fresh = fresh.join(seen, list(keys), "left_anti")
         return self.add(change, fresh)
 
+    def near(self, stored: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The rows `within_range` of those of `wanted`, which leaves most files of the table unread."""
+        return within_range(self.read(stored), wanted, self.clustered_by)
+
     def read(self, stored: Snapshot) -> DataFrame:
         rows = stored.read(self.name)
         return self.combine(rows) if self.combine and len(stored.parts(self.name)) > 1 else rows
 
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        merged = self.combine(rows) if self.combine else rows
+        if self.clustered_by:
+            return clustered(merged, self.clustered_by)
+        return merged if self.combine else merged.hint("rebalance")
+
 
 def _parts_to_merge(added: int) -> int:
     """Parts pile up like the digits of a counter, so their number and each row's rewrites grow only logarithmically."""

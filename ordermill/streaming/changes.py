@@ -25,12 +25,12 @@ def _highest_counts(hours: DataFrame) -> DataFrame:
     return hours.groupBy(*_HOUR).agg(*(F.max(name).alias(name) for name in ("orders", "customers", "late_orders")))
 
 
-CHANGE_LOG = LiveTable("change_log")
+CHANGE_LOG = LiveTable("change_log", clustered_by="change_id")
 HOURLY_ORDERS = SummaryTable("hourly_orders", _highest_counts)
 RETURN_MATCHES = LiveTable("return_matches")
 _LATEST_CHANGES = LiveTable("live_orders_parts", latest_changes)
-_PLACINGS = LiveTable("hourly_orders_placings")
-_RETURN_EVENTS = LiveTable("return_matches_events")
+_PLACINGS = LiveTable("hourly_orders_placings", clustered_by="day")
+_RETURN_EVENTS = LiveTable("return_matches_events", clustered_by="order_id")
 
 
 def log_changes(shop: Shop, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -75,7 +75,7 @@ def count_hourly_orders(shop: Shop, warehouse: Warehouse, interval: str | None =
         fresh = _PLACINGS.add_unseen(change, rows, "change_id")
         on_time = ~F.col("is_late")
         recounted = (
-            within_range(_PLACINGS.read(change), fresh, "day")
+            _PLACINGS.near(change, fresh)
             .join(fresh.select("hour_start").distinct(), "hour_start", "left_semi")
             .groupBy(*_HOUR)
             .agg(

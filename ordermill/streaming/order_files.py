@@ -10,7 +10,7 @@ from ordermill.operators.frames import matching
 from ordermill.operators.validation import parse_csv_records
 from ordermill.schema import COMPLETED, ORDERS
 from ordermill.session import at_once
-from ordermill.sources.scratch import materialised
+from ordermill.sources.scratch import materialise
 from ordermill.sources.shop import Shop
 from ordermill.sources.warehouse import Change, Snapshot, Warehouse
 from ordermill.streaming.batches import LiveTable, follow
@@ -20,7 +20,7 @@ def _add_up_files(counts: DataFrame) -> DataFrame:
     return counts.groupBy("file_name").agg(F.sum("records").alias("records"), F.sum("rejected").alias("rejected"))
 
 
-FILED_ORDERS = LiveTable("filed_orders")
+FILED_ORDERS = LiveTable("filed_orders", clustered_by="order_id")
 REJECTED_RECORDS = LiveTable("rejected_order_records")
 _FILE_COUNTS = LiveTable("order_file_counts_parts", _add_up_files)
 
@@ -31,14 +31,14 @@ def ingest_order_files(shop: Shop, warehouse: Warehouse, interval: str | None =
 
     def apply(change: Change, rows: DataFrame) -> None:
         ok = F.col("outcome") == "ok"
-        with materialised(rows, "parsed-records") as parsed:
-            counts = parsed.groupBy("file_name").agg(F.count("*").alias("records"), F.count_if(~ok).alias("rejected"))
-            at_once(
-                change.spark,
-                lambda: _file_orders(change, parsed.where(ok).select(*ORDERS.columns, "record_id", "file_name")),
-                lambda: REJECTED_RECORDS.add(change, parsed.where(~ok).select(*records.columns, "outcome")),
-                lambda: _FILE_COUNTS.add(change, counts),
-            )
+        parsed = materialise(rows, "parsed-records")
+        counts = parsed.groupBy("file_name").agg(F.count("*").alias("records"), F.count_if(~ok).alias("rejected"))
+        at_once(
+            change.spark,
+            lambda: _file_orders(change, parsed.where(ok).select(*ORDERS.columns, "record_id", "file_name")),
+            lambda: REJECTED_RECORDS.add(change, parsed.where(~ok).select(*records.columns, "outcome")),
+            lambda: _FILE_COUNTS.add(change, counts),
+        )
 
     return follow(parse_csv_records(records), warehouse, "order_files", apply, interval)
 
@@ -54,11 +54,11 @@ def _file_orders(change: Change, arrived: DataFrame) -> None:
         .join(matching(filed, arrived, "order_id"), "order_id", "left")
         .where(F.isnull("rival") | (F.col("record_id") < F.col("rival")))
     )
-    with materialised(leading, "first-records") as winners:
-        displacing = winners.where(F.isnotnull("rival")).drop("rival")
-        if not displacing.isEmpty():
-            change.merge(FILED_ORDERS.name, displacing.select("order_id"), displacing)
-        FILED_ORDERS.add(change, winners.where(F.isnull("rival")))
+    winners = materialise(leading, "first-records")
+    displacing = winners.where(F.isnotnull("rival")).drop("rival")
+    if not displacing.isEmpty():
+        change.merge(FILED_ORDERS.name, displacing.select("order_id"), displacing)
+    FILED_ORDERS.add(change, winners.where(F.isnull("rival")))
 
 
 def file_report(stored: Snapshot) -> DataFrame:

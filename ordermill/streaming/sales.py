@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.functions.dates import month_label
 from ordermill.functions.numbers import total
 from ordermill.operators import enrich, rfm
-from ordermill.operators.frames import matching, stacked, within_range
+from ordermill.operators.frames import matching, stacked
 from ordermill.session import at_once
+from ordermill.sources.scratch import materialise
 from ordermill.sources.shop import Shop
 from ordermill.sources.warehouse import Change, Snapshot, Warehouse
 from ordermill.streaming.batches import LiveTable, SummaryTable, follow
@@ -27,9 +28,9 @@ def _add_up_months(contributions: DataFrame) -> DataFrame:
 ENRICHED_LINES = LiveTable("live_items_enriched")
 MONTHLY_REVENUE = SummaryTable("live_monthly_revenue", _add_up_months)
 _CUSTOMER_TOTALS = LiveTable("customer_totals_parts", rfm.combine_totals)
-_ORDER_MONTHS = LiveTable("live_monthly_revenue_orders")
-_LINE_TOTALS = LiveTable("live_monthly_revenue_lines")
-_MONTH_BUYERS = LiveTable("live_monthly_revenue_buyers")
+_ORDER_MONTHS = LiveTable("live_monthly_revenue_orders", clustered_by="order_id")
+_WAITING_LINES = LiveTable("live_monthly_revenue_lines", clustered_by="order_id")
+_MONTH_BUYERS = LiveTable("live_monthly_revenue_buyers", clustered_by="year_month")
 
 
 def enrich_lines(shop: Shop, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -62,7 +63,7 @@ def track_monthly_revenue(shop: Shop, warehouse: Warehouse, interval: str | None
     """Keep `MONTHLY_REVENUE` current from separate streams of orders and lines, whichever of them is ahead.
 
     A line counts in the batch that brings the later of itself and its order, and a buyer in the batch that brings their
-    first order of the month.
+    first order of the month. Lines are remembered only if their order has not come yet.
     """
     month = month_label("order_date").alias("year_month")
     sales = enrich.completed(shop.orders).select("order_id", "customer_id", month)
@@ -74,20 +75,21 @@ def track_monthly_revenue(shop: Shop, warehouse: Warehouse, interval: str | None
             "order_id", F.col("order_revenue").alias("revenue"), F.col("order_profit").alias("profit")
         )
         buyers = arrived_orders.select("year_month", "customer_id")
-        change.define(_ORDER_MONTHS.name, arrived_orders.schema)
-        earlier_orders = _ORDER_MONTHS.read(change)
+        change.define(_WAITING_LINES.name, arrived_lines.schema)
         new_orders, new_lines, new_buyers = at_once(
             change.spark,
             lambda: _ORDER_MONTHS.add(change, arrived_orders),
-            lambda: _LINE_TOTALS.add(change, arrived_lines),
+            lambda: materialise(arrived_lines, "line-totals"),
             lambda: _MONTH_BUYERS.add_unseen(change, buyers, *buyers.columns),
         )
+        dated = materialise(new_lines.join(_ORDER_MONTHS.near(change, new_lines), "order_id", "left"), "dated-lines")
         contributions = [
             new_orders.withColumn("orders", F.lit(1)),
             new_buyers.withColumn("unique_customers", F.lit(1)),
-            new_orders.join(within_range(_LINE_TOTALS.read(change), new_orders, "order_id"), "order_id"),
-            new_lines.join(within_range(earlier_orders, new_lines, "order_id"), "order_id"),
+            new_orders.join(_WAITING_LINES.near(change, new_orders), "order_id"),
+            dated.where(F.isnotnull("year_month")),
         ]
+        _WAITING_LINES.add(change, dated.where(F.isnull("year_month")))
         MONTHLY_REVENUE.update(change, stacked(contributions))
 
     return follow(stacked([sales, shop.lines]), warehouse, "monthly_revenue", apply, interval)

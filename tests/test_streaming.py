@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import defaultdict
+from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -14,9 +16,10 @@ from ordermill import Shop
 from ordermill.operators import enrich, revenue, rfm
 from ordermill.operators.validation import parse_csv_records
 from ordermill.session import settings
+from ordermill.sources.scratch import scratch_path
 from ordermill.streaming import JOBS, batches, create_views
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_rows, rows_of, write_parquet
+from tests.support import Executions, assert_rows, rows_of, write_parquet
 
 
 def is_late(change):
@@ -85,6 +88,8 @@ def test_shuffled_deliveries_with_restarts_and_compaction(spark, warehouse, tmp_
     job, shop, random = JOBS[name], Shop.from_parquet(spark, awkward_dir), Random(name)
     tables = awkward_tables()
     shuffled = {table: random.sample(tables[table], len(tables[table])) for table in job.streams}
+    scratch = Path(scratch_path(spark, "any").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         for delivery, share in enumerate([slice(0, None, 3), slice(0), slice(1, None, 3), slice(2, None, 3)]):
             for table, rows in shuffled.items():
@@ -94,7 +99,7 @@ def test_shuffled_deliveries_with_restarts_and_compaction(spark, warehouse, tmp_
             job.follow_inbox(str(tmp_path), shop, warehouse).awaitTermination()
         create_views(warehouse.snapshot())
         found = rows_of(spark.table(f"stream_{name}"))
-    assert found
+    assert found and set(scratch.iterdir()) == before
     assert_rows(found, EXPECTED[name](shop))
 
 
@@ -148,3 +153,22 @@ def test_parts_stay_few_as_batches_pile_up(spark, warehouse, monkeypatch):
             parts.append(len(change.parts("sums")))
     assert parts == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
     assert_rows(table.read(warehouse.snapshot()), [(66,)])
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_compacted_history_has_disjoint_files_and_one_old_key_reads_little_of_it(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(batches, "PARTS_PER_MERGE", 4)
+    table = batches.LiveTable("history", clustered_by="id")
+    for rows in (*(spark.range(first, 40_000, 4) for first in range(4)), spark.range(40_000, 40_001)):
+        with warehouse.change() as change:
+            table.add(change, rows)
+    assert len(warehouse.snapshot().parts("history")) == 2
+    files = warehouse.read("history").groupBy("_metadata.file_path").agg(F.min("id"), F.max("id")).collect()
+    ranges = sorted(file[1:] for file in files)
+    assert len(ranges) > 4 and all(earlier[1] < later[0] for earlier, later in pairwise(ranges))
+
+    executions = Executions(spark)
+    with warehouse.change() as change:
+        fresh = table.add_unseen(change, spark.range(17, 18).union(spark.range(40_000, 40_003)), "id")
+    assert 0 < executions.most_rows("Scan") < 40_000 / 4
+    assert_rows(fresh, [(40_001,), (40_002,)])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill import Warehouse
 from ordermill.session import PARALLEL_JOBS, side_by_side
-from ordermill.sources.scratch import CHECKPOINT_DIR, materialise, materialised, scratch_path
+from ordermill.sources.scratch import CHECKPOINT_DIR, materialise, materialise_all, scratch_path, scratch_scope
 from ordermill.sources.warehouse import ConcurrentChange, MissingTable
 from tests.support import assert_rows, frame
 
@@ -69,10 +69,40 @@ def test_merge_rewrites_only_the_files_that_hold_a_key(spark, tmp_path):
         rows = frame(spark, [(31, "new"), (99, "new")], before.schema)
         assert_rows(change.merge("things", frame(spark, [(30,), (31,), (99,)], "id long"), rows), [(30,), (31,)])
     after = warehouse.read("things")
-    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 3
+    assert before.select("_metadata.file_path").intersect(after.select("_metadata.file_path")).count() == 3
     assert_rows(after, [(key, "old") for key in range(40) if key not in (30, 31)] + [(31, "new"), (99, "new")])
 
 
+def test_a_version_names_only_rewritten_files_and_forgets_a_folder_that_is_mostly_rewritten(spark, warehouse):
+    def merge(keys):
+        with warehouse.change() as change:
+            change.merge("things", rows := frame(spark, zip(keys), "id long"), rows)
+        assert_rows(warehouse.read("things"), zip(range(400)))
+        return max(Path(warehouse.folder.location).glob("_versions/*.json")).read_text()
+
+    warehouse.replace("things", spark.range(0, 400, 1, 40))
+    (original,) = warehouse.snapshot().parts("things")
+    assert merge([5]).count(".parquet") == 1
+    assert merge([5, 15]).count(".parquet") == 2
+    version = merge(range(0, 300, 10))
+    assert original not in version and ".parquet" not in version
+
+
+def test_a_commit_that_loses_the_race_to_another_table_is_tried_again(spark, warehouse, monkeypatch):
+    warehouse.replace("theirs", spark.range(1))
+    publish = warehouse.folder.publish_text
+
+    def after_a_rival(name, text):
+        rival = warehouse.folder.read_text("_versions/000000000001.json").replace('"theirs":', '"renamed":')
+        monkeypatch.undo()
+        return publish(name, rival) and publish(name, text)
+
+    monkeypatch.setattr(warehouse.folder, "publish_text", after_a_rival)
+    warehouse.replace("mine", spark.range(2))
+    assert set(warehouse.snapshot()) == {"renamed", "mine"}
+    assert not list(Path(warehouse.folder.location).glob("_versions/*.draft"))
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_sorted_report_reads_back_in_order(spark, warehouse):
     warehouse.replace("report", spark.range(50).orderBy(F.desc("id")))
@@ -91,7 +121,8 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
 
 
 def test_a_result_kept_for_one_block_is_gone_afterwards(spark):
-    with materialised(spark.range(3), "numbers") as stored:
+    with scratch_scope(spark):
+        (stored,) = materialise_all(numbers=spark.range(3))
         path = Path(urlparse(stored.inputFiles()[0]).path)
         assert path.exists()
     assert not path.exists()
