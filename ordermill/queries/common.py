@@ -30,6 +30,11 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"))
 
 
+def output_warehouse(spark: SparkSession, folder: str | None) -> Warehouse:
+    """The warehouse in which a query's tables are to stay, or without a folder a scratch one."""
+    return Warehouse(spark, folder) if folder else scratch_warehouse(spark)
+
+
 def plain_numbers(result: DataFrame) -> DataFrame:
     """Turn decimals into doubles and ints into bigints, as the last step of a query."""
     wider = {column.name: _PLAIN_TYPES.get(type(column.dataType)) for column in result.schema}

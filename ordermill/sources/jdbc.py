@@ -16,6 +16,8 @@ from ordermill.session import is_single_process
 from ordermill.sources.shop import Shop
 
 URL_SETTING = "spark.ordermill.jdbc.url"
+CONNECTIONS_SETTING = "spark.ordermill.jdbc.connections"
+PROPERTY_PREFIX = "spark.ordermill.jdbc.property."
 
 
 @dataclass(frozen=True)
@@ -35,11 +37,13 @@ class Database:
     def from_session(cls, spark: SparkSession) -> Database:
         """The database that `spark.ordermill.jdbc.url` names.
 
-        Without that setting a local session gets the in-memory Derby that ships with Spark, which only its own process
-        can see.
+        Beside it, `.connections` sets their limit, and `.property.user` and the like the login. Without a URL a local
+        session gets the in-memory Derby that ships with Spark, which only its own process can see.
         """
         if url := spark.conf.get(URL_SETTING, None):
-            return cls(url)
+            given = {name: value for name, value in spark.conf.getAll.items() if name.startswith(PROPERTY_PREFIX)}
+            properties = {name.removeprefix(PROPERTY_PREFIX): value for name, value in given.items()}
+            return cls(url, properties, int(spark.conf.get(CONNECTIONS_SETTING, str(cls.connections))))
         if not is_single_process(spark):
             raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
         return cls("jdbc:derby:memory:ordermill;create=true")

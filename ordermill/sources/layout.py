@@ -5,12 +5,15 @@ Range partitioning ends in the primary key, so a guest account or a bulk order i
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from math import isqrt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.functions.dates import month_label
 from ordermill.schema import BASE_TABLES, LINES, ORDERS, TEXT, Table, optional
-from ordermill.session import side_by_side
+from ordermill.session import shuffle_partitions, side_by_side
 from ordermill.sources.shop import Shop
 
 _SCHEMAS = {ORDERS.name: StructType(ORDERS.schema.fields + optional(year_month=TEXT)), LINES.name: LINES.schema}
@@ -20,12 +23,12 @@ def write_layout(shop: Shop, folder: str) -> None:
     """Rewrite both tables under `folder`, replacing an earlier copy.
 
     Orders get a folder per `year_month` and are sorted by customer within it: a filter on the month opens one folder,
-    and one on the customer skips files and pages. Each file of lines holds a range of orders and is sorted by product:
-    a filter on the order opens one file, and one on the product skips row groups and pages.
+    and one on the customer skips files and pages. The files of lines tile orders against products: of n files, a filter
+    on either key reads about the square root of n, since a file holds one band of orders and one range of products.
     """
     by_customer = ("year_month", "customer_id", "order_id")
     orders = shop.orders.withColumn("year_month", month_label("order_date")).repartitionByRange(*by_customer)
-    lines = shop.lines.repartitionByRange("order_id", "item_id")
+    lines = shop.lines.repartitionByRange(_order_band(shop.lines), "product_id", "order_id", "item_id")
     writers = {
         ORDERS.name: orders.sortWithinPartitions(*by_customer).write.partitionBy("year_month"),
         LINES.name: lines.sortWithinPartitions("product_id", "order_id").write,
@@ -37,6 +40,13 @@ def write_layout(shop: Shop, folder: str) -> None:
     side_by_side(orders.sparkSession, write, writers)
 
 
+def _order_band(lines: DataFrame) -> Column:
+    """Numbers ranges of order ids that hold about equally many lines, as many ranges as each will have files."""
+    bands = isqrt(shuffle_partitions(lines.sparkSession))
+    borders = lines.approxQuantile("order_id", [band / bands for band in range(bands)], 0.1 / bands)
+    return F.size(F.filter(F.lit([int(border) for border in borders]), lambda border: border <= F.col("order_id")))
+
+
 def read_layout(spark: SparkSession, folder: str) -> Shop:
     """What `write_layout` wrote. The orders have the extra column `year_month`."""
     return Shop(lambda name: spark.read.schema(_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"))
