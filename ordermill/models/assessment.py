@@ -32,6 +32,7 @@ def probability_quality(predictions: DataFrame, probability: str, outcome: str)
     happened = F.col(outcome).cast("double")
     return predictions.agg(
         F.count("*").alias("rows"),
+        F.bool_and("is_fitted").alias("is_fitted"),
         F.avg(happened).alias("actual_rate"),
         F.avg(probability).alias("predicted_rate"),
         F.avg((F.col(probability) - happened) ** 2).alias("squared_error"),

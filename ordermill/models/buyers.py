@@ -1,6 +1,7 @@
 """What each buyer will do in the days after a cutoff: whether they stop buying, and how much they spend.
 
-Both models learn from the same question asked one horizon earlier, whose answers were all known by the cutoff.
+Both models learn from the same question asked one horizon earlier, whose answers were all known by the cutoff. A shop
+that is less than two horizons old is asked it halfway through its history, and the answer is stretched to the horizon.
 """
 
 from __future__ import annotations
@@ -27,19 +28,22 @@ PRIOR_ORDERS = 3
 
 
 def _histories(orders: DataFrame, cutoff: dt.date, horizon_days: int, *more: Column) -> tuple[DataFrame, DataFrame]:
-    """Each buyer's past and following horizon as seen one horizon before the cutoff, and at the cutoff, in one pass.
+    """Each buyer's past and the `days_ahead` after it, as seen on the day to learn from and at the cutoff, in one pass.
 
-    `more` are further aggregates, which may use an order's `age` in days; it is negative within the horizon.
+    `more` are further aggregates, which may use an order's `age` in days; it is negative within the days ahead.
     """
-    viewpoints = [cutoff - dt.timedelta(days=horizon_days), cutoff]
+    sales = enrich.completed(orders)
+    history_days = sales.agg(F.max(F.datediff(F.lit(cutoff), "order_date"))).first()[0] or 0
+    learning_days = max(1, min(horizon_days, history_days // 2))
+    viewpoints = [cutoff - dt.timedelta(days=learning_days), cutoff]
     age = F.col("age")
     past = age >= 0
     histories = materialise(
-        enrich.completed(orders)
-        .withColumn("seen_on", F.explode(F.lit(viewpoints)))
+        sales.withColumn("seen_on", F.explode(F.lit(viewpoints)))
+        .withColumn("days_ahead", F.when(F.col("seen_on") == cutoff, horizon_days).otherwise(learning_days))
         .withColumn("age", F.datediff("seen_on", "order_date"))
-        .where(age >= -horizon_days)
-        .groupBy("seen_on", "customer_id")
+        .where(age >= -F.col("days_ahead"))
+        .groupBy("seen_on", "days_ahead", "customer_id")
         .agg(
             F.min(F.when(past, age)).alias("recency_days"),
             F.max(age).alias("tenure_days"),
@@ -53,7 +57,7 @@ def _histories(orders: DataFrame, cutoff: dt.date, horizon_days: int, *more: Col
         "buyer-histories",
     )
     earlier, current = (histories.where(F.col("seen_on") == day) for day in viewpoints)
-    return earlier, current
+    return earlier, current.withColumn("stretch", F.lit(horizon_days / learning_days))
 
 
 def _missed_orders() -> Column:
@@ -67,9 +71,9 @@ def churn_risk(orders: DataFrame, cutoff: dt.date, horizon_days: int = HORIZON_D
     earlier, current = _histories(orders, cutoff, horizon_days)
     churned = F.col("next_orders") == 0
     measures = ("recency_days", "tenure_days", "orders", "recent_orders", "faded_orders")
-    probability = fit_probability(earlier, churned, [*map(F.log1p, measures), _missed_orders()])
-    predicted = current.withColumns({"churned": churned, "churn_probability": probability})
-    return predicted.select("customer_id", "recency_days", "churned", "churn_probability")
+    fit = fit_probability(earlier, churned, [*map(F.log1p, measures), _missed_orders()])
+    probability = (fit.prediction ** F.col("stretch")).alias("churn_probability")
+    return current.select("customer_id", "recency_days", churned.alias("churned"), fit.flag(), probability)
 
 
 def churn_quality(predictions: DataFrame) -> DataFrame:
@@ -88,15 +92,15 @@ def spend_forecast(orders: DataFrame, cutoff: dt.date, horizon_days: int = HORIZ
     earlier, current = _histories(orders, cutoff, horizon_days, past_spend, actual_spend)
     half_lives = (F.col("tenure_days") + SETTLING_DAYS) / LONG_HALF_LIFE_DAYS
     faded_days = (1 - 0.5**half_lives) * LONG_HALF_LIFE_DAYS / log(2)
-    at_recent_pace = F.greatest(F.col("faded_orders") / faded_days * horizon_days, F.lit(1e-6))
-    features = [_missed_orders(), 1 / F.col("orders"), F.least(F.col("recency_days") / 365, F.lit(2.0))]
-    expected_orders = fit_count(earlier, F.col("next_orders"), features, at_recent_pace)
+    at_recent_pace = F.greatest(F.col("faded_orders") / faded_days * F.col("days_ahead"), F.lit(1e-6))
+    features = [_missed_orders(), 1 / F.col("orders"), F.log1p(F.col("recency_days") / 365)]
+    fit = fit_count(earlier, F.col("next_orders"), features, at_recent_pace)
 
     spend = F.greatest(F.col("past_spend").cast("double"), F.lit(0.0))
     typical_value = current.agg(F.avg(spend / F.col("orders"))).scalar()
     order_value = (spend + PRIOR_ORDERS * typical_value) / (F.col("orders") + PRIOR_ORDERS)
-    predicted = (expected_orders * order_value).alias("predicted_spend")
-    return current.select("customer_id", "past_spend", "actual_spend", predicted)
+    predicted = (fit.prediction * order_value).alias("predicted_spend")
+    return current.select("customer_id", "past_spend", "actual_spend", fit.flag(), predicted)
 
 
 def spend_quality(predictions: DataFrame) -> DataFrame:
@@ -108,6 +112,7 @@ def spend_quality(predictions: DataFrame) -> DataFrame:
 
     return predictions.agg(
         F.count("*").alias("rows"),
+        F.bool_and("is_fitted").alias("is_fitted"),
         ratio(F.sum("predicted_spend"), F.sum("actual_spend")).alias("predicted_to_actual"),
         F.avg(F.abs(F.col("predicted_spend") - F.col("actual_spend"))).alias("mean_absolute_error"),
         follows_actual("predicted_spend").alias("log_correlation"),

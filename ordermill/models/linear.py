@@ -1,42 +1,67 @@
-"""Generalised linear models that are fitted by Spark ML and applied as plain column expressions."""
+"""Generalised linear models that are fitted by Spark ML and applied as plain column expressions.
+
+Every weight has a standard normal prior, so few examples give cautious predictions and many outweigh it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.numbers import total
 from ordermill.sources.scratch import materialise
 
-# With fewer examples of either outcome than this for each feature, weights would be noise; the base rate is used.
-EXAMPLES_PER_FEATURE = 5
 
+class Fit(NamedTuple):
+    """A prediction for any frame that has the features' columns.
+
+    Only if an outcome never occurs in training is there nothing to learn. The prediction is then the smoothed base
+    rate, and `is_fitted` is false.
+    """
+
+    prediction: Column
+    is_fitted: bool
 
-def fit_probability(training: DataFrame, outcome: Column, features: Sequence[Column]) -> Column:
-    """Logistic regression. Returns the probability of `outcome` for any frame that has the features' columns."""
-    return 1 / (1 + F.exp(-_fit(training, outcome, features, F.lit(0.0), "binomial")))
+    def flag(self) -> Column:
+        """The column by which predictions tell their quality report whether they come from a fitted model."""
+        return F.lit(self.is_fitted).alias("is_fitted")
 
 
-def fit_count(training: DataFrame, count: Column, features: Sequence[Column], exposure: Column) -> Column:
-    """Poisson regression. Returns the expected `count`, as a learned multiple of the positive `exposure`."""
-    return exposure * F.exp(_fit(training, count, features, F.log(exposure), "poisson"))
+def fit_probability(training: DataFrame, outcome: Column, features: Sequence[Column]) -> Fit:
+    """Logistic regression for the probability of `outcome`."""
+    examples = _examples(training, outcome, features, F.lit(0.0))
+    hits, misses = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    if not hits or not misses:
+        return Fit(F.lit((hits + 1) / (hits + misses + 2)), False)
+    log_odds = _linear_predictor(examples, features, "binomial", information=hits * misses / (hits + misses))
+    return Fit(1 / (1 + F.exp(-log_odds)), True)
 
 
-def _fit(training: DataFrame, label: Column, features: Sequence[Column], offset: Column, family: str) -> Column:
-    """The linear predictor without its offset. Reweighted least squares needs only a few passes over the data."""
-    inputs = {f"x{index}": feature for index, feature in enumerate(features)}
-    columns = {"label": label, "offset": offset, **inputs}
+def fit_count(training: DataFrame, count: Column, features: Sequence[Column], exposure: Column) -> Fit:
+    """Poisson regression for the expected `count`, as a learned multiple of the positive `exposure`."""
+    examples = _examples(training, count, features, F.log(exposure))
+    events, exposed = examples.agg(total("label"), total(F.exp("offset"))).first()
+    if not events:
+        return Fit(exposure / (exposed + 1), False)
+    return Fit(exposure * F.exp(_linear_predictor(examples, features, "poisson", information=events)), True)
+
+
+def _examples(training: DataFrame, label: Column, features: Sequence[Column], offset: Column) -> DataFrame:
+    columns = {"label": label, "offset": offset} | {f"x{index}": feature for index, feature in enumerate(features)}
     doubles = (value.cast("double").alias(name) for name, value in columns.items())
-    examples = materialise(training.select(*doubles), "examples")
-    positives, zeros = examples.agg(F.count_if(F.col("label") > 0), F.count_if(F.col("label") == 0)).first()
-    if min(positives, zeros) < EXAMPLES_PER_FEATURE * len(features):
-        return F.log(F.lit((positives + 1) / (zeros + 1))) if family == "binomial" else F.lit(0.0)
+    return materialise(training.select(*doubles), "examples")
+
 
-    vectors = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(examples)
-    learner = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=1e-5, tol=1e-3)
+def _linear_predictor(examples: DataFrame, features: Sequence[Column], family: str, information: float) -> Column:
+    """Reweighted least squares, in a few passes. Spark divides the loss by about `information`, so the prior is too."""
+    inputs = examples.drop("label", "offset").columns
+    vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
+    learner = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=1 / information, tol=1e-3)
     model = learner.fit(vectors)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))

@@ -1,33 +1,33 @@
-"""Products that a buyer has not bought yet, ranked by what goes with their purchases and by what sells anyway.
+"""Products that a buyer has not bought yet, ranked by the families they buy from and by what sells anyway.
 
-A product's score is its share of all baskets, plus how often it shares a basket with the buyer's products, averaged
-over those with recent ones weighing more. Only products that can reach a buyer's top are ever scored: the companions of
-their purchases, and the best sellers down to the last one that could be needed to fill the list.
+A product's score is its share of all baskets, plus its share of its family's sales times that family's share of the
+buyer's purchases, with recent ones weighing more. Within a family the order is thus the same for every buyer, so each
+list, a family's or the whole catalogue's, is read only down to the last product that could be needed to fill the top.
+That is exact, and scores a bounded number of products per purchase however large an order or a family is.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import or_zero, ratio, rounded
+from ordermill.functions.numbers import ratio, rounded
 from ordermill.operators import enrich
-from ordermill.operators.baskets import Baskets, frequent_pairs
-from ordermill.operators.frames import stacked
+from ordermill.operators.baskets import Baskets, product_families
 from ordermill.operators.ordering import with_running_totals
 from ordermill.session import at_once
 from ordermill.sources.scratch import materialise
 from ordermill.sources.shop import Shop
 
 HALF_LIFE_DAYS = 180
-COMPANION_WEIGHT = 0.5
-# A product is another's companion if it is in at least this many, and this share, of the other's baskets.
-MIN_SHARED_ORDERS = 3
-MIN_CONFIDENCE = 0.05
+FAMILY_WEIGHT = 0.5
+# Products are of one family if they share this part of the baskets that hold either.
+MIN_OVERLAP = Fraction(1, 20)
 
+_ALL_PRODUCTS = "all"
 _RANKS_PER_BLOCK = 1024
 
 
@@ -35,33 +35,19 @@ def recommend(shop: Shop, cutoff: dt.date, top: int = 10) -> DataFrame:
     """(customer_id, position, product_id, score) for everyone who had bought by `cutoff`, from purchases until then."""
     history = shop.with_tables(shop_orders=enrich.completed(shop.orders).where(F.col("order_date") <= cutoff))
     baskets = Baskets.of(history.orders, history.lines)
-    baskets = replace(baskets, product_orders=baskets.product_orders.join(shop.products, "product_id", "left_semi"))
-    bought, companions, ranked = at_once(
+    bought, lists = at_once(
         shop.lines.sparkSession,
         lambda: materialise(_bought(history, cutoff), "bought"),
-        lambda: materialise(_companions(baskets), "companions"),
-        lambda: materialise(_ranked(baskets), "best-sellers"),
+        lambda: materialise(_ranked_lists(baskets, shop.products), "ranked-lists"),
     )
-    buyers = materialise(
-        bought.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("weight").alias("all_weight")), "buyers"
-    )
-    purchases = bought.join(buyers, "customer_id")
-    pulls = purchases.join(companions, "product_id").select(
-        "customer_id",
-        F.col("companion").alias("product_id"),
-        "orders",
-        (F.col("confidence") * F.col("weight") / F.col("all_weight")).alias("pull"),
-    )
-    already = bought.select("customer_id", "product_id", F.lit(True).alias("is_bought"))
     # Rounding keeps the order of equal scores from depending on the order in which their terms were added.
-    score = rounded(ratio("orders", F.lit(baskets.count())) + COMPANION_WEIGHT * or_zero("pull"), 12)
+    score = rounded(ratio("orders", F.lit(baskets.count())) + FAMILY_WEIGHT * F.col("pull"), 12)
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        stacked([pulls, _best_sellers(purchases, ranked, top), already])
+        _candidates(bought, lists, top)
         .groupBy("customer_id", "product_id")
-        .agg(F.max("orders").alias("orders"), F.sum("pull").alias("pull"), F.max("is_bought").alias("is_bought"))
-        .where(F.isnull("is_bought"))
-        .withColumn("score", score)
+        .agg(F.max(score).alias("score"))
+        .join(bought, ["customer_id", "product_id"], "left_anti")
         .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id", "score")
         .where(F.col("position") <= top)
     )
@@ -78,40 +64,36 @@ def _bought(history: Shop, cutoff: dt.date) -> DataFrame:
     )
 
 
-def _companions(baskets: Baskets) -> DataFrame:
-    """(product_id, companion, confidence, orders), where `orders` counts the companion's baskets."""
-    directions = (
-        F.struct(
-            F.col(f"product_{own}").alias("product_id"),
-            F.col(f"product_{other}").alias("companion"),
-            ratio("orders", f"orders_{own}").alias("confidence"),
-            F.col(f"orders_{other}").alias("orders"),
-        )
-        for own, other in ("ab", "ba")
-    )
-    rules = frequent_pairs(baskets, MIN_SHARED_ORDERS).select(F.inline(F.array(*directions)))
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+def _ranked_lists(baskets: Baskets, products: DataFrame) -> DataFrame:
+    """(list, rank, product_id, orders, share): each product in its family's list, and with no share in that of all."""
+    families = product_families(baskets, min_overlap=MIN_OVERLAP).join(products, "product_id", "left_semi")
+    own_family = F.when(F.col("family_size") > 1, F.col("family_id").cast("string"))
+    listed = families.withColumn("list", F.explode(F.array_compact(F.array(F.lit(_ALL_PRODUCTS), own_family))))
+    ranked = with_running_totals(listed, [F.desc("orders"), "product_id"], ["list"], rank=F.lit(1), sold=F.col("orders"))
+    share = F.when(F.col("list") == _ALL_PRODUCTS, 0.0).otherwise(ratio("orders", "sold_total"))
+    return ranked.select("list", "rank", "rank_total", "product_id", "orders", share.alias("share"))
 
 
-def _ranked(baskets: Baskets) -> DataFrame:
-    return with_running_totals(baskets.product_orders, [F.desc("orders"), "product_id"], rank=F.lit(1))
-
-
-def _best_sellers(purchases: DataFrame, ranked: DataFrame, top: int) -> DataFrame:
-    """For each buyer, enough of the best sellers that `top` of them are unbought, if so many exist.
+def _candidates(bought: DataFrame, lists: DataFrame, top: int) -> DataFrame:
+    """Of each list that a buyer has bought from, enough that `top` products are unbought, if so many exist.
 
     A guest account has bought most of the catalogue, so the ranks are dealt out in blocks that spread over tasks.
     """
+    buyers = bought.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("weight").alias("all_weight"))
     may_be_in_the_way = F.col("rank") < F.col("products") + top
     return (
-        purchases.join(ranked, "product_id")
-        .groupBy("customer_id")
-        .agg((top + F.count_if(may_be_in_the_way)).alias("depth"))
+        bought.join(materialise(buyers, "buyers"), "customer_id")
+        .join(lists, "product_id")
+        .groupBy("customer_id", "list")
+        .agg(
+            F.least(top + F.count_if(may_be_in_the_way), F.max("rank_total")).alias("depth"),
+            F.sum(F.col("weight") / F.col("all_weight")).alias("affinity"),
+        )
         .withColumn("block", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_BLOCK))))
-        .repartition("customer_id", "block")
+        .repartition("customer_id", "list", "block")
         .withColumn("rank", F.explode(F.sequence("block", F.least(F.col("block") + _RANKS_PER_BLOCK - 1, "depth"))))
-        .join(ranked, "rank")
-        .select("customer_id", "product_id", "orders")
+        .join(lists, ["list", "rank"])
+        .select("customer_id", "product_id", "orders", (F.col("affinity") * F.col("share")).alias("pull"))
     )
 
 

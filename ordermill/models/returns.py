@@ -14,11 +14,10 @@ from ordermill.operators import enrich
 from ordermill.sources.scratch import materialise, materialise_all
 from ordermill.sources.shop import Shop
 
-# A customer's or category's own record is mixed with this many orders or lines at the shop's overall return rate.
+# A customer's, category's or discount's record is mixed with this many cases at the shop's overall return rate.
 CUSTOMER_PRIOR = 15
 CATEGORY_PRIOR = 100
-# Deeper discounts than this are giveaways, too rare to learn a slope from.
-DEEPEST_DISCOUNT_PCT = 25
+DISCOUNT_PRIOR = 100
 
 
 def return_risk(shop: Shop, split: dt.date) -> DataFrame:
@@ -28,8 +27,9 @@ def return_risk(shop: Shop, split: dt.date) -> DataFrame:
     """
     described = materialise(_order_features(shop, split), "order-features")
     features = [F.col("discount"), F.col("basket"), F.col("customer")]
-    probability = fit_probability(described.where("is_known"), F.col("returned"), features)
-    return described.where(~F.col("is_known")).select("order_id", "returned", probability.alias("return_probability"))
+    fit = fit_probability(described.where("is_known"), F.col("returned"), features)
+    probability = fit.prediction.alias("return_probability")
+    return described.where(~F.col("is_known")).select("order_id", "returned", fit.flag(), probability)
 
 
 def return_quality(predictions: DataFrame) -> DataFrame:
@@ -37,8 +37,9 @@ def return_quality(predictions: DataFrame) -> DataFrame:
 
 
 def _order_features(shop: Shop, split: dt.date) -> DataFrame:
-    """Each settled order's discount, and the log odds of a return for its basket's categories and for its customer."""
-    orders = enrich.settled(shop.orders).withColumn("is_known", F.col("order_date") < split)
+    """For each settled order, the log odds of a return at its discount, in its categories and for its customer."""
+    known_by_split = F.col("order_date") < split
+    orders = enrich.settled(shop.orders).withColumns({"is_known": known_by_split, "level": or_zero("discount_pct")})
     known = orders.where("is_known")
     record = F.count("*").alias("cases"), F.count_if("returned").alias("returns")
     cases, returns = known.agg(*record).first()
@@ -49,9 +50,11 @@ def _order_features(shop: Shop, split: dt.date) -> DataFrame:
 
     by_product = shop.lines.join(known, "order_id").groupBy("product_id").agg(*record).join(shop.products, "product_id")
     category_rate = smoothed(F.sum("returns"), F.sum("cases"), CATEGORY_PRIOR).alias("rate")
-    by_customer, by_category = materialise_all(
+    discount_rate = smoothed(F.count_if("returned"), F.count("*"), DISCOUNT_PRIOR).alias("discount_rate")
+    by_customer, by_category, by_discount = materialise_all(
         customer_returns=known.groupBy("customer_id").agg(*record),
         category_returns=by_product.groupBy("category").agg(category_rate),
+        discount_returns=known.groupBy("level").agg(discount_rate),
     )
     rated = shop.products.join(by_category, "category").select("product_id", "rate")
     baskets = shop.lines.join(rated, "product_id", "left").groupBy("order_id").agg(F.avg("rate").alias("basket_rate"))
@@ -62,11 +65,12 @@ def _order_features(shop: Shop, split: dt.date) -> DataFrame:
     return (
         orders.join(baskets, "order_id", "left")
         .join(by_customer, "customer_id", "left")
+        .join(by_discount, "level", "left")
         .select(
             "order_id",
             "returned",
             "is_known",
-            F.least(F.greatest("discount_pct", F.lit(0)), F.lit(DEEPEST_DISCOUNT_PCT)).alias("discount"),
+            _log_odds(F.coalesce("discount_rate", F.lit(base_rate))).alias("discount"),
             _log_odds(F.coalesce("basket_rate", F.lit(base_rate))).alias("basket"),
             _log_odds(customer_rate).alias("customer"),
         )

@@ -1,7 +1,8 @@
 """Ready-made queries: functions of (spark, data_dir) over a warehouse or a folder of `<table>.parquet` tables.
 
 Results use bigint and double in place of int and decimal, which every client can read. A query that stores something
-does so in a new scratch warehouse that lasts as long as the application; use `ordermill.plans` to keep the tables.
+does so in a new scratch warehouse that lasts as long as the application. To keep the tables, give it a `warehouse`
+folder if it takes one, as the predictions do, and otherwise use the job in `ordermill.plans`.
 
 Beside most queries stands a `*_SQL` constant that states the same result in plain DuckDB SQL, with no regard for scale.
 It documents the query, and the tests compare the two.

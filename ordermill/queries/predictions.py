@@ -1,16 +1,20 @@
-"""Predictions made as of a past cutoff, beside what then happened. Each stores a `<name>_quality` report as well."""
+"""Predictions made as of a past cutoff, beside what then happened.
+
+Each is stored under its name with a `<name>_quality` report, in the folder `warehouse` if one is given.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.models import buyers, clusters, demand, recommendations, returns
 from ordermill.models.assessment import save_assessed
 from ordermill.operators import enrich, rfm
-from ordermill.queries.common import open_shop, plain_numbers, scratch_warehouse
+from ordermill.queries.common import open_shop, output_warehouse, plain_numbers
 from ordermill.sources.scratch import materialise
 
 # Cutoffs that leave each model's whole horizon before the reporting day.
@@ -19,44 +23,57 @@ DEMAND_CUTOFF = dt.date(2025, 11, 30)
 RETURNS_SPLIT = dt.date(2025, 7, 1)
 
 
-def _assessed(name: str, predictions: DataFrame, assess: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    with scratch_warehouse(predictions.sparkSession).change() as change:
-        return plain_numbers(save_assessed(change, name, predictions, assess))
+def _assessed(
+    name: str, predictions: DataFrame, assess: Callable[[DataFrame], DataFrame], warehouse: str | None
+) -> DataFrame:
+    with output_warehouse(predictions.sparkSession, warehouse).change() as change:
+        return plain_numbers(save_assessed(change, name, predictions, assess)).drop("is_fitted")
 
 
-def churn_risk(spark: SparkSession, data_dir: str, cutoff: dt.date = BUYER_CUTOFF) -> DataFrame:
+def churn_risk(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = BUYER_CUTOFF, warehouse: str | None = None
+) -> DataFrame:
     """Each buyer's probability of not ordering again within 90 days of the cutoff."""
     predictions = buyers.churn_risk(open_shop(spark, data_dir).orders, cutoff)
-    return _assessed("churn_risk", predictions, buyers.churn_quality)
+    return _assessed("churn_risk", predictions, buyers.churn_quality, warehouse)
 
 
-def customer_spend_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = BUYER_CUTOFF) -> DataFrame:
+def customer_spend_forecast(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = BUYER_CUTOFF, warehouse: str | None = None
+) -> DataFrame:
     """Each buyer's predicted spend in the 90 days after the cutoff."""
     predictions = buyers.spend_forecast(enrich.totalled_orders(open_shop(spark, data_dir)), cutoff)
-    return _assessed("customer_spend_forecast", predictions, buyers.spend_quality)
+    return _assessed("customer_spend_forecast", predictions, buyers.spend_quality, warehouse)
 
 
-def return_risk(spark: SparkSession, data_dir: str, split: dt.date = RETURNS_SPLIT) -> DataFrame:
+def return_risk(
+    spark: SparkSession, data_dir: str, split: dt.date = RETURNS_SPLIT, warehouse: str | None = None
+) -> DataFrame:
     """The probability that each order from the split date on is returned."""
-    return _assessed("return_risk", returns.return_risk(open_shop(spark, data_dir), split), returns.return_quality)
+    predictions = returns.return_risk(open_shop(spark, data_dir), split)
+    return _assessed("return_risk", predictions, returns.return_quality, warehouse)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, cutoff: dt.date = BUYER_CUTOFF) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = BUYER_CUTOFF, warehouse: str | None = None
+) -> DataFrame:
     """Ten products for every buyer that they had not bought by the cutoff."""
     shop = open_shop(spark, data_dir)
-    offers = recommendations.recommend(shop, cutoff)
-    return _assessed("product_recommendations", offers, lambda stored: recommendations.hit_rate(stored, shop, cutoff))
+    hit_rate = partial(recommendations.hit_rate, shop=shop, cutoff=cutoff)
+    return _assessed("product_recommendations", recommendations.recommend(shop, cutoff), hit_rate, warehouse)
 
 
-def category_demand_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = DEMAND_CUTOFF) -> DataFrame:
+def category_demand_forecast(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = DEMAND_CUTOFF, warehouse: str | None = None
+) -> DataFrame:
     """Each category's forecast daily units for the four weeks after the cutoff."""
     forecast = demand.demand_forecast(open_shop(spark, data_dir), cutoff)
-    return _assessed("category_demand_forecast", forecast, demand.demand_quality).drop("recent_mean_units")
+    return _assessed("category_demand_forecast", forecast, demand.demand_quality, warehouse).drop("recent_mean_units")
 
 
-def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn five customer segments from the RFM measures, save the model, and assign every buyer by the saved model."""
+def rfm_clusters(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Learn five customer segments from the RFM measures, save them as `rfm_cluster_model`, and assign every buyer."""
     base = materialise(rfm.rfm_base(open_shop(spark, data_dir)), "rfm-base")
-    model = scratch_warehouse(spark).replace("rfm_cluster_model", clusters.fit_clusters(base))
+    model = output_warehouse(spark, warehouse).replace("rfm_cluster_model", clusters.fit_clusters(base))
     assigned = clusters.assign_clusters(base, model)
     return plain_numbers(assigned.select("customer_id", "recency_days", "frequency", "monetary", "cluster_id"))
