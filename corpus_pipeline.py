@@ -1,11 +1,14 @@
 """From raw documents to training sequences: filter, drop exact copies, drop near copies, and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the last
-return rows of `documents` unchanged.
+return rows of `documents` unchanged, with any further columns whatever their names, and no rows for no rows.
+
+    spark-submit corpus_pipeline.py --data FOLDER --out FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,30 +17,43 @@ from ordermill.llm.exact_duplicates import drop_exact_copies
 from ordermill.llm.frames import stored_alone
 from ordermill.llm.host_quality import keep_good_documents
 from ordermill.llm.near_duplicates import Similarity, drop_near_duplicates
+from ordermill.llm.packing import assemble_sequences
 from ordermill.llm.queries import pack_with_checksums, read_table
-from ordermill.session import split_hot_joins
+from ordermill.session import build_session, split_hot_joins
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or too repetitive, and all those of sources that mostly break the rules."""
+    """Drop documents that are too short or too repetitive, and all those of sources that mostly break the rules.
+
+    A null text is too short. A document with a null source is judged by itself, and repeated rows share their fate.
+    """
     split_hot_joins(spark)
     return keep_good_documents(docs, host="source")
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in white space, keep the one with the smallest id."""
+    """Of texts that differ at most in white space, keep the one with the smallest id.
+
+    A null text equals an empty one, a null id counts as the largest, and of repeated rows one stays.
+    """
     split_hot_joins(spark)
     return drop_exact_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts connected by sharing 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of texts connected by sharing 80% of their five-word shingles, keep the one with the smallest id.
+
+    Texts without words all stay. A null id counts as the largest, and rows that share a group and an id share its fate.
+    """
     split_hot_joins(spark)
     return drop_near_duplicates(docs, Similarity(threshold_pct=80, shingle_words=5))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece with its ids a place in a training sequence."""
+    """Tokenise the documents, and give each piece with its ids a place in a training sequence.
+
+    Every row is packed, also with a null or repeated id, and a null text as the end id alone.
+    """
     return pack_with_checksums(docs)
 
 
@@ -55,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored_alone(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="holds documents.parquet")
+    parser.add_argument("--out", required=True, metavar="FOLDER", help="a new folder for the sequences, as Parquet")
+    args = parser.parse_args(arguments)
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -70,8 +70,8 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Each row's integer `doc_id` and `token_ids`, with `decoded`, the bytes for which the ids stand.
 
     Null counts as no ids, which give no bytes; a null or unknown id among them makes `decoded` null. Every row comes
-    back, and no other column is read. The token table is only as large as the vocabulary, so it is broadcast, the tokens
-    of a text stay together in their task, and nothing is shuffled.
+    back, and no other column is read. The token table is only as large as the vocabulary, so it is broadcast, the
+    tokens of a text stay together in their task, and nothing is shuffled.
     """
     token_ids = F.col("token_ids").cast("array<int>")
     return (
@@ -118,7 +118,9 @@ def merge_bytes(ranks: Mapping[bytes, int], word: bytes) -> list[int]:
 def _packed(table: pa.Table) -> bytes:
     """A table of integers as one compressed value, a fraction of the size that its rows would take in a shuffle."""
     sink = pa.BufferOutputStream()
-    pq.write_table(table, sink, compression="zstd", use_dictionary=False, use_byte_stream_split=True, store_schema=False)
+    pq.write_table(
+        table, sink, compression="zstd", use_dictionary=False, use_byte_stream_split=True, store_schema=False
+    )
     return sink.getvalue().to_pybytes()
 
 

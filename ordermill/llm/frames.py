@@ -65,7 +65,8 @@ def _stored_at(frame: DataFrame, path: str) -> DataFrame:
 def stored_in_buckets(frame: DataFrame, key: str, label: str) -> DataFrame:
     """Store `frame` so that it can later be joined or grouped on `key` without being shuffled."""
     spark, table = frame.sparkSession, f"ordermill_{uuid4().hex}"
-    writer = frame.write.bucketBy(shuffle_partitions(spark), key)
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer = frame.write.bucketBy(min(shuffle_partitions(spark), most_buckets), key)
     writer.saveAsTable(table, "parquet", path=scratch_path(spark, label), compression="zstd")
     try:
         return spark.table(table)

@@ -86,7 +86,7 @@ def host_verdicts(docs: DataFrame, host: Column | str = "source", rules: Quality
 
 
 def beta_prior(counts: DataFrame) -> tuple[float, float]:
-    """The mean and the weight, alpha + beta, of the beta law that hosts' failure rates follow, by the method of moments.
+    """The mean and the weight, alpha + beta, of the beta law behind the hosts' failure rates, by the method of moments.
 
     The spread of the rates beyond what chance explains gives the correlation within a host, 1 / (weight + 1). Where
     there is none, the prior weighs as much as the whole corpus. Every host has one vote, so that a huge one is not

@@ -40,9 +40,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add `text`: the blocks of each page's article, from its whole `html`, joined by blank lines.
 
     A line is deleted if the page shares it with each of its `PARTNERS`. An empty page is no partner, and nor is a copy:
-    a neighbour with the same path, or with every line of the page. So repeated rows do not erase each other. A page that
-    is alone on its host, or whose `url` is null or has no host, keeps what its markup leaves. Null html gives an empty
-    text, and no rows give no rows. Other columns are kept unless one is named `text`.
+    a neighbour with the same path, or with every line of the page. So repeated rows do not erase each other. A page
+    that is alone on its host, or whose `url` is null or has no host, keeps what its markup leaves. Null html gives an
+    empty text, and no rows give no rows. Other columns are kept unless one is named `text`.
     """
     html = F.make_valid_utf8(or_empty("html"))
     page_key = F.unhex(F.sha2(F.concat(F.sha2(or_empty("url"), 256), html), 256))

@@ -43,12 +43,15 @@ _ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
+# Their class or id describes the page or repeats a title, and so says nothing about furniture.
+_FREELY_NAMED = HEADINGS | {"html", "body"}
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_NUMBER = re.compile("&#0*([0-9]{8})[0-9]*")
 
 
 class Line(NamedTuple):
-    """One block of text. It is `protected` if the page marks it as running text of an article."""
+    """One block of text. It is `protected` if the page marks it as running text of its article."""
 
     text: str
     protected: bool
@@ -57,26 +60,73 @@ class Line(NamedTuple):
 def text_lines(html: str) -> list[Line]:
     """The blocks that may be main text, in page order, with references decoded and white space as single spaces.
 
-    Where the page has an `article` or `main` element, only what is inside counts, and else all but blocks of mere links.
+    They are taken from the first of these that has any: the `article` that holds the title, all articles, `main`, and
+    the whole page. Outside an article, a block of mere links is a menu.
     """
     page = _Page()
-    page.feed(html.replace("<![", "<!"))
+    # The parser raises on a marked section that it does not know, and on a character number with thousands of digits.
+    page.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<!")))
     page.close()
-    return page.lines()
+    story = page.settle_suspects()
+    blocks = page.blocks()
+
+    in_articles = [block for block in blocks if block.element.article]
+    in_story = [block for block in in_articles if story and block.element.article is story.article]
+    if chosen := set(in_story or in_articles):
+        blocks = [block for block in blocks if block in chosen or block.is_title and block.element.in_main]
+    else:
+        blocks = [block for block in blocks if block.element.in_main] or blocks
+        blocks = [block for block in blocks if block.is_title or not block.only_links]
+    return [Line(block.text, block.element.is_marked and block.element.block in PROSE) for block in blocks]
 
 
 @dataclass(eq=False)
 class _Element:
-    """An element, and what it inherits. `suspect` is a name or wrapper that suggests furniture but may hold the story."""
+    """An element and what it inherits. A `suspect` looks like furniture, but is none if it holds the story."""
 
     tag: str
     parent: _Element | None
     block: str = ""
     excluded: bool = False
     suspect: bool = False
-    in_article: bool = False
+    article: _Element | None = None
+    in_main: bool = False
     in_link: bool = False
-    holds_story: bool = False
+
+    @property
+    def is_marked(self) -> bool:
+        return self.in_main or self.article is not None
+
+    def child(self, tag: str, attributes: dict[str, str]) -> _Element:
+        role = attributes.get("role", "").lower()
+        hidden = tag in UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        names = "" if tag in _FREELY_NAMED else f"{attributes.get('class', '')} {attributes.get('id', '')}"
+        words = {word.lower() for word in _NAME_WORDS.findall(names)}
+        is_article = "article" in (tag, role)
+        is_page_header = (tag == "header" or "header" in words) and not self.is_marked
+        is_reader_comment = is_article and self.article is not None
+        child = _Element(
+            tag,
+            self,
+            block=self.block if tag in INLINE and tag not in UNSEEN else tag,
+            excluded=self.excluded or hidden or tag in FURNITURE_TAGS or role in FURNITURE_ROLES,
+            suspect=tag == "form" or is_page_header or is_reader_comment or not words.isdisjoint(FURNITURE_WORDS),
+            in_main=self.in_main or "main" in (tag, role),
+            in_link=self.in_link or tag == "a" and "href" in attributes,
+        )
+        child.article = child if is_article else self.article
+        return child
+
+
+@dataclass(eq=False)
+class _Block:
+    text: str
+    element: _Element
+    only_links: bool
+
+    @property
+    def is_title(self) -> bool:
+        return self.element.block == "h1"
 
 
 class _Page(HTMLParser):
@@ -89,74 +139,57 @@ class _Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
-            self._blocks.append([])
             while self._current.block in ("p", *_ENDS.get(tag, ())):
                 self.handle_endtag(self._current.block)
+            self._end_block()
         if tag == "br":
             self.handle_data(" ")
         if tag not in VOID:
-            self._current = _child(self._current, tag, {name: value or "" for name, value in attrs})
+            self._current = self._current.child(tag, {name: value or "" for name, value in attrs})
             self._elements.append(self._current)
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
-            self._blocks.append([])
-        while self._open[tag] and (tag not in INLINE or self._current.tag in INLINE or tag in UNSEEN | {"a"}):
+        # A misplaced end tag of mere formatting must not close the blocks that began after its start tag.
+        while self._open[tag] and (tag not in INLINE or self._current.tag in INLINE or tag in UNSEEN or tag == "a"):
             closed, self._current = self._current, self._current.parent
             self._open[closed.tag] -= 1
             if closed.tag == tag:
                 break
+        if tag not in INLINE:
+            self._end_block()
 
     def handle_data(self, data: str) -> None:
         if not self._current.excluded:
             self._blocks[-1].append((data, self._current))
 
-    def lines(self) -> list[Line]:
-        self._exclude_suspects()
-        blocks = []
-        for block in self._blocks:
-            visible = [(data, element) for data, element in block if not element.excluded]
-            if worded := [element for data, element in visible if data.strip()]:
-                text = " ".join("".join(data for data, _ in visible).split())
-                blocks.append((text, worded[0], all(element.in_link for element in worded)))
-        has_article = any(element.in_article for _, element, _ in blocks)
-        return [
-            Line(text, element.in_article and element.block in PROSE)
-            for text, element, only_links in blocks
-            if (element.in_article if has_article else not only_links or element.block == "h1")
-        ]
-
-    def _exclude_suspects(self) -> None:
-        """A class such as `has-sidebar`, or a form around the whole page, must not take the story with it."""
+    def _end_block(self) -> None:
+        if not self._current.excluded:
+            self._blocks.append([])
+
+    def settle_suspects(self) -> _Element | None:
+        """Find where the story is, and exclude all suspects but those around it, such as a `has-sidebar` wrapper."""
         shown = [element for element in self._elements if not element.excluded]
         titles = [element for element in shown if element.tag == "h1"]
         likeliest_first = chain(
-            (title for title in titles if title.in_article),
-            (element for element in shown if element.tag == "main"),
+            (title for title in titles if title.is_marked),
+            (element for element in shown if element.in_main),
             (title for title in reversed(titles) if not title.parent.suspect),
-            (element for element in shown if element.in_article),
+            (element for element in shown if element.article),
             reversed(titles),
         )
-        story = next(likeliest_first, None)
-        while story:
-            story.holds_story, story = True, story.parent
+        around = story = next(likeliest_first, None)
+        while around:
+            around.suspect, around = False, around.parent
         for element in self._elements[1:]:
-            element.excluded |= element.parent.excluded or element.suspect and not element.holds_story
-
-
-def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
-    role = attributes.get("role", "").lower()
-    hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")) is not None
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}" if tag not in HEADINGS | {"html", "body"} else ""
-    words = {word.lower() for word in _NAME_WORDS.findall(names)}
-    is_page_header = (tag == "header" or "header" in words) and not parent.in_article
-    return _Element(
-        tag,
-        parent,
-        block=parent.block if tag in INLINE else tag,
-        excluded=parent.excluded or hidden or tag in UNSEEN or tag in FURNITURE_TAGS or role in FURNITURE_ROLES,
-        suspect=tag == "form" or is_page_header or not words.isdisjoint(FURNITURE_WORDS),
-        in_article=parent.in_article or tag in ("article", "main") or role in ("article", "main"),
-        in_link=parent.in_link or tag == "a",
-    )
+            element.excluded |= element.parent.excluded or element.suspect
+        return story
+
+    def blocks(self) -> list[_Block]:
+        found = []
+        for parts in self._blocks:
+            shown = [(data, element) for data, element in parts if not element.excluded]
+            if worded := [element for data, element in shown if data.strip()]:
+                text = " ".join("".join(data for data, _ in shown).split())
+                found.append(_Block(text, worded[0], all(element.in_link for element in worded)))
+        return found

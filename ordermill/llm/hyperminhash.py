@@ -1,8 +1,8 @@
 """HyperMinHash sketches of word shingles (Yu and Weber, IEEE TKDE 2020).
 
-One hash deals a document's shingles into buckets. Of each bucket's minimum only the number of leading zeros and the next
-few bits are kept, like a tiny floating-point number, so a register takes 16 bits in place of 64 however large the set
-is. The price is that different minima sometimes look equal, which the estimator corrects for.
+One hash deals a document's shingles into buckets. Of each bucket's minimum only the number of leading zeros and the
+next few bits are kept, like a tiny floating-point number, so a register takes 16 bits in place of 64 however large the
+set is. The price is that different minima sometimes look equal, which the estimator corrects for.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 def shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
-    """The sorted, distinct 64-bit hashes of all runs of `width` words. Fewer words are one shingle, and none are none."""
+    """The sorted, distinct 64-bit hashes of all runs of `width` words, or of all the words if there are fewer."""
     word_hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     hashes = word_hashes
     for step in range(1, min(width, len(words))):
@@ -75,7 +75,7 @@ def expected_collisions(size: int, other_sizes: np.ndarray) -> np.ndarray:
 
 
 def lowest_plausible_estimate(threshold: float, miss_rate: float) -> float:
-    """The estimate below which a pair at the `threshold` falls with a chance under `miss_rate`, by the binomial tail."""
+    """The estimate below which a pair at `threshold` falls less often than `miss_rate`, by the binomial tail."""
     chance = 0.0
     for matching in range(BUCKETS + 1):
         chance += math.comb(BUCKETS, matching) * threshold**matching * (1 - threshold) ** (BUCKETS - matching)

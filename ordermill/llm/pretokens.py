@@ -26,7 +26,7 @@ _EXAMPLES = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
 class PreTokenizer:
     """Finds the matches of `PATTERN` as the engine behind `split` would, leaving `special` strings whole.
 
-    Engines know different versions of Unicode, so `split` is asked for the class of each character when it first occurs.
+    Engines know different versions of Unicode, so `split` is asked for a character's class when it first occurs.
     """
 
     def __init__(self, split: Callable[[str], Sized], special: Collection[bytes] = ()):

@@ -42,8 +42,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, location: str, end_i
     """Encode each whole `text`, add `end_id`, and write the ids in ascending order of the integer `doc_id`.
 
     `location` must not hold a corpus yet, and every executor must reach it: a mounted folder, HDFS or an object store.
-    A null or empty text is the end id alone. Null ids come first; rows with one id are all written, in an order fixed by
-    their texts. No rows give a corpus without parts. No other column is read.
+    A null or empty text is the end id alone. Null ids come first; rows with one id are all written, in an order fixed
+    by their texts. No rows give a corpus without parts. No other column is read.
     """
     folder = Folder(docs.sparkSession, location)
     if folder.exists(_MANIFEST):

@@ -46,7 +46,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 def judge_urls(pages: DataFrame, rules: DataFrame, url: Column | str = "url", default: str = ALLOW) -> DataFrame:
     """Add the `host` and `path` of each URL, the `rule` that decides it, and that rule's `verdict` or else `default`.
 
-    `rules` has host, path and verdict. A rule fits its host and all subdomains if the URL's path starts with the rule's.
+    `rules` has host, path and verdict. A rule fits its host and all subdomains if the URL's path starts with its own.
     The longest rule wins, then the longer host, then block over allow. A rule's null path is empty and so fits every
     path; a rule without host or verdict is ignored.
 

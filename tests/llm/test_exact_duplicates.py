@@ -6,9 +6,12 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ordermill.llm.exact_duplicates import ExactDeduplicator, drop_exact_copies, sha256
+from ordermill.streaming import batches
+from ordermill.streaming.batches import apply_once
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     assert_same_rows,
@@ -63,6 +66,21 @@ def test_the_state_is_on_disk_and_keeps_the_first_arrival_without_its_text(spark
     assert set(anchors[0].asDict()) == {"batch_time", "doc_id", "file", "row_index"}
 
 
+def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, warehouse, tmp_path, monkeypatch):
+    def commit_and_crash(*arguments):
+        apply_once(*arguments)
+        raise InterruptedError("This batch fails on purpose.")
+
+    deduplicator = ExactDeduplicator(str(tmp_path / "inbox"), warehouse)
+    land(spark, VARIANTS[:2], deduplicator.inbox)
+    monkeypatch.setattr(batches, "apply_once", commit_and_crash)
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        deduplicator.catch_up()
+    monkeypatch.undo()
+    land(spark, VARIANTS[2:], deduplicator.inbox)
+    assert_same_rows(deduplicator.catch_up().select("doc_id", "keep_id", "group_size", "kept"), verdicts_of(VARIANTS))
+
+
 def test_dropping_keeps_one_whole_row_of_each_text(spark):
     rows = odd_documents() + [(*row, "site") for row in VARIANTS]
     docs = with_clashing_columns(documents(spark, rows))

@@ -13,6 +13,9 @@ from ordermill.llm.html_lines import text_lines
 from tests.llm.corpus import assert_clashing_columns_survive, assert_same_rows, prose, with_clashing_columns
 from tests.support import frame
 
+TAGS = "a article b form h1 header li main nav p script svg td title tr".split()
+FRAGMENTS = [*"<>/!?[]-&#;x\"'= \x00", "<![", "<!--", *(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/"))]
+
 
 def bare_page(section, *paragraphs):
     """A page in which only comparison with others tells the template from the story."""
@@ -38,7 +41,10 @@ def assert_texts(spark, cases):
         ("<main><p>yes<section id=comments><article><p>no</article></section></main>", ["yes"]),
         ("<form><div class=has-sidebar><h1>Title</h1><p>yes<form><p>no</form></div></form>", ["Title", "yes"]),
         ("<div class=with-sidebar><article><p>yes</article><div class=sidebar>no</div></div>", ["yes"]),
-        ("<p hidden>no<p style='display: none'>no<p>yes <button>no</button>", ["yes"]),
+        ("<main><h1>Title</h1><article><p>yes</article><div><p>no</div></main>", ["Title", "yes"]),
+        ("<article><h1>Title</h1><article>no</article><p>yes</article><article>no</article>", ["Title", "yes"]),
+        ("<p>one <svg><path/><title>no</title></svg>line &#" + "0" * 5000 + "65;&#" + "9" * 5000, ["one line A\ufffd"]),
+        ("<p hidden>no<p style='display: none'>no<p>yes <select><option>no</select>", ["yes"]),
         ("<ul><li><a href=/>Home</a><li class=ad>no<li>yes, <a href=/>see</a></ul>", ["yes, see"]),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></b><![odd[ x ]]>d", ["a", "b", "c", "d"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
@@ -49,6 +55,12 @@ def test_lines_of_one_page(html, expected):
     assert [line.text for line in text_lines(html)] == expected
 
 
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
+@settings(max_examples=1000, deadline=None, database=None)
+def test_no_markup_is_too_broken_to_read(html):
+    assert all(line.text and line.text == line.text.strip() for line in text_lines(html))
+
+
 @given(*[st.lists(st.integers(0, 5), max_size=25)] * 2)
 @settings(max_examples=400, deadline=None, database=None)
 def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):

@@ -15,7 +15,7 @@ import pytest
 
 import corpus_pipeline
 from ordermill.llm import queries
-from tests.llm.corpus import assert_same_rows, documents, library_ids, odd_documents, with_clashing_columns
+from tests.llm.corpus import assert_same_rows, documents, library_ids, odd_documents, prose, with_clashing_columns
 from tests.llm.test_byte_bpe import library_encoder
 from tests.llm.test_exact_duplicates import by_text
 from tests.llm.test_host_quality import measures
@@ -109,3 +109,11 @@ def test_the_pipeline_packs_what_its_three_filters_keep(spark, sample_dir, texts
 def test_the_pipeline_on_odd_tables(spark, tmp_path, rows):
     with_clashing_columns(documents(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))
     assert_pipeline_result(corpus_pipeline.run(spark, str(tmp_path)), rows)
+
+
+def test_the_pipeline_as_a_command_writes_whole_sequences(spark, tmp_path):
+    text = prose(1, 60)
+    documents(spark, [(1, text), (2, f"{text} too"), (3, "short")]).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.main(["--data", str(tmp_path), "--out", str(tmp_path / "sequences")])
+    (sequence,) = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    assert np.frombuffer(sequence.token_ids, "<u4").tolist() == [*library_ids(text), 2]
