@@ -69,7 +69,8 @@ def _ranked_lists(baskets: Baskets, products: DataFrame) -> DataFrame:
     families = product_families(baskets, min_overlap=MIN_OVERLAP).join(products, "product_id", "left_semi")
     own_family = F.when(F.col("family_size") > 1, F.col("family_id").cast("string"))
     listed = families.withColumn("list", F.explode(F.array_compact(F.array(F.lit(_ALL_PRODUCTS), own_family))))
-    ranked = with_running_totals(listed, [F.desc("orders"), "product_id"], ["list"], rank=F.lit(1), sold=F.col("orders"))
+    best_first = [F.desc("orders"), "product_id"]
+    ranked = with_running_totals(listed, best_first, ["list"], rank=F.lit(1), sold=F.col("orders"))
     share = F.when(F.col("list") == _ALL_PRODUCTS, 0.0).otherwise(ratio("orders", "sold_total"))
     return ranked.select("list", "rank", "rank_total", "product_id", "orders", share.alias("share"))
 

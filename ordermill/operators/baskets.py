@@ -61,8 +61,8 @@ class Baskets:
 
     def with_equal_ones_merged(self) -> Baskets:
         """The same baskets, where all orders of one kit are a single row."""
-        merged = self.small.groupBy("products").agg(F.min("order_id").alias("order_id"), total("weight").alias("weight"))
-        return replace(self, small=materialise(merged, "distinct-baskets"))
+        kits = self.small.groupBy("products").agg(F.min("order_id").alias("order_id"), total("weight").alias("weight"))
+        return replace(self, small=materialise(kits, "distinct-baskets"))
 
 
 def _pairs_in_small_baskets(baskets: Baskets) -> DataFrame:

@@ -120,7 +120,8 @@ class Executions:
         """The most rows that any one operator whose name starts like this has put out."""
         counts = [0]
         for run in self._runs():
-            graph = self._store.planGraph(run.executionId()).makeDotFile(self._store.executionMetrics(run.executionId()))
+            metrics = self._store.executionMetrics(run.executionId())
+            graph = self._store.planGraph(run.executionId()).makeDotFile(metrics)
             found = re.findall(rf"<b>{operator}[^\n]*?number of output rows: ([0-9,]+)", graph)
             counts += [int(count.replace(",", "")) for count in found]
         return max(counts)

@@ -68,9 +68,9 @@ def families_by_all_pairs(contents, min_orders, min_overlap):
     return [(product, orders[product], min(members), len(members)) for product, members in family.items()]
 
 
-@pytest.mark.parametrize(("small_limit", "min_overlap"), [(1, Fraction(1, 2)), (4, Fraction(2, 5)), (32, Fraction(3, 5))])
-def test_families_are_exact_whichever_baskets_count_as_large(spark, small_limit, min_overlap):
-    random, contents = Random(small_limit), []
+@pytest.mark.parametrize(("small_limit", "tenths"), [(1, 5), (4, 4), (32, 6)])
+def test_families_are_exact_whichever_baskets_count_as_large(spark, small_limit, tenths):
+    random, contents, min_overlap = Random(small_limit), [], Fraction(tenths, 10)
     for first in range(0, 400, 10):
         shelf = range(first, first + 12)
         contents += [random.sample(shelf, random.choice([1, 1, 2, 3, 6, 11])) for _ in range(random.randint(4, 16))]
@@ -89,7 +89,7 @@ def test_three_equal_bulk_orders_are_one_family_without_their_pairs(spark):
 
 
 def test_a_kit_costs_the_same_however_often_it_sells(spark):
-    kits = spark.range(100_000).select(F.col("id").alias("order_id"), F.explode(F.lit([*range(10)])).alias("product_id"))
+    kits = spark.range(100_000).toDF("order_id").withColumn("product_id", F.explode(F.lit([*range(10)])))
     baskets = baskets_of(kits, 32)
     executions = Executions(spark)
     assert_rows(frequent_sets(baskets).groupBy("orders").count(), [(100_000, 2**10 - 11)])
