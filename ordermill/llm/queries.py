@@ -117,14 +117,12 @@ WINDOW same AS (PARTITION BY plain)
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and report the digests of the ids and of the bytes."""
     ranks = vocabulary_path(RANK_FILE, tokenizer_dir)
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), ranks).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
-        }
+    return decode_documents(encode_documents(read_table(spark, data_dir, "documents"), ranks), ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = decode_documents(encoded, ranks)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
