@@ -75,11 +75,11 @@ class ExactDeduplicator:
         reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
         arrivals = (
             _located(reader.schema(_DOCUMENT_COLUMNS).parquet(self.inbox))
-            .select("doc_id", *LOCATOR, self.digest(normalised("text")).alias("digest"))
+            .select(F.struct("doc_id", *LOCATOR).alias("sighting"), self.digest(normalised("text")).alias("digest"))
             # Both branches below read this one exchange, so the texts are scanned and hashed once.
-            .repartition(shuffle_partitions(spark), *LOCATOR)
+            .repartition(shuffle_partitions(spark), "sighting")
         )
-        first_seen = F.min(F.struct("batch_time", "doc_id", *LOCATOR)).alias("anchor")
+        first_seen = F.min(F.struct("batch_time", "sighting")).alias("anchor")
         anchors = arrivals.withColumn("batch_time", F.current_timestamp()).groupBy("digest").agg(first_seen)
         with settings(spark, _STATE_ON_DISK | (_FOR_LONG_RUNS if interval else _FOR_ONE_RUN)):
             return follow(stacked([arrivals, anchors]), self.warehouse, "copies", self._record, interval, "update")
@@ -118,8 +118,8 @@ class ExactDeduplicator:
         # Read through the caller's session, as the stream's own has adaptive execution, and so skew handling, off.
         store(rows, path := scratch_path(change.spark, "batch"))
         batch = change.spark.read.schema(rows.schema).parquet(path)
-        arrivals = batch.where(F.isnull("anchor")).drop("anchor")
-        anchors = batch.where(F.isnotnull("anchor")).select("digest", "anchor.file", "anchor.row_index")
+        arrivals = batch.where(F.isnull("anchor")).select("sighting.*", "digest")
+        anchors = batch.where(F.isnotnull("anchor")).select("digest", "anchor.sighting.*").drop("doc_id")
         collisions = stored(self._collisions(arrivals, anchors), "collisions")
         change.define(_LEDGER.name, StructType.fromDDL(_LEDGER_COLUMNS))
         _LEDGER.add(change, arrivals.join(collisions, LOCATOR, "left").fillna({"variant": ""}))

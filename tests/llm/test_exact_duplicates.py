@@ -58,12 +58,13 @@ def test_the_state_is_on_disk_and_keeps_the_first_arrival_without_its_text(spark
         land(spark, delivery, deduplicator.inbox)
         query = deduplicator.start()
         query.awaitTermination()
+    assert query.lastProgress.numInputRows == 2
     (operator,) = query.lastProgress.stateOperators
     assert operator.numRowsTotal == 2 and "rocksdbSstFileSize" in operator.customMetrics
     state = spark.read.format("statestore").load(warehouse.folder.path("_streams/copies"))
-    anchors = [row.value[0] for row in state.collect()]
+    anchors = [row.value[0].sighting for row in state.collect()]
     assert sorted(anchor.doc_id for anchor in anchors) == [2, 5]
-    assert set(anchors[0].asDict()) == {"batch_time", "doc_id", "file", "row_index"}
+    assert set(anchors[0].asDict()) == {"doc_id", "file", "row_index"}
 
 
 def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, warehouse, tmp_path, monkeypatch):
