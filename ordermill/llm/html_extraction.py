@@ -40,9 +40,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add `text`: the blocks of each page's article, from its whole `html`, joined by blank lines.
 
     A line is deleted if the page shares it with each of its `PARTNERS`. An empty page is no partner, and nor is a copy:
-    a neighbour with the same path, or with every line of the page. So repeated rows do not erase each other. A page
-    that is alone on its host, or whose `url` is null or has no host, keeps what its markup leaves. Null html gives an
-    empty text, and no rows give no rows. Other columns are kept unless one is named `text`.
+    a neighbour with the same path or the same lines. So repeated rows do not erase each other. A page that is alone on
+    its host, or whose `url` is null or has no host, keeps what its markup leaves. Null html gives an empty text, and no
+    rows give no rows. Other columns are kept unless one is named `text`.
     """
     html = F.make_valid_utf8(or_empty("html"))
     page_key = F.unhex(F.sha2(F.concat(F.sha2(or_empty("url"), 256), html), 256))
@@ -101,16 +101,15 @@ def _shared_lines(page: dict, around: list[dict]) -> set[int]:
     def distance(other: dict) -> tuple[int, int]:
         return -len(commonprefix([page["path"], other["path"]])), abs(other["rank"] - page["rank"])
 
-    neighbours = (other for other in around if other["host"] == page["host"] and other["path"] != page["path"])
-    shared, partners = set(page["unprotected"]), 0
-    for other in sorted(neighbours, key=distance):
-        if not shared or partners == PARTNERS:
-            break
-        aligned = common_subsequence(page["lines"], other["lines"])
-        if other["lines"] and len(aligned) < len(page["lines"]):
-            shared.intersection_update(aligned)
-            partners += 1
-    return shared if partners else set()
+    def can_be_partner(other: dict) -> bool:
+        is_copy = other["path"] == page["path"] or other["lines"] == page["lines"]
+        return other["host"] == page["host"] and bool(other["lines"]) and not is_copy
+
+    partners = sorted(filter(can_be_partner, around), key=distance)[:PARTNERS]
+    if not partners or not page["unprotected"]:
+        return set()
+    alignments = (common_subsequence(page["lines"], partner["lines"]) for partner in partners)
+    return set(page["unprotected"]).intersection(*alignments)
 
 
 def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:

@@ -94,6 +94,7 @@ def test_copies_and_paragraphs_that_articles_share_are_not_taken_for_the_templat
         ("http://bare.example/1?again", bare_page("a", "Same", "Update"), "Same\n\nUpdate"),
         ("http://bare.example/2", bare_page("a", "Same"), "Same"),
         ("http://bare.example/3", bare_page("a", "Other"), "Other"),
+        ("http://bare.example/4", bare_page("a"), ""),
     ]
     assert_texts(spark, cases)
 
