@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from ordermill.functions.draws import Draws
-from ordermill.session import settings, shuffle_partitions
+from ordermill.session import FORCE_SKEW_JOINS, settings, shuffle_partitions
 from ordermill.sources.scratch import scratch_path, scratch_scope, store
 
 ROW = "row"
@@ -21,7 +21,8 @@ POSITION = "position"
 # Keys are dealt to partitions by hash, which is even only if each partition gets several.
 KEYS_PER_PARTITION = 8
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A stored step splits hot join keys even at the price of a shuffle, and frees its shuffle files when it is done.
+_STORED_STEP = {FORCE_SKEW_JOINS: "true", "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def folded(frame: DataFrame, **inputs: Column | str) -> DataFrame:
@@ -46,7 +47,7 @@ def or_empty(text: Column | str) -> Column:
 
 
 def stored(frame: DataFrame, label: str) -> DataFrame:
-    """Compute `frame` now into shared scratch space, tightly compressed, and free the shuffle files that led to it."""
+    """Compute `frame` now into shared scratch space, tightly compressed, and return it without its lineage."""
     return _stored_at(frame, scratch_path(frame.sparkSession, label))
 
 
@@ -58,7 +59,7 @@ def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame], label: s
 
 
 def _stored_at(frame: DataFrame, path: str) -> DataFrame:
-    with settings(frame.sparkSession, _FREE_SHUFFLE_FILES):
+    with settings(frame.sparkSession, _STORED_STEP):
         return store(frame, path, "zstd")
 
 

@@ -51,33 +51,51 @@ def _exceeds(measure: str, per_100_words: int) -> Column:
     return 100 * F.col(measure) > per_100_words * F.col("n_words")
 
 
-def judge_documents(docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
-    """Add the `MEASURES` of `text`, `base_failed`, the host's shrunk `host_failure_rate`, and `kept`.
+def with_measures(docs: DataFrame) -> DataFrame:
+    """Add the `MEASURES` of each whole `text`, in place of any columns with those names. A null text is empty.
 
     Words are parted by ASCII white space. `word_chars` counts their code points, `n_dup_lines` the lines with a word
     that equal an earlier line, and `n_repeat_words` the words inside three-word windows that occur more than once.
+    """
+    # Marked non-deterministic only so that Spark does not measure a second time for a filter that it pushes down.
+    measure = F.arrow_udf(_measure, ", ".join(f"{name} long" for name in MEASURES)).asNondeterministic()
+    return unfolded(folded(docs, measures=measure(or_empty("text"))).select(ROW, "measures.*"), docs, *MEASURES)
 
-    A null text is empty, and so too short. A document with a null host has no host rate and is judged by the base rules
-    alone. Repeated rows each count and each come back; no rows give no rows. Other columns are kept unless an added one
-    has their name.
+
+def judge_by_host(
+    measured: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()
+) -> DataFrame:
+    """Add `base_failed`, the host's shrunk `host_failure_rate`, and `kept` to rows `with_measures`, read twice.
+
+    A document with a null host has no host rate and is judged by the base rules alone. Repeated rows each count and
+    each come back; no rows give no rows. Other columns are kept unless an added one has their name.
     """
-    return unfolded(_judged(docs, host, rules), docs, *MEASURES, "base_failed", "host_failure_rate", "kept")
+    rows = folded(measured, host=host, **{name: name for name in MEASURES})
+    host_passed = ~F.coalesce("host_rejected", F.lit(False))
+    judged = rows.join(host_verdicts(measured, host, rules), "host", "left").withColumns(
+        {"base_failed": rules.base_failed(), "kept": ~rules.base_failed() & host_passed}
+    )
+    return unfolded(judged, measured, "base_failed", "host_failure_rate", "kept")
 
 
 def keep_good_documents(
     docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows of `docs` that `judge_documents` keeps, unchanged."""
-    return unfolded(_judged(docs, host, rules).where("kept"), docs)
+    """The rows of `docs` that `judge_by_host` keeps, unchanged. Measures twice rather than store a copy of them."""
+    measured = with_measures(folded(docs, host=host, text="text")).drop("text")
+    return unfolded(judge_by_host(measured, "host", rules).where("kept"), docs)
 
 
-def host_verdicts(docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
+def host_verdicts(
+    measured: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()
+) -> DataFrame:
     """Per `host`: `documents`, `failures`, their shrunk `host_failure_rate`, and whether it is `host_rejected`."""
     counts = (
-        _measured(docs, host)
+        measured.select(host, rules.any_failed())
+        .toDF("host", "failed")
         .where(F.col("host").isNotNull())
         .groupBy("host")
-        .agg(F.count("*").alias("documents"), F.count_if(rules.any_failed()).alias("failures"))
+        .agg(F.count("*").alias("documents"), F.count_if("failed").alias("failures"))
     )
     counts = stored(counts, "host-counts")
     mean, weight = beta_prior(counts)
@@ -100,23 +118,6 @@ def beta_prior(counts: DataFrame) -> tuple[float, float]:
     return mean, max(1 / max(correlation, 1 / (total + 1)) - 1, WEAKEST_PRIOR)
 
 
-def _judged(docs: DataFrame, host: Column | str, rules: QualityRules) -> DataFrame:
-    """Measures twice, once for the hosts and once for the documents, rather than store a copy of the corpus."""
-    host_passed = ~F.coalesce("host_rejected", F.lit(False))
-    return (
-        _measured(docs, host)
-        .join(host_verdicts(docs, host, rules), "host", "left")
-        .withColumns({"base_failed": rules.base_failed(), "kept": ~rules.base_failed() & host_passed})
-    )
-
-
-def _measured(docs: DataFrame, host: Column | str) -> DataFrame:
-    # Marked non-deterministic only so that Spark does not measure a second time for a filter that it pushes down.
-    measure = F.arrow_udf(_measure, ", ".join(f"{name} long" for name in MEASURES)).asNondeterministic()
-    inputs = folded(docs, host=host, text=or_empty("text"))
-    return inputs.select(ROW, "host", measure("text").alias("measures")).select(ROW, "host", "measures.*")
-
-
 def _measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in text_slices(batches):
         words, word_owners = _with_a_word(pc.ascii_split_whitespace(texts))

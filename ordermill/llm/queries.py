@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.byte_bpe import decode_documents, encode_documents
 from ordermill.llm.exact_duplicates import find_exact_copies
-from ordermill.llm.frames import or_empty
-from ordermill.llm.host_quality import MEASURES, judge_documents
+from ordermill.llm.frames import or_empty, stored
+from ordermill.llm.host_quality import MEASURES, judge_by_host, with_measures
 from ordermill.llm.html_extraction import extract_main_text
 from ordermill.llm.near_duplicates import Similarity, find_near_duplicates
 from ordermill.llm.packing import pack_documents
@@ -23,7 +23,6 @@ from ordermill.llm.token_counts import with_token_counts
 from ordermill.llm.token_files import read_token_files, write_token_files
 from ordermill.llm.tokenizer import vocabulary_path
 from ordermill.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
-from ordermill.session import split_hot_joins
 from ordermill.sources.scratch import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -44,13 +43,13 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    split_hot_joins(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures, and whether both it and its source pass the rules."""
-    judged = judge_documents(read_table(spark, data_dir, "documents"), host="source")
+    measured = with_measures(read_table(spark, data_dir, "documents")).select("doc_id", "source", *MEASURES)
+    judged = judge_by_host(stored(measured, "measures"), host="source")
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", "host_failure_rate")
 
 
@@ -101,7 +100,6 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of texts that differ at most in white space, and which of them stays."""
-    split_hot_joins(spark)
     verdicts = find_exact_copies(spark, f"{data_dir}/documents.parquet")
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 

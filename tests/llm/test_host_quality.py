@@ -8,7 +8,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ordermill.llm.host_quality import MEASURES, beta_prior, host_verdicts, judge_documents, keep_good_documents
+from ordermill.llm.host_quality import (
+    MEASURES,
+    beta_prior,
+    host_verdicts,
+    judge_by_host,
+    keep_good_documents,
+    with_measures,
+)
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     assert_same_rows,
@@ -45,14 +52,14 @@ def host(name, good, bad):
 def test_measures_equal_plain_counting(spark):
     at_the_limits = [distinct_words(49), distinct_words(50), *(distinct_words(30) + " x" * n for n in (30, 31))]
     rows = odd_documents() + [(0, text, "site0") for text in [*at_the_limits, "a a a", "a a a a", "a b", "c a b c"]]
-    judged = judge_documents(documents(spark, rows)).select("doc_id", *MEASURES, "base_failed")
+    judged = judge_by_host(with_measures(documents(spark, rows))).select("doc_id", *MEASURES, "base_failed")
     assert_same_rows(judged, [(doc_id, *measures(text)) for doc_id, text, _ in rows])
 
 
 def test_a_large_bad_host_loses_its_good_documents_but_a_small_one_gets_the_benefit_of_the_doubt(spark):
     ordinary = [row for number in range(60) for row in host(f"ordinary{number}", 37, 3)]
     docs = documents(spark, ordinary + host("farm", 30, 60) + host("tiny", 1, 2) + host(None, 1, 50))
-    verdicts = {row.host: row for row in host_verdicts(docs).collect()}
+    verdicts = {row.host: row for row in host_verdicts(with_measures(docs)).collect()}
     assert [name for name, row in verdicts.items() if row.host_rejected] == ["farm"]
     assert 3 / 40 < verdicts["tiny"].host_failure_rate < 0.5 < verdicts["farm"].host_failure_rate < 2 / 3
     kept = Counter(row.source for row in keep_good_documents(docs).collect())
@@ -74,5 +81,5 @@ def test_a_corpus_of_one_host_or_none(spark, good, bad):
 
 def test_other_columns_pass_through(spark):
     docs = with_clashing_columns(documents(spark, host("only", 2, 1)))
-    assert_clashing_columns_survive(judge_documents(docs), "kept")
+    assert_clashing_columns_survive(judge_by_host(with_measures(docs)), "kept")
     assert keep_good_documents(docs).columns == docs.columns
