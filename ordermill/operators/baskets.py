@@ -157,7 +157,7 @@ def frequent_sets(baskets: Baskets, min_orders: int = 10) -> DataFrame:
         "orders",
     )
     levels = [materialise(rarer_first, "frequent-sets")]
-    occurrences = pair_occurrences.join(levels[0], _PAIR)
+    occurrences = _of_distinct_baskets(pair_occurrences.join(levels[0], _PAIR))
     while not levels[-1].isEmpty():
         candidates = materialise(_grow(occurrences), "set-occurrences")
         counted = candidates.groupBy("stem", "tip").agg(F.sum("weight").alias("orders"))
@@ -172,6 +172,19 @@ def frequent_sets(baskets: Baskets, min_orders: int = 10) -> DataFrame:
     )
 
 
+def _fingerprint(*columns: str) -> Column:
+    """An aggregate of 128 bits that stands for a group's set of distinct values, which may be too long for one row."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(salt), *columns)).alias(salt) for salt in "xy"))
+
+
+def _of_distinct_baskets(pair_occurrences: DataFrame) -> DataFrame:
+    """Baskets with the same frequent pairs, such as a kit with odd extras, grow the same sets: one stands for all."""
+    pair_occurrences = materialise(pair_occurrences.select("order_id", "weight", "stem", "tip"), "set-occurrences")
+    held = pair_occurrences.groupBy("order_id", "weight").agg(_fingerprint("stem", "tip").alias("pairs"))
+    leaders = held.groupBy("pairs").agg(F.min("order_id").alias("order_id"), F.sum("weight").alias("weight"))
+    return pair_occurrences.drop("weight").join(leaders, "order_id")
+
+
 def _grow(occurrences: DataFrame) -> DataFrame:
     tips = occurrences.select("order_id", "weight", "stem", "tip")
     return (
@@ -204,9 +217,9 @@ def product_families(baskets: Baskets, min_orders: int = 3, min_overlap: Fractio
 
 def _lots(baskets: Baskets) -> DataFrame:
     """(product_id, orders, bulk, lot): in how many large baskets a product lies, and its lot's least sold product."""
-    # Two 64-bit sums of hashes stand for a product's set of large baskets, which can be too long for one row.
-    same_baskets = F.struct(*(F.bit_xor(F.xxhash64(F.lit(salt), "order_id")).alias(salt) for salt in "xy"))
-    held = baskets.large.groupBy("product_id").agg(F.count("*").alias("bulk"), same_baskets.alias("baskets"))
+    held = baskets.large.groupBy("product_id").agg(
+        F.count("*").alias("bulk"), _fingerprint("order_id").alias("baskets")
+    )
     held = held.join(baskets.product_orders, "product_id")
     leaders = held.groupBy("baskets").agg(F.min(F.struct("orders", "product_id"))["product_id"].alias("lot"))
     return materialise(held.join(leaders, "baskets").select("product_id", "orders", "bulk", "lot"), "lots")

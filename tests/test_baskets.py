@@ -94,3 +94,10 @@ def test_a_kit_costs_the_same_however_often_it_sells(spark):
     executions = Executions(spark)
     assert_rows(frequent_sets(baskets).groupBy("orders").count(), [(100_000, 2**10 - 11)])
     assert executions.most_rows() == 100_000
+
+
+def test_a_kit_with_a_different_extra_each_time_is_grown_only_once(spark):
+    baskets = baskets_of(lines_of(spark, [[*range(10), extra] for extra in range(10, 2010)]), 32)
+    executions = Executions(spark)
+    assert_rows(frequent_sets(baskets).groupBy("orders").count(), [(2000, 2**10 - 11)])
+    assert executions.most_rows() == 2000 * 55
