@@ -85,14 +85,18 @@ def check_fields(delivery: DataFrame, table: Table) -> DataFrame:
     """Parse a delivery once and store it with the `reason` and `column_name` of unreadable and missing rows.
 
     Rows without `row_no` are numbered in the order they are read. `place` sorts like `row_no` but is unique even if
-    numbers repeat, as when a file was delivered twice.
+    numbers repeat, as when a file was delivered twice. `delivered` keeps only the fields that their typed values
+    do not spell, so a sound row is not stored twice.
     """
     position = F.col(ROW_NO) if ROW_NO in delivery.columns else F.monotonically_increasing_id()
     record = F.col(BROKEN_RECORD) if BROKEN_RECORD in delivery.columns else F.lit(None).cast(TEXT)
+    texts = {name: F.col(f"delivered.{name}").cast(TEXT) for name in table.columns if name in delivery.columns}
+    differing = (F.nullif(text, F.col(name).cast(TEXT)).alias(name) for name, text in texts.items())
     checked = (
         _parsed(delivery, table, position.alias(ROW_NO), record.alias(BROKEN_RECORD))
         .withColumns(_first_fault(table, F.isnotnull(BROKEN_RECORD)))
         .withColumn("place", F.struct(ROW_NO, F.monotonically_increasing_id().alias("serial")))
+        .withColumn("delivered", F.struct(*differing))
     )
     return materialise(checked, f"checked-{table.name}")
 
@@ -112,7 +116,9 @@ class Screened:
     @property
     def rejected(self) -> DataFrame:
         """Rejected rows with the reason, the column and value at fault, and all their fields as delivered."""
-        texts = {name: F.col(f"delivered.{name}").cast(TEXT) for name in self.table.columns}
+        texts = dict.fromkeys(self.table.columns, F.lit(None).cast(TEXT))
+        for name in self.rows.schema["delivered"].dataType.names:
+            texts[name] = F.coalesce(f"delivered.{name}", F.col(name).cast(TEXT))
         at_fault = (F.when(F.col("column_name") == name, text) for name, text in texts.items())
         return self.rows.where(F.isnotnull("reason")).select(
             ROW_NO,
