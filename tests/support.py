@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -98,6 +99,17 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str, ordered: bool =
         assert_rows(result, expected.fetchall(), ordered)
 
 
+def dying_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after it has handed them all on."""
+
+    def pass_on_then_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("This task fails on purpose.")
+
+    return rows.mapInArrow(pass_on_then_fail, rows.schema)
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that Spark ended up with."""
     result.collect()
