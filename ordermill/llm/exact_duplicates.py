@@ -60,19 +60,19 @@ class ExactDeduplicator:
     """Follows `inbox`, a folder or glob of Parquet files with `doc_id` and `text`, and keeps its state in `warehouse`.
 
     Files must stay as and where they landed, since locators point into them. Results do not depend on the order of
-    arrival, on batch borders, on restarts or on the strength of `digest`.
+    arrival, on batch borders, on restarts or on the strength of `digest`. A batch rereads the earlier files that hold
+    the anchors of its hits, so it takes all the files that are waiting, and few large batches cost least.
     """
 
     inbox: str
     warehouse: Warehouse
     digest: Callable[[Column], Column] = sha256
-    files_per_batch: int = 10_000
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Poll at `interval`, such as "1 minute", or without one work off the files that have arrived and end."""
         spark = self.warehouse.spark
         # By default Spark would silently skip a file that lands with a timestamp over a week old.
-        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        reader = spark.readStream.options(maxFileAge="36500d")
         arrivals = (
             _located(reader.schema(_DOCUMENT_COLUMNS).parquet(self.inbox))
             .select(F.struct("doc_id", *LOCATOR).alias("sighting"), self.digest(normalised("text")).alias("digest"))
@@ -128,7 +128,7 @@ class ExactDeduplicator:
         hits = arrivals.select(*anchors.columns).join(anchors, LOCATOR, "left_anti")
         hit_anchors = anchors.join(hits.select("digest").distinct(), "digest")
         wanted = stacked([hits.withColumn("is_hit", F.lit(True)), hit_anchors.withColumn("is_hit", F.lit(False))])
-        texts = stored(self._with_texts(stored(wanted, "locators")), "fetched-texts")
+        texts = self._with_texts(stored(wanted, "locators"))
         anchor_texts = texts.where(~F.col("is_hit")).select("digest", F.col("text").alias("anchor_text"))
         differing = texts.where("is_hit").join(anchor_texts, "digest").where(F.col("text") != F.col("anchor_text"))
         return differing.select(*LOCATOR, F.concat(F.lit("="), "text").alias("variant"))
@@ -137,9 +137,11 @@ class ExactDeduplicator:
         file_group = F.pmod(F.xxhash64("file"), F.lit(_FILE_GROUPS))
         needed = [group for (group,) in locators.select(file_group).distinct().collect()]
         landed = _located(self.warehouse.spark.read.schema(_DOCUMENT_COLUMNS).parquet(self.inbox))
-        texts = landed.where(file_group.isin(needed)).select(*LOCATOR, or_empty("text").alias("text"))
-        gone = F.raise_error(F.concat(F.lit("A document is no longer in "), "file"))
-        return locators.join(texts, LOCATOR, "left").withColumn("text", normalised(F.coalesce("text", gone)))
+        found = landed.where(file_group.isin(needed)).select(*LOCATOR, "text").join(locators, LOCATOR)
+        fetched = stored(found.withColumn("text", normalised("text")), "fetched-texts")
+        if missing := locators.count() - fetched.count():
+            raise FileNotFoundError(f"{missing} documents that were seen in {self.inbox} are no longer there.")
+        return fetched
 
 
 def _located(files: DataFrame) -> DataFrame:

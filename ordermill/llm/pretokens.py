@@ -1,7 +1,7 @@
 """Splitting texts into pre-tokens, the pieces within which a byte-level BPE tokenizer merges.
 
 A regular expression makes a Python object per match. `PATTERN` only looks at the classes of neighbouring characters, so
-its matches are found here for a whole batch of texts with a few array comparisons, some thirty times as fast.
+its matches are found here for a whole batch of texts with a few array comparisons instead.
 """
 
 from __future__ import annotations

@@ -2,30 +2,19 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ordermill.llm import byte_bpe
-from ordermill.llm.byte_bpe import decode_documents, encode_documents, merge_bytes, parse_ranks
-from ordermill.llm.pretokens import PATTERN
+from ordermill.llm.byte_bpe import decode_documents, encode_documents, merge_bytes
 from ordermill.llm.queries import RANK_FILE
 from ordermill.llm.tokenizer import vocabulary_path
+from tests.llm.brute_force import library_encoder, ranks_in
 from tests.llm.corpus import documents, odd_documents, with_clashing_columns
 from tests.support import final_plan, frame
 
 
-def ranks_in(name):
-    return parse_ranks(Path(vocabulary_path(name)).read_text())
-
-
-def library_encoder(name, pattern=PATTERN):
-    return tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks_in(name), special_tokens={}).encode_ordinary
-
-
 def assert_decoded(result, expected):
     assert sorted(map(tuple, result.collect()), key=repr) == sorted(expected, key=repr)
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,6 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.exact_duplicates import ExactDeduplicator, drop_exact_copies, sha256
 from ordermill.streaming import batches
 from ordermill.streaming.batches import apply_once
+from tests.llm.brute_force import by_text
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     assert_same_rows,
@@ -23,13 +21,6 @@ from tests.llm.corpus import (
 VARIANTS = [(500, "a b"), (501, "a \n\tb"), (None, "a\rb"), (502, "a b "), (503, "A b"), (504, "a\u00a0b")]
 
 
-def by_text(rows):
-    groups = defaultdict(list)
-    for row in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
-        groups[re.sub(r"[\x20\x09-\x0D]+", " ", row[1] or "")].append(row)
-    return list(groups.values())
-
-
 def verdicts_of(rows):
     return [(row[0], group[0][0], len(group), not nth) for group in by_text(rows) for nth, row in enumerate(group)]
 
@@ -82,6 +73,15 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, warehouse, tm
     assert_same_rows(deduplicator.catch_up().select("doc_id", "keep_id", "group_size", "kept"), verdicts_of(VARIANTS))
 
 
+def test_a_hit_whose_anchor_has_gone_is_not_taken_on_trust(spark, warehouse, tmp_path):
+    deduplicator = ExactDeduplicator(str(tmp_path / "inbox"), warehouse)
+    land(spark, VARIANTS[:1], deduplicator.inbox)
+    deduplicator.catch_up()
+    documents(spark, VARIANTS[1:2]).write.parquet(deduplicator.inbox, mode="overwrite")
+    with pytest.raises(StreamingQueryException, match="no longer there"):
+        deduplicator.catch_up()
+
+
 def test_dropping_keeps_one_whole_row_of_each_text(spark):
     rows = odd_documents() + [(*row, "site") for row in VARIANTS]
     docs = with_clashing_columns(documents(spark, rows))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 
 import numpy as np
@@ -16,6 +15,7 @@ from ordermill.llm.host_quality import (
     keep_good_documents,
     with_measures,
 )
+from tests.llm.brute_force import measures
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     assert_same_rows,
@@ -26,20 +26,6 @@ from tests.llm.corpus import (
 )
 from tests.support import frame
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-
-
-def measures(text):
-    text = text or ""
-    words = WORD.findall(text)
-    windows = list(zip(words, words[1:], words[2:]))
-    uses = Counter(windows)
-    repeated = {start + step for start, window in enumerate(windows) if uses[window] > 1 for step in range(3)}
-    lines = [line for line in text.split("\n") if WORD.search(line)]
-    symbols = sum(character in "#*$%&|<>" for character in text)
-    failed = len(words) < 50 or 2 * len(repeated) > len(words)
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
-
 
 def distinct_words(count):
     return " ".join(f"w{number}" for number in range(count))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -11,6 +9,7 @@ import pytest
 
 from ordermill.llm import hyperminhash, near_duplicates
 from ordermill.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from tests.llm.brute_force import by_all_pairs
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     assert_same_rows,
@@ -22,25 +21,6 @@ from tests.llm.corpus import (
 from tests.support import frame
 
 
-def shingles(text):
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))} if words else set()
-
-
-def by_all_pairs(rows, threshold_pct):
-    sets = [shingles(text) for _, text, *_ in rows]
-    groups = [{number} for number in range(len(rows))]
-    for a, b in combinations(range(len(rows)), 2):
-        shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= threshold_pct * (len(sets[a]) + len(sets[b]) - shared):
-            merged = groups[a] | groups[b]
-            for member in merged:
-                groups[member] = merged
-    for (doc_id, *_), own, group in zip(rows, sets, groups):
-        lowest = min((rows[member][0] for member in group if rows[member][0] is not None), default=None)
-        yield doc_id, len(own), lowest, doc_id == lowest
-
-
 def edited(text, random, edits):
     words = text.split()
     for _ in range(edits):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,45 +11,18 @@ from hypothesis import strategies as st
 
 from ordermill.llm.packing import assemble_sequences, best_fit_decreasing, pack_best_fit, pack_documents
 from ordermill.llm.queries import TOKENIZER_FILE
-from ordermill.llm.tokenizer import ID_TYPE, vocabulary_path
+from ordermill.llm.tokenizer import vocabulary_path
+from tests.llm.brute_force import fills_of, fills_one_by_one, pieces_of
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     assert_same_rows,
     documents,
-    library_ids,
     odd_documents,
     with_clashing_columns,
 )
 from tests.support import frame
 
 
-def fills_one_by_one(lengths, capacity):
-    fills = []
-    for length in sorted(lengths, reverse=True):
-        if fitting := [fill for fill in fills if fill + length <= capacity]:
-            fills[fills.index(max(fitting))] += length
-        else:
-            fills.append(length)
-    return sorted(fills)
-
-
-def fills_of(placed):
-    """How full each sequence is, after checking that its (sequence, offset, length) leave no gap and do not overlap."""
-    fills = defaultdict(int)
-    for sequence, offset, length in sorted(placed):
-        assert offset == fills[sequence]
-        fills[sequence] += length
-    return sorted(fills.values())
-
-
-def pieces_of(doc_id, text, capacity):
-    ids = [*library_ids(text), 2]
-    stops = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
-    for piece, stop in enumerate(stops):
-        start = max(stop - capacity, 0)
-        yield doc_id, piece, start, stop - start, np.array(ids[start:stop], ID_TYPE).tobytes()
-
-
 @given(st.integers(1, 40).flatmap(lambda most: st.tuples(st.just(most), st.lists(st.integers(1, most), max_size=150))))
 @settings(max_examples=400, deadline=None, database=None)
 def test_the_plan_equals_placing_one_piece_at_a_time(case):

@@ -15,12 +15,16 @@ import pytest
 
 import corpus_pipeline
 from ordermill.llm import queries
+from tests.llm.brute_force import (
+    by_all_pairs,
+    by_text,
+    fills_of,
+    fills_one_by_one,
+    library_encoder,
+    measures,
+    pieces_of,
+)
 from tests.llm.corpus import assert_same_rows, documents, library_ids, odd_documents, prose, with_clashing_columns
-from tests.llm.test_byte_bpe import library_encoder
-from tests.llm.test_exact_duplicates import by_text
-from tests.llm.test_host_quality import measures
-from tests.llm.test_near_duplicates import by_all_pairs
-from tests.llm.test_packing import fills_of, fills_one_by_one, pieces_of
 
 
 def table(folder, name, *columns):

@@ -7,9 +7,9 @@ from ordermill.llm.queries import RANK_FILE, TOKENIZER_FILE, pack_with_checksums
 from ordermill.llm.sharding import shuffle_into_shards
 from ordermill.llm.token_files import read_token_files, write_token_files
 from ordermill.llm.tokenizer import vocabulary_path
+from tests.llm.brute_force import fills_of, fills_one_by_one
 from tests.llm.corpus import assert_same_rows, documents, library_ids, prose
-from tests.llm.test_packing import fills_of, fills_one_by_one
-from tests.test_retries import dying_once
+from tests.support import dying_once
 
 ROWS = [(number, prose(number, 5 * number)) for number in range(40)]
 LENGTHS = [(doc_id, len(library_ids(text)) + 1) for doc_id, text in ROWS]
