@@ -55,7 +55,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: Column | str = "url", de
     """
     located = folded(pages, host=host_of(url), path=path_of(url))
     decided = stored_alone(pages.sparkSession, lambda: _deciding_rules(located, rules), "url-verdicts")
-    judged = located.join(decided, ["host", "path"], "left").fillna({"verdict": default})
+    # The verdicts grow with the pages and compress so well that their size on disk would mislead Spark to broadcast.
+    judged = located.join(decided.hint("merge"), ["host", "path"], "left").fillna({"verdict": default})
     return unfolded(judged, pages, "host", "path", "rule", "verdict")
 
 
