@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import or_zero, percent, ratio, total
 from ordermill.operators.components import with_components
 from ordermill.operators.frames import stacked
-from ordermill.session import shuffle_partitions
+from ordermill.session import at_once, shuffle_partitions
 from ordermill.sources.scratch import materialise, materialise_all
 
 SMALL_BASKET = 32
@@ -211,8 +211,12 @@ def product_families(baskets: Baskets, min_orders: int = 3, min_overlap: Fractio
         return (shared >= min_orders) & (shared * min_overlap.denominator >= either * min_overlap.numerator)
 
     lots = _lots(baskets)
-    links = _links_in_small_baskets(baskets, lots, close).union(_links_between_lots(baskets, lots, close, min_orders))
-    return with_components(baskets.product_orders, "product_id", links, "family")
+    in_small, between_lots = at_once(
+        lots.sparkSession,
+        lambda: _links_in_small_baskets(baskets, lots, close),
+        lambda: _links_between_lots(baskets, lots, close, min_orders),
+    )
+    return with_components(baskets.product_orders, "product_id", in_small.union(between_lots), "family")
 
 
 def _lots(baskets: Baskets) -> DataFrame:

@@ -89,7 +89,10 @@ def track_monthly_revenue(shop: Shop, warehouse: Warehouse, interval: str | None
             new_orders.join(_WAITING_LINES.near(change, new_orders), "order_id"),
             dated.where(F.isnotnull("year_month")),
         ]
-        _WAITING_LINES.add(change, dated.where(F.isnull("year_month")))
-        MONTHLY_REVENUE.update(change, stacked(contributions))
+        at_once(
+            change.spark,
+            lambda: _WAITING_LINES.add(change, dated.where(F.isnull("year_month"))),
+            lambda: MONTHLY_REVENUE.update(change, stacked(contributions)),
+        )
 
     return follow(stacked([sales, shop.lines]), warehouse, "monthly_revenue", apply, interval)
