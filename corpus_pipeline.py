@@ -41,7 +41,7 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts connected by sharing 80% of their five-word shingles, keep the one with the smallest id.
 
-    Texts without words all stay. A null id counts as the largest, and rows that share a group and an id share its fate.
+    Texts without words all stay. A null id counts as the largest, and of repeated rows one stays.
     """
     return drop_near_duplicates(docs, Similarity(threshold_pct=80, shingle_words=5))
 

@@ -29,6 +29,7 @@ from ordermill.llm.arrays import SLICE_BYTES, binaries, bytes_of, document_slice
 from ordermill.llm.frames import literal_table, stored_in_buckets
 from ordermill.llm.pretokens import PATTERN, PreTokenizer
 from ordermill.llm.tokenizer import encodable, read_vocabulary, shipped
+from ordermill.sources.scratch import scratch_path
 
 # A block shares one list of words and must fit a task's memory. It is stored as several runs of texts, a row each.
 BLOCK_BYTES = 40 << 20
@@ -48,7 +49,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     rank_file, block_bytes = shipped(docs.sparkSession, ranks_path), BLOCK_BYTES
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), encodable("text").alias("text"))
     runs = texts.mapInArrow(lambda batches: _index_blocks(batches, block_bytes), _RUN_COLUMNS)
-    runs = stored_in_buckets(runs, "block", "word-positions")
+    runs = stored_in_buckets(runs, "block", scratch_path(docs.sparkSession, "word-positions"))
 
     uses = runs.select("block", "first_slot", F.posexplode("words").alias("nth", "word"))
     answers = (

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ordermill.llm.frames import ROW, field_of, folded, or_empty, stored, stored_alone, unfolded
+from ordermill.llm.frames import POSITION, or_empty, stored, stored_alone
+from ordermill.llm.landing import LandedDocuments
 from ordermill.operators.frames import stacked
 from ordermill.session import settings, shuffle_partitions
 from ordermill.sources.scratch import scratch_path, store
@@ -137,7 +138,9 @@ class ExactDeduplicator:
         file_group = F.pmod(F.xxhash64("file"), F.lit(_FILE_GROUPS))
         needed = [group for (group,) in locators.select(file_group).distinct().collect()]
         landed = _located(self.warehouse.spark.read.schema(_DOCUMENT_COLUMNS).parquet(self.inbox))
-        found = landed.where(file_group.isin(needed)).select(*LOCATOR, "text").join(locators, LOCATOR)
+        texts = landed.where(file_group.isin(needed)).select(*LOCATOR, "text")
+        # Locators grow with the corpus, and compress so well that their size on disk would mislead Spark to broadcast.
+        found = texts.join(locators.hint("shuffle_hash"), LOCATOR)
         fetched = stored(found.withColumn("text", normalised("text")), "fetched-texts")
         if missing := locators.count() - fetched.count():
             raise FileNotFoundError(f"{missing} documents that were seen in {self.inbox} are no longer there.")
@@ -160,10 +163,10 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
     A DataFrame has no locators, so it is first landed as files in scratch space. Other columns may have any names.
     """
-    spark, text_field = docs.sparkSession, field_of(docs, "text")
-    rows = folded(docs, doc_id=F.col("doc_id").cast("long"), text="text")
-    inbox = scratch_path(spark, "landed")
-    landed = store(rows.withColumn(ROW, F.col(ROW).dropFields(text_field)), inbox, "zstd")
-    dropped = stored_alone(spark, lambda: find_exact_copies(spark, inbox).where("NOT kept").select(*LOCATOR), "dropped")
-    kept = _located(landed).join(dropped, LOCATOR, "left_anti")
-    return unfolded(kept.withColumn(ROW, F.col(ROW).withField(text_field, F.col("text"))), docs)
+    spark, landed = docs.sparkSession, LandedDocuments(docs)
+
+    def dropped_positions() -> DataFrame:
+        dropped = find_exact_copies(spark, landed.path).where("NOT kept")
+        return _located(landed.rows).join(dropped.hint("shuffle_hash"), LOCATOR).select(POSITION)
+
+    return landed.without(stored_alone(spark, dropped_positions, "dropped"))

@@ -18,6 +18,9 @@ from ordermill.sources.scratch import scratch_path, scratch_scope, store
 ROW = "row"
 POSITION = "position"
 
+# A `POSITION` is a row's partition, followed by this many bits for its place there.
+PLACE_BITS = 33
+
 # Keys are dealt to partitions by hash, which is even only if each partition gets several.
 KEYS_PER_PARTITION = 8
 
@@ -63,12 +66,12 @@ def _stored_at(frame: DataFrame, path: str) -> DataFrame:
         return store(frame, path, "zstd")
 
 
-def stored_in_buckets(frame: DataFrame, key: str, label: str) -> DataFrame:
-    """Store `frame` so that it can later be joined or grouped on `key` without being shuffled."""
+def stored_in_buckets(frame: DataFrame, key: str, path: str) -> DataFrame:
+    """Store `frame` at a new `path` so that it can later be joined or grouped on `key` without being shuffled."""
     spark, table = frame.sparkSession, f"ordermill_{uuid4().hex}"
     most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     writer = frame.write.bucketBy(min(shuffle_partitions(spark), most_buckets), key)
-    writer.saveAsTable(table, "parquet", path=scratch_path(spark, label), compression="zstd")
+    writer.saveAsTable(table, "parquet", path=path, compression="zstd")
     try:
         return spark.table(table)
     finally:
@@ -99,7 +102,7 @@ def count_at_most(ascending: Column, length: int, value: Column) -> Column:
 
 
 def numbered(frame: DataFrame, label: str) -> DataFrame:
-    """Store `frame` with `POSITION`: its partition times 2**33 plus its place there. Retries cannot renumber it."""
+    """Store `frame` with each row's `POSITION`, so that retries cannot renumber it."""
     return stored(frame.withColumn(POSITION, F.monotonically_increasing_id()), label)
 
 

@@ -21,11 +21,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.numbers import total
 from ordermill.llm.arrays import document_slices, offsets_of
-from ordermill.llm.frames import POSITION, folded, numbered, or_empty, stored, stored_alone, unfolded
+from ordermill.llm.frames import POSITION, or_empty, stored, stored_alone
 from ordermill.llm.hyperminhash import (
     BUCKETS,
     REGISTER,
@@ -36,13 +37,17 @@ from ordermill.llm.hyperminhash import (
     shingle_hashes,
     words_of,
 )
+from ordermill.llm.landing import LandedDocuments
 from ordermill.operators.components import with_components
 
 # One side of a meeting holds about this many documents, or fewer if together they have this many shingles.
 TILE_DOCUMENTS = 128
 TILE_SHINGLES = 1 << 18
 
-_SKETCH_COLUMNS = "doc_id long, text_key binary, n_shingles long, registers binary, bands array<long>"
+# With fewer shingles than this, one or two that share a bucket can spoil an estimate, so every candidate is verified.
+FEW_SHINGLES = 16
+
+_SKETCH_COLUMNS = "position long, doc_id long, text_key binary, n_shingles long, registers binary, bands array<long>"
 
 
 @dataclass(frozen=True)
@@ -73,52 +78,45 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     is linked with nothing. A row is kept if its id is its component's, so repeated rows share their verdict, and a null
     id is kept only where the component has no other. No rows give no rows. No other column is read.
     """
-    return _verdicts(docs, similarity).drop("text_key")
+    texts = docs.select("doc_id", "text")
+    led = stored_alone(docs.sparkSession, lambda: _with_keepers(LandedDocuments(texts), similarity), "near-duplicates")
+    component_id = F.col("keeper.doc_id").alias("component_id")
+    return led.select("doc_id", "n_shingles", component_id, F.col("doc_id").eqNullSafe(component_id).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of `docs` that `find_near_duplicates` keeps, unchanged. Other columns may have any names."""
-    dropped = _verdicts(docs, similarity).where("NOT kept").select(_identity(F.col("text_key")).alias("identity"))
-    rows = folded(docs, identity=_identity(_text_key()))
-    return unfolded(rows.join(stored(dropped.distinct(), "dropped"), "identity", "left_anti"), docs)
-
-
-def _text_key() -> Column:
-    return F.unhex(F.sha2(or_empty("text"), 256))
+    """Exactly one unchanged row of each component of `find_near_duplicates`: the first of those with its smallest id.
 
+    Other columns may have any names.
+    """
+    landed = LandedDocuments(docs)
 
-def _identity(text_key: Column) -> Column:
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key.alias("text_key"))
+    def dropped_positions() -> DataFrame:
+        return _with_keepers(landed, similarity).where(F.col("keeper")[POSITION] != F.col(POSITION)).select(POSITION)
 
+    return landed.without(stored_alone(docs.sparkSession, dropped_positions, "dropped"))
 
-def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        _text_key().alias("text_key"),
-        or_empty("text").cast("binary").alias("text"),
-    )
-    labelled = stored_alone(docs.sparkSession, lambda: _with_component_ids(texts, similarity), "near-duplicates")
-    return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
+def _with_keepers(landed: LandedDocuments, similarity: Similarity) -> DataFrame:
+    """Every row's position, `doc_id` and `n_shingles`, and as `keeper` the id and position of the row that stays."""
+    text = or_empty("text").cast("binary")
+    texts = landed.rows.select(POSITION, "doc_id", F.unhex(F.sha2(text, 256)).alias("text_key"), text.alias("text"))
+    sketches = stored(texts.mapInArrow(lambda batches: _sketch(batches, similarity), _SKETCH_COLUMNS), "sketches")
 
-def _with_component_ids(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    sketches = numbered(texts.mapInArrow(lambda batches: _sketch(batches, similarity), _SKETCH_COLUMNS), "sketches")
-    originals = sketches.groupBy("text_key").agg(F.min(POSITION).alias("node"), F.min("doc_id").alias("doc_id"))
-    originals = stored(originals, "distinct-texts")
+    itself = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", POSITION)
+    originals = stored(sketches.groupBy("text_key").agg(F.min(itself).alias("keeper")), "distinct-texts")
+    originals = originals.withColumn("node", F.col("keeper")[POSITION])
     node_sketches = sketches.select(F.col(POSITION).alias("node"), "n_shingles", "registers", "bands")
 
     members = _shared_buckets(node_sketches.join(originals, "node", "left_semi"))
-    suspects = _with_texts(originals.join(members.select("node").distinct(), "node"), texts)
-    suspects = stored(suspects.join(node_sketches.drop("bands"), "node"), "suspects")
+    suspects = landed.texts_at(members.select("node")).toDF("node", "text").join(node_sketches.drop("bands"), "node")
+    suspects = stored(suspects.join(originals.drop("text_key"), "node"), "suspects")
 
     components = _components(members, suspects, similarity)
-    lowest_ids = stored(components.groupBy("label").agg(F.min("doc_id").alias("linked_id")), "lowest-ids")
-    linked = components.join(lowest_ids, "label").select("node", "linked_id")
-    text_ids = originals.join(linked, "node", "left").select("text_key", F.coalesce("linked_id", "doc_id").alias("id"))
-    component_id = F.when(F.col("n_shingles") > 0, F.col("id")).otherwise(F.col("doc_id"))
-    return sketches.join(text_ids, "text_key").select(
-        "doc_id", "text_key", "n_shingles", component_id.alias("component_id")
-    )
+    leaders = stored(components.groupBy("label").agg(F.min("keeper").alias("leader")), "leaders")
+    linked = originals.join(components.join(leaders, "label").select("node", "leader"), "node", "left")
+    keeper = F.when(F.col("n_shingles") > 0, F.coalesce("leader", "keeper")).otherwise(itself)
+    return sketches.join(linked, "text_key").select(POSITION, "doc_id", "n_shingles", keeper.alias("keeper"))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -131,7 +129,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
 
     for batch in document_slices(batches):
         columns = zip(("n_shingles", "registers", "bands"), zip(*map(sketch, batch["text"].to_pylist())))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "text_key": batch["text_key"]} | dict(columns))
+        yield pa.record_batch({name: batch[name] for name in (POSITION, "doc_id", "text_key")} | dict(columns))
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
@@ -142,20 +140,13 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     return stored(members.join(shared, "bucket"), "bucket-members")
 
 
-def _with_texts(originals: DataFrame, texts: DataFrame) -> DataFrame:
-    """Joining on the id as well as the text picks one copy, and spreads the many copies of one text over the tasks."""
-    identity = _identity(F.col("text_key")).alias("identity")
-    fetched = originals.select(identity, "node", "doc_id").join(texts.select(identity, "text"), "identity")
-    return fetched.dropDuplicates(["node"])
-
-
 def _components(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """(node, doc_id, label) for all suspects, where nodes share a label exactly if confirmed links connect them."""
-    nodes = suspects.select("node", "doc_id", F.col("node").alias("label"))
+    """(node, keeper, label) for all suspects, where nodes share a label exactly if confirmed links connect them."""
+    nodes = suspects.select("node", "keeper", F.col("node").alias("label"))
     for contestants in (_around_first_nodes, _in_divided_buckets):
         seats = _seats(stored(contestants(members, nodes), "contestants"))
         labels = with_components(nodes, "label", _confirmed_links(seats, suspects, similarity), "merged")
-        nodes = stored(labels.select("node", "doc_id", F.col("merged_id").alias("label")), "labels")
+        nodes = stored(labels.select("node", "keeper", F.col("merged_id").alias("label")), "labels")
     return nodes
 
 
@@ -188,11 +179,11 @@ def _seats(contestants: DataFrame) -> DataFrame:
     Challengers and the others are each dealt into tiles of bounded size, the challengers' tiles numbered first. A
     meeting is a tile of challengers with itself or with any later tile.
     """
-    share = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_DOCUMENTS))
+    share = F.least(F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_DOCUMENTS)), F.lit(1))
     challenges = F.col("challenges")
     sizes = contestants.groupBy("contest").agg(
-        F.ceil(F.sum(F.when(challenges, F.least(share, F.lit(1))).otherwise(0))).alias("asking"),
-        F.ceil(F.sum(F.when(~challenges, F.least(share, F.lit(1))).otherwise(0))).alias("passive"),
+        F.ceil(total(F.when(challenges, share))).alias("asking"),
+        F.ceil(total(F.when(~challenges, share))).alias("passive"),
     )
     asking, passive, tile, other = map(F.col, ("asking", "passive", "tile", "other"))
     dealt = F.when(challenges, F.pmod(F.hash("node"), asking)).otherwise(asking + F.pmod(F.hash("node"), passive))
@@ -220,7 +211,7 @@ def _confirmed_links(seats: DataFrame, suspects: DataFrame, similarity: Similari
             if links := list(_joining_links(list(seated), similarity, least_estimate)):
                 yield pa.record_batch(list(np.array(links, np.int64).T), ["a", "b"])
 
-    seated = seats.join(suspects.select("node", "n_shingles", "registers", "text"), "node")
+    seated = seats.join(suspects.select("node", "n_shingles", "registers", F.col("text").cast("binary")), "node")
     return seated.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(hold_meetings, "a long, b long")
 
 
@@ -243,7 +234,7 @@ def _joining_links(seated: list[dict], similarity: Similarity, least_estimate: f
         answers[seat] = False
         others = np.flatnonzero(answers & (labels != labels[seat]))
         estimates = estimated_jaccard(registers[seat], sizes[seat], registers[others], sizes[others])
-        if len(plausible := others[estimates >= least_estimate]):
+        if len(plausible := others[(estimates >= least_estimate) | (sizes[seat] < FEW_SHINGLES)]):
             confirmed = _reach_threshold(shingles(seat), list(map(shingles, plausible.tolist())), similarity)
             joined = np.unique(labels[plausible[confirmed]])
             yield from ((labels[seat], label) for label in joined)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.draws import Draws
 from ordermill.llm.frames import (
+    PLACE_BITS,
     POSITION,
     ROW,
     count_at_most,
@@ -25,8 +26,6 @@ from ordermill.llm.frames import (
     with_random_ranks,
 )
 
-_PLACE_BITS = 33
-
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, max_matrix_cells: int = 1 << 22) -> DataFrame:
     """Add `shard`, from 0, and `slot`, the row's place in it, gapless from 0. Shard sizes are at most one apart.
@@ -64,7 +63,7 @@ def _permuted_locally(rows: DataFrame, seed: int) -> DataFrame:
     arrived = rows.withColumn("arrival", F.monotonically_increasing_id())
     permuted = numbered(arrived.sortWithinPartitions(Draws(seed, "arrival").uniform("deal")).select(ROW), "permuted")
     return permuted.withColumns(
-        {"partition": F.shiftright(POSITION, _PLACE_BITS), "place": F.col(POSITION) % (1 << _PLACE_BITS)}
+        {"partition": F.shiftright(POSITION, PLACE_BITS), "place": F.col(POSITION) % (1 << PLACE_BITS)}
     )
 
 

@@ -55,11 +55,20 @@ def test_the_threshold_is_exact_and_dropping_keeps_the_other_columns(spark):
         return " ".join(f"{stem}{number}" for number in range(count + 4))
 
     rows = [(1, words("a", 100)), (2, words("a", 85)), (3, words("b", 100)), (4, words("b", 84)), (5, ""), (6, "")]
-    kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows)), Similarity(85))
+    kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows + rows[:2])), Similarity(85))
     assert_same_rows(kept.select("doc_id", "text"), rows[:1] + rows[2:])
     assert_clashing_columns_survive(kept)
 
 
+def test_verification_folds_only_ascii_case_and_splits_only_at_ascii_space(spark):
+    def text(stem, oddity):
+        return " ".join(oddity if number in (30, 60) else f"{stem}{number}" for number in range(104))
+
+    rows = list(enumerate([text("a", "É"), text("a", "é"), text("b", "x\u00a0"), text("b", "x"), text("B", "X")]))
+    found = find_near_duplicates(documents(spark, rows), Similarity(85))
+    assert_same_rows(found.select("doc_id", "component_id"), enumerate([0, 1, 2, 3, 3]))
+
+
 def test_thousands_of_near_copies_are_one_component(spark):
     random, text = Random(0), prose(7, 300)
     rows = [(number, edited(text, random, 1)) for number in range(6000)]
