@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_COPY, _COPY_DIGITS = "copy-", 8
+_FINISHED = "_SUCCESS"
+
 
 class Folder:
     """A folder on HDFS, an object store or local disk. Names are relative to it."""
@@ -32,7 +36,7 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._resolve(name))
 
-    def matching(self, pattern: str, changed_by: float) -> list[str]:
+    def matching(self, pattern: str, changed_by: float = math.inf) -> list[str]:
         """The sorted names of the entries that match a glob and were last changed by that Unix time."""
         entries = self._system.globStatus(self._resolve(pattern)) or []
         return [entry.getPath().getName() for entry in entries if entry.getModificationTime() <= changed_by * 1000]
@@ -64,6 +68,28 @@ class Folder:
         self._system.delete(draft, False)
         return False
 
+    @contextmanager
+    def new_copy(self, name: str) -> Iterator[str]:
+        """The next numbered path inside `name`, which becomes its `current_copy` if the block ends without an error.
+
+        This replaces a dataset without deleting it, so a failed write and a reader in mid-scan keep the earlier copy.
+        """
+        number = max((int(copy[-_COPY_DIGITS:]) for copy in self._copies(name)), default=0) + 1
+        copy = f"{name}/{_COPY}{number:0{_COPY_DIGITS}d}"
+        yield self.path(copy)
+        if not self.exists(f"{copy}/{_FINISHED}"):
+            self.publish_text(f"{copy}/{_FINISHED}", "")
+
+    def current_copy(self, name: str) -> str:
+        """The path of the last finished `new_copy`, or of `name` itself if another program wrote it."""
+        copies = self._copies(name)
+        for copy in reversed(copies):
+            if self.exists(f"{copy}/{_FINISHED}"):
+                return self.path(copy)
+        if copies:
+            raise FileNotFoundError(f"No write of {self.path(name)} has finished.")
+        return self.path(name)
+
     def make_for_application(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""
         name = f"{prefix}-{uuid4().hex}"
@@ -81,5 +107,8 @@ class Folder:
         finally:
             self._system.delete(self._resolve(name), True)
 
+    def _copies(self, name: str) -> list[str]:
+        return [f"{name}/{copy}" for copy in self.matching(f"{name}/{_COPY}{'[0-9]' * _COPY_DIGITS}")]
+
     def _resolve(self, name: str):
         return self._new_path(self.path(name))

@@ -14,13 +14,15 @@ from pyspark.sql.types import StructType
 from ordermill.functions.dates import month_label
 from ordermill.schema import BASE_TABLES, LINES, ORDERS, TEXT, Table, optional
 from ordermill.session import shuffle_partitions, side_by_side
+from ordermill.sources.catalog import refuse_managed
+from ordermill.sources.files import Folder
 from ordermill.sources.shop import Shop
 
 _SCHEMAS = {ORDERS.name: StructType(ORDERS.schema.fields + optional(year_month=TEXT)), LINES.name: LINES.schema}
 
 
 def write_layout(shop: Shop, folder: str) -> None:
-    """Rewrite both tables under `folder`, replacing an earlier copy.
+    """Rewrite both tables under `folder`, each as a new copy that takes the place of earlier ones.
 
     Orders get a folder per `year_month` and are sorted by customer within it: a filter on the month opens one folder,
     and one on the customer skips files and pages. The files of lines tile orders against products: of n files, a filter
@@ -35,7 +37,8 @@ def write_layout(shop: Shop, folder: str) -> None:
     }
 
     def write(name: str) -> None:
-        writers[name].option("partitionOverwriteMode", "static").mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        with Folder(orders.sparkSession, folder).new_copy(f"{name}.parquet") as path:
+            writers[name].parquet(path)
 
     side_by_side(orders.sparkSession, write, writers)
 
@@ -48,15 +51,18 @@ def _order_band(lines: DataFrame) -> Column:
 
 
 def read_layout(spark: SparkSession, folder: str) -> Shop:
-    """What `write_layout` wrote. The orders have the extra column `year_month`."""
-    return Shop(lambda name: spark.read.schema(_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"))
+    """What `write_layout` wrote last. The orders have the extra column `year_month`."""
+    files = Folder(spark, folder)
+    return Shop(lambda name: spark.read.schema(_SCHEMAS[name]).parquet(files.current_copy(f"{name}.parquet")))
 
 
-def write_bucketed(shop: Shop, database: str, buckets: int) -> None:
+def write_bucketed(shop: Shop, database: str, folder: str, buckets: int) -> None:
     """Store the base tables in a catalog database, with orders and lines bucketed alike by order id.
 
     Reports over `Shop.from_catalog` then total and join the two without a shuffle. One task reads a bucket, so this
     suits shops in which no single order is a large part of a bucket; `write_layout` has no such limit.
+
+    The tables are external, over new copies under `folder`. A managed table with one of their names is an error.
     """
 
     def write(table: Table) -> None:
@@ -65,8 +71,13 @@ def write_bucketed(shop: Shop, database: str, buckets: int) -> None:
             writer = rows.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id").sortBy("order_id")
         else:
             writer = rows.write
-        writer.saveAsTable(f"{database}.{table.name}", "parquet", "overwrite")
+        with files.new_copy(f"{table.name}.parquet") as path:
+            writer.saveAsTable(f"{database}.{table.name}", "parquet", "overwrite", path=path)
 
     spark = shop.orders.sparkSession
+    # The catalog would take a relative path as relative to its own folder.
+    files = Folder(spark, Folder(spark, folder).qualified(""))
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    for table in BASE_TABLES:
+        refuse_managed(spark, f"{database}.{table.name}")
     side_by_side(spark, write, BASE_TABLES)
