@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ordermill.llm.frames import POSITION, or_empty, stored, stored_alone
+from ordermill.llm.hot_keys import salted_join
 from ordermill.llm.landing import LandedDocuments
 from ordermill.operators.frames import stacked
 from ordermill.session import settings, shuffle_partitions
@@ -105,7 +106,7 @@ class ExactDeduplicator:
         groups = seen.groupBy(*same_text).agg(F.min(precedence).alias("keeper"), F.count("*").alias("group_size"))
         repeated = stored(groups.where(F.col("group_size") > 1), "repeated-texts")
         keeper = F.coalesce("keeper", precedence)
-        return seen.join(repeated, same_text, "left").select(
+        return salted_join(seen, repeated, repeated.drop("keeper"), "left").select(
             "doc_id",
             keeper["doc_id"].alias("keep_id"),
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -127,11 +128,12 @@ class ExactDeduplicator:
 
     def _collisions(self, arrivals: DataFrame, anchors: DataFrame) -> DataFrame:
         hits = arrivals.select(*anchors.columns).join(anchors, LOCATOR, "left_anti")
-        hit_anchors = anchors.join(hits.select("digest").distinct(), "digest")
-        wanted = stacked([hits.withColumn("is_hit", F.lit(True)), hit_anchors.withColumn("is_hit", F.lit(False))])
-        texts = self._with_texts(stored(wanted, "locators"))
-        anchor_texts = texts.where(~F.col("is_hit")).select("digest", F.col("text").alias("anchor_text"))
-        differing = texts.where("is_hit").join(anchor_texts, "digest").where(F.col("text") != F.col("anchor_text"))
+        hit_anchors = anchors.join(hits.groupBy("digest").agg(F.count("*").alias("n_hits")), "digest")
+        texts = self._with_texts(stored(stacked([hits, hit_anchors]), "locators"))
+        of_hits, of_anchors = texts.where(F.isnull("n_hits")), texts.where(F.isnotnull("n_hits"))
+        anchor_texts = of_anchors.select("digest", F.col("text").alias("anchor_text"))
+        compared = salted_join(of_hits, anchor_texts, of_anchors.select("digest", "n_hits"))
+        differing = compared.where(F.col("text") != F.col("anchor_text"))
         return differing.select(*LOCATOR, F.concat(F.lit("="), "text").alias("variant"))
 
     def _with_texts(self, locators: DataFrame) -> DataFrame:

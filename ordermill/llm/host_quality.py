@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import text_slices
 from ordermill.llm.frames import ROW, folded, or_empty, stored, unfolded
+from ordermill.llm.hot_keys import salted_join
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -71,8 +72,9 @@ def judge_by_host(
     each come back; no rows give no rows. Other columns are kept unless an added one has their name.
     """
     rows = folded(measured, host=host, **{name: name for name in MEASURES})
+    verdicts = host_verdicts(measured, host, rules)
     host_passed = ~F.coalesce("host_rejected", F.lit(False))
-    judged = rows.join(host_verdicts(measured, host, rules), "host", "left").withColumns(
+    judged = salted_join(rows, verdicts, verdicts.select("host", "documents"), "left").withColumns(
         {"base_failed": rules.base_failed(), "kept": ~rules.base_failed() & host_passed}
     )
     return unfolded(judged, measured, "base_failed", "host_failure_rate", "kept")

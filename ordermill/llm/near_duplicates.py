@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import total
 from ordermill.llm.arrays import document_slices, offsets_of
 from ordermill.llm.frames import POSITION, or_empty, stored, stored_alone
+from ordermill.llm.hot_keys import salted_join
 from ordermill.llm.hyperminhash import (
     BUCKETS,
     REGISTER,
@@ -104,8 +105,9 @@ def _with_keepers(landed: LandedDocuments, similarity: Similarity) -> DataFrame:
     sketches = stored(texts.mapInArrow(lambda batches: _sketch(batches, similarity), _SKETCH_COLUMNS), "sketches")
 
     itself = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", POSITION)
-    originals = stored(sketches.groupBy("text_key").agg(F.min(itself).alias("keeper")), "distinct-texts")
-    originals = originals.withColumn("node", F.col("keeper")[POSITION])
+    distinct = sketches.groupBy("text_key").agg(F.min(itself).alias("keeper"), F.count("*").alias("copies"))
+    distinct = stored(distinct, "distinct-texts")
+    originals = distinct.select("text_key", "keeper", F.col("keeper")[POSITION].alias("node"))
     node_sketches = sketches.select(F.col(POSITION).alias("node"), "n_shingles", "registers", "bands")
 
     members = _shared_buckets(node_sketches.join(originals, "node", "left_semi"))
@@ -116,7 +118,8 @@ def _with_keepers(landed: LandedDocuments, similarity: Similarity) -> DataFrame:
     leaders = stored(components.groupBy("label").agg(F.min("keeper").alias("leader")), "leaders")
     linked = originals.join(components.join(leaders, "label").select("node", "leader"), "node", "left")
     keeper = F.when(F.col("n_shingles") > 0, F.coalesce("leader", "keeper")).otherwise(itself)
-    return sketches.join(linked, "text_key").select(POSITION, "doc_id", "n_shingles", keeper.alias("keeper"))
+    led = salted_join(sketches, linked, distinct.drop("keeper"))
+    return led.select(POSITION, "doc_id", "n_shingles", keeper.alias("keeper"))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -136,8 +139,8 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """(bucket, first, node, n_shingles) for the members of every bucket that holds more than one node."""
     members = sketches.select(F.explode("bands").alias("bucket"), "node", "n_shingles")
     buckets = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("nodes"))
-    shared = stored(buckets.where(F.col("nodes") > 1).drop("nodes"), "shared-buckets")
-    return stored(members.join(shared, "bucket"), "bucket-members")
+    shared = stored(buckets.where(F.col("nodes") > 1), "shared-buckets")
+    return stored(salted_join(members, shared.drop("nodes"), shared.drop("first")), "bucket-members")
 
 
 def _components(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -211,7 +214,9 @@ def _confirmed_links(seats: DataFrame, suspects: DataFrame, similarity: Similari
             if links := list(_joining_links(list(seated), similarity, least_estimate)):
                 yield pa.record_batch(list(np.array(links, np.int64).T), ["a", "b"])
 
-    seated = seats.join(suspects.select("node", "n_shingles", "registers", F.col("text").cast("binary")), "node")
+    # The first node of a large group sits in all its meetings, and no one task should hand out that many texts.
+    evidence = suspects.select("node", "n_shingles", "registers", F.col("text").cast("binary"))
+    seated = salted_join(seats, evidence, seats.groupBy("node").count(), salt=F.hash("meeting"))
     return seated.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(hold_meetings, "a long, b long")
 
 

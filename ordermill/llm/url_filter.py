@@ -26,6 +26,7 @@ from ordermill.llm.frames import (
     stored_alone,
     unfolded,
 )
+from ordermill.llm.hot_keys import salted_join
 from ordermill.llm.urls import ascii_lower, host_of, path_of
 from ordermill.operators.frames import stacked
 from ordermill.session import shuffle_partitions
@@ -54,17 +55,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: Column | str = "url", de
     table may be empty. Other columns are kept unless an added one has their name.
     """
     located = folded(pages, host=host_of(url), path=path_of(url))
-    decided = stored_alone(pages.sparkSession, lambda: _deciding_rules(located, rules), "url-verdicts")
+    places = stored(located.groupBy("host", "path").count(), "url-places")
+    decided = stored_alone(pages.sparkSession, lambda: _deciding_rules(places.drop("count"), rules), "url-verdicts")
     # The verdicts grow with the pages and compress so well that their size on disk would mislead Spark to broadcast.
-    judged = located.join(decided.hint("merge"), ["host", "path"], "left").fillna({"verdict": default})
+    judged = salted_join(located, decided.hint("merge"), places, "left").fillna({"verdict": default})
     return unfolded(judged, pages, "host", "path", "rule", "verdict")
 
 
-def _deciding_rules(located: DataFrame, rules: DataFrame) -> DataFrame:
-    """(host, path, rule, verdict) for each distinct place that some rule fits."""
+def _deciding_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
+    """(host, path, rule, verdict) for each of the distinct places that some rule fits."""
     rules = stored(_canonical(rules), "url-rules")
-    places = stored(located.select("host", "path").distinct(), "url-places")
-
     domains = rules.select(F.col("domain").alias("key"), F.col("domain").alias("entry")).distinct()
     below_domains = _with_stack(places, _reversed(F.col("host")), domains)
     ruled = stored(below_domains.select("host", "path", F.explode("stack").alias("domain")), "ruled-places")
