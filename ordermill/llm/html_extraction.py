@@ -5,6 +5,8 @@ lines are aligned with its neighbours' by their longest common subsequence, and
 
 Differencing alone can neither see an advert that changes from page to page nor tell a template from a paragraph that
 two articles really share. It therefore works on the `text_lines` that the markup leaves open, and spares the protected.
+
+Parsing is nearly all of the cost, so each page is parsed once and its lines are stored. Only their hashes are sorted.
 """
 
 from __future__ import annotations
@@ -18,10 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from ordermill.llm.arrays import text_slices
-from ordermill.llm.frames import folded, or_empty, stored_alone, unfolded
+from ordermill.llm.frames import ROW, field_of, folded, or_empty, stored, stored_alone, unfolded
+from ordermill.llm.hot_keys import salted_join
 from ordermill.llm.html_lines import text_lines
 from ordermill.llm.urls import host_of, path_of
 from ordermill.operators.ordering import with_running_totals
@@ -33,58 +35,56 @@ REACH = 4
 # Pages are compared in stretches of this many, each with the `REACH` pages on either side, whatever a host's size.
 STRETCH = 64
 
-_OUTLINE = pa.struct({"lines": pa.list_(pa.int64()), "unprotected": pa.list_(pa.int32())})
+_OUTLINE = pa.struct({"lines": pa.list_(pa.string()), "unprotected": pa.list_(pa.int32())})
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, keep_html: bool = True) -> DataFrame:
     """Add `text`: the blocks of each page's article, from its whole `html`, joined by blank lines.
 
     A line is deleted if the page shares it with each of its `PARTNERS`. An empty page is no partner, and nor is a copy:
     a neighbour with the same path or the same lines. So repeated rows do not erase each other. A page that is alone on
     its host, or whose `url` is null or has no host, keeps what its markup leaves. Null html gives an empty text, and no
-    rows give no rows. Other columns are kept unless one is named `text`.
+    rows give no rows. Other columns are kept unless one is named `text`. Without `keep_html` the markup is dropped as
+    soon as it is parsed, and is neither stored nor shuffled.
     """
     html = F.make_valid_utf8(or_empty("html"))
     page_key = F.unhex(F.sha2(F.concat(F.sha2(or_empty("url"), 256), html), 256))
-    keyed = folded(pages, page_key=page_key, host=host_of("url"), path=path_of("url"), html=html)
-    # Pages are parsed twice, so that only hashes of lines are sorted and only line numbers come back.
-    deletions = stored_alone(pages.sparkSession, lambda: _template_lines(keyed), "template-lines")
-    text = F.arrow_udf(_remaining_texts, "string")("html", "deleted")
-    return unfolded(keyed.join(deletions, "page_key", "left").withColumn("text", text), pages, "text")
-
-
-def _template_lines(keyed: DataFrame) -> DataFrame:
-    """(page_key, deleted) with the numbers of the lines to delete, for the pages that have any."""
-    outline = F.arrow_udf(_outlines, "lines array<long>, unprotected array<int>")("html").alias("outline")
-    outlines = keyed.where(F.col("host") != "").select("host", "path", "page_key", outline)
+    outline = F.arrow_udf(_outlines, "lines array<string>, unprotected array<int>")(html)
+    parsed = folded(pages, page_key=page_key, host=host_of("url"), path=path_of("url"), outline=outline)
+    if not keep_html:
+        parsed = parsed.withColumn(ROW, F.col(ROW).withField(field_of(pages, "html"), F.lit("")))
+    parsed = stored(parsed, "page-lines")
+
+    deletions = stored_alone(pages.sparkSession, lambda: _template_lines(parsed), "template-lines")
+    marked = salted_join(parsed, deletions, parsed.groupBy("page_key").count(), "left")
+    remaining = F.filter("outline.lines", lambda _, number: ~F.coalesce(F.get("deleted", number), F.lit(False)))
+    extracted = unfolded(marked.withColumn("text", F.array_join(remaining, "\n\n")), pages, "text")
+    return extracted if keep_html else extracted.drop("html")
+
+
+def _template_lines(parsed: DataFrame) -> DataFrame:
+    """(page_key, deleted) with a flag for each line, for the pages that lose any."""
+    outline = F.col("outline").withField("lines", F.transform("outline.lines", lambda line: F.xxhash64(line)))
+    outlines = parsed.where(F.col("host") != "").select("host", "path", "page_key", outline.alias("outline"))
     ranked = with_running_totals(outlines.dropDuplicates(["page_key"]), ["host", "path", "page_key"], rank=F.lit(1))
     stretches = F.sequence(*(F.floor((F.col("rank") + shift) / STRETCH) for shift in (-REACH, REACH)))
     return (
         ranked.select(F.explode(stretches).alias("stretch"), "rank", "host", "path", "page_key", "outline.*")
         .repartition("stretch")
         .sortWithinPartitions("stretch", "rank")
-        .mapInArrow(_difference, "page_key binary, deleted array<long>")
+        .mapInArrow(_difference, "page_key binary, deleted array<boolean>")
     )
 
 
 def _outlines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    def outline(html: str) -> tuple[list[int], list[int]]:
+    def outline(html: str) -> tuple[list[str], list[int]]:
         lines = text_lines(html)
-        hashes = [xxh3_64_intdigest(line.text.encode()) >> 1 for line in lines]
-        return hashes, [number for number, line in enumerate(lines) if not line.protected]
+        return [line.text for line in lines], [number for number, line in enumerate(lines) if not line.protected]
 
     for pages in text_slices(batches):
         yield pa.array(map(outline, pages.to_pylist()), _OUTLINE)
 
 
-def _remaining_texts(pages: pa.Array, deletions: pa.Array) -> pa.Array:
-    def remaining(html: pa.StringScalar, numbers: pa.ListScalar) -> str:
-        deleted = set(numbers.as_py() or ())
-        return "\n\n".join(line.text for number, line in enumerate(text_lines(html.as_py())) if number not in deleted)
-
-    return pa.array(map(remaining, pages, deletions), pa.string(), size=len(pages))
-
-
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     for stretch, in_order in groupby(rows, itemgetter("stretch")):
@@ -92,7 +92,8 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place, page in enumerate(pages):
             is_own = page["rank"] // STRETCH == stretch
             if is_own and (deleted := _shared_lines(page, pages[max(place - REACH, 0) : place + REACH + 1])):
-                found.append({"page_key": page["page_key"], "deleted": sorted(deleted)})
+                flags = [number in deleted for number in range(len(page["lines"]))]
+                found.append({"page_key": page["page_key"], "deleted": flags})
         if found:
             yield pa.RecordBatch.from_pylist(found)
 

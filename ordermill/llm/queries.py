@@ -94,7 +94,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's article as plain text."""
-    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"), keep_html=False)
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

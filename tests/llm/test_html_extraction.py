@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from ordermill.llm.html_extraction import common_subsequence, extract_main_text
 from ordermill.llm.html_lines import text_lines
 from tests.llm.corpus import assert_clashing_columns_survive, assert_same_rows, prose, with_clashing_columns
-from tests.support import frame
+from tests.support import Executions, frame
 
 TAGS = "a article b form h1 header li main nav p script svg td title tr".split()
 FRAGMENTS = [*"<>/!?[]-&#;x\"'= \x00", "<![", "<!--", *(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/"))]
@@ -115,6 +115,15 @@ def test_odd_rows(spark):
     assert_texts(spark, [])
 
 
+def test_the_markup_can_be_dropped_and_is_not_parsed_again(spark):
+    urls = [f"http://a.example/{number}" for number in range(3)]
+    pages = frame(spark, [(url, bare_page("a", url)) for url in urls], "url string, HTML string")
+    extracted = extract_main_text(pages, keep_html=False)
+    executions = Executions(spark)
+    assert_same_rows(extracted, zip(urls, urls))
+    assert "Python" not in executions.plans()
+
+
 def test_other_columns_pass_through(spark):
     pages = frame(spark, [("http://a.example/", "<p>new", "text")], "url string, html string, text string")
     assert_clashing_columns_survive(extract_main_text(with_clashing_columns(pages)), "text")
