@@ -11,8 +11,8 @@ Parsing is nearly all of the cost, so each page is parsed once and its lines are
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import chain, groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from os.path import commonprefix
 
@@ -20,97 +20,174 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ordermill.llm.arrays import text_slices
 from ordermill.llm.frames import ROW, field_of, folded, or_empty, stored, stored_alone, unfolded
 from ordermill.llm.hot_keys import salted_join
 from ordermill.llm.html_lines import text_lines
 from ordermill.llm.urls import host_of, path_of
-from ordermill.operators.ordering import with_running_totals
+from ordermill.operators.ordering import SLICE, in_slices
 
-# A page's partners are the nearest by path among the pages up to `REACH` places from it.
+# A page's partners are the nearest by path among all pages of its host that are neither empty nor copies of it.
 PARTNERS = 2
-REACH = 4
 
-# Pages are compared in stretches of this many, each with the `REACH` pages on either side, whatever a host's size.
-STRETCH = 64
+_BATCH_ROWS = 256
+_ORDER = ["host", "path", "digest"]
+_OUTLINE = pa.struct({"lines": pa.list_(pa.string()), "unprotected": pa.list_(pa.bool_())})
 
-_OUTLINE = pa.struct({"lines": pa.list_(pa.string()), "unprotected": pa.list_(pa.int32())})
+# A page `is_open` if it has lines to lose. Any other only serves as a partner.
+_PAGE = f"{SLICE} int, host string, path string, digest binary, page_key binary, lines array<long>, is_open boolean"
+_FOLLOWING = "following array<struct<prefix int, nth int, lines array<long>>>"
 
 
 def extract_main_text(pages: DataFrame, keep_html: bool = True) -> DataFrame:
     """Add `text`: the blocks of each page's article, from its whole `html`, joined by blank lines.
 
-    A line is deleted if the page shares it with each of its `PARTNERS`. An empty page is no partner, and nor is a copy:
-    a neighbour with the same path or the same lines. So repeated rows do not erase each other. A page that is alone on
-    its host, or whose `url` is null or has no host, keeps what its markup leaves. Null html gives an empty text, and no
-    rows give no rows. Other columns are kept unless one is named `text`. Without `keep_html` the markup is dropped as
-    soon as it is parsed, and is neither stored nor shuffled.
+    A line is deleted if the page shares it with each of its `PARTNERS`, however far away those lie. An empty page is no
+    partner, and nor is a copy: a neighbour with the same path or the same lines. So repeated rows do not erase each
+    other, and pages that agree in both count as one. A page without any partner on its host, or whose `url` is null or
+    has no host, keeps what its markup leaves. Null html gives an empty text, and no rows give no rows. Other columns
+    are kept unless one is named `text`. Without `keep_html` the markup is dropped as soon as it is parsed, and is
+    neither stored nor shuffled.
     """
     html = F.make_valid_utf8(or_empty("html"))
-    page_key = F.unhex(F.sha2(F.concat(F.sha2(or_empty("url"), 256), html), 256))
-    outline = F.arrow_udf(_outlines, "lines array<string>, unprotected array<int>")(html)
-    parsed = folded(pages, page_key=page_key, host=host_of("url"), path=path_of("url"), outline=outline)
+    outline = F.arrow_udf(_outlines, "lines array<string>, unprotected array<boolean>")(html)
+    parsed = (
+        folded(pages, host=host_of("url"), path=path_of("url"), outline=outline)
+        .withColumn("digest", F.unhex(F.sha2(F.array_join("outline.lines", "\n"), 256)))
+        .withColumn("page_key", F.unhex(F.sha2(F.concat(F.hex("digest"), "host", "path"), 256)))
+    )
     if not keep_html:
         parsed = parsed.withColumn(ROW, F.col(ROW).withField(field_of(pages, "html"), F.lit("")))
     parsed = stored(parsed, "page-lines")
 
     deletions = stored_alone(pages.sparkSession, lambda: _template_lines(parsed), "template-lines")
     marked = salted_join(parsed, deletions, parsed.groupBy("page_key").count(), "left")
-    remaining = F.filter("outline.lines", lambda _, number: ~F.coalesce(F.get("deleted", number), F.lit(False)))
+    remaining = F.filter(
+        "outline.lines",
+        lambda _, number: ~F.coalesce(F.get("shared", number) & F.get("outline.unprotected", number), F.lit(False)),
+    )
     extracted = unfolded(marked.withColumn("text", F.array_join(remaining, "\n\n")), pages, "text")
     return extracted if keep_html else extracted.drop("html")
 
 
 def _template_lines(parsed: DataFrame) -> DataFrame:
-    """(page_key, deleted) with a flag for each line, for the pages that lose any."""
-    outline = F.col("outline").withField("lines", F.transform("outline.lines", lambda line: F.xxhash64(line)))
-    outlines = parsed.where(F.col("host") != "").select("host", "path", "page_key", outline.alias("outline"))
-    ranked = with_running_totals(outlines.dropDuplicates(["page_key"]), ["host", "path", "page_key"], rank=F.lit(1))
-    stretches = F.sequence(*(F.floor((F.col("rank") + shift) / STRETCH) for shift in (-REACH, REACH)))
-    return (
-        ranked.select(F.explode(stretches).alias("stretch"), "rank", "host", "path", "page_key", "outline.*")
-        .repartition("stretch")
-        .sortWithinPartitions("stretch", "rank")
-        .mapInArrow(_difference, "page_key binary, deleted array<boolean>")
+    """(page_key, shared) with a flag for each line, for the open pages that share any with all their partners.
+
+    The pages are cut into even slices, whatever the size of a host or a run of copies. Each slice is lent the few pages
+    of other slices that it may need, and is then read once in either direction with only `_candidates` in memory.
+    """
+    hashes = F.transform("outline.lines", lambda line: F.xxhash64(line))
+    distinct = (
+        parsed.where((F.col("host") != "") & (F.size("outline.lines") > 0))
+        .select(*_ORDER, "page_key", hashes.alias("lines"), F.array_contains("outline.unprotected", True).alias("open"))
+        .groupBy(*_ORDER, "page_key")
+        .agg(F.first("lines").alias("lines"), F.bool_or("open").alias("is_open"))
     )
+    sliced = in_slices(distinct, _ORDER)
+    ends = _walk(sliced.repartition(SLICE), SLICE, _ends_of_slice, _PAGE)
+    lent = _walk(ends.repartition("host"), "host", _lend_across_slices, _PAGE)
+    pages = sliced.unionByName(lent).repartition(SLICE)
+    looked_ahead = _walk(pages, SLICE, _with_following, f"{_PAGE}, {_FOLLOWING}", ascending=False)
+    return _walk(looked_ahead, SLICE, _difference, "page_key binary, shared array<boolean>")
 
 
 def _outlines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    def outline(html: str) -> tuple[list[str], list[int]]:
+    def outline(html: str) -> tuple[list[str], list[bool]]:
         lines = text_lines(html)
-        return [line.text for line in lines], [number for number, line in enumerate(lines) if not line.protected]
+        return [line.text for line in lines], [not line.protected for line in lines]
 
     for pages in text_slices(batches):
         yield pa.array(map(outline, pages.to_pylist()), _OUTLINE)
 
 
-def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    for stretch, in_order in groupby(rows, itemgetter("stretch")):
-        pages, found = list(in_order), []
-        for place, page in enumerate(pages):
-            is_own = page["rank"] // STRETCH == stretch
-            if is_own and (deleted := _shared_lines(page, pages[max(place - REACH, 0) : place + REACH + 1])):
-                flags = [number in deleted for number in range(len(page["lines"]))]
-                found.append({"page_key": page["page_key"], "deleted": flags})
-        if found:
-            yield pa.RecordBatch.from_pylist(found)
+def _walk(
+    pages: DataFrame, key: str, step: Callable[[Iterator[dict]], Iterable[dict]], schema: str, ascending: bool = True
+) -> DataFrame:
+    """What `step` makes of each `key`'s pages, streamed in path order. They must already lie in one partition."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        made = chain.from_iterable(step(group) for _, group in groupby(rows, itemgetter(key)))
+        while some := list(islice(made, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-def _shared_lines(page: dict, around: list[dict]) -> set[int]:
-    def distance(other: dict) -> tuple[int, int]:
-        return -len(commonprefix([page["path"], other["path"]])), abs(other["rank"] - page["rank"])
+    return pages.sortWithinPartitions(key, *_ORDER, ascending=ascending).mapInArrow(walk, schema)
+
+
+def _candidates(nearest_first: list[dict]) -> list[dict]:
+    """Of the pages on one side of a border, all that a page on the other side could pick: at most 4 * `PARTNERS`.
+
+    That page can refuse one text, and of the paths only the nearest. A candidate goes only if `PARTNERS` nearer ones
+    are left whatever is refused.
+    """
+    nearest, on_its_path, on_others = nearest_first[0], [], []
+    for page in nearest_first:
+        if page["host"] != nearest["host"]:
+            break
+        kept = on_its_path if page["path"] == nearest["path"] else on_others
+        refusable = [other["digest"] for other in kept if other["digest"] != page["digest"]]
+        if len(kept) - max(map(refusable.count, refusable), default=0) < PARTNERS:
+            kept.append(page)
+    return on_its_path + on_others
+
+
+def _ends_of_slice(pages: Iterator[dict]) -> list[dict]:
+    """The candidates that a slice has for the slices before it and after it."""
+    first, last = [], []
+    for page in pages:
+        first, last = _candidates([*first, page]), _candidates([page, *last])
+    return first + [page for page in last if page not in first]
+
+
+def _lend_across_slices(ends: Iterator[dict]) -> Iterator[dict]:
+    """Give each slice of one host the candidates of all slices before it, and those of all after it."""
+    slices = [(number, list(pages)) for number, pages in groupby(ends, itemgetter(SLICE))]
+    for direction in (1, -1):
+        carried = []
+        for number, pages in slices[::direction]:
+            yield from (page | {SLICE: number, "is_open": False} for page in carried)
+            carried = _candidates(pages[::-direction] + carried)
+
+
+def _with_nearest_passed(pages: Iterator[dict]) -> Iterator[tuple[dict, list[dict]]]:
+    """Each page and, if it is open, the last `PARTNERS` that came before it and are no copies of it."""
+    passed = []
+    for page in pages:
+        yield page, _nearest(page, passed) if page["is_open"] else []
+        passed = _candidates([page, *passed])
+
+
+def _nearest(page: dict, nearest_first: list[dict]) -> list[dict]:
+    """Only the lines that `page` has too are passed on, since no others can be aligned with it."""
 
     def can_be_partner(other: dict) -> bool:
-        is_copy = other["path"] == page["path"] or other["lines"] == page["lines"]
-        return other["host"] == page["host"] and bool(other["lines"]) and not is_copy
-
-    partners = sorted(filter(can_be_partner, around), key=distance)[:PARTNERS]
-    if not partners or not page["unprotected"]:
-        return set()
-    alignments = (common_subsequence(page["lines"], partner["lines"]) for partner in partners)
-    return set(page["unprotected"]).intersection(*alignments)
+        return other["host"] == page["host"] and other["path"] != page["path"] and other["digest"] != page["digest"]
+
+    ours = set(page["lines"])
+    return [
+        {
+            "prefix": len(commonprefix([page["path"], other["path"]])),
+            "nth": nth,
+            "lines": [line for line in other["lines"] if line in ours],
+        }
+        for nth, other in enumerate(islice(filter(can_be_partner, nearest_first), PARTNERS))
+    ]
+
+
+def _with_following(last_first: Iterator[dict]) -> Iterator[dict]:
+    return (page | {"following": following} for page, following in _with_nearest_passed(last_first))
+
+
+def _difference(pages: Iterator[dict]) -> Iterator[dict]:
+    for page, preceding in _with_nearest_passed(pages):
+        around = sorted(preceding + page["following"], key=lambda other: (-other["prefix"], other["nth"]))
+        alignments = [set(common_subsequence(page["lines"], partner["lines"])) for partner in around[:PARTNERS]]
+        if alignments and (shared := set.intersection(*alignments)):
+            yield {"page_key": page["page_key"], "shared": [number in shared for number in range(len(page["lines"]))]}
 
 
 def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from functools import cache
+from hashlib import sha256
+from os.path import commonprefix
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -99,6 +102,54 @@ def test_copies_and_paragraphs_that_articles_share_are_not_taken_for_the_templat
     assert_texts(spark, cases)
 
 
+def test_partners_are_found_beyond_long_runs_of_copies_and_empty_pages(spark, like_a_cluster):
+    def case(url, story):
+        return f"http://{url}", bare_page("a", story), story
+
+    run = range(100, 300)
+    cases = [
+        *(case(f"tagged.example/1?v={n}", "Same") for n in run),
+        *(case(f"copied.example/1/{n}", "Same") for n in run),
+        *(case(f"script.example/article.php?id={n}", f"Story {n}") for n in run),
+        *((f"http://sparse.example/1/{n}", "", "") for n in run),
+        case("sparse.example/0", "First"),
+        *(case(f"{host}.example/2", "Other") for host in ("tagged", "copied", "script", "sparse")),
+    ]
+    assert_texts(spark, cases)
+
+
+def test_partners_are_those_of_a_search_through_the_whole_host(spark, like_a_cluster):
+    random, pages = Random(3), set()
+    for host in range(12):
+        texts = [tuple(f"Line {n}" for n in range(12) if random.random() < 0.7) for _ in range(2 + host**2)]
+        path, lines = "/0", texts[0]
+        for step in range(600 if host % 4 == 3 else 60):
+            path = f"/{step:010b}" if random.random() < (0.02, 0.3, 0.9)[host % 3] else path
+            lines = random.choice(texts) if random.random() < (0.9, 0.1)[host // 2 % 2] else lines
+            pages.add((f"{host}.example", path, sha256("\n".join(lines).encode()).digest(), lines))
+
+    cases, pages = [], sorted(pages)
+    for place, (host, path, _, lines) in enumerate(pages):
+        found = [
+            (-len(commonprefix([path, other[1]])), nth, side, other[3])
+            for side, others in enumerate((reversed(pages[:place]), pages[place:]))
+            for nth, other in enumerate(o for o in others if o[0] == host and o[1] != path and o[3] != lines)
+        ]
+        partners = [theirs for *_, theirs in sorted(found)[:2]]
+        kept = [line for line in lines if not (partners and all(line in theirs for theirs in partners))]
+        cases.append((f"http://{host}{path}", "<p>" + "<p>".join(lines), "\n\n".join(kept)))
+    assert_texts(spark, cases)
+
+
+def test_copies_keep_the_lines_that_their_own_markup_protects(spark):
+    cases = [
+        ("http://a.example/1?marked", "<article><p>Notice<p>Story</article>", "Notice\n\nStory"),
+        ("http://a.example/1?bare", "<p>Notice<p>Story", "Story"),
+        ("http://a.example/2", "<p>Notice<p>Other", "Other"),
+    ]
+    assert_texts(spark, cases)
+
+
 def test_odd_rows(spark):
     page, whole = bare_page("a", "Story"), "Welcome to a\n\nWe use cookies.\n\nStory\n\nAll rights reserved, a"
     long_story = [f"Line {number}" for number in range(30_000)]
