@@ -41,9 +41,6 @@ class Folder:
         entries = self._system.globStatus(self._resolve(pattern)) or []
         return [entry.getPath().getName() for entry in entries if entry.getModificationTime() <= changed_by * 1000]
 
-    def count_matching(self, pattern: str) -> int:
-        return len(self._system.globStatus(self._resolve(pattern)) or [])
-
     def last_matching(self, pattern: str) -> str | None:
         entries = self._system.globStatus(self._resolve(pattern))
         return entries[-1].getPath().getName() if entries else None

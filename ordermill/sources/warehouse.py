@@ -20,15 +20,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.operators.frames import clustered, matching, stacked, typed_as
+from ordermill.operators.frames import clustered, stacked, typed_as
 from ordermill.sources.files import Folder
-from ordermill.sources.scratch import materialise
 from ordermill.sources.shop import Shop
 
 COMMIT_ATTEMPTS = 20
 
 _VERSIONS = "_versions"
-_FILE = "_metadata.file_name"
 _commit_lock = Lock()
 
 
@@ -64,12 +62,12 @@ class Snapshot:
 
     def location(self, name: str) -> str:
         """The folder of a table that was last written whole, which any Parquet reader can open."""
-        if len(self.parts(name)) != 1 or self._dropped(name):
+        if len(self._whole_parts(name)) != 1:
             raise ValueError(f"{name!r} does not lie in one folder; replace it by itself first.")
         return self._folder.qualified(self.parts(name)[0])
 
     def read(self, name: str) -> DataFrame:
-        return self._read_parts(name, self.parts(name))
+        return self._read_parts(name, self._whole_parts(name))
 
     def read_in_order(self, name: str, position: str | None = None) -> DataFrame:
         """A report that was stored sorted, in that order. `position` names a column that numbers its rows from 1."""
@@ -87,14 +85,14 @@ class Snapshot:
             raise MissingTable(f"{self._folder.location} has no table {name!r}; run the job that saves it first.")
         return self._tables[name]
 
-    def _dropped(self, name: str) -> dict[str, list[str]]:
-        """Per part, the files that a merge has rewritten and that therefore no longer count."""
-        return self._entry(name).get("dropped", {})
+    def _whole_parts(self, name: str) -> list[str]:
+        """An older format could exclude single files of a part. Reading such a part whole would revive deleted rows."""
+        if self._entry(name).get("dropped"):
+            raise ValueError(f"{name!r} was merged file by file; load it anew, or replace it using the older release.")
+        return self.parts(name)
 
     def _read_parts(self, name: str, parts: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema(name)).parquet(*map(self._folder.path, parts))
-        dropped = [file for part in parts for file in self._dropped(name).get(part, ())]
-        return rows.where(~F.col(_FILE).isin(dropped)) if dropped else rows
+        return self.spark.read.schema(self.schema(name)).parquet(*map(self._folder.path, parts))
 
 
 class Change(Snapshot):
@@ -106,7 +104,7 @@ class Change(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and its definition, and return what was stored."""
-        return self._set(name, rows.schema, [self._write(name, rows)], {})
+        return self._set(name, rows.schema, [self._write(name, rows)])
 
     def refill(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's rows but keep its definition, and return what was stored."""
@@ -115,39 +113,26 @@ class Change(Snapshot):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows as a new part, creating the table if need be. Returns only the added rows, as stored."""
         self.define(name, rows.schema)
-        self._add(name, self.parts(name), rows)
+        self._add(name, self._whole_parts(name), rows)
         return self._read_parts(name, self.parts(name)[-1:])
 
     def compact(self, name: str, newest: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the `newest` parts by one that holds `combine` of their rows."""
-        parts = self.parts(name)
+        parts = self._whole_parts(name)
         self._add(name, parts[:-newest], combine(self._read_parts(name, parts[-newest:])))
 
     def merge(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Delete the rows whose key is in the one column of `keys`, add `rows`, and return the keys that were deleted.
 
-        Only the files that hold one of the keys are rewritten, and only their names are recorded. A folder that would
-        be left with under half of its files is rewritten whole, which bounds both that record and the wasted space.
+        The whole table is written to one new folder, clustered by the key.
         """
         stored, (key,) = self.read(name), keys.columns
-        part = F.concat(F.lit(f"{name}/"), F.element_at(F.split("_metadata.file_path", "/"), -2)).alias("part")
-        found = materialise(matching(stored.select(key, part, _FILE), keys, key), "merged-keys")
-        dropped, kept, rewritten = dict(self._dropped(name)), self.parts(name), []
-        for part, touched in found.groupBy("part").agg(F.count_distinct("file_name")).collect():
-            old = self._read_parts(name, [part])
-            if 2 * (touched + len(dropped.get(part, ()))) > self._folder.count_matching(f"{part}/*.parquet"):
-                kept.remove(part)
-            else:
-                files = found.where(F.col("part") == part).agg(F.collect_set("file_name")).first()[0]
-                dropped[part], old = sorted([*dropped.get(part, ()), *files]), old.where(F.col(_FILE).isin(files))
-            rewritten.append(old.join(found, key, "left_anti"))
-        self._add(name, kept, clustered(stacked([*rewritten, rows]), key), dropped)
-        return found.select(key)
-
-    def _add(self, name: str, kept: list[str], rows: DataFrame, dropped: dict | None = None) -> DataFrame:
+        self.refill(name, clustered(stacked([stored.join(keys, key, "left_anti"), rows]), key))
+        return stored.select(key).join(keys, key, "left_semi")
+
+    def _add(self, name: str, kept: list[str], rows: DataFrame) -> DataFrame:
         schema = self.schema(name)
-        still_dropped = {part: files for part, files in (dropped or self._dropped(name)).items() if part in kept}
-        return self._set(name, schema, [*kept, self._write(name, typed_as(rows, schema))], still_dropped)
+        return self._set(name, schema, [*kept, self._write(name, typed_as(rows, schema))])
 
     def _write(self, name: str, rows: DataFrame) -> str:
         if not name.isidentifier() or name.startswith("_"):
@@ -156,8 +141,8 @@ class Change(Snapshot):
         rows.write.parquet(self._folder.path(part))
         return part
 
-    def _set(self, name: str, schema: StructType, parts: list[str], dropped: dict) -> DataFrame:
-        self._tables[name] = {"schema": schema.jsonValue(), "parts": parts, "dropped": dropped}
+    def _set(self, name: str, schema: StructType, parts: list[str]) -> DataFrame:
+        self._tables[name] = {"schema": schema.jsonValue(), "parts": parts}
         return self.read(name)
 
     def _contents(self) -> dict:

@@ -44,7 +44,7 @@ def ingest_order_files(shop: Shop, warehouse: Warehouse, interval: str | None =
 
 
 def _file_orders(change: Change, arrived: DataFrame) -> None:
-    """Keep each order's record with the lowest id. Files are rewritten only if such a record comes after another."""
+    """Keep each order's record with the lowest id. The table is rewritten only if that one comes after another."""
     change.define(FILED_ORDERS.name, arrived.schema)
     filed = FILED_ORDERS.read(change).select("order_id", F.col("record_id").alias("rival"))
     leading = (

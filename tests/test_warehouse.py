@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from pathlib import Path
 from types import SimpleNamespace
@@ -62,18 +63,20 @@ def test_jobs_conflict_only_over_the_same_table(spark, warehouse):
     assert warehouse.read("theirs").count() == 4
 
 
-def test_merge_rewrites_only_the_files_that_hold_a_key(spark, tmp_path):
+def test_merge_writes_one_new_folder_that_any_reader_can_open(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "a folder with 100% odd name"))
     before = warehouse.replace("things", spark.range(0, 40, 1, 4).withColumn("state", F.lit("old")))
     with warehouse.change() as change:
         rows = frame(spark, [(31, "new"), (99, "new")], before.schema)
         assert_rows(change.merge("things", frame(spark, [(30,), (31,), (99,)], "id long"), rows), [(30,), (31,)])
     after = warehouse.read("things")
-    assert before.select("_metadata.file_path").intersect(after.select("_metadata.file_path")).count() == 3
+    assert before.select("_metadata.file_path").intersect(after.select("_metadata.file_path")).count() == 0
     assert_rows(after, [(key, "old") for key in range(40) if key not in (30, 31)] + [(31, "new"), (99, "new")])
+    assert_rows(spark.read.parquet(warehouse.snapshot().location("things")), after.collect())
+    assert_rows(before, [(key, "old") for key in range(40)])
 
 
-def test_a_version_names_only_rewritten_files_and_forgets_a_folder_that_is_mostly_rewritten(spark, warehouse):
+def test_a_version_names_no_files_and_forgets_the_folder_from_before_a_merge(spark, warehouse):
     def merge(keys):
         with warehouse.change() as change:
             change.merge("things", rows := frame(spark, zip(keys), "id long"), rows)
@@ -82,10 +85,23 @@ def test_a_version_names_only_rewritten_files_and_forgets_a_folder_that_is_mostl
 
     warehouse.replace("things", spark.range(0, 400, 1, 40))
     (original,) = warehouse.snapshot().parts("things")
-    assert merge([5]).count(".parquet") == 1
-    assert merge([5, 15]).count(".parquet") == 2
-    version = merge(range(0, 300, 10))
-    assert original not in version and ".parquet" not in version
+    for keys in ([5], [5, 15], range(0, 300, 10)):
+        version = merge(keys)
+        assert original not in version and ".parquet" not in version
+        assert len(warehouse.snapshot().parts("things")) == 1
+
+
+def test_a_table_whose_version_excludes_files_is_refused_until_it_is_replaced(spark, warehouse):
+    file = Path(warehouse.replace("things", spark.range(4)).inputFiles()[0])
+    version = max(Path(warehouse.folder.location).glob("_versions/*.json"))
+    contents = json.loads(version.read_text())
+    contents["tables"]["things"]["dropped"] = {f"things/{file.parent.name}": [file.name]}
+    version.with_name("000000000002.json").write_text(json.dumps(contents))
+    with pytest.raises(ValueError, match="file by file"):
+        warehouse.read("things")
+    with pytest.raises(ValueError, match="file by file"), warehouse.change() as change:
+        change.append("things", spark.range(1))
+    assert_rows(warehouse.replace("things", spark.range(1)), [(0,)])
 
 
 def test_a_commit_that_loses_the_race_to_another_table_is_tried_again(spark, warehouse, monkeypatch):
