@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_label
 from ordermill.functions.numbers import percent, rounded, total
+from ordermill.operators.frames import spread_sums
 from ordermill.schema import COMPLETED, LINES, MART_SCHEMAS, RETURNED
 from ordermill.sources.shop import Shop
 
@@ -98,3 +99,10 @@ def completed_lines(shop: Shop) -> DataFrame:
 def costed_lines(shop: Shop) -> DataFrame:
     """The lines of known products, of any order, with name, category, cost and profit."""
     return _with_costs(shop.lines, shop.products, "inner")
+
+
+def order_categories(shop: Shop) -> DataFrame:
+    """`revenue`, `cost`, `profit` and `units_sold` of known products per order, of any status, and category."""
+    amounts = {"line_total": "revenue", "cost_total": "cost", "gross_profit": "profit", "quantity": "units_sold"}
+    lines = costed_lines(shop).select("order_id", "category", *amounts).withColumnsRenamed(amounts)
+    return spread_sums(lines, shop.lines, "order_id", "category")

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from heapq import nlargest
 from itertools import pairwise
+from math import ceil
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ from ordermill.sources.scratch import materialise
 MAX_RANGES = 32
 _KEY_BANDS = 4096
 
+# A sort or an aggregation holds this many narrow rows in well under 100 MB.
+ROWS_PER_TASK = 400_000
+
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with nulls where a frame lacks a column."""
@@ -47,6 +51,47 @@ def repeated_keys(frame: DataFrame, keys: Sequence[str], position: str) -> DataF
     return materialise(groups.where(F.col("members") > 1), "repeated-keys")
 
 
+def _task_count(source: DataFrame) -> int:
+    return max(ceil(source.count() / ROWS_PER_TASK), source.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
+    """`rows` dealt by `keys` over one task per `ROWS_PER_TASK` rows of `source`, the table that they come from.
+
+    Spark sizes tasks by compressed bytes, which for ids and amounts means millions of rows each. Where nearly every row
+    is a group of its own, each aggregation and window of such a task then holds them all.
+    """
+    return rows.repartition(_task_count(source), *keys)
+
+
+def spread_sums(rows: DataFrame, source: DataFrame, key: str, *within: str) -> DataFrame:
+    """The sums of all other columns per `key` and `within`, `spread` by `key`. Rows without a `key` are left out.
+
+    A key with more rows in `source` than a task should get is summed where its rows lie before it is dealt.
+    """
+
+    def summed(part: DataFrame) -> DataFrame:
+        return part.groupBy(key, *within).agg(*(F.sum(name).alias(name) for name in part.drop(key, *within).columns))
+
+    tasks = _task_count(source)
+    is_large = F.col(key).isin(_large_keys(source.where(F.isnotnull(key)), key, tasks))
+    evened = rows.where(F.isnotnull(key) & ~is_large).unionByName(summed(rows.where(is_large)))
+    return summed(evened.repartition(tasks, key))
+
+
+def _large_keys(source: DataFrame, key: str, tasks: int) -> list:
+    """The keys with over `ROWS_PER_TASK` rows, of which there are fewer than `tasks`.
+
+    Hash buckets are counted first, and keys only in the buckets that are large enough to hold such a key.
+    """
+
+    def large(rows: DataFrame, group: Column | str) -> list:
+        return [row[0] for row in rows.groupBy(group).count().where(F.col("count") > ROWS_PER_TASK).collect()]
+
+    bucket = F.pmod(F.xxhash64(key), F.lit(4 * tasks))
+    return large(source.where(bucket.isin(large(source, bucket))), key)
+
+
 def clustered(rows: DataFrame, key: str) -> DataFrame:
     """`rows` arranged so that each file written from them holds one sorted range of `key`. A hot key spans several."""
     return rows.repartitionByRange(key, F.xxhash64(*rows.columns)).sortWithinPartitions(key)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import month_label, month_start
 from ordermill.functions.numbers import or_zero, percent, ratio, rounded, total, whole_quotient
 from ordermill.operators import enrich
+from ordermill.operators.frames import spread
 from ordermill.operators.ordering import values_at
 from ordermill.sources.shop import Shop
 
@@ -160,15 +161,17 @@ def revenue_cube(shop: Shop) -> DataFrame:
         "buyers_in_any_category": comes_first("customer_id", "month"),
         "buyers_in_any_month": comes_first("customer_id", "category"),
     }
-    cells = (
-        enrich.costed_lines(shop)
-        .withColumnsRenamed({"line_total": "revenue", "gross_profit": "profit", "quantity": "units_sold"})
+    per_buyer = (
+        enrich.order_categories(shop)
         .join(orders, "order_id")
         .groupBy("order_id", "customer_id", "month", "category")
         .agg(*sums())
         .withColumns(order_counts)
         .groupBy("customer_id", "month", "category")
         .agg(*sums(*order_counts))
+    )
+    cells = (
+        spread(per_buyer, shop.lines, "customer_id")
         .join(shop.customers.select("customer_id", "region"), "customer_id", "left")
         .withColumns(buyer_counts)
         .groupBy("month", "region", "category")

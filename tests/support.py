@@ -131,13 +131,23 @@ class Executions:
     def most_rows(self, operator: str = "") -> int:
         """The most rows that any one operator whose name starts like this has put out."""
         counts = [0]
-        for run in self._runs():
-            metrics = self._store.executionMetrics(run.executionId())
-            graph = self._store.planGraph(run.executionId()).makeDotFile(metrics)
+        for graph in self._graphs():
             found = re.findall(rf"<b>{operator}[^\n]*?number of output rows: ([0-9,]+)", graph)
             counts += [int(count.replace(",", "")) for count in found]
         return max(counts)
 
+    def most_task_bytes(self, operator: str) -> float:
+        """The most memory that any one operator of this name has held in one task."""
+        one_task_or_most = r"(?:: | total [^\n]*?<br>[^(]*\([^,]*, [^,]*, )"
+        pattern = rf"<b>{operator}</b>[^\n]*?peak memory{one_task_or_most}([0-9.]+) ([KMG])iB"
+        found = (size for graph in self._graphs() for size in re.findall(pattern, graph))
+        return max(float(number) * 1024 ** ("KMG".index(unit) + 1) for number, unit in found)
+
+    def _graphs(self) -> Iterable[str]:
+        for run in self._runs():
+            metrics = self._store.executionMetrics(run.executionId())
+            yield self._store.planGraph(run.executionId()).makeDotFile(metrics)
+
     def _runs(self, most: int = 1000) -> list:
         self._spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         listed = self._store.executionsList().takeRight(most)
