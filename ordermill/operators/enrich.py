@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_label
 from ordermill.functions.numbers import percent, rounded, total
-from ordermill.operators.frames import spread_sums
+from ordermill.operators.frames import spread, spread_sums
 from ordermill.schema import COMPLETED, LINES, MART_SCHEMAS, RETURNED
 from ordermill.sources.shop import Shop
 
@@ -96,6 +96,22 @@ def completed_lines(shop: Shop) -> DataFrame:
     return shop.lines.join(completed(shop.orders).select("order_id", "customer_id", "order_date"), "order_id")
 
 
+def product_sales(shop: Shop) -> DataFrame:
+    """Completed `units_sold`, `revenue` and distinct `orders` per product id, known or not.
+
+    Lines are dealt by order and product together, which splits a bulk order as well as a best seller.
+    """
+    return (
+        spread(completed_lines(shop), shop.lines, "product_id", "order_id")
+        .groupBy("product_id")
+        .agg(
+            F.sum("quantity").alias("units_sold"),
+            F.sum("line_total").alias("revenue"),
+            F.count_distinct("order_id").alias("orders"),
+        )
+    )
+
+
 def costed_lines(shop: Shop) -> DataFrame:
     """The lines of known products, of any order, with name, category, cost and profit."""
     return _with_costs(shop.lines, shop.products, "inner")

@@ -19,17 +19,9 @@ def product_performance(shop: Shop) -> DataFrame:
 
     A product has one cost, so lines are totalled first and the catalogue meets one row per product.
     """
-    sold = (
-        enrich.completed_lines(shop)
-        .groupBy("product_id")
-        .agg(
-            F.sum("quantity").alias("units_sold"),
-            F.sum("line_total").alias("revenue"),
-            F.count_distinct("order_id").alias("orders"),
-        )
-    )
     return (
-        sold.join(shop.products, "product_id")
+        enrich.product_sales(shop)
+        .join(shop.products, "product_id")
         .withColumn("profit", F.col("revenue") - F.col("cost_price") * F.col("units_sold"))
         .withColumn("margin_pct", rounded(percent("profit", "revenue"), 2))
         .withColumn("avg_order_qty", rounded(ratio("units_sold", "orders"), 2))
