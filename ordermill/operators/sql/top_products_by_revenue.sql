@@ -1,12 +1,6 @@
 -- The best sellers by Completed revenue. Products are told apart by id, so equal names stay separate rows.
 -- Lines are totalled before the catalogue is joined, which keeps names out of the large shuffle.
-WITH sales AS (SELECT order_id FROM shop_orders WHERE status = :completed),
-per_product AS (
-    SELECT product_id, sum(line_total) AS revenue, sum(quantity) AS units_sold, count(DISTINCT order_id) AS orders
-    FROM order_items LEFT SEMI JOIN sales USING (order_id)
-    GROUP BY product_id
-)
 SELECT name AS product, category, revenue, units_sold, orders
-FROM per_product JOIN products USING (product_id)
+FROM product_sales JOIN products USING (product_id)
 ORDER BY revenue DESC, product_id
 LIMIT :top_products
