@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import month_label, month_start
 from ordermill.functions.numbers import or_zero, percent, ratio, rounded, total
 from ordermill.operators import enrich
+from ordermill.operators.frames import spread
 from ordermill.operators.ordering import with_running_totals
 from ordermill.schema import MART_SCHEMAS
 from ordermill.sources.scratch import materialise
@@ -112,7 +113,7 @@ def return_rates(shop: Shop) -> DataFrame:
     """Each product's share of Returned among its Completed and Returned orders, beside that of its category."""
     settled = enrich.settled(shop.orders).select("order_id", "returned")
     per_product = materialise(
-        shop.lines.join(settled, "order_id")
+        spread(shop.lines.join(settled, "order_id"), shop.lines, "product_id", "order_id")
         .groupBy("order_id", "returned", "product_id")
         .agg(F.sum("line_total").alias("value"))
         .groupBy("product_id")
