@@ -1,11 +1,11 @@
 -- Completed sales of known products by category. An order counts once in every category that it touches.
-WITH sales AS (SELECT order_id FROM shop_orders WHERE status = :completed),
-per_order AS (
-    SELECT order_id, category, sum(line_total) AS charged, sum(cost_price * quantity) AS cost, sum(quantity) AS units
-    FROM order_items JOIN products USING (product_id) LEFT SEMI JOIN sales USING (order_id)
-    GROUP BY order_id, category
-)
-SELECT category, sum(charged) AS revenue, sum(charged - cost) AS profit, sum(units) AS units_sold, count(*) AS orders
-FROM per_order
+WITH sales AS (SELECT order_id FROM shop_orders WHERE status = :completed)
+SELECT
+    category,
+    sum(revenue) AS revenue,
+    sum(revenue - cost) AS profit,
+    sum(units_sold) AS units_sold,
+    count(*) AS orders
+FROM order_categories LEFT SEMI JOIN sales USING (order_id)
 GROUP BY category
 ORDER BY revenue DESC, category
