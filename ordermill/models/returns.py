@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import or_zero
+from ordermill.functions.numbers import or_zero, ratio
 from ordermill.models.assessment import probability_quality
 from ordermill.models.linear import fit_probability
 from ordermill.operators import enrich
+from ordermill.operators.frames import spread_sums
 from ordermill.sources.scratch import materialise, materialise_all
 from ordermill.sources.shop import Shop
 
@@ -57,7 +58,9 @@ def _order_features(shop: Shop, split: dt.date) -> DataFrame:
         discount_returns=known.groupBy("level").agg(discount_rate),
     )
     rated = shop.products.join(by_category, "category").select("product_id", "rate")
-    baskets = shop.lines.join(rated, "product_id", "left").groupBy("order_id").agg(F.avg("rate").alias("basket_rate"))
+    rated_lines = shop.lines.join(rated, "product_id").select("order_id", "rate", F.lit(1).alias("lines"))
+    basket_rate = ratio("rate", "lines").alias("basket_rate")
+    baskets = spread_sums(rated_lines, shop.lines, "order_id").select("order_id", basket_rate)
 
     # A known order is left out of its own customer's record, or the model would learn to read the answer from there.
     itself, its_return = F.col("is_known").cast("int"), (F.col("is_known") & F.col("returned")).cast("int")
