@@ -47,6 +47,7 @@ _ENDS = {
 _FREELY_NAMED = HEADINGS | {"html", "body"}
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKED_SECTION = re.compile(r"<!\[+")
 _LONG_NUMBER = re.compile("&#0*([0-9]{8})[0-9]*")
 
 
@@ -65,7 +66,7 @@ def text_lines(html: str) -> list[Line]:
     """
     page = _Page()
     # The parser raises on a marked section that it does not know, and on a character number with thousands of digits.
-    page.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<!")))
+    page.feed(_LONG_NUMBER.sub(r"&#\1", _MARKED_SECTION.sub("<!", html)))
     page.close()
     story = page.settle_suspects()
     blocks = page.blocks()

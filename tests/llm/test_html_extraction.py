@@ -50,6 +50,7 @@ def assert_texts(spark, cases):
         ("<p hidden>no<p style='display: none'>no<p>yes <select><option>no</select>", ["yes"]),
         ("<ul><li><a href=/>Home</a><li class=ad>no<li>yes, <a href=/>see</a></ul>", ["yes, see"]),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></b><![odd[ x ]]>d", ["a", "b", "c", "d"]),
+        ("<p>a<![[<x><p>b<![[[odd]]><p>c", ["a", "b", "c"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
     ids=lambda value: str(value)[:30],
