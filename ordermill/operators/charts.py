@@ -81,7 +81,7 @@ def retention_by_age(cells: DataFrame, periods: int = 7) -> DataFrame:
 def status_order_counts(shop: Shop) -> DataFrame:
     """Orders with lines, and their value, per status. `order_status_breakdown` counts lines instead."""
     return (
-        shop.orders.join(enrich.order_revenue(shop.lines), "order_id")
+        shop.orders.join(enrich.order_revenue(shop.lines, enrich.unbucketed_lines(shop)), "order_id")
         .groupBy("status")
         .agg(F.count("*").alias("orders"), F.sum("order_revenue").alias("gross_value"))
         .orderBy(F.desc("orders"), "status")

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_label
-from ordermill.functions.numbers import percent, rounded, total
-from ordermill.operators.frames import spread, spread_sums
+from ordermill.functions.numbers import or_zero, percent, rounded
+from ordermill.operators.frames import spread, spread_sums, summed
 from ordermill.schema import COMPLETED, LINES, MART_SCHEMAS, RETURNED
 from ordermill.sources.shop import Shop
 
@@ -43,21 +43,35 @@ def items_enriched(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def order_totals(items: DataFrame) -> DataFrame:
-    """Revenue, cost, profit, units and lines per order, from enriched lines. Unknown products add revenue only."""
-    return items.groupBy("order_id").agg(
-        F.sum("line_total").alias("order_revenue"),
-        total("cost_total").alias("order_cost"),
-        total("gross_profit").alias("order_profit"),
-        F.sum("quantity").alias("n_items"),
-        F.count("*").alias("n_line_items"),
-    )
+def _per_order(lines: DataFrame, source: DataFrame | None, **amounts: str) -> DataFrame:
+    """For each keyword `name=column`, the column's sum per order, and then `n_line_items`."""
+    named = (F.col(column).alias(name) for name, column in amounts.items())
+    rows = lines.select("order_id", *named, F.lit(1).alias("n_line_items"))
+    return summed(rows, "order_id") if source is None else spread_sums(rows, source, "order_id", keep_null=True)
+
+
+def unbucketed_lines(shop: Shop) -> DataFrame | None:
+    """The `source` for a shop's order totals: its lines, unless their buckets already deal them out by order."""
+    return None if shop.bucket_keys(LINES.name) == ["order_id"] else shop.lines
+
+
+def order_totals(items: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Revenue, cost, profit, units and lines per order, from enriched lines. Unknown products add revenue only.
+
+    Given `source`, the table that the lines come from, the totals are made in tasks of bounded size, and a join on the
+    order id stays in those tasks. A stream's batch is small enough without.
+    """
+    amounts = {"order_revenue": "line_total", "order_cost": "cost_total", "order_profit": "gross_profit"}
+    totals = _per_order(items, source, **amounts, n_items="quantity")
+    return totals.withColumns({name: or_zero(name) for name in ("order_cost", "order_profit")})
 
 
-def orders_enriched(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
-    """Every order with its totals (null without lines), its customer's attributes and calendar fields."""
+def orders_enriched(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, source: DataFrame | None = None
+) -> DataFrame:
+    """Every order with its `order_totals` (null without lines), its customer's attributes and calendar fields."""
     return (
-        orders.join(order_totals(items), "order_id", "left")
+        orders.join(order_totals(items, source), "order_id", "left")
         .join(customers.select("customer_id", "region", "acquisition_channel", "signup_date"), "customer_id", "left")
         .withColumns(
             {
@@ -72,9 +86,9 @@ def orders_enriched(orders: DataFrame, customers: DataFrame, items: DataFrame) -
     )
 
 
-def order_revenue(lines: DataFrame) -> DataFrame:
+def order_revenue(lines: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """The two `order_totals` that need no products: revenue and number of lines."""
-    return lines.groupBy("order_id").agg(F.sum("line_total").alias("order_revenue"), F.count("*").alias("n_line_items"))
+    return _per_order(lines, source, order_revenue="line_total")
 
 
 def totalled_orders(shop: Shop, with_profit: bool = False) -> DataFrame:
@@ -82,13 +96,14 @@ def totalled_orders(shop: Shop, with_profit: bool = False) -> DataFrame:
 
     Most reports need no more of the lines than this, so a job that makes several of them stores it once.
     """
-    totals = order_totals(items_enriched(shop.lines, shop.products)) if with_profit else order_revenue(shop.lines)
+    lines, source = shop.lines, unbucketed_lines(shop)
+    totals = order_totals(items_enriched(lines, shop.products), source) if with_profit else order_revenue(lines, source)
     return shop.orders.join(totals.drop("order_cost", "n_items"), "order_id", "left")
 
 
 def sales(shop: Shop) -> DataFrame:
     """The Completed `totalled_orders` that have lines, and so a value."""
-    return completed(shop.orders).join(order_revenue(shop.lines), "order_id")
+    return completed(shop.orders).join(order_revenue(shop.lines, unbucketed_lines(shop)), "order_id")
 
 
 def completed_lines(shop: Shop) -> DataFrame:

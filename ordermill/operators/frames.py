@@ -64,19 +64,23 @@ def spread(rows: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_task_count(source), *keys)
 
 
-def spread_sums(rows: DataFrame, source: DataFrame, key: str, *within: str) -> DataFrame:
-    """The sums of all other columns per `key` and `within`, `spread` by `key`. Rows without a `key` are left out.
+def summed(rows: DataFrame, *keys: str) -> DataFrame:
+    """The sums of all other columns per `keys`, under their own names."""
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.drop(*keys).columns))
 
-    A key with more rows in `source` than a task should get is summed where its rows lie before it is dealt.
-    """
 
-    def summed(part: DataFrame) -> DataFrame:
-        return part.groupBy(key, *within).agg(*(F.sum(name).alias(name) for name in part.drop(key, *within).columns))
+def spread_sums(rows: DataFrame, source: DataFrame, key: str, *within: str, keep_null: bool = False) -> DataFrame:
+    """`rows` `summed` per `key` and `within`, and `spread` by `key`. Rows without a `key` count only with `keep_null`.
 
-    tasks = _task_count(source)
-    is_large = F.col(key).isin(_large_keys(source.where(F.isnotnull(key)), key, tasks))
-    evened = rows.where(F.isnotnull(key) & ~is_large).unionByName(summed(rows.where(is_large)))
-    return summed(evened.repartition(tasks, key))
+    A key with more rows in `source` than a task should get is summed where its rows lie before it is dealt.
+    """
+    tasks, counts = _task_count(source), F.isnotnull(key) | F.lit(keep_null)
+    evened = rows.where(counts)
+    if large := _large_keys(source.where(counts), key, tasks):
+        named = [value for value in large if value is not None]
+        is_large = F.when(F.isnull(key), None in large).otherwise(F.col(key).isin(named))
+        evened = evened.where(~is_large).unionByName(summed(evened.where(is_large), key, *within))
+    return typed_as(summed(evened.repartition(tasks, key), key, *within), summed(rows, key, *within).schema)
 
 
 def _large_keys(source: DataFrame, key: str, tasks: int) -> list:

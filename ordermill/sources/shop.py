@@ -11,10 +11,14 @@ from ordermill.schema import CUSTOMERS, INPUT_SCHEMAS, LINES, ORDERS, PRODUCTS
 
 
 class Shop:
-    """Opens each table on first use, so a job needs only the tables that it reads."""
+    """Opens each table on first use, so a job needs only the tables that it reads.
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    `bucket_keys` names the columns, if any, by which a table is stored in buckets.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame], bucket_keys: Callable[[str], list[str]] = lambda _: []):
         self.table = cache(open_table)
+        self.bucket_keys = cache(bucket_keys)
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Shop:
@@ -40,11 +44,18 @@ class Shop:
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Shop:
         """The tables of a database in the session's catalog."""
-        return cls(lambda name: spark.table(f"{database}.{name}"))
+
+        def bucket_keys(name: str) -> list[str]:
+            return [column.name for column in spark.catalog.listColumns(f"{database}.{name}") if column.isBucket]
+
+        return cls(lambda name: spark.table(f"{database}.{name}"), bucket_keys)
 
     def with_tables(self, **tables: DataFrame) -> Shop:
         """The same shop with some tables added or swapped."""
-        return Shop(lambda name: tables[name] if name in tables else self.table(name))
+        return Shop(
+            lambda name: tables[name] if name in tables else self.table(name),
+            lambda name: [] if name in tables else self.bucket_keys(name),
+        )
 
     @property
     def customers(self) -> DataFrame:
