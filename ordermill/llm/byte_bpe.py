@@ -6,7 +6,8 @@
    its ids are joined to the run of rows that asked for it.
 3. The ids return to their blocks, where the positions have stayed, and are laid out by position.
 
-Decoding explodes the ids, joins the table of token bytes, and joins each text's bytes together again.
+Decoding explodes the ids in short strips, joins each id to the table of token bytes, and joins each text's bytes
+together again.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import SLICE_BYTES, binaries, bytes_of, document_slices, offsets_of, sums_between
-from ordermill.llm.frames import literal_table, stored_in_buckets
+from ordermill.llm.frames import literal_table, stored, stored_in_buckets
 from ordermill.llm.pretokens import PATTERN, PreTokenizer
 from ordermill.llm.tokenizer import encodable, read_vocabulary, shipped
 from ordermill.sources.scratch import scratch_path
@@ -35,6 +36,9 @@ from ordermill.sources.scratch import scratch_path
 BLOCK_BYTES = 40 << 20
 RUN_BYTES = 1 << 20
 
+# Handing a row to Python costs several times as much as joining a token, so this many tokens share a row.
+STRIP_TOKENS = 8
+
 _RUN_COLUMNS = (
     "block long, doc_ids array<long>, first_words array<long>, slots binary, first_slot long, words array<binary>"
 )
@@ -74,11 +78,24 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     back, and no other column is read. The token table is only as large as the vocabulary, so it is broadcast, the
     tokens of a text stay together in their task, and nothing is shuffled.
     """
-    token_ids = F.col("token_ids").cast("array<int>")
+    tokens = F.broadcast(stored(token_table(encoded.sparkSession, ranks_path), "token-bytes"))
+    strips, parts = _in_strips(encoded), []
+    for place in range(STRIP_TOKENS):
+        token_id, token_bytes = f"token_id_{place}", f"bytes_{place}"
+        strips = strips.join(tokens.toDF(token_bytes, token_id), F.get("ids", place) == F.col(token_id), "left")
+        parts.append(F.when(F.size("ids") > place, F.col(token_bytes)).otherwise(F.lit(b"")))
+    joined = strips.select("doc_id", "position", "ids", F.concat(*parts).alias("bytes"))
+    return joined.mapInArrow(_join_bytes, "doc_id long, token_ids array<int>, decoded binary")
+
+
+def _in_strips(encoded: DataFrame) -> DataFrame:
+    """A row per `STRIP_TOKENS` consecutive `ids` of a text, with its `position` from 0. No ids give one empty strip."""
+    token_ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
+    starts = F.sequence(F.lit(1), F.greatest(F.size("token_ids"), F.lit(1)), F.lit(STRIP_TOKENS))
     return (
-        encoded.select(F.col("doc_id").cast("long"), F.posexplode_outer(token_ids).alias("position", "token_id"))
-        .join(F.broadcast(token_table(encoded.sparkSession, ranks_path)), "token_id", "left")
-        .mapInArrow(_join_bytes, "doc_id long, token_ids array<int>, decoded binary")
+        encoded.select(F.col("doc_id").cast("long"), token_ids.alias("token_ids"))
+        .select("*", F.posexplode_outer(starts).alias("position", "start"))
+        .select("doc_id", "position", F.slice("token_ids", "start", STRIP_TOKENS).alias("ids"))
     )
 
 
@@ -194,27 +211,28 @@ def _lay_out(runs: pa.Table, parcels: pa.Table) -> pa.Table:
 
 
 def _join_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens arrive text by text, and a text without any as one row of nulls. A group's last text may go on."""
+    """Strips arrive text by text, with null bytes where an id is unknown. A group's last text may go on."""
     unfinished: list[pa.RecordBatch] = []
     for group in _in_groups(batches, SLICE_BYTES):
-        tokens = pa.concat_batches(unfinished + group)
-        last_start = len(tokens) - 1 - (tokens["position"][-1].as_py() or 0)
-        unfinished = [tokens[last_start:]]
-        yield _whole_texts(tokens[:last_start])
+        strips = pa.concat_batches(unfinished + group)
+        last_start = len(strips) - 1 - strips["position"][-1].as_py()
+        unfinished = [strips[last_start:]]
+        yield _whole_texts(strips[:last_start])
     yield from map(_whole_texts, unfinished)
 
 
-def _whole_texts(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    positions, is_token = tokens["position"].fill_null(0).to_numpy(), tokens["position"].is_valid()
+def _whole_texts(strips: pa.RecordBatch) -> pa.RecordBatch:
+    positions = strips["position"].to_numpy()
     if ((positions != 0) & (np.diff(positions, prepend=-1) != 1)).any():
         raise RuntimeError("The tokens of a text arrived out of order.")
-    cuts = np.append(np.flatnonzero(positions == 0), len(tokens))
-    data, offsets = bytes_of(tokens["bytes"])
-    has_unknown_id = sums_between(pc.and_(is_token, tokens["bytes"].is_null()), cuts) > 0
+    cuts = np.append(np.flatnonzero(positions == 0), len(strips))
+    data, offsets = bytes_of(strips["bytes"])
+    first_ids = offsets_of(pc.list_value_length(strips["ids"]))[cuts]
+    has_unknown_id = sums_between(strips["bytes"].is_null(), cuts) > 0
     return pa.record_batch(
         {
-            "doc_id": tokens["doc_id"].take(cuts[:-1]),
-            "token_ids": pa.ListArray.from_arrays(offsets_of(is_token)[cuts], tokens["token_id"].filter(is_token)),
+            "doc_id": strips["doc_id"].take(cuts[:-1]),
+            "token_ids": pa.ListArray.from_arrays(first_ids, strips["ids"].flatten()),
             "decoded": pc.if_else(has_unknown_id, pa.scalar(None, pa.binary()), binaries(data, offsets[cuts])),
         }
     )

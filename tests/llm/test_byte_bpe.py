@@ -12,7 +12,7 @@ from ordermill.llm.queries import RANK_FILE
 from ordermill.llm.tokenizer import vocabulary_path
 from tests.llm.brute_force import library_encoder, ranks_in
 from tests.llm.corpus import documents, odd_documents, with_clashing_columns
-from tests.support import final_plan, frame
+from tests.support import Executions, final_plan, frame
 
 
 def assert_decoded(result, expected):
@@ -59,3 +59,19 @@ def test_decoding_odd_ids_and_a_text_that_spans_many_batches(spark):
     encoded = frame(spark, enumerate(ids for ids, _ in cases), "doc_id int, token_ids array<int>")
     decoded = decode_documents(with_clashing_columns(encoded.coalesce(1)), vocabulary_path(RANK_FILE))
     assert_decoded(decoded, [(doc_id, ids or [], text) for doc_id, (ids, text) in enumerate(cases)])
+
+
+def test_decoding_hands_on_far_fewer_rows_than_tokens(spark):
+    encoded = frame(spark, [(1, [64] * 8000)], "doc_id int, token_ids array<int>")
+    decoded = decode_documents(encoded, vocabulary_path(RANK_FILE))
+    executions = Executions(spark)
+    assert_decoded(decoded, [(1, [64] * 8000, b"a" * 8000)])
+    assert 0 < executions.most_rows("BroadcastHashJoin") <= 1000
+
+
+def test_decoding_every_short_length_with_a_bad_id_in_every_place(spark):
+    whole = [(list(range(64, 64 + size)), bytes(range(97, 97 + size))) for size in range(19)]
+    places = [(ids, at) for ids, _ in whole for at in range(len(ids))]
+    broken = [([*ids[:at], bad, *ids[at + 1 :]], None) for ids, at in places for bad in (None, -1)]
+    encoded = frame(spark, [(None, ids) for ids, _ in whole + broken], "doc_id int, token_ids array<int>")
+    assert_decoded(decode_documents(encoded, vocabulary_path(RANK_FILE)), [(None, *case) for case in whole + broken])
